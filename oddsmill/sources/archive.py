@@ -1,0 +1,93 @@
+"""The payload archive: every capture once and unaltered, in folders by feed and day."""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from oddsmill.functions.dates import iso_text, utc_day
+from oddsmill.functions.text import has_text
+from oddsmill.schemas import DATE, LONG, PAYLOADS, STRING, schema
+from oddsmill.session import materialize
+from oddsmill.sources.payloads import CAPTURE, FEED_ORDER
+from oddsmill.store.table import Table
+from oddsmill.store.writes import without_held
+
+OTHER_FEEDS = "other"
+
+_ARCHIVED = schema(PAYLOADS, feed_folder=STRING, fetch_day=DATE)
+_DELIVERIES = schema(landed_file=STRING, payload_id=LONG, deliveries=LONG)
+_BAD_LINES = schema(landed_file=STRING, line=STRING)
+
+
+def land_payloads(payloads: DataFrame, landing: str) -> None:
+    """Deliver captures to a landing folder as JSON lines, the form that an archive loads."""
+    lines = payloads.select(PAYLOADS.names).withColumn("fetched_at", iso_text("fetched_at"))
+    lines.write.mode("append").json(landing)
+
+
+class Archive:
+    """The archived payloads under `root`, with a log of deliveries and a quarantine."""
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        feed = F.col("feed")
+        folders = {
+            "feed_folder": F.when(feed.isin(*FEED_ORDER), feed).otherwise(OTHER_FEEDS),
+            "fetch_day": utc_day("fetched_at"),
+        }
+        self.payloads = Table(spark, f"{root}/payloads", _ARCHIVED, tuple(folders), folders)
+        self.deliveries = Table(spark, f"{root}/deliveries", _DELIVERIES)
+        self.quarantine = Table(spark, f"{root}/quarantine", _BAD_LINES)
+
+    def load(self, landing: str) -> None:
+        """Archive the unseen payloads of the landed files that were not loaded before.
+
+        Lines that do not fit the payload schema are quarantined. A file counts as loaded once its
+        deliveries are logged, which happens last, so a stopped load is completed by the next.
+        """
+        landed = self.spark.read.text(landing).select(
+            F.col("_metadata.file_path").alias("landed_file"), F.col("value").alias("line")
+        )
+        parsed = F.from_json(
+            "line",
+            schema(PAYLOADS, misfit=STRING),
+            {"columnNameOfCorruptRecord": "misfit", "timeZone": "UTC"},
+        )
+        fits = F.isnull("misfit") & F.isnotnull("payload_id")
+        fits &= F.isnotnull("feed") & F.isnotnull("fetched_at")
+        lines = (
+            _from_other_files(landed.where(has_text("line")), self.deliveries)
+            .select("landed_file", "line", F.inline_outer(F.array(parsed)))
+            .select(
+                "landed_file",
+                F.when(~fits, F.col("line")).alias("line"),
+                *[F.when(fits, F.col(name)).alias(name) for name in PAYLOADS.names],
+            )
+        )
+        lines = materialize(lines, "landed-lines")
+
+        payloads = lines.where(F.isnull("line")).select(PAYLOADS.names)
+        unseen = without_held(payloads, self.payloads.read(), "payload_id")
+        self.payloads.append(unseen.dropDuplicates(["payload_id"]))
+        self.quarantine.append(_from_other_files(lines.where(F.isnotnull("line")), self.quarantine))
+        self.deliveries.append(
+            lines.groupBy("landed_file", "payload_id").agg(F.count("*").alias("deliveries"))
+        )
+
+    def read(self) -> DataFrame:
+        """The archived payloads, ready to be replayed by a refresh."""
+        return self.payloads.read().drop("feed_folder")
+
+    def inventory(self) -> DataFrame:
+        """Each archived payload with its number of deliveries and its body's size and checksum."""
+        deliveries = self.deliveries.read().groupBy("payload_id").agg(F.sum("deliveries").alias("deliveries"))
+        bodies = self.read().withColumns(
+            {"body_bytes": F.octet_length("body").cast("long"), "body_sha256": F.sha2("body", 256)}
+        )
+        return bodies.join(deliveries, "payload_id", "left").select(
+            *CAPTURE, "fetch_day", "deliveries", "body_bytes", "body_sha256"
+        )
+
+
+def _from_other_files(lines: DataFrame, table: Table) -> DataFrame:
+    """The lines whose file the table does not mention."""
+    return lines.join(table.read().select("landed_file").distinct(), "landed_file", "left_anti")

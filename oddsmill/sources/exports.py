@@ -1,0 +1,83 @@
+"""Moving games and odds between installations as CSV, without loss.
+
+An export has a folder per table and sport, and a manifest with the row counts. An empty field is
+null and a quoted empty field is empty text.
+"""
+
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from oddsmill.functions.dates import iso_text
+from oddsmill.schemas import LONG, STRING, TABLES, schema
+from oddsmill.session import materialize
+from oddsmill.store.catalog import Store
+from oddsmill.store.rules import combine_sources
+from oddsmill.store.table import publish
+
+# Values may span lines, so a file cannot be split and is read by one task.
+ROWS_PER_FILE = 1_000_000
+
+_CSV = {
+    "header": True,
+    "escape": '"',
+    "ignoreLeadingWhiteSpace": False,
+    "ignoreTrailingWhiteSpace": False,
+    "timeZone": "UTC",
+}
+_MANIFEST = schema(table_name=STRING, row_count=LONG)
+_REQUIRED = {"games": ("sport", "game_id"), "odds": ("id", "sport", "game_id", "updated_at")}
+
+
+class IncompleteExport(Exception):
+    """The files of an export do not hold the number of rows that its manifest states."""
+
+
+def export_tables(games: DataFrame, odds: DataFrame, folder: str) -> None:
+    """Write both tables and, last, the manifest to a new folder."""
+    tables = {"games": games, "odds": odds.withColumn("updated_at", iso_text("updated_at"))}
+    counts = []
+    for name, rows in tables.items():
+        writer = rows.select(TABLES[name].names).write.partitionBy("sport")
+        writer.options(**_CSV, maxRecordsPerFile=ROWS_PER_FILE).csv(f"{folder}/{name}")
+        counts.append(rows.agg(F.lit(name).alias("table_name"), F.count("*").alias("row_count")))
+    combine_sources(*counts).write.options(**_CSV).csv(f"{folder}/manifest")
+
+
+def _read_export(spark: SparkSession, folder: str, name: str, line_end: str) -> DataFrame:
+    """The table's rows. One that does not fit the schema has its text in `line`."""
+    columns = TABLES[name]
+    rows = (
+        spark.read.schema(schema(columns, line=STRING))
+        .options(**_CSV, multiLine=True, lineSep=line_end, columnNameOfCorruptRecord="line")
+        # Spark reads quoted empty text as null unless some other text stands for null.
+        .option("nullValue", uuid.uuid4().hex)
+        .csv(f"{folder}/{name}")
+    )
+    lacks_key = F.greatest(*map(F.isnull, _REQUIRED[name]))
+    as_text = F.when(lacks_key, F.to_csv(F.struct(*columns.names), {"timeZone": "UTC"}))
+    return rows.withColumn("line", F.coalesce("line", as_text))
+
+
+def import_exports(store: Store, folder: str, line_end: str = "\n") -> DataFrame:
+    """Make an export the store's games and odds, and return the lines that were quarantined.
+
+    Odds without a game are kept. If rows are missing or extra, the store is left as it was.
+    """
+    spark = store.spark
+    manifest = spark.read.schema(_MANIFEST).options(**_CSV).csv(f"{folder}/manifest")
+    expected = dict(manifest.collect())
+    tables = {
+        name: materialize(_read_export(spark, folder, name, line_end), f"imported-{name}")
+        for name in _REQUIRED
+    }
+    found = {name: rows.count() for name, rows in tables.items()}
+    if found != expected:
+        raise IncompleteExport(f"The manifest states {expected}, but the files hold {found}.")
+
+    misfits = []
+    for name, rows in tables.items():
+        store.tables[name].load(rows.where(F.isnull("line")))
+        misfits.append(rows.select(F.lit(name).alias("table_name"), "line").dropna())
+    return publish(combine_sources(*misfits), f"{store.root}/import_quarantine")
