@@ -31,23 +31,21 @@ def with_value(value: Column, use: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), use)[0]
 
 
-def top_level_list(body: Column, key: str, element_schema: str) -> Column:
-    """The elements of the body's list under `key`.
+def with_top_level_list(body: Column, key: str, use: Callable[[Column], Column]) -> Column:
+    """`use` of the JSON texts in the body's list under `key`, or of null if it has no such list.
 
-    The result is empty if there is no such list, and null unless the body is exactly one complete
-    JSON object. Spark ignores whatever follows a first value, so the body is parsed inside an
-    envelope whose end must be reached.
+    The result is null unless the body is exactly one complete JSON object. Spark ignores whatever
+    follows a first value, so the body is parsed inside an envelope whose end must be reached.
     """
     envelope = parse(
         F.concat(F.lit('{"bodies":['), body, F.lit('],"closed":true}')),
         f"bodies array<struct<{key}: string>>, closed boolean, _malformed string",
     )
 
-    def elements(parsed: Column) -> Column:
+    def opened(parsed: Column) -> Column:
         document = F.get(parsed["bodies"], 0)
         is_whole = parsed["closed"] & parsed["_malformed"].isNull()
         is_one_object = (F.array_size(parsed["bodies"]) == 1) & document.isNotNull()
-        texts = parse(document[key], "array<string>")
-        return F.when(is_whole & is_one_object, parse_each(texts, element_schema))
+        return F.when(is_whole & is_one_object, with_value(parse(document[key], "array<string>"), use))
 
-    return with_value(envelope, elements)
+    return with_value(envelope, opened)

@@ -32,12 +32,14 @@ _GAME = f"""
 _DAY = "date string, games array<string>"
 
 
+def _section(day: Column) -> Column:
+    games = documents.parse_each(day["games"], _GAME)
+    return F.struct(day["date"].alias("label"), games.alias("records"))
+
+
 def _days(body: Column) -> Column:
-    return F.transform(
-        documents.top_level_list(body, "dates", _DAY),
-        lambda day: F.struct(
-            day["date"].alias("label"), documents.parse_each(day["games"], _GAME).alias("records")
-        ),
+    return documents.with_top_level_list(
+        body, "dates", lambda days: F.transform(documents.parse_each(days, _DAY), _section)
     )
 
 

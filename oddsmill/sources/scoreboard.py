@@ -45,15 +45,15 @@ def _event(event: Column) -> Column:
     )
 
 
+def _sections(events: Column) -> Column:
+    """The list of events is the one section. Without the list there is none."""
+    records = F.transform(documents.parse_each(events, _EVENT), _event)
+    section = F.struct(F.lit(None).cast("string").alias("label"), records.alias("records"))
+    return F.when(events.isNotNull(), F.array(section)).otherwise(F.array())
+
+
 def _event_list(body: Column) -> Column:
-    events = F.transform(documents.top_level_list(body, "events", _EVENT), _event)
-    no_label = F.lit(None).cast("string").alias("label")
-    return documents.with_value(
-        events,
-        lambda found: F.when(
-            found.isNotNull(), F.array(F.struct(no_label, found.alias("records")))
-        ),
-    )
+    return documents.with_top_level_list(body, "events", _sections)
 
 
 def _team(side: str) -> Column:
