@@ -1,8 +1,5 @@
 """Batter comparables, hitting styles and forecasts."""
 
-from functools import reduce
-from operator import add
-
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
@@ -50,25 +47,28 @@ def similar_batters(player_stats: DataFrame, count: int = 5) -> DataFrame:
     return nearest_neighbours(points, STYLE_MEASURES, count)
 
 
-def batter_archetypes(player_stats: DataFrame, styles: int = 5, seed: int = 0) -> DataFrame:
-    """Each batter season's k-means `archetype`, and its `distance` from that group's mean."""
-    profiles = style_profiles(player_stats).withColumn("style", F.array(*STYLE_MEASURES))
+def _with_archetype(profiles: DataFrame, styles: int, seed: int) -> DataFrame:
+    """Group by k-means, unless there are so few distinct profiles that each is a group."""
     distinct = [row.style for row in profiles.select("style").distinct().take(styles + 1)]
     if len(distinct) <= styles:
-        own_group = F.array_position(F.lit(sorted(distinct)).cast("array<array<double>>"), F.col("style"))
-        grouped = profiles.withColumn("archetype", (own_group - 1).cast("int"))
-    else:
-        vectors = profiles.withColumn("features", array_to_vector("style"))
-        k_means = KMeans(k=styles, seed=seed, tol=0.01, maxIter=40, predictionCol="archetype")
-        grouped = k_means.fit(vectors).transform(vectors)
-
-    means = grouped.groupBy("archetype").agg(F.array(*map(F.avg, STYLE_MEASURES))).collect()
-    centre = F.coalesce(
-        *[F.when(F.col("archetype") == group, F.lit(mean)) for group, mean in means], F.col("style")
-    )
-    squares = [(F.col(name) - F.col("centre")[axis]) ** 2 for axis, name in enumerate(STYLE_MEASURES)]
-    return grouped.withColumn("centre", centre).select(
-        "id", "player_name", "season", "archetype", F.sqrt(reduce(add, squares)).alias("distance")
+        groups = F.lit(sorted(distinct)).cast("array<array<double>>")
+        number = F.array_position(groups, F.col("style")) - 1
+        return profiles.withColumn("archetype", number.cast("int"))
+    vectors = profiles.withColumn("features", array_to_vector("style"))
+    k_means = KMeans(k=styles, seed=seed, tol=0.01, maxIter=40, predictionCol="archetype")
+    return k_means.fit(vectors).transform(vectors)
+
+
+def batter_archetypes(player_stats: DataFrame, styles: int = 5, seed: int = 0) -> DataFrame:
+    """Each batter season's `archetype`, and its `distance` from that group's mean."""
+    profiles = style_profiles(player_stats).withColumn("style", F.array(*STYLE_MEASURES))
+    grouped = _with_archetype(profiles, styles, seed)
+    means = dict(grouped.groupBy("archetype").agg(F.array(*map(F.avg, STYLE_MEASURES))).collect())
+    centres = F.lit([means.get(group) for group in range(styles)]).cast("array<array<double>>")
+    centre = F.get(centres, "archetype")
+    squares = [(F.col(name) - centre[axis]) ** 2 for axis, name in enumerate(STYLE_MEASURES)]
+    return grouped.select(
+        "id", "player_name", "season", "archetype", F.sqrt(sum(squares)).alias("distance")
     )
 
 

@@ -43,7 +43,8 @@ def _fit(
     if examples.isEmpty():
         return LinearModel(features, {}, 0.0)
     model = estimator.setWeightCol("weight").setRegParam(_PENALTY).fit(examples)
-    return LinearModel(features, dict(zip(features, map(float, model.coefficients))), model.intercept)
+    weights = dict(zip(features, map(float, model.coefficients)))
+    return LinearModel(features, weights, model.intercept)
 
 
 def fit_least_squares(

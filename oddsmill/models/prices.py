@@ -12,7 +12,7 @@ from oddsmill.models.linear import clamp, fit_least_squares, fit_logistic
 from oddsmill.operators.series import Series, following, previous
 from oddsmill.plans.history import home_prices, opening_closing_lines
 from oddsmill.plans.market import add_spread_points
-from oddsmill.plans.providers import summarize_standing_quotes
+from oddsmill.plans.providers import with_standing_quotes
 from oddsmill.schemas import GAME, GAME_PROVIDER, NFL, SNAPSHOT_ORDER
 from oddsmill.session import materialize
 
@@ -32,6 +32,17 @@ def _gap(other: Column | str) -> Column:
     return clamp(F.coalesce(other, "level") - F.col("level"), -_PLAUSIBLE_GAP, _PLAUSIBLE_GAP)
 
 
+def _rival_level() -> Column:
+    """The mean level of the other providers' standing quotes, the fresher counting more."""
+
+    def add(totals: Column, quote: Column) -> Column:
+        say = F.pow(0.5, seconds_between(quote["updated_at"], "updated_at") / _RIVAL_HALF_LIFE)
+        return F.array(totals[0] + say * quote["level"], totals[1] + say)
+
+    rivals = F.filter("standing", lambda quote: quote["id"] != F.col("id"))
+    return F.aggregate(rivals, F.lit([0.0, 0.0]), add, lambda sums: F.try_divide(sums[0], sums[1]))
+
+
 def next_move_model(odds: DataFrame, cutoff: datetime) -> DataFrame:
     """For each snapshot just before a move, the `probability` that the home price `shortens`.
 
@@ -51,16 +62,12 @@ def next_move_model(odds: DataFrame, cutoff: datetime) -> DataFrame:
         (step < 0).alias("shortens"),
         F.col("successor.updated_at").alias("moved_at"),
     )
-    age = seconds_between("standing.updated_at", "updated_at")
-    say = F.when(F.col("standing.id") != F.col("id"), F.pow(0.5, age / _RIVAL_HALF_LIFE))
-    in_market = summarize_standing_quotes(
-        snapshots,
-        ["level"],
-        max_age=DAY,
-        like=prices,
-        rival_level=F.sum(say * F.col("standing.level")) / F.sum(say),
+    examples = (
+        with_standing_quotes(materialize(snapshots, "price-steps"), ["level"], DAY, like=odds)
+        .where(F.isnotnull("shortens"))
+        .withColumn("rival_level", _rival_level())
     )
-    examples = materialize(in_market.where(F.isnotnull("shortens")), "move-examples")
+    examples = materialize(examples.drop("standing"), "move-examples")
 
     is_football = (F.col("sport") == NFL).cast("double")
     features = {
@@ -71,12 +78,15 @@ def next_move_model(odds: DataFrame, cutoff: datetime) -> DataFrame:
         "last_step": _gap("last_level"),
     }
     model = fit_logistic(examples.where(F.col("moved_at") < cutoff), features, F.col("shortens"))
+    probability = logistic(model.score()).alias("probability")
     return examples.where(F.col("updated_at") >= cutoff).select(
-        "id", "sport", "game_id", "provider", "shortens", logistic(model.score()).alias("probability")
+        "id", "sport", "game_id", "provider", "shortens", probability
     )
 
 
-def closing_price_model(games: DataFrame, odds: DataFrame, year: int, cutoff: datetime) -> DataFrame:
+def closing_price_model(
+    games: DataFrame, odds: DataFrame, year: int, cutoff: datetime
+) -> DataFrame:
     """Forecast each provider's closing home chance at the moment it opens the game.
 
     The drift until the close is learned from the opening chance and from how that differs from
@@ -89,7 +99,7 @@ def closing_price_model(games: DataFrame, odds: DataFrame, year: int, cutoff: da
         .withColumn("close_fair", fair_home("close_home", "close_away"))
         .withColumn("market_fair", F.avg("open_fair").over(opened_so_far))
         .where(F.col("closed_at") > F.col("opened_at"))
-        .select("sport", "game_id", "provider", "open_fair", "close_fair", "market_fair", "start_ts")
+        .select(*GAME_PROVIDER, "open_fair", "close_fair", "market_fair", "start_ts")
         .dropna(subset=["open_fair", "close_fair"])
     )
     examples = materialize(examples, "closing-examples")
@@ -103,10 +113,9 @@ def closing_price_model(games: DataFrame, odds: DataFrame, year: int, cutoff: da
     }
     is_past = F.col("start_ts") < cutoff
     drift = fit_least_squares(examples.where(is_past), features, F.col("close_fair") - opening)
-    return (
-        examples.where(~is_past)
-        .withColumn("predicted_fair", _as_chance(opening + drift.score()))
-        .drop("market_fair", "start_ts")
+    predicted = _as_chance(opening + drift.score()).alias("predicted_fair")
+    return examples.where(~is_past).select(
+        "sport", "game_id", "provider", "open_fair", "close_fair", predicted
     )
 
 

@@ -1,6 +1,7 @@
 """Connected components by randomised contraction (Bögeholz, Brand and Todor, 2018)."""
 
 import sys
+from collections.abc import Iterator
 from itertools import count
 
 import pandas as pd
@@ -43,8 +44,9 @@ def _choose_leaders(links: DataFrame, seed: int) -> DataFrame:
         F.struct(F.xxhash64(end, F.lit(seed)).alias("rank"), F.col(end).alias("node"))
         for end in ("node", "other")
     ]
+    either_end = F.explode(F.array("node", "other"))
     return (
-        links.select(F.explode(F.array("node", "other")).alias("node"), F.least(*ranked).alias("first"))
+        links.select(either_end.alias("node"), F.least(*ranked).alias("first"))
         .groupBy("node")
         .agg(F.min("first")["node"].alias("leader"))
     )
@@ -61,12 +63,14 @@ def _contract(links: DataFrame, leaders: DataFrame) -> DataFrame:
     )
 
 
-def _label_remainder(batches):
+def _label_remainder(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Union-find over the remaining links."""
     parent = {}
 
     def root(node: str) -> str:
         while parent.setdefault(node, node) != node:
-            parent[node] = node = parent[parent[node]]
+            parent[node] = parent[parent[node]]
+            node = parent[node]
         return node
 
     for batch in batches:

@@ -29,8 +29,8 @@ MAX_CELL_POINTS = 200_000
 _MAX_DEPTH = 16
 _SAMPLE_POINTS = 2**20
 _SAMPLES_PER_CELL = 128
-_INNER_CELL_POINTS = 256
-_DISTANCES_AT_ONCE = 4_000_000
+_INNER_CELL_POINTS = 128
+_DISTANCES_AT_ONCE = 100_000
 # Equal points are nudged apart by this much to choose their cell, so they cannot crowd one cell.
 _NUDGE = 1e-12
 
@@ -64,7 +64,9 @@ class Cells:
             node = 2 * node + (points[index, self.axis[node]] >= self.threshold[node])
         return node
 
-    def others_within(self, points: np.ndarray, radius: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def others_within(
+        self, points: np.ndarray, radius: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
         """(point index, cell) for each cell but the point's own that is nearer than its radius."""
         index, node = np.arange(len(points)), np.ones(len(points), int)
         gaps = np.zeros(points.shape)
@@ -80,7 +82,9 @@ class Cells:
         return index[len(points) :], node[len(points) :]
 
 
-def _search_cell(asking: pd.DataFrame, found: pd.DataFrame, axes: list[str], count: int):
+def _search_cell(
+    asking: pd.DataFrame, found: pd.DataFrame, axes: list[str], count: int
+) -> pd.DataFrame:
     """Per asking point, the `count` nearest points of other owners within its `radius`."""
     here, there = asking[axes].to_numpy(), found[axes].to_numpy()
     owners = pd.factorize(pd.concat([asking["owner"], found["owner"]]))[0]
@@ -96,7 +100,8 @@ def _search_cell(asking: pd.DataFrame, found: pd.DataFrame, axes: list[str], cou
             members = residents.get(name, index[:0])
             pieces = len(positions) * len(members) // _DISTANCES_AT_ONCE + 1
             for rows in np.array_split(index[positions], pieces):
-                squares = sum(np.subtract.outer(a, b) ** 2 for a, b in zip(here[rows].T, there[members].T))
+                offsets = here[rows, None] - there[members]
+                squares = np.einsum("ijk,ijk->ij", offsets, offsets)
                 squares[own[rows, None] == theirs[members]] = np.inf
                 pool = np.hstack([best[rows], squares])
                 pool_ids = np.hstack([best_ids[rows], np.broadcast_to(ids[members], squares.shape)])
@@ -140,8 +145,8 @@ def nearest_neighbours(
     nudged = {f"_nudged_{axis}": F.col(axis) + F.hash("id") / 2**31 * _NUDGE for axis in axes}
     candidates = top_per_key(points, site, ["id"], count, place="copy").withColumns(nudged)
     candidates = materialize(candidates, "points")
-    cells = _fit_cells(candidates, list(nudged), min_cell_points)
     spots = list(nudged)
+    cells = _fit_cells(candidates, spots, min_cell_points)
 
     def to_own_cell(batches):
         return (batch.assign(cell=cells.holding(batch[spots].to_numpy())) for batch in batches)
@@ -166,7 +171,8 @@ def nearest_neighbours(
         )
 
     askers = candidates.where(F.col("copy") == 1)
-    nearby = materialize(search(askers.withColumn("radius", F.lit(math.inf)), to_own_cell), "nearby")
+    nearby = search(askers.withColumn("radius", F.lit(math.inf)), to_own_cell)
+    nearby = materialize(nearby, "nearby-points")
     radii = nearby.groupBy(F.col("site").alias("id")).agg(
         F.when(F.count("*") == count, F.max("distance")).alias("radius")
     )

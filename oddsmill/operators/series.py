@@ -15,8 +15,9 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from oddsmill.operators.ranking import last_per_key, top_per_key
-from oddsmill.operators.skew import SAMPLES_PER_SLICE, attach_per_slice, slice_sample
+from oddsmill.operators.skew import SAMPLES_PER_SLICE, attach_bounded, slice_sample
 
+# A key's slices are numbered from 0, so the last one is 0 for a key that stays whole.
 SLICE = "_slice"
 LAST_SLICE = "_last_slice"
 # Marks the copy of a row that is lent to another slice only to be seen by that slice's rows.
@@ -25,55 +26,53 @@ LENT = "_lent"
 
 @dataclass(frozen=True)
 class Scan:
-    """An aggregate over all earlier rows of a key, or over all later ones if `backward`."""
+    """An aggregate of `value` over all rows of a key that lie on one side of the row."""
 
     value: Column
-    fold: Callable[[Column], Column]
+    # The aggregate for each row of an ordered window, given the name of the value's column.
+    running: Callable[[str, WindowSpec], Column]
+    # The aggregate over the unordered rows of a whole slice, given each row's position.
+    total: Callable[[Column], Column]
+    # Combines the aggregate within the row's slice with the one over the slices beyond it.
     merge: Callable[[Column, Column], Column]
-    # Stands in for `fold` on unordered rows, given their position, if `fold` depends on order.
-    pick: Callable[[Column, Column], Column] | None = None
-    backward: bool = False
 
-    def of_slice(self, position: Column) -> Column:
-        """The aggregate over a whole slice."""
-        if self.pick is None:
-            return self.fold(self.value)
-        return self.pick(self.value, F.when(self.value.isNotNull(), position))
 
-    def frame(self, partition: Sequence[str], order: Sequence[str]) -> WindowSpec:
-        """The rows passed so far. Backward scans reverse the sort to stay linear in time."""
-        direction = F.desc if self.backward else F.asc
-        window = Window.partitionBy(*partition).orderBy(*map(direction, order))
-        return window.rowsBetween(Window.unboundedPreceding, -1)
+def _nearest(value: Column, direction: str, pick: Callable[[Column, Column], Column]) -> Scan:
+    return Scan(
+        value,
+        running=lambda name, window: F.expr(f"{direction}({name}) IGNORE NULLS").over(window),
+        total=lambda position: pick(value, F.when(value.isNotNull(), position)),
+        merge=F.coalesce,
+    )
+
 
+def _all_before(
+    value: Column, fold: Callable[..., Column], merge: Callable[[Column, Column], Column]
+) -> Scan:
+    def running(name: str, window: WindowSpec) -> Column:
+        return fold(name).over(window.rowsBetween(Window.unboundedPreceding, -1))
 
-def _nearest(value: Column) -> Column:
-    return F.last(value, ignorenulls=True)
+    return Scan(value, running, total=lambda _: fold(value), merge=merge)
 
 
 def previous(value: Column) -> Scan:
     """The nearest non-null value before the row."""
-    return Scan(value, _nearest, F.coalesce, F.max_by)
+    return _nearest(value, "lag", F.max_by)
 
 
 def following(value: Column) -> Scan:
     """The nearest non-null value after the row."""
-    return Scan(value, _nearest, F.coalesce, F.min_by, backward=True)
+    return _nearest(value, "lead", F.min_by)
 
 
 def max_before(value: Column) -> Scan:
     """The greatest value before the row."""
-    return Scan(value, F.max, F.greatest)
+    return _all_before(value, F.max, F.greatest)
 
 
 def sum_before(value: Column) -> Scan:
     """The sum of the values before the row; null for the first row."""
-    return Scan(value, F.sum, lambda near, far: F.coalesce(near + far, near, far))
-
-
-def sum_after(value: Column) -> Scan:
-    """The sum of the values after the row; null for the last row."""
-    return replace(sum_before(value), backward=True)
+    return _all_before(value, F.sum, lambda near, far: F.coalesce(near + far, near, far))
 
 
 @dataclass(frozen=True)
@@ -84,6 +83,7 @@ class Series:
     key: tuple[str, ...]
     order: tuple[str, ...]
     has_cuts: bool
+    is_shuffled: bool = False
 
     @classmethod
     def of(
@@ -97,14 +97,14 @@ class Series:
         key, order = tuple(key), tuple(order)
         cuts, most_cuts = _sample_cuts(rows if like is None else like, key, order)
         if not most_cuts:
-            return cls(rows.withColumns({SLICE: F.lit(0), LAST_SLICE: F.lit(0)}), key, order, False)
-        sliced = _number_slices(attach_per_slice(rows, cuts, key), order, most_cuts)
-        return cls(sliced, key, order, True)
+            return cls(rows, key, order, has_cuts=False)
+        sliced = _number_slices(attach_bounded(rows, cuts, F.xxhash64(*key)), order, most_cuts)
+        return cls(sliced, key, order, has_cuts=True)
 
     @property
     def partition(self) -> tuple[str, ...]:
         """The columns that name a slice. Grouping by these and more needs no further shuffle."""
-        return (*self.key, SLICE)
+        return (*self.key, SLICE, LAST_SLICE) if self.has_cuts else self.key
 
     def where(self, condition: Column) -> "Series":
         """The series of the rows that meet the condition, in the same slices."""
@@ -116,19 +116,20 @@ class Series:
 
     def scan(self, **scans: Scan) -> "Series":
         """Add one new column per scan."""
-        within_slice = {
-            name: scan.fold(scan.value).over(scan.frame(self.partition, self.order))
-            for name, scan in scans.items()
-        }
-        rows = self.rows.withColumns(within_slice)
+        # Shuffling first keeps the scans' values, which repeat other columns, out of the shuffle.
+        rows = self.rows if self.is_shuffled else self.rows.repartition(*self.partition)
+        window = Window.partitionBy(*self.partition).orderBy(*self.order)
+        rows = rows.withColumns({name: scan.value for name, scan in scans.items()})
+        rows = rows.withColumns({name: scan.running(name, window) for name, scan in scans.items()})
         if self.has_cuts:
             merged = {
                 name: scan.merge(F.col(name), F.col("_carried")[name])
                 for name, scan in scans.items()
             }
-            rows = attach_per_slice(rows, self._carried(scans), self.partition)
+            cut_slice = F.when(F.col(LAST_SLICE) > 0, F.struct(*self.partition))
+            rows = attach_bounded(rows, self._carried(scans), cut_slice)
             rows = rows.withColumns(merged).drop("_carried")
-        return replace(self, rows=rows)
+        return replace(self, rows=rows, is_shuffled=True)
 
     def neighbours(self, name: str, value: str, count: int) -> DataFrame:
         """The rows with an array of `value` from the `count` rows on either side of each.
@@ -170,16 +171,16 @@ class Series:
         return self.rows.where(F.col(LAST_SLICE) > 0)
 
     def _carried(self, scans: dict[str, Scan]) -> DataFrame:
-        """Per slice, what each scan has gathered in the slices that it passed before."""
+        """Per slice, each scan's aggregate over the slices beyond it."""
         position = F.struct(*self.order)
         summaries = self._cut_rows.groupBy(*self.partition).agg(
-            *[scan.of_slice(position).alias(name) for name, scan in scans.items()]
+            *[scan.total(position).alias(name) for name, scan in scans.items()]
+        )
+        window = Window.partitionBy(*self.key).orderBy(SLICE)
+        gathered = [scan.running(name, window).alias(name) for name, scan in scans.items()]
+        return summaries.select(
+            F.struct(*self.partition).alias("_match"), F.struct(*gathered).alias("_carried")
         )
-        gathered = [
-            scan.fold(F.col(name)).over(scan.frame(self.key, [SLICE])).alias(name)
-            for name, scan in scans.items()
-        ]
-        return summaries.select(*self.partition, F.struct(*gathered).alias("_carried"))
 
     def _with_lent(self, lenders: DataFrame | None) -> DataFrame:
         """The rows, plus a copy of each of `lenders` in every slice of its `_borrowers`."""
@@ -194,13 +195,13 @@ def _sample_cuts(
     rows: DataFrame, key: Sequence[str], order: Sequence[str]
 ) -> tuple[DataFrame | None, int]:
     """The sorted `_cuts` of each busy key, and how many the busiest key has."""
-    sample = slice_sample(rows.select(*key, F.struct(*order).alias("_position")))
+    sample = slice_sample(rows.select(*key, *order))
     if sample is None:
         return None, 0
     evenly_spaced = F.filter("_cuts", lambda _, index: (index + 1) % SAMPLES_PER_SLICE == 0)
     cuts = (
-        sample.groupBy(*key)
-        .agg(F.sort_array(F.collect_list("_position")).alias("_cuts"))
+        sample.groupBy(F.xxhash64(*key).alias("_match"))
+        .agg(F.sort_array(F.collect_list(F.struct(*order))).alias("_cuts"))
         .where(F.size("_cuts") >= 2 * SAMPLES_PER_SLICE)
         .withColumn("_cuts", evenly_spaced)
         .toArrow()

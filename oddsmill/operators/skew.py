@@ -1,11 +1,12 @@
 """Finding the keys that are too busy for one task, and spreading their joins.
 
 A sample decides only where the work runs. Every row is processed, whatever the sample holds.
+Busy keys are known by their hash: a key that shares one is merely split without need.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Session setting for the most rows of one key that a task should get. By default that is a
@@ -32,24 +33,31 @@ def slice_sample(rows: DataFrame) -> DataFrame | None:
     return rows.sample(fraction=SAMPLES_PER_SLICE / slice_rows, seed=0)
 
 
-def attach_per_slice(rows: DataFrame, per_slice: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Left join a table with at most `MAX_SLICES` cuts' worth of rows. Null keys match."""
-    theirs = {name: f"_their_{name}" for name in key}
-    same_key = [F.col(name).eqNullSafe(F.col(other)) for name, other in theirs.items()]
-    joined = rows.join(F.broadcast(per_slice.withColumnsRenamed(theirs)), same_key, "left")
-    return joined.drop(*theirs.values())
+def attach_bounded(rows: DataFrame, bounded: DataFrame, match: Column) -> DataFrame:
+    """Left join a table with at most a row per slice, on `match` equalling its column `_match`."""
+    return rows.join(F.broadcast(bounded), match == F.col("_match"), "left").drop("_match")
 
 
 def _busy_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame | None:
-    """The keys that fill several slices, with that number as `_lanes`; None if there are none."""
+    """The hash of each key that fills several slices, and that number as `_lanes`."""
     sample = slice_sample(rows.select(*key))
     if sample is None:
         return None
-    lanes = (F.count("*") / SAMPLES_PER_SLICE).cast("int").alias("_lanes")
-    busy = sample.groupBy(*key).agg(lanes).where(F.col("_lanes") > 1).toArrow()
+    busy = (
+        sample.groupBy(F.xxhash64(*key).alias("_match"))
+        .agg((F.count("*") / SAMPLES_PER_SLICE).cast("int").alias("_lanes"))
+        .where(F.col("_lanes") > 1)
+        .toArrow()
+    )
     return rows.sparkSession.createDataFrame(busy) if busy.num_rows else None
 
 
+def _fits_broadcast(rows: DataFrame) -> bool:
+    """Whether the size estimate is within `spark.sql.autoBroadcastJoinThreshold`."""
+    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit
+
+
 def salted_join(
     facts: DataFrame,
     lookup: DataFrame,
@@ -60,17 +68,16 @@ def salted_join(
 ) -> DataFrame:
     """Inner or left join of many `facts` per key to few `lookup` rows per key.
 
-    The facts of a busy key are dealt over several lanes by the hash of column `salt`, and only
-    that key's lookup rows are repeated. Adaptive execution alone would not split such a key when
-    an aggregation shares the join's shuffle. Busy keys are sought in `like`, if that is cheaper
-    to read than `facts`.
+    A lookup that is within Spark's broadcast limit needs no shuffle. Beyond that, the facts of a
+    busy key are dealt over several lanes by the hash of column `salt`, and only that key's lookup
+    rows are repeated. Adaptive execution alone would not split such a key when an aggregation
+    shares the join's shuffle. Busy keys are sought in `like`, if that is cheaper to read.
     """
-    busy = _busy_keys(facts if like is None else like, key)
+    busy = None if _fits_broadcast(lookup) else _busy_keys(facts if like is None else like, key)
     if busy is None:
         return facts.join(lookup, list(key), how)
     lanes = F.coalesce("_lanes", F.lit(1))
-    dealt = attach_per_slice(facts, busy, key).withColumn("_lane", F.pmod(F.hash(salt), lanes))
-    repeated = attach_per_slice(lookup, busy, key).withColumn(
-        "_lane", F.explode(F.sequence(F.lit(0), lanes - 1))
-    )
+    facts, lookup = (attach_bounded(side, busy, F.xxhash64(*key)) for side in (facts, lookup))
+    dealt = facts.withColumn("_lane", F.pmod(F.hash(salt), lanes))
+    repeated = lookup.withColumn("_lane", F.explode(F.sequence(F.lit(0), lanes - 1)))
     return dealt.join(repeated.drop("_lanes"), [*key, "_lane"], how).drop("_lanes", "_lane")

@@ -11,7 +11,7 @@ BLOCK = "_block"
 _REACHES_PER_BLOCK = 8
 
 # How many members one pass of a window follows side by side.
-_SEATS = 8
+SEATS = 16
 
 
 def in_time_blocks(rows: DataFrame, time: str, reach: int) -> DataFrame:
@@ -32,40 +32,47 @@ def standing_values(
     rows: DataFrame,
     partition: Sequence[str],
     member: str,
-    order: Sequence[Column | str],
+    order: Sequence[str],
     value: Column,
+    like: DataFrame,
     strictly_before: bool = False,
 ) -> DataFrame:
-    """Each row once per member, with that member's greatest `value` so far as `standing`.
+    """Add to each distinct row the array `standing` of every member's greatest `value` so far.
 
-    `value` is a struct that starts with its position, so that the greatest is the newest. Rows
-    that tie in `order` see each other, unless `strictly_before`, which needs one integer as the
-    order. Rows marked `LENT` are seen but not returned.
+    `value` is a struct that starts with its position, so that the greatest is the newest. The
+    array holds nulls for members not seen yet. Rows that tie in `order` see each other, unless
+    `strictly_before`, which needs one integer as the order. Rows marked `LENT` are seen but not
+    returned. `member` is never null, and its values are looked up in the cheaper table `like`.
 
-    Rows are shuffled once and never joined to each other. One window follows a panel of members
-    at a time, and a partition with more members passes through it once per panel.
+    Rows are shuffled once and never joined to each other: one window follows up to `SEATS`
+    members side by side. If there are more, rows pass through it once per panel of members.
     """
-    roster = F.sort_array(F.collect_set(member).over(Window.partitionBy(*partition)))
-    seated = (
-        rows.withColumn("_roster", roster)
+    columns = rows.drop(LENT).columns
+
+    def follow(seated: DataFrame, seats: list[Column], *panel: str) -> DataFrame:
+        so_far = (
+            Window.partitionBy(*partition, *panel)
+            .orderBy(*order)
+            .rangeBetween(Window.unboundedPreceding, -1 if strictly_before else Window.currentRow)
+        )
+        standing = F.array(*[F.max(F.when(is_seated, value)).over(so_far) for is_seated in seats])
+        followed = seated.withColumn("standing", standing).where(~F.col(LENT))
+        return followed.select(*columns, "standing")
+
+    members = [name for (name,) in like.select(member).dropna().distinct().take(SEATS + 1)]
+    if 0 < len(members) <= SEATS:
+        return follow(rows.repartition(*partition), [F.col(member) == name for name in members])
+
+    in_panels = (
+        rows.withColumn("_roster", F.collect_set(member).over(Window.partitionBy(*partition)))
         .withColumn("_place", F.array_position("_roster", F.col(member)))
-        .withColumn("_panel", F.explode(F.sequence(F.lit(1), F.size("_roster"), F.lit(_SEATS))))
-    )
-    so_far = (
-        Window.partitionBy(*partition, "_panel")
-        .orderBy(*order)
-        .rangeBetween(Window.unboundedPreceding, -1 if strictly_before else Window.currentRow)
+        .withColumn("_panel", F.explode(F.sequence(F.lit(1), F.size("_roster"), F.lit(SEATS))))
     )
-    own_seat = F.col("_place") - F.col("_panel")
-    seats = {
-        f"_seat_{seat}": F.max(F.when(own_seat == seat, value)).over(so_far)
-        for seat in range(_SEATS)
-    }
+    seats = [F.col("_place") == F.col("_panel") + seat for seat in range(SEATS)]
     return (
-        seated.withColumns(seats)
-        .where(~F.col(LENT))
-        .select(*rows.drop(LENT).columns, F.explode(F.array(*seats)).alias("standing"))
-        .where(F.col("standing").isNotNull())
+        follow(in_panels, seats, "_panel")
+        .groupBy(*columns)
+        .agg(F.flatten(F.collect_list("standing")).alias("standing"))
     )
 
 

@@ -21,6 +21,7 @@ from oddsmill.plans.players import filter_by_player
 from oddsmill.schemas import GAME, GAME_DETAILS, LINES, MLB, NFL, SNAPSHOT_ORDER, SPORTS
 
 NOT_AVAILABLE = "N/A"
+SHOWN_LINES = ("spread", "total", "moneyline_home", "moneyline_away", "last_updated")
 
 _SNAPSHOT = ("id", "provider", *LINES, "updated_at")
 
@@ -132,22 +133,17 @@ def format_board_columns(board: DataFrame) -> DataFrame:
     )
 
 
+def board_rows(games: DataFrame, odds: DataFrame, view: View) -> DataFrame:
+    """The games that the view shows, each with its newest snapshot, still typed."""
+    details = games.select(*GAME, *GAME_DETAILS)
+    shown = filter_by_date(filter_by_team(details, view.team_pattern), view)
+    return shown.join(latest_odds(odds), list(GAME))
+
+
 def _board(games: DataFrame, odds: DataFrame, view: View, sport: str) -> DataFrame:
-    is_sport = F.col("sport") == sport
-    of_sport = games.where(is_sport).select(*GAME, *GAME_DETAILS)
-    shown = filter_by_date(filter_by_team(of_sport, view.team_pattern), view)
-    board = shown.join(latest_odds(odds.where(is_sport)), list(GAME))
-    newest_first = board.orderBy(F.desc("last_updated"), "game_id")
-    return format_board_columns(add_matchups(newest_first)).select(
-        "game_id",
-        "game_date",
-        "matchup",
-        "spread",
-        "total",
-        "moneyline_home",
-        "moneyline_away",
-        "last_updated",
-    )
+    rows = board_rows(games, odds, view).where(F.col("sport") == sport)
+    shown = format_board_columns(add_matchups(rows.orderBy(F.desc("last_updated"), "game_id")))
+    return shown.select("game_id", "game_date", "matchup", *SHOWN_LINES)
 
 
 def nfl_board(games: DataFrame, odds: DataFrame, view: View) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from oddsmill.functions import dates
 from oddsmill.functions.text import nickname
+from oddsmill.operators.frames import with_costly_column
 from oddsmill.operators.ranking import last_per_key
 from oddsmill.operators.skew import salted_join
 from oddsmill.schemas import GAME, GAME_DETAILS, ODDS, PITCHERS, TEAMS
@@ -18,13 +19,13 @@ SCHEDULE_HORIZON = timedelta(days=7)
 
 def add_game_day(games: DataFrame, year: Column | int) -> DataFrame:
     """Add the `game_day` that `game_date` names. Labels have no year and take `year`."""
-    return games.withColumn("game_day", dates.parse_game_day(F.col("game_date"), year))
+    return with_costly_column(games, "game_day", dates.parse_game_day(F.col("game_date"), year))
 
 
 def parse_game_dates(games: DataFrame, year: int, zone: str = dates.FEED_ZONE) -> DataFrame:
     """Add the calendar `game_day` and the instant `start_ts`, each null if it cannot be read."""
     start = dates.parse_start(F.col("start_time"), F.col("game_day"), zone)
-    return add_game_day(games, year).withColumn("start_ts", start)
+    return with_costly_column(add_game_day(games, year), "start_ts", start)
 
 
 def add_nicknames(games: DataFrame) -> DataFrame:

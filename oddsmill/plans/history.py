@@ -7,7 +7,7 @@ from oddsmill.functions.dates import utc_day
 from oddsmill.functions.lines import moved_lines
 from oddsmill.functions.prices import cents, is_valid_price
 from oddsmill.operators.ranking import first_per_key, top_per_key
-from oddsmill.operators.series import Series, following, previous, sum_after
+from oddsmill.operators.series import Series, following, previous, sum_before
 from oddsmill.operators.skew import salted_join
 from oddsmill.plans.games import attach_teams, parse_game_dates
 from oddsmill.schemas import GAME, GAME_PROVIDER, LINES, SNAPSHOT_ORDER, TEAMS
@@ -54,28 +54,31 @@ def line_change_history(odds: DataFrame) -> DataFrame:
 def line_intervals(odds: DataFrame) -> DataFrame:
     """The periods in which all four of a provider's lines stood still.
 
-    Only the first row of each period is kept. A period's length is the number of rows left in
-    the history at its start less the number left at the next start, so a long period is never
-    gathered in one place.
+    Only the first row of each period and the history's last row are kept. A period's length
+    follows from their positions, so a long period is never gathered in one place.
     """
     lines = F.struct(*LINES)
     snapshots = odds.select(*GAME_PROVIDER, *SNAPSHOT_ORDER, *LINES)
-    starts = (
+    marks = (
         Series.of(snapshots, GAME_PROVIDER, SNAPSHOT_ORDER)
-        .scan(old_lines=previous(lines), later_rows=sum_after(F.lit(1)))
-        .where(~lines.eqNullSafe(F.col("old_lines")))
-        .with_columns(rows_left=F.coalesce("later_rows", F.lit(0)) + 1)
-        .scan(next_start=following(F.struct("updated_at", "rows_left")))
+        .scan(old=previous(lines), earlier=sum_before(F.lit(1)), next_id=following(F.col("id")))
+        .with_columns(is_start=~lines.eqNullSafe(F.col("old")), position=F.zeroifnull("earlier"))
+        .where(F.col("is_start") | F.isnull("next_id"))
+        .scan(next=following(F.struct("is_start", "position", "updated_at")))
     )
-    return starts.rows.select(
+    has_next_period = F.col("next.is_start")
+    end = F.when(has_next_period, F.col("next.position")).otherwise(
+        F.coalesce("next.position", "position") + 1
+    )
+    return marks.rows.where("is_start").select(
         F.col("id").alias("first_id"),
         "sport",
         "game_id",
         "provider",
         *LINES,
         F.col("updated_at").alias("valid_from"),
-        F.col("next_start.updated_at").alias("valid_to"),
-        (F.col("rows_left") - F.coalesce("next_start.rows_left", F.lit(0))).alias("snapshots"),
+        F.when(has_next_period, F.col("next.updated_at")).alias("valid_to"),
+        (end - F.col("position")).alias("snapshots"),
     )
 
 

@@ -5,13 +5,13 @@ from pyspark.sql import functions as F
 
 from oddsmill.functions import prices
 from oddsmill.functions.numbers import ascii_minus
+from oddsmill.operators.frames import with_costly_column
 from oddsmill.operators.ranking import last_per_key
 from oddsmill.plans.games import attach_teams
 from oddsmill.schemas import GAME, GAME_PROVIDER, SNAPSHOT_ORDER, TEAMS
 
-_POINTS = r"[0-9]+(?:\.[0-9]+)?"
-_AWAY_LINE = rf"\A([+-]{_POINTS})\z"
-_FAVOURITE = rf"\A\S+ -({_POINTS})\z"
+_POINTS = r"[0-9]++(?:\.[0-9]++)?"
+_HANDICAP = rf"\A(?:[+-]|\S++ -){_POINTS}\z"
 # How the feeds write a spread of zero.
 _LEVEL_WORDS = ("pk", "even")
 
@@ -35,7 +35,7 @@ def implied_probabilities(odds: DataFrame) -> DataFrame:
 
 
 def power_fair_prices(odds: DataFrame) -> DataFrame:
-    """Remove the margin by raising both implied probabilities to the power that makes them sum to 1.
+    """Raise both implied probabilities to the power that makes them sum to 1.
 
     The fair chances p and 1 - p have logarithms in the same ratio as the implied ones. As a
     function of the log odds of p, the logarithm of that ratio is almost a straight line, so a few
@@ -70,30 +70,19 @@ def add_spread_points(odds: DataFrame) -> DataFrame:
     Sportsbook pages give the away side's handicap first, as in '+7 | 47.5'. Scoreboards name the
     favourite, as in 'BIR -7', by an abbreviation that does not tell which side it is.
     """
-    text, signed, favoured = F.col("_text"), F.col("_signed"), F.col("_favoured")
     first_cell = F.lower(ascii_minus(F.trim(F.substring_index("spread_details", "|", 1))))
-    numbers = {
-        "_signed": F.regexp_extract(text, _AWAY_LINE, 1).try_cast("double"),
-        "_favoured": F.regexp_extract(text, _FAVOURITE, 1).try_cast("double"),
-    }
-    is_level = text.isin(*_LEVEL_WORDS)
-    handicap = F.when(is_level, 0.0).otherwise(signed)
-    notation = (
-        F.when(is_level, "level")
-        .when(signed.isNotNull(), "away_line")
-        .when(favoured.isNotNull(), "favourite")
-        .otherwise("unknown")
-    )
-    return (
-        odds.withColumn("_text", first_cell)
-        .withColumns(numbers)
-        .select(
-            *odds.columns,
-            notation.alias("notation"),
-            F.coalesce(F.abs(handicap), favoured).alias("points"),
-            handicap.alias("away_handicap"),
-        )
+    text, notation = F.col("_text"), F.col("notation")
+    form = (
+        F.when(text.isin(*_LEVEL_WORDS), "level")
+        .when(~text.rlike(_HANDICAP), "unknown")
+        .when(text.contains(" "), "favourite")
+        .when(text.isNotNull(), "away_line")
     )
+    written = F.substring_index(text, " ", -1).try_cast("double")
+    signed = F.when(notation == "level", 0.0).when(notation != "unknown", written)
+    numbers = {"points": F.abs(signed), "away_handicap": F.when(notation != "favourite", signed)}
+    classified = with_costly_column(odds.withColumn("_text", first_cell), "notation", form)
+    return classified.withColumns(numbers).drop("_text")
 
 
 def current_quotes(odds: DataFrame) -> DataFrame:

@@ -4,8 +4,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from oddsmill.functions.dates import HOUR, period_number, seconds_between, utc_day
+from oddsmill.operators.frames import use_all_cores
+from oddsmill.schemas import GAME
 from oddsmill.sources.fields import field_counts
-from oddsmill.sources.payloads import CAPTURE, use_all_cores
+from oddsmill.sources.payloads import CAPTURE
 from oddsmill.sources.schedule import MLB_SCHEDULE
 from oddsmill.sources.scoreboard import NFL_SCOREBOARD
 
@@ -51,7 +53,7 @@ def payload_field_profile(payloads: DataFrame) -> DataFrame:
 def quote_activity_rollup(odds: DataFrame) -> DataFrame:
     """Quote volume and completeness per sport, provider and UTC day, with subtotals.
 
-    Snapshots are counted per game first, so only those counts are repeated for each grain.
+    The one large shuffle makes a row per game and grain, so counting games needs no distinct.
     """
     counts = {
         "snapshots": F.count("*"),
@@ -61,25 +63,22 @@ def quote_activity_rollup(odds: DataFrame) -> DataFrame:
             F.isnotnull("moneyline_home") & F.isnotnull("moneyline_away")
         ),
     }
-    levels = ("sport", "provider", "quote_day")
+    details = ("provider", "quote_day")
     grain = (
-        F.when(F.grouping("sport") == 1, "all")
-        .when(F.grouping("provider") == 1, "sport")
+        F.when(F.grouping("provider") == 1, "sport")
         .when(F.grouping("quote_day") == 1, "provider")
         .otherwise("day")
     )
-    return (
+    per_game = (
         odds.withColumn("quote_day", utc_day("updated_at"))
-        .groupBy(*levels, "game_id")
-        .agg(*[count.alias(name) for name, count in counts.items()])
-        .withColumn("game_sport", F.col("sport"))
-        .rollup(*levels)
-        .agg(
-            grain.alias("grain"),
-            F.count_distinct("game_sport", "game_id").alias("games"),
-            *[F.sum(name).alias(name) for name in counts],
-        )
-        .select(
-            "grain", *levels, "snapshots", "games", "with_spread", "with_total", "with_moneylines"
-        )
+        .groupingSets([(*GAME, *details[:depth]) for depth in (2, 1, 0)], *GAME, *details)
+        .agg(grain.alias("grain"), *[count.alias(name) for name, count in counts.items()])
+    )
+    # A game belongs to one sport, so its row for that sport also serves the grand total.
+    grains = F.when(F.col("grain") == "sport", F.lit(["sport", "all"])).otherwise(F.array("grain"))
+    snapshots, *with_lines = (F.sum(name).alias(name) for name in counts)
+    return (
+        per_game.withColumn("grain", F.explode(grains))
+        .groupBy("grain", F.when(F.col("grain") != "all", F.col("sport")).alias("sport"), *details)
+        .agg(snapshots, F.count("*").alias("games"), *with_lines)
     )

@@ -143,11 +143,9 @@ def player_recent_form(
 ) -> DataFrame:
     """What each batter added to the season's counts over at least the last `span` seconds."""
     counts = ("at_bats", "hits", "home_runs")
-    stored, updates = (
-        rows.select(*PLAYER_SEASON, *CAPTURE_ORDER, *counts) for rows in (player_stats, stat_updates)
-    )
-    captures = stored.union(updates.join(stored.select("id"), "id", "left_anti").select(*stored.columns))
-    captures = captures.where(F.isnotnull("season"))
+    columns = ("id", *PLAYER_SEASON, "last_updated", *counts)
+    stored, updates = player_stats.select(*columns), stat_updates.select(*columns)
+    captures = stored.union(updates.join(stored, "id", "left_anti")).where(F.isnotnull("season"))
 
     capture = F.struct(*CAPTURE_ORDER, *[F.col(name).cast("long").alias(name) for name in counts])
     ends = captures.groupBy(*PLAYER_SEASON).agg(F.max(capture).alias("end"))

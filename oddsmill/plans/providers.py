@@ -1,11 +1,11 @@
 """Providers compared with each other over time: who is off the market, and who moves first."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from oddsmill.functions.dates import HOUR, MINUTE, seconds_between, week_start
 from oddsmill.functions.prices import cents, is_priced, is_valid_price, overround
-from oddsmill.operators.series import LENT, SLICE, Series
+from oddsmill.operators.series import LENT, Series
 from oddsmill.operators.timeline import BLOCK, in_time_blocks, standing_values
 from oddsmill.plans.history import home_prices, price_moves
 from oddsmill.schemas import GAME, GAME_PROVIDER, SNAPSHOT_ORDER
@@ -28,28 +28,33 @@ def provider_margins(odds: DataFrame) -> DataFrame:
     )
 
 
-def summarize_standing_quotes(
-    snapshots: DataFrame,
-    shown: list[str],
-    max_age: int,
-    like: DataFrame | None = None,
-    **figures: Column,
+def with_standing_quotes(
+    snapshots: DataFrame, shown: list[str], max_age: int, like: DataFrame
 ) -> DataFrame:
-    """Add to each snapshot `figures` that aggregate the game's `standing` quotes at that moment.
+    """Add to each snapshot the array of its game's `standing` quotes at that moment.
 
     A provider's standing quote is its newest snapshot up to and including this one, if at most
-    `max_age` seconds older. It has `updated_at`, `id` and the `shown` columns.
+    `max_age` seconds older. It has `updated_at`, `id` and the `shown` columns. `like` is the odds
+    table that the snapshots come from.
     """
     series = Series.of(snapshots, GAME, SNAPSHOT_ORDER, like)
-    quote = F.struct(*SNAPSHOT_ORDER, *shown)
     seen = standing_values(
-        series.with_lead_in("provider"), series.partition, "provider", SNAPSHOT_ORDER, quote
+        series.with_lead_in("provider"),
+        series.partition,
+        "provider",
+        SNAPSHOT_ORDER,
+        value=F.struct(*SNAPSHOT_ORDER, *shown),
+        like=like,
     )
-    return (
-        seen.where(seconds_between("standing.updated_at", "updated_at") <= max_age)
-        .groupBy(SLICE, *snapshots.columns)
-        .agg(*[figure.alias(name) for name, figure in figures.items()])
-        .drop(SLICE)
+    oldest = F.timestamp_micros(F.unix_micros("updated_at") - max_age * 1_000_000)
+    fresh = F.filter("standing", lambda quote: quote["updated_at"] >= oldest)
+    return seen.select(*snapshots.columns, fresh.alias("standing"))
+
+
+def _against_rivals(rows: DataFrame) -> DataFrame:
+    """Each row once per standing value of another provider, which is added as `rival`."""
+    return rows.withColumn("rival", F.explode("standing")).where(
+        F.col("rival.provider") != F.col("provider")
     )
 
 
@@ -61,12 +66,8 @@ def arbitrage_history(odds: DataFrame, max_age: int = 10 * MINUTE) -> DataFrame:
         F.when(is_valid_price("moneyline_home"), F.col("moneyline_home")).alias("home"),
         F.when(is_valid_price("moneyline_away"), F.col("moneyline_away")).alias("away"),
     )
-    best = summarize_standing_quotes(
-        snapshots,
-        ["home", "away"],
-        max_age,
-        best_home=F.max("standing.home"),
-        best_away=F.max("standing.away"),
+    best = with_standing_quotes(snapshots, ["home", "away"], max_age, like=odds).withColumns(
+        {"best_home": F.array_max("standing.home"), "best_away": F.array_max("standing.away")}
     )
     return best.where(cents("best_home") + cents("best_away") > 0).select(
         "id",
@@ -92,12 +93,13 @@ def provider_price_gaps(odds: DataFrame, max_age: int = HOUR) -> DataFrame:
         "provider",
         order=["updated_at"],
         value=F.struct(*SNAPSHOT_ORDER, "provider", "cents"),
+        like=odds,
     )
-    gap, copies = F.col("cents") - F.col("standing.cents"), F.col("copies")
+    gap, copies = F.col("cents") - F.col("rival.cents"), F.col("copies")
     return (
-        compared.where(F.col("standing.provider") != F.col("provider"))
-        .where(seconds_between("standing.updated_at", "updated_at") <= max_age)
-        .groupBy("sport", "provider", F.col("standing.provider").alias("other_provider"))
+        _against_rivals(compared)
+        .where(seconds_between("rival.updated_at", "updated_at") <= max_age)
+        .groupBy("sport", "provider", F.col("rival.provider").alias("other_provider"))
         .agg(
             F.sum(copies).alias("comparisons"),
             (F.sum(gap * copies) / F.sum(copies)).alias("mean_gap"),
@@ -152,12 +154,14 @@ def provider_lead_lag(odds: DataFrame, within: int = 6 * HOUR) -> DataFrame:
         "provider",
         order=["backward_time"],
         value=F.struct("backward_time", "updated_at", "provider"),
+        like=moves,
         strictly_before=True,
     )
-    delay = seconds_between("updated_at", "standing.updated_at")
+    delay = seconds_between("updated_at", "rival.updated_at")
     followed = (
-        answered.where((F.col("standing.provider") != F.col("provider")) & (delay <= within))
-        .groupBy("sport", "provider", F.col("standing.provider").alias("follower"))
+        _against_rivals(answered)
+        .where(delay <= within)
+        .groupBy("sport", "provider", F.col("rival.provider").alias("follower"))
         .agg(F.sum("moves").alias("followed"), F.sum(delay * F.col("moves")).alias("delays"))
     )
     made = moves.groupBy("sport", "provider").agg(F.sum("moves").alias("leader_moves"))

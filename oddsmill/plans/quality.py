@@ -1,7 +1,5 @@
 """Integrity checks on the odds history and the batter statistics."""
 
-from functools import reduce
-from operator import add
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -14,6 +12,7 @@ from oddsmill.functions.text import labels_where
 from oddsmill.operators.series import Series
 from oddsmill.operators.skew import salted_join
 from oddsmill.schemas import BATTER_COUNTS, GAME, GAME_PROVIDER, ODDS, SNAPSHOT_ORDER
+from oddsmill.session import materialize
 from oddsmill.store.table import publish
 
 # Leaderboards show averages and rates to three decimals.
@@ -29,26 +28,29 @@ class Separated(NamedTuple):
 
 def check_odds(games: DataFrame, odds: DataFrame) -> DataFrame:
     """Every snapshot with the `reasons` for which it is faulty; none if it is clean."""
-    odds = odds.select(ODDS.names)
-    # Copies collapse before the shuffle and are matched back by id, so no task gathers them.
-    originals = (
-        odds.groupBy(odds.drop("id").columns)
-        .agg(F.min("id").alias("id"))
-        .select("id", F.lit(True).alias("is_original"))
+    content = [name for name in ODDS.names if name != "id"]
+    # Only the contents that occur more than once are joined back, and those are usually few.
+    repeated = (
+        odds.groupBy(content)
+        .agg(F.min("id").alias("original"), F.count("*").alias("copies"))
+        .where(F.col("copies") > 1)
+        .select(F.struct(content).alias("content"), "original")
     )
-    known = games.select(*GAME, F.lit(True).alias("is_known"))
+    repeated = materialize(repeated, "repeated-odds")
+    unknown = odds.select(*GAME).distinct().join(games, list(GAME), "left_anti")
+    unknown = materialize(unknown.withColumn("is_unknown", F.lit(True)), "unknown-games")
+
+    marked = odds.withColumn("content", F.struct(content))
+    marked = salted_join(marked, repeated, ["content"], salt="id", how="left")
+    marked = salted_join(marked, unknown, GAME, salt="id", how="left", like=odds)
     rules = {
-        "unknown_game": F.isnull("is_known"),
+        "unknown_game": F.col("is_unknown"),
         "no_provider": F.isnull("provider"),
         "no_lines": has_no_lines(),
         "bad_price": ~is_priced(),
-        "duplicate": F.isnull("is_original"),
+        "duplicate": F.col("id") > F.col("original"),
     }
-    return (
-        salted_join(odds, known, GAME, salt="id", how="left")
-        .join(originals, "id", "left")
-        .select(*ODDS.names, labels_where(rules).alias("reasons"))
-    )
+    return marked.select(*ODDS.names, labels_where(rules).alias("reasons"))
 
 
 def _strays(rate: str, part: str, whole: str) -> Column:
@@ -64,7 +66,7 @@ def check_player_stats(player_stats: DataFrame) -> DataFrame:
         "no_season": F.isnull("season"),
         "negative_count": F.least(*BATTER_COUNTS) < 0,
         "count_order": (hits > at_bats) | (at_bats > F.col("plate_appearances")),
-        "hit_types": reduce(add, kinds_of_hit) > hits,
+        "hit_types": sum(kinds_of_hit) > hits,
         "average_mismatch": _strays("batting_avg", "hits", "at_bats"),
         "rate_mismatch": _strays("strikeout_rate", "strikeouts", "plate_appearances")
         | _strays("walk_rate", "walks", "plate_appearances"),

@@ -2,6 +2,7 @@
 
 import logging
 from dataclasses import dataclass
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -11,7 +12,7 @@ from oddsmill.functions.dates import utc_day
 from oddsmill.operators.ranking import last_per_key
 from oddsmill.plans.games import attach_teams, with_odds_summary
 from oddsmill.schemas import GAME, GAME_DETAILS, LINES, NFL, TEAMS
-from oddsmill.session import materialize
+from oddsmill.session import materialize, run_together
 from oddsmill.sources.feeds import FEEDS, extract_records, rejected_records
 from oddsmill.sources.payloads import is_accepted
 from oddsmill.store.catalog import Store
@@ -76,13 +77,14 @@ def refresh(store: Store, payloads: DataFrame, only_feed: str | None = None) ->
         "odds": lambda rows: _append_quotes(store, rows),
         "player_stats": store.player_stats.merge,
     }
+    writes = []
     for table, write in writers.items():
         feeds = [name for name, n in counts.items() if n.kept and table in FEEDS[name].tables]
         if feeds:
-            write(accepted.where(F.col("feed").isin(feeds)))
+            writes.append(partial(write, accepted.where(F.col("feed").isin(feeds))))
     if any(n.rejected for n in counts.values()):
-        quarantine = store.rejected_records
-        quarantine.append(without_held(rejected_records(records), quarantine.read(), "payload_id"))
+        writes.append(partial(_quarantine, store, records))
+    run_together(store.spark, *writes)
 
     for name, n in counts.items():
         log.info("%s: %d records kept, %d of them quotes; %d rejected", name, *n)
@@ -107,6 +109,11 @@ def _append_quotes(store: Store, records: DataFrame) -> None:
     store.odds.append(quotes.join(held, "write_order", "left_anti"))
 
 
+def _quarantine(store: Store, records: DataFrame) -> None:
+    table = store.rejected_records
+    table.append(without_held(rejected_records(records), table.read(), "payload_id"))
+
+
 def refreshed_games(store: Store) -> DataFrame:
     """Each stored game with the feed that wrote it, its number of snapshots and the newest time."""
     games = store.games.read().select(

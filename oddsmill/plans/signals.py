@@ -1,9 +1,6 @@
 """Games whose price history deserves a second look."""
 
-from functools import reduce
-from operator import add
-
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from oddsmill.functions.dates import HOUR, period_number
@@ -36,10 +33,11 @@ def reverse_line_movement(
     between its first and its last price before the start, and most providers lowered it at all.
     """
     starts = parse_game_dates(games, year).select(*GAME, "start_ts")
+    priced = odds.where(F.isnotnull("provider") & is_priced())
     order = F.struct(*SNAPSHOT_ORDER)
     home_drift = F.col("closing") - F.col("opening")
     markets = (
-        salted_join(odds.where(F.isnotnull("provider") & is_priced()), starts, GAME, "id", like=odds)
+        salted_join(priced, starts, GAME, salt="id", like=odds)
         .where(F.col("updated_at") <= F.coalesce("start_ts", "updated_at"))
         .withColumn("chance", fair_home())
         .groupBy(*GAME_PROVIDER)
@@ -75,7 +73,8 @@ def reverse_line_movement(
             "providers",
             against.alias("providers_against"),
         )
-        .where((F.col("drift") <= -min_drift) & (2 * F.col("providers_against") > F.col("providers")))
+        .where(F.col("drift") <= -min_drift)
+        .where(2 * F.col("providers_against") > F.col("providers"))
     )
 
 
@@ -103,6 +102,10 @@ def _path_traits(odds: DataFrame) -> DataFrame:
     )
 
 
+def _standard_score(trait: str) -> Column:
+    return F.zeroifnull(F.try_divide(F.col(trait) - F.col(f"mean.{trait}"), f"spread.{trait}"))
+
+
 def unusual_line_paths(games: DataFrame, odds: DataFrame) -> DataFrame:
     """Rank each sport's games by how unlike their peers' price histories their own is.
 
@@ -122,17 +125,12 @@ def unusual_line_paths(games: DataFrame, odds: DataFrame) -> DataFrame:
         F.struct(*[F.avg(trait).alias(trait) for trait in traits]).alias("mean"),
         F.struct(*[F.stddev_pop(trait).alias(trait) for trait in traits]).alias("spread"),
     )
-    squares = {
-        trait: F.zeroifnull(F.try_divide(F.col(trait) - F.col("mean")[trait], f"spread.{trait}")) ** 2
-        for trait in traits
-    }
-    furthest = F.greatest(
-        *[F.struct(square.alias("square"), F.lit(trait).alias("trait")) for trait, square in squares.items()]
-    )
+    squares = {trait: _standard_score(trait) ** 2 for trait in traits}
+    furthest = F.greatest(*[F.struct(squares[t], F.lit(t).alias("trait")) for t in traits])
     shown = ("game_id", *TEAMS, "score", "main_trait", "peers", "hours_quoted", *traits)
     scored = (
         salted_join(paths, peers, cohort, salt="game_id")
-        .withColumn("score", F.sqrt(reduce(add, squares.values()) / len(traits)))
+        .withColumn("score", F.sqrt(sum(squares.values()) / len(traits)))
         .withColumn("main_trait", furthest["trait"])
         .select("sport", *shown, (-F.col("score")).alias("usualness"))
     )

@@ -21,10 +21,8 @@ def daily_game_sketches(odds: DataFrame) -> DataFrame:
     sketch = F.hll_sketch_agg(F.xxhash64("game_id"), SKETCH_BITS)
     return (
         odds.where(F.isnotnull("provider"))
-        .groupBy("sport", "provider", utc_day("updated_at").alias("quote_day"), "game_id")
-        .count()
-        .groupBy("quote_day", "sport", "provider")
-        .agg(F.sum("count").alias("snapshots"), sketch.alias("games"))
+        .groupBy(utc_day("updated_at").alias("quote_day"), "sport", "provider")
+        .agg(F.count("*").alias("snapshots"), sketch.alias("games"))
     )
 
 

@@ -5,9 +5,19 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from oddsmill.queries import batters, boards, health, ingest, lines, markets, storage, streams
+from oddsmill.queries import (
+    batters,
+    boards,
+    health,
+    ingest,
+    lines,
+    markets,
+    steps,
+    storage,
+    streams,
+)
 
-TOPICS = (ingest, storage, boards, lines, markets, health, batters, streams)
+TOPICS = (ingest, storage, boards, lines, markets, health, batters, streams, steps)
 
 
 def all_queries() -> dict[str, Callable[..., DataFrame]]:

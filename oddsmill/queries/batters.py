@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from oddsmill.models import batters
 from oddsmill.plans import players
 from oddsmill.queries import defaults
-from oddsmill.sources.tables import read_table
+from oddsmill.queries.inputs import read_table
 
 
 def _stats(spark: SparkSession, data_dir: str) -> DataFrame:

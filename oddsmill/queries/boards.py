@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from oddsmill.plans import board, games
 from oddsmill.plans.board import DateOption, View
 from oddsmill.queries import defaults
+from oddsmill.queries.inputs import read_table, read_tables
 from oddsmill.schemas import TEAMS
-from oddsmill.sources.tables import read_table, read_tables
 
 
 def nfl_board(

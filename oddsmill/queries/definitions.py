@@ -12,15 +12,17 @@ from oddsmill.queries import all_queries
 _FOLDER = files(__package__) / "sql"
 
 
-def _statement(name: str) -> str:
+def sql_statement(name: str) -> str:
+    """The file's SQL together with all that it builds on."""
     text = (_FOLDER / f"{name}.sql").read_text(encoding="utf-8")
     uses = re.match(r"-- with: (.+)\n", text)
     if not uses:
         return text
-    parts = ",\n".join(f"{part} AS (\n{_statement(part)})" for part in uses[1].split(", "))
+    parts = ",\n".join(f"{part} AS (\n{sql_statement(part)})" for part in uses[1].split(", "))
     return f"WITH {parts}\nSELECT * FROM (\n{text[uses.end() :]})\n"
 
 
 def sql_definitions() -> dict[str, str]:
     """One self-contained statement for each query that has one."""
-    return {name: _statement(name) for name in all_queries() if (_FOLDER / f"{name}.sql").is_file()}
+    defined = [name for name in all_queries() if (_FOLDER / f"{name}.sql").is_file()]
+    return {name: sql_statement(name) for name in defined}

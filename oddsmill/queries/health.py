@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from oddsmill.plans import games, monitoring, quality, sketches
 from oddsmill.queries import defaults
+from oddsmill.queries.inputs import read_table, read_tables
 from oddsmill.session import scratch_folder
-from oddsmill.sources.tables import read_table, read_tables
 from oddsmill.store.table import publish
 
 

@@ -7,10 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from oddsmill.plans import games, refresh
 from oddsmill.queries import defaults
+from oddsmill.queries.inputs import read_table
 from oddsmill.schemas import GAME_DETAILS, LINES, PLAYER_STATS, TEAMS
 from oddsmill.session import scratch_folder
 from oddsmill.sources import feeds, leaderboard, sportsbook
-from oddsmill.sources.tables import read_table
 from oddsmill.store.catalog import Store, trial_store
 from oddsmill.store.table import publish
 

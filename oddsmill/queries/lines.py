@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from oddsmill.plans import history, movement, pitchers, providers, signals
 from oddsmill.queries import defaults
+from oddsmill.queries.inputs import read_table, read_tables
 from oddsmill.session import scratch_folder
-from oddsmill.sources.tables import read_table, read_tables
 from oddsmill.store.table import publish
 
 
@@ -19,6 +19,17 @@ def line_movements_by_provider(spark: SparkSession, data_dir: str) -> DataFrame:
     return movement.line_movements(*read_tables(spark, data_dir, "games", "odds"), by_provider=True)
 
 
+def line_movements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The games whose last two snapshots differ, whatever their providers, with all lines."""
+    return movement.line_movements(*read_tables(spark, data_dir, "games", "odds"))
+
+
+def line_movement_details(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which lines moved between each provider's last two snapshots, and from what to what."""
+    games, odds = read_tables(spark, data_dir, "games", "odds")
+    return movement.line_movement_details(games, odds, by_provider=True)
+
+
 def games_with_history(spark: SparkSession, data_dir: str, min_snapshots: int = 2) -> DataFrame:
     """The games with enough snapshots for their lines to be tracked."""
     return movement.games_with_history(read_table(spark, data_dir, "odds"), min_snapshots)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from oddsmill.models import prices, ratings
 from oddsmill.plans import market, providers, teams
 from oddsmill.queries import defaults
-from oddsmill.sources.tables import read_table, read_tables
+from oddsmill.queries.inputs import read_table, read_tables
 
 
 def implied_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,8 +1,5 @@
 -- with: named_games, latest_odds, dated_labels
-SELECT *,
-       coalesce(strftime(game_day, '%b %d'), 'TBD') AS shown_date,
-       coalesce(over_under::VARCHAR, 'N/A') AS total,
-       strftime(last_updated AT TIME ZONE 'UTC', '%Y-%m-%d %H:%M') AS shown_time
+SELECT *
 FROM named_games
 JOIN latest_odds USING (sport, game_id)
 LEFT JOIN dated_labels USING (game_date)

@@ -1,7 +1,8 @@
 -- with: dated_odds
 WITH days AS (
     SELECT sport, game_id,
-           unnest(generate_series(min(quote_day), max(quote_day), INTERVAL 1 DAY))::DATE AS board_day
+           unnest(generate_series(min(quote_day), max(quote_day), INTERVAL 1 DAY))::DATE
+               AS board_day
     FROM dated_odds SEMI JOIN games USING (sport, game_id)
     GROUP BY sport, game_id
 ), shown AS (

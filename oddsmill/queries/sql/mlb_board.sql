@@ -1,13 +1,7 @@
--- with: board_rows
-SELECT game_id, shown_date AS game_date,
-       format('{} ({}) @ {} ({}) - {}',
-              coalesce(away_team, 'TBD'), coalesce(nullif(away_pitcher, ''), 'TBD'),
-              coalesce(home_team, 'TBD'), coalesce(nullif(home_pitcher, ''), 'TBD'),
-              coalesce(start_time, 'TBD')) AS matchup,
-       total,
-       coalesce(moneyline_home::VARCHAR, 'N/A') AS moneyline_home,
-       coalesce(moneyline_away::VARCHAR, 'N/A') AS moneyline_away,
-       shown_time AS last_updated
-FROM board_rows
+-- with: format_board_columns, add_matchups, latest_odds
+SELECT game_id, game_date, matchup, shown.* EXCLUDE (sport, game_id, game_date, spread)
+FROM format_board_columns AS shown
+JOIN add_matchups USING (sport, game_id)
+JOIN latest_odds USING (sport, game_id)
 WHERE sport = 'MLB'
-ORDER BY board_rows.last_updated DESC, game_id
+ORDER BY latest_odds.last_updated DESC, game_id

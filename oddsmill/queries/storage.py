@@ -3,13 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from oddsmill.operators.frames import combine_sources
+from oddsmill.queries.inputs import read_table
 from oddsmill.schemas import GAME_DETAILS, MLB, NFL, ODDS, PITCHERS, PLAYER_STATS
 from oddsmill.session import scratch_folder
 from oddsmill.sources import cleaning
-from oddsmill.sources.tables import read_table
 from oddsmill.store import catalog, writes
 from oddsmill.store.catalog import Store, trial_store
-from oddsmill.store.rules import combine_sources
 
 
 def _row_counts(store: Store, phase: str) -> list[DataFrame]:
@@ -47,7 +47,8 @@ def type_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each raw quote's total and moneylines as numbers, and which of them could not be read."""
     lines = ("over_under", "moneyline_home", "moneyline_away")
     quotes = read_table(spark, data_dir, "raw_quotes").select("id", *lines, "fetched_at").distinct()
-    return cleaning.type_quotes(quotes).select("id", *lines, F.map_keys("unparsed").alias("unparsed"))
+    unreadable = F.map_keys("unparsed").alias("unparsed")
+    return cleaning.type_quotes(quotes).select("id", *lines, unreadable)
 
 
 def append_odds(spark: SparkSession, data_dir: str) -> DataFrame:

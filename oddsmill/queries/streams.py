@@ -7,9 +7,10 @@ with the same `work_dir`, it reads only the files that have been added since.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from oddsmill.queries.inputs import read_table
 from oddsmill.schemas import ODDS, PLAYER_STATS
 from oddsmill.session import scratch_folder
-from oddsmill.sources.tables import read_table, table_path
+from oddsmill.sources.tables import table_path
 from oddsmill.store.catalog import init_tables
 from oddsmill.streaming import alerts, ingest, pitchers, summaries
 from oddsmill.streaming.batches import Progress, read_stream

@@ -1,6 +1,6 @@
 """Steps that the feeds share to turn extracted text into typed games, quotes and batter rows."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from oddsmill.functions import dates
@@ -19,19 +19,21 @@ _QUOTE_PARSERS = {
 
 
 def add_local_start(games: DataFrame, zone: str) -> DataFrame:
-    """Add the `local_day` and `local_clock` of `start_ts` in `zone`; the clock is TBD without one."""
+    """Add the `local_day` and `local_clock` of `start_ts` in `zone`. An unknown clock is TBD."""
     clock = F.coalesce(dates.clock_label("start_ts", zone), F.lit(dates.TBD))
     return games.withColumns({"local_day": dates.local_day("start_ts", zone), "local_clock": clock})
 
 
-def add_game_key(games: DataFrame, sport: str, clock: str = "start_time") -> DataFrame:
-    """Add `sport` and the `game_id` on which feeds meet: '{away}@{home} {clock time}'.
+def add_game_key(games: DataFrame, clock: Column | str = "start_time") -> DataFrame:
+    """Add the `game_id` on which feeds meet: '{away}@{home} {clock time}'.
 
     The football feeds agree only on nicknames, so their keys use those.
     """
-    name = nickname if sport == NFL else F.col
-    game_id = F.concat(name("away_team"), F.lit("@"), name("home_team"), F.lit(" "), clock)
-    return games.withColumns({"sport": F.lit(sport), "game_id": game_id})
+    away, home = (
+        F.when((F.col("sport") == NFL) & F.isnotnull(team), nickname(team)).otherwise(F.col(team))
+        for team in ("away_team", "home_team")
+    )
+    return games.withColumn("game_id", F.concat(away, F.lit("@"), home, F.lit(" "), clock))
 
 
 def resolve_date_labels(games: DataFrame, zone: str = dates.FEED_ZONE) -> DataFrame:

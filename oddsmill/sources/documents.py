@@ -46,6 +46,7 @@ def with_top_level_list(body: Column, key: str, use: Callable[[Column], Column])
         document = F.get(parsed["bodies"], 0)
         is_whole = parsed["closed"] & parsed["_malformed"].isNull()
         is_one_object = (F.array_size(parsed["bodies"]) == 1) & document.isNotNull()
-        return F.when(is_whole & is_one_object, with_value(parse(document[key], "array<string>"), use))
+        texts = parse(document[key], "array<string>")
+        return F.when(is_whole & is_one_object, with_value(texts, use))
 
     return with_value(envelope, opened)

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from oddsmill.operators.frames import combine_sources
 from oddsmill.session import materialize
 from oddsmill.sources.leaderboard import MLB_LEADERBOARD
 from oddsmill.sources.payloads import (
@@ -15,7 +16,6 @@ from oddsmill.sources.payloads import (
 from oddsmill.sources.schedule import MLB_SCHEDULE
 from oddsmill.sources.scoreboard import NFL_SCOREBOARD
 from oddsmill.sources.sportsbook import MLB_SPORTSBOOK, NFL_SPORTSBOOK
-from oddsmill.store.rules import combine_sources
 
 FEEDS = {
     feed.name: feed

@@ -53,6 +53,8 @@ _ENDS = {
     "tr": (*_CELLS, "tr"),
     **dict.fromkeys(_ROW_GROUPS, (*_CELLS, "tr", *_ROW_GROUPS)),
 }
+# An end tag with more unclosed elements than this inside it is taken for a stray one.
+_UNCLOSED_TOLERATED = 64
 
 _MARKUP = re.compile(
     r"""(<(?: !--.*?(?:-->|\Z)
@@ -86,7 +88,7 @@ def parse_page(body: str) -> Element:
     times faster than `html.parser`, and parsing is most of the cost of ingest.
     """
     read_tag = lru_cache(maxsize=None)(_read_tag)
-    root = Element("page")
+    root = Element("#page")
     path, closed = [root], None
     pieces = _MARKUP.split(body)
     for markup, text in zip(pieces[1::2], pieces[2::2]):
@@ -98,13 +100,14 @@ def parse_page(body: str) -> Element:
             if not is_empty:
                 path.append(closed)
                 closed = None
+        elif name == path[-1].tag:
+            closed = path.pop()
         elif name:
-            depth = len(path) - 1
-            while depth and path[depth].tag != name:
-                depth -= 1
-            if depth:
-                closed = path[depth]
-                del path[depth:]
+            for depth in range(len(path) - 1, 0, -1)[:_UNCLOSED_TOLERATED]:
+                if path[depth].tag == name:
+                    closed = path[depth]
+                    del path[depth:]
+                    break
         if text and closed is None:
             path[-1].text = (path[-1].text or "") + html.unescape(text)
         elif text:

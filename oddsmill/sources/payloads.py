@@ -9,8 +9,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from oddsmill.functions.lineage import record_id, write_order
 from oddsmill.functions.text import has_text
-from oddsmill.store.rules import write_order
+from oddsmill.operators.frames import use_all_cores
 
 # Payloads captured in the same instant are applied in this order.
 FEED_ORDER = (
@@ -30,10 +31,6 @@ UNPAIRED_ROW = "unpaired_row"
 
 CAPTURE = ("payload_id", "feed", "fetched_at")
 
-# A record's id is made from its payload and position, far above any counted id.
-_FIRST_RECORD_ID = 2**62
-_POSITION_BITS = 20
-
 
 @dataclass(frozen=True)
 class Feed:
@@ -49,15 +46,6 @@ class Feed:
     to_records: Callable[[DataFrame], DataFrame]
 
 
-def use_all_cores(payloads: DataFrame) -> DataFrame:
-    """Spread a scan that has fewer tasks than there are cores; leave a larger one as it is.
-
-    Bodies compress so well that one small file can hold minutes of parsing.
-    """
-    cores = payloads.sparkSession.sparkContext.defaultParallelism
-    return payloads.repartition(cores) if payloads.rdd.getNumPartitions() < cores else payloads
-
-
 def parse_payloads(payloads: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
     """One row per distinct payload, with its sections in a column named after its feed.
 
@@ -113,10 +101,9 @@ def feed_records(parsed: DataFrame, feed: Feed) -> DataFrame:
         F.when(F.isnull(feed.name), unreadable).alias("reason"),
     )
     pos = F.col("pos")
-    number = F.shiftleft("payload_id", _POSITION_BITS).bitwiseOR(pos)
     placed = {
         "reason": F.when(pos.isNull(), F.col("reason")).otherwise(F.col("fault")),
-        "id": number.bitwiseOR(_FIRST_RECORD_ID),
+        "id": record_id("payload_id", pos),
         "write_order": write_order("payload_id", FEED_ORDER.index(feed.name), pos),
     }
     return feed.to_records(payloads).withColumns(placed).drop("record", "fault")

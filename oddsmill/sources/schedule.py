@@ -52,6 +52,7 @@ def _pitcher(side: str) -> Column:
 
 def _games(payloads: DataFrame) -> DataFrame:
     fields = {
+        "sport": F.lit(MLB),
         "official_date": dates.parse_iso_date(F.col("record.officialDate")),
         "start_ts": dates.parse_iso_instant(F.col("record.gameDate").try_cast("string")),
         "home_team": F.col("record.teams.home.team.name"),
@@ -73,7 +74,7 @@ def _games(payloads: DataFrame) -> DataFrame:
         "fault": F.when(~is_complete, MISSING_FIELD),
     }
     games = add_local_start(explode_sections(payloads).withColumns(fields), KEY_ZONE)
-    return add_game_key(games.withColumns(shown), MLB)
+    return add_game_key(games.withColumns(shown))
 
 
 MLB_SCHEDULE = Feed("mlb_schedule", ("games",), _days, BAD_PAYLOAD, _games)

@@ -65,6 +65,7 @@ def _games(payloads: DataFrame) -> DataFrame:
     is_quoted = F.col("record.is_quoted")
     provider = F.coalesce("record.quote.provider.name", F.lit(DEFAULT_PROVIDER))
     fields = {
+        "sport": F.lit(NFL),
         "start_time": F.col("record.date"),
         "start_ts": dates.parse_iso_instant(F.col("record.date")),
         "home_team": _team("home"),
@@ -87,7 +88,7 @@ def _games(payloads: DataFrame) -> DataFrame:
         "fault": F.when(~is_complete, MISSING_FIELD),
     }
     games = add_local_start(explode_sections(payloads).withColumns(fields), dates.FEED_ZONE)
-    return add_game_key(type_quotes(games).withColumns(shown), NFL, clock="local_clock")
+    return add_game_key(type_quotes(games).withColumns(shown), clock="local_clock")
 
 
 NFL_SCOREBOARD = Feed("nfl_scoreboard", ("games", "odds"), _event_list, BAD_PAYLOAD, _games)

@@ -69,22 +69,24 @@ def pair_team_rows(payloads: DataFrame) -> DataFrame:
 def _football_quotes(payloads: DataFrame) -> DataFrame:
     lines = F.col("record.away.lines")
     fields = {
+        "sport": F.lit(NFL),
         "start_time": F.upper(F.replace("start_time", F.lit(" "), F.lit(""))),
         "provider": F.lit(PROVIDERS[NFL]),
         "spread_details": F.when(F.size(lines) > 0, F.array_join(lines, SPREAD_SEPARATOR)),
     }
-    return type_quotes(add_game_key(pair_team_rows(payloads).withColumns(fields), NFL))
+    return type_quotes(add_game_key(pair_team_rows(payloads).withColumns(fields)))
 
 
 def _baseball_quotes(payloads: DataFrame) -> DataFrame:
     fields = {
+        "sport": F.lit(MLB),
         "away_pitcher": F.col("record.away.pitcher"),
         "home_pitcher": F.col("record.home.pitcher"),
         "provider": F.lit(PROVIDERS[MLB]),
         "spread_details": F.lit(None).cast("string"),
     }
     games = resolve_date_labels(pair_team_rows(payloads).withColumns(fields))
-    return type_quotes(add_game_key(games, MLB))
+    return type_quotes(add_game_key(games))
 
 
 MLB_SPORTSBOOK = Feed("mlb_sportsbook", ("games", "odds"), _tables, NO_TABLE, _baseball_quotes)

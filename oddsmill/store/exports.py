@@ -10,10 +10,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from oddsmill.functions.dates import iso_text
+from oddsmill.operators.frames import combine_sources
 from oddsmill.schemas import LONG, STRING, TABLES, schema
 from oddsmill.session import materialize
 from oddsmill.store.catalog import Store
-from oddsmill.store.rules import combine_sources
 from oddsmill.store.table import publish
 
 # Values may span lines, so a file cannot be split and is read by one task.

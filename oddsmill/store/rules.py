@@ -1,22 +1,10 @@
 """Which record wins when several share a key. No rule depends on the order of arrival."""
 
-from functools import reduce
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from oddsmill.operators.ranking import last_per_key
-from oddsmill.schemas import GAME, NFL, PLAYER_SEASON, WRITE_ORDER
-
-
-def write_order(source_id: str, feed_rank: int = 0, pos: Column | int = 0) -> Column:
-    """The row's place among all writes: by capture time, feed, source and position in it."""
-    return F.struct("fetched_at", F.lit(feed_rank), source_id, F.lit(pos)).cast(WRITE_ORDER)
-
-
-def combine_sources(*frames: DataFrame) -> DataFrame:
-    """All rows of all frames, with null for the columns that a frame lacks."""
-    return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)
+from oddsmill.schemas import GAME, NFL, PLAYER_SEASON
 
 
 def winning_games(records: DataFrame) -> DataFrame:

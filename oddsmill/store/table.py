@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from oddsmill import files
+from oddsmill.schemas import DATE
 
 # The kinds of write. ADD holds further rows; each of the others holds the whole table.
 LOAD, ADOPT, REWRITE, ADD = "load", "adopt", "rewrite", "add"
@@ -81,6 +82,12 @@ class Table:
         if len(self._current()) > 1:
             self._write(REWRITE, self.read())
 
+    def unused_folders(self) -> list[str]:
+        """The folders of superseded and failed writes, which an operator may clear away."""
+        current = self._current()
+        in_use = {*current, *self._last_load()}
+        return [w.folder for w in self._writes() if current and w < current[0] and w not in in_use]
+
     def _writes(self) -> list[_Write]:
         """All writes that were begun, newest first."""
         names = filter(None, map(_WRITE_NAME.fullmatch, files.list_names(self.spark, self.path)))
@@ -114,8 +121,8 @@ class Table:
 
     def _write(self, kind: str, rows: DataFrame, batch: str = "") -> None:
         rows = self._conform(rows)
-        if self.partition_by:
-            # Few files per folder, while a crowded folder is still written by many tasks.
+        if any(self.schema[name].dataType == DATE for name in self.partition_by):
+            # Otherwise each task could write a file per day. A crowded day still gets many tasks.
             rows = rows.hint("rebalance", *self.partition_by)
         writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
         writer.partitionBy(*self.partition_by).parquet(self._next_folder(kind, batch))
@@ -123,16 +130,11 @@ class Table:
     def _scan(self, writes: list[_Write]) -> DataFrame:
         parts = [self._adopted(write) for write in writes if write.kind == ADOPT]
         folders = [write.folder for write in writes if write.kind != ADOPT]
-        if self.partition_by:
-            folders = [folder for folder in folders if self._has_partitions(folder)]
         if folders:
             reader = self.spark.read.schema(self.schema).option("basePath", self.path)
             parts.append(reader.parquet(*folders).select(self.schema.names))
         return reduce(DataFrame.unionByName, parts) if parts else self._no_rows()
 
-    def _has_partitions(self, folder: str) -> bool:
-        return any("=" in name for name in files.list_names(self.spark, folder))
-
     def _adopted(self, write: _Write) -> DataFrame:
         source = json.loads(files.read_text(self.spark, f"{write.folder}/_SOURCE"))
         reader = self.spark.read.schema(StructType.fromJson(source["schema"]))

@@ -3,21 +3,23 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from oddsmill.functions.lineage import write_order
 from oddsmill.schemas import MLB, NFL
 from oddsmill.sources.cleaning import type_quotes
 from oddsmill.store.catalog import Store
-from oddsmill.store.rules import write_order
 
 
 def without_held(batch: DataFrame, held: DataFrame, number: str) -> DataFrame:
     """The rows of `batch` whose serial `number` does not occur in `held`.
 
     Serial numbers rise over time, so Parquet statistics let the search skip all files outside
-    the batch's range, which is most of a long history.
+    the batch's range, which is most of a long history. The rest is matched against the batch
+    first, so a small batch shuffles none of the history.
     """
     least, greatest = batch.agg(F.min(number), F.max(number)).first()
     in_range = held.select(number).where(F.col(number).between(least, greatest))
-    return batch.join(in_range, number, "left_anti")
+    repeats = in_range.join(batch.select(number), number, "left_semi")
+    return batch.join(repeats, number, "left_anti")
 
 
 def append_odds(store: Store, raw_quotes: DataFrame) -> None:

@@ -6,15 +6,16 @@ from pyspark.sql import functions as F
 from oddsmill.functions.dates import iso_text, utc_day
 from oddsmill.functions.text import has_text
 from oddsmill.schemas import DATE, LONG, PAYLOADS, STRING, schema
-from oddsmill.session import materialize
+from oddsmill.session import materialize, run_together
 from oddsmill.sources.payloads import CAPTURE, FEED_ORDER
 from oddsmill.store.table import Table
 from oddsmill.store.writes import without_held
+from oddsmill.streaming.batches import Progress, landed_files
 
 OTHER_FEEDS = "other"
 
 _ARCHIVED = schema(PAYLOADS, feed_folder=STRING, fetch_day=DATE)
-_DELIVERIES = schema(landed_file=STRING, payload_id=LONG, deliveries=LONG)
+_DELIVERIES = schema(payload_id=LONG, landed_file=STRING)
 _BAD_LINES = schema(landed_file=STRING, line=STRING)
 
 
@@ -29,6 +30,7 @@ class Archive:
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
+        self.root = root
         feed = F.col("feed")
         folders = {
             "feed_folder": F.when(feed.isin(*FEED_ORDER), feed).otherwise(OTHER_FEEDS),
@@ -38,39 +40,35 @@ class Archive:
         self.deliveries = Table(spark, f"{root}/deliveries", _DELIVERIES)
         self.quarantine = Table(spark, f"{root}/quarantine", _BAD_LINES)
 
-    def load(self, landing: str) -> None:
-        """Archive the unseen payloads of the landed files that were not loaded before.
+    def load(self, landing: str, poll: str | None = None) -> None:
+        """Archive the unseen payloads of the files that have landed since the last load.
 
-        Lines that do not fit the payload schema are quarantined. A file counts as loaded once its
-        deliveries are logged, which happens last, so a stopped load is completed by the next.
+        Lines that do not fit the payload schema are quarantined. An archive follows one landing
+        folder; see `Progress` for `poll`.
         """
-        landed = self.spark.read.text(landing).select(
-            F.col("_metadata.file_path").alias("landed_file"), F.col("value").alias("line")
-        )
-        parsed = F.from_json(
-            "line",
-            schema(PAYLOADS, misfit=STRING),
-            {"columnNameOfCorruptRecord": "misfit", "timeZone": "UTC"},
-        )
-        fits = F.isnull("misfit") & F.isnotnull("payload_id")
-        fits &= F.isnotnull("feed") & F.isnotnull("fetched_at")
+        options = {"columnNameOfCorruptRecord": "misfit", "timeZone": "UTC"}
+        parsed = F.from_json("value", schema(PAYLOADS, misfit=STRING), options)
+        fits = F.isnull("misfit") & F.least(*map(F.isnotnull, CAPTURE))
         lines = (
-            _from_other_files(landed.where(has_text("line")), self.deliveries)
-            .select("landed_file", "line", F.inline_outer(F.array(parsed)))
-            .select(
-                "landed_file",
-                F.when(~fits, F.col("line")).alias("line"),
-                *[F.when(fits, F.col(name)).alias(name) for name in PAYLOADS.names],
-            )
+            landed_files(self.spark)
+            .text(landing)
+            .select("value", F.col("_metadata.file_path").alias("landed_file"))
+            .where(has_text("value"))
+            .select("*", F.inline_outer(F.array(parsed)))
+            .select("landed_file", F.when(~fits, F.col("value")).alias("line"), *PAYLOADS.names)
         )
-        lines = materialize(lines, "landed-lines")
+        Progress(f"{self.root}/progress", poll).run(lines, self._add)
 
-        payloads = lines.where(F.isnull("line")).select(PAYLOADS.names)
-        unseen = without_held(payloads, self.payloads.read(), "payload_id")
-        self.payloads.append(unseen.dropDuplicates(["payload_id"]))
-        self.quarantine.append(_from_other_files(lines.where(F.isnotnull("line")), self.quarantine))
-        self.deliveries.append(
-            lines.groupBy("landed_file", "payload_id").agg(F.count("*").alias("deliveries"))
+    def _add(self, lines: DataFrame, batch: str) -> None:
+        lines = materialize(lines, "landed-lines")
+        delivered = lines.where(F.isnull("line"))
+        distinct = delivered.select(PAYLOADS.names).dropDuplicates(["payload_id"])
+        unseen = without_held(distinct, self.payloads.read(), "payload_id")
+        run_together(
+            self.spark,
+            lambda: self.payloads.append(unseen, batch),
+            lambda: self.deliveries.append(delivered, batch),
+            lambda: self.quarantine.append(lines.where(F.isnotnull("line")), batch),
         )
 
     def read(self) -> DataFrame:
@@ -79,15 +77,10 @@ class Archive:
 
     def inventory(self) -> DataFrame:
         """Each archived payload with its number of deliveries and its body's size and checksum."""
-        deliveries = self.deliveries.read().groupBy("payload_id").agg(F.sum("deliveries").alias("deliveries"))
+        deliveries = self.deliveries.read().groupBy("payload_id").count()
         bodies = self.read().withColumns(
             {"body_bytes": F.octet_length("body").cast("long"), "body_sha256": F.sha2("body", 256)}
         )
         return bodies.join(deliveries, "payload_id", "left").select(
-            *CAPTURE, "fetch_day", "deliveries", "body_bytes", "body_sha256"
+            *CAPTURE, "fetch_day", F.col("count").alias("deliveries"), "body_bytes", "body_sha256"
         )
-
-
-def _from_other_files(lines: DataFrame, table: Table) -> DataFrame:
-    """The lines whose file the table does not mention."""
-    return lines.join(table.read().select("landed_file").distinct(), "landed_file", "left_anti")

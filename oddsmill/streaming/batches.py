@@ -1,9 +1,10 @@
-"""Reading landed Parquet files as a stream and handing each batch to a job."""
+"""Reading landed files as a stream and handing each batch to a job."""
 
 from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
 from oddsmill import files
 from oddsmill.schemas import TABLES
@@ -12,20 +13,21 @@ from oddsmill.schemas import TABLES
 BATCHES_PER_REWRITE = 32
 
 
+def landed_files(spark: SparkSession, files_per_batch: int | None = None) -> DataStreamReader:
+    """A reader of every file that lands. By default Spark skips files that look a week old."""
+    reader = spark.readStream.option("maxFileAge", "36500d")
+    return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader
+
+
 def read_stream(
     spark: SparkSession, path: str, table: str, files_per_batch: int | None = None
 ) -> DataFrame:
-    """The files that land in a folder, or one file, as a stream with the schema of `table`."""
-    reader = spark.readStream.schema(TABLES[table])
-    # By default Spark silently skips files that are a week older than the newest one.
-    reader = reader.option("maxFileAge", "36500d")
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    """The Parquet files that land in a folder, or one file, with the schema of `table`."""
     if files.is_file(spark, path):
         # A stream's path must be a folder or a pattern.
         folder, slash, name = path.rpartition("/")
         path = f"{folder}{slash}{{{name}}}"
-    return reader.parquet(path)
+    return landed_files(spark, files_per_batch).schema(TABLES[table]).parquet(path)
 
 
 @dataclass(frozen=True)

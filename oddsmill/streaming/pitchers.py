@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from oddsmill.functions.dates import utc_day
 from oddsmill.operators.ranking import last_per_key
+from oddsmill.operators.skew import salted_join
 from oddsmill.plans.pitchers import LISTING_LIFETIME, tag_with_pitchers
-from oddsmill.schemas import LONG, MLB, PITCHERS, STRING, TIMESTAMP, DATE, schema
+from oddsmill.schemas import DATE, LONG, MLB, PITCHERS, STRING, TIMESTAMP, schema
 from oddsmill.session import materialize
 from oddsmill.store.table import MergedTable, Table
 from oddsmill.streaming.batches import BATCHES_PER_REWRITE, Progress
@@ -31,11 +32,12 @@ def stream_quotes_with_pitchers(
     Of a quote's tags, the one from the newest listing counts.
     """
     spark = raw_quotes.sparkSession
-    listings = Table(spark, f"{path}/listings", _LISTING)
+    listings = Table(spark, f"{path}/listings", _LISTING, partition_by=("fetch_day",))
     tagged = MergedTable(
         spark,
         f"{path}/tagged_quotes",
         TAGGED_QUOTES,
+        partition_by=("fetch_day",),
         rule=lambda rows: last_per_key(rows, ["id"], ["listed_at", "update_id"]),
         rewrite_every=BATCHES_PER_REWRITE,
     )
@@ -52,7 +54,7 @@ def stream_quotes_with_pitchers(
         days_covered = F.explode(F.sequence(day, F.date_add(day, _LIFETIME.days)))
         covered = new_listings.select("game_id", days_covered.alias("fetch_day")).distinct()
         outdated = tagged.read(
-            lambda stored: stored.where(in_reach).join(covered, covered.columns, "left_semi")
+            lambda stored: salted_join(stored.where(in_reach), covered, covered.columns, salt="id")
         )
         new_quotes = rows.where("is_quote").select(_QUOTE.names)
         quotes = materialize(new_quotes.union(outdated.select(_QUOTE.names)).distinct(), "quotes")

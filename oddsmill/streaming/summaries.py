@@ -122,5 +122,6 @@ def stream_polling_sessions(
 
     `providers` lists who quoted it then. A late row may extend a session or unite two.
     """
-    pieces, unite = (partial(step, max_pause=max_pause) for step in (_session_pieces, _unite_sessions))
+    pieces = partial(_session_pieces, max_pause=max_pause)
+    unite = partial(_unite_sessions, max_pause=max_pause)
     return _keep_summary(odds, pieces, unite, path, progress)

@@ -5,23 +5,24 @@ There are more providers than one window pass follows, and times fall exactly on
 the queries use.
 """
 
-import json
 import random
 
-from oddsmill.schemas import BATTER_COUNTS, BATTER_MEASURES
+from oddsmill.schemas import BATTER_COUNTS, BATTER_MEASURES, LINES
 from tests import bodies
 from tests.bodies import AWAY_ROW, HOME_ROW, batter_row, event, line, odds_table, price, team_row
 from tests.tables import at
 
-PROVIDERS = [None, "", "book a", "Ñandú", *[f"Book {letter}" for letter in "ABCDEFGH"]]
+PROVIDERS = [None, "", "book a", "Ñandú", *[f"Book {letter}" for letter in "ABCDEFGHIJKLMNOPQ"]]
 NAMES = [
     *["Alder Owls", "BIR Foxes", "Río Elks", "río\N{NO-BREAK SPACE}Hares", "Red Sox", "White Sox"],
-    *[' Fir, "the" Herons ', "Wrens", "Gum Bears\t", "Back\\slash Ünicorns", "Ivy 🦊", "", " ", None],
+    *[' Fir, "the" Herons ', "Wrens", "Gum Bears\t", "Back\\slash Ünicorns", "Ivy \N{FOX FACE}"],
+    *["", " ", None],
 ]
 DATE_LABELS = [
     *["SUN OCT 26TH", "MON OCT 27", " THU  OCT 16TH WEEK 7", "2025-11-02", "2025-11-03"],
     *["SUN OCT 12", "SUN OCT 12TH", "TUE OCT 14", "2025-10-13", "SUN MAR 9TH", "SAT FEB 29TH"],
-    *["THU SEP TH", "Thu Sep 4th", "SUN OCT 99999999999", "2025-02-30", "2025-9-4", "TODAY", "", None],
+    *["THU SEP TH", "Thu Sep 4th", "SUN OCT 99999999999", "2025-02-30", "2025-9-4", "TODAY"],
+    *["", None],
 ]
 START_TIMES = [
     *["6:20PM", "6:20 pm", "12:05AM", "12:40PM", "1:30AM", "2:30AM", "11:00AM", "7:10PM"],
@@ -95,8 +96,8 @@ def _odds(rng: random.Random, keys: list[tuple[str, str]]) -> list[dict]:
         }
 
     quoted = [key for key in keys if not key[1].endswith("8")]
-    uneven = PROVIDERS + ["Book A"] * 12 + [None] * 4
-    no_lines = dict.fromkeys(["spread_details", "over_under", "moneyline_home", "moneyline_away"])
+    uneven = PROVIDERS + ["Book A"] * 20 + [None] * 8
+    no_lines = dict.fromkeys(LINES)
     rows = [snapshot(rng.choice(quoted), PROVIDERS[:5]) for _ in range(1000)]
     rows += [snapshot(keys[0], uneven) for _ in range(350)]
     rows += [snapshot(keys[0], uneven) | {"updated_at": at("2025-10-13")} for _ in range(100)]
@@ -108,9 +109,10 @@ def _odds(rng: random.Random, keys: list[tuple[str, str]]) -> list[dict]:
 
 
 def _raw(rng: random.Random, snapshot: dict) -> dict:
-    texts = {name: rng.choice(NUMBER_TEXTS) for name in ("over_under", "moneyline_home", "moneyline_away")}
+    texts = {name: rng.choice(NUMBER_TEXTS) for name in LINES[1:]}
     fetched_at = snapshot["updated_at"].replace(microsecond=rng.choice([0, 0, 1, 999999]))
-    return snapshot | texts | {"id": snapshot["id"] + rng.choice([0, 1, 1]), "fetched_at": fetched_at}
+    held_or_new_id = snapshot["id"] + rng.choice([0, 1, 1])
+    return snapshot | texts | {"id": held_or_new_id, "fetched_at": fetched_at}
 
 
 def _update(rng: random.Random, number: int, keys: list[tuple[str, str]]) -> dict:
@@ -131,8 +133,10 @@ def _batters(rng: random.Random, ids: range) -> list[dict]:
             "season": 2025 if is_busy else rng.choice([None, 2020, 2022, 2023, 2024, 2025]),
             "last_updated": at(hours=rng.choice([0, 0, 1, 168, 169, 400])),
         }
-        row |= {name: rng.choice([0, 3, 30, 30, 120, -1, 2**31 - 1, None]) for name in BATTER_COUNTS}
-        row |= {name: rng.choice([0.25, 0.25, None, *[round(rng.random(), 2)] * 9]) for name in BATTER_MEASURES}
+        for name in BATTER_COUNTS:
+            row[name] = rng.choice([0, 3, 30, 30, 120, -1, 2**31 - 1, None])
+        for name in BATTER_MEASURES:
+            row[name] = rng.choice([0.25, 0.25, None, *[round(rng.random(), 2)] * 9])
         row |= {"plate_appearances": rng.choice([0, 299, 300, 501, 502, 600, None]), "ev50": 100.1}
         rows.append(row)
     return rows
@@ -144,13 +148,14 @@ def _without(element: dict, key: str) -> dict:
 
 def _schedules() -> list[str]:
     game = bodies.scheduled_game
+    pitchers = [{}, {"id": 1}, {"fullName": None}, [], "Sam"]
     games = [
         *[None, 7, "text", [game()], {}, game(teams=[]), game(teams={"away": 5}), game(" ")],
         *[_without(game(), key) for key in ("gamePk", "gameDate", "officialDate")],
-        *[game(officialDate=day) for day in ("2025-02-30", "2025-11-1", "2025-11-06", "2025-11-07")],
+        *[game(officialDate=d) for d in ("2025-02-30", "2025-11-1", "2025-11-06", "2025-11-07")],
         *[game(gameDate=start) for start in (None, "", 5, "2025-11-01T18:05", "2025-11-01T06:00Z")],
         game(" Río  Elks ", gameDate="2025-12-01T12:05:59.250-06:00", gamePk=None, status=None),
-        *[game(f"Side {n}", p) for n, p in enumerate([{}, {"id": 1}, {"fullName": None}, [], "Sam"])],
+        *[game(f"Side {number}", pitcher) for number, pitcher in enumerate(pitchers)],
         game(pitcher={"fullName": "Lee Moss"}, status={"detailedState": None}),
     ]
     days = [{"date": "2025-11-01", "games": games}, None, {"games": [game()]}, {"date": "x"}, 5]
@@ -158,34 +163,41 @@ def _schedules() -> list[str]:
 
 
 def _scoreboards() -> list[str]:
-    quote = {"provider": {"name": "Book A"}, "details": "BIR -3", "overUnder": "44", "moneylineHome": "+120"}
+    quotes = [
+        {"provider": {"name": "Book A"}, "details": "BIR -3", "overUnder": "44"},
+        {"provider": {"name": None}, "overUnder": "OFF", "moneylineHome": "+120"},
+        {"provider": None, "moneylineHome": -150.0, "moneylineAway": "\N{MINUS SIGN}105"},
+        {"overUnder": 45, "moneylineHome": 2**31, "moneylineAway": 130},
+        {},
+    ]
     events = [
-        *[None, "text", {}, _without(event(), "id"), event(None), event(" "), event(competitions=[7])],
+        *[None, "text", {}, _without(event(), "id"), event(competitions=[7])],
+        *[event(None), event(" "), event("Río\N{NO-BREAK SPACE}Elks ", quotes, id=None)],
         *[event(date=day) for day in (None, "soon", "2025-11-02T18:00", "2025-11-31T18:00Z")],
         *[event(date=day) for day in ("2025-11-02T07:30Z", "2025-11-02T08:30:00+00:00")],
-        event("Río\N{NO-BREAK SPACE}Elks ", [quote, {"details": "second"}], id=None),
-        *[event(odds=odds) for odds in ([], [{}], [{"provider": None}], [{"provider": {"name": None}}])],
-        event(odds=[{"overUnder": "OFF", "moneylineHome": -150.0, "moneylineAway": "\N{MINUS SIGN}105"}]),
-        event(odds=[{"overUnder": 45, "moneylineHome": 2**31, "moneylineAway": 130}]),
+        *[event(odds=quotes[first:]) for first in range(len(quotes) + 1)],
     ]
     return [bodies.SCOREBOARD, bodies.scoreboard(*events), bodies.scoreboard(), '{"events": null}']
 
 
 def _odds_pages() -> list[str]:
     decoys = (
-        f"<!DOCTYPE html><script>var t = '{bodies.SPORTSBOOK}';</script><!-- {bodies.SPORTSBOOK} -->"
+        f"<!DOCTYPE html><script>var t = '{bodies.SPORTSBOOK}';</script>"
+        f"<!-- {bodies.SPORTSBOOK} -->"
         f'<table class="sportsbook-table-legend"><tbody>{AWAY_ROW}</tbody></table>'
     )
     loud_row = (
         "<TR><TH><IMG src=a.png alt><DIV title='a > b' CLASS='bold event-cell__name-text'>\n"
-        f" D&amp;E <b>Big</b>&#160;&#x48;ares</DIV></TH><TD></TD><TD>{line('9')}{line('10')}</TD></TR>"
+        " D&amp;E <b>Big</b>&#160;&#x48;ares</DIV></TH>"
+        f"<TD></TD><TD>{line('9')}{line('10')}</TD></TR>"
     )
     stray = '<tr class="promo"><td colspan="4">Bet now</td></tr>'
+    no_moneyline = team_row("Elks", price("-110"), "", "", start="")
     tables = [
         odds_table(" Tomorrow ", AWAY_ROW, loud_row, team_row("", start=""), HOME_ROW),
         odds_table(None, loud_row, HOME_ROW, stray, AWAY_ROW, HOME_ROW, AWAY_ROW, HOME_ROW),
         odds_table("SUN NOV 2ND"),
-        odds_table("", team_row("Elks", price("-110"), "", "", start=""), team_row("Wrens", price("EVEN"))),
+        odds_table("", no_moneyline, team_row("Wrens", price("EVEN"))),
     ]
     return [bodies.SPORTSBOOK, decoys + "".join(tables), decoys]
 
@@ -211,7 +223,7 @@ def _payloads() -> list[dict]:
         *['{"dates": [], "events": [', '{"events": []} x', "{}{}", "{},{}", '[{"events": []}]'],
         *["null", "5", "{'dates': []}", '{"events": [NaN], "dates": [NaN]}'],
     ]
-    other_objects = [' {"message": "slow down"} ', json.dumps({"a.b": [[1, {"": True}]]}), '{"a": 1, "a": []}']
+    other_objects = [' {"message": "slow down"} ', '{"a.b": [[1, {"": true}]]}', '{"a": 1, "a": []}']
     documents = broken + not_one_object + other_objects
     feeds = {
         "nfl_scoreboard": _scoreboards() + documents,

@@ -26,7 +26,7 @@ def records(result: DataFrame | pa.Table) -> list[dict]:
 
 
 def _sort_key(row: dict) -> tuple:
-    exact = [repr(v) if isinstance(v, str) else str(v) for v in row.values() if not isinstance(v, float)]
+    exact = [(v is None, str(v)) for v in row.values() if not isinstance(v, float)]
     return exact, [round(v, 6) for v in row.values() if isinstance(v, float)]
 
 

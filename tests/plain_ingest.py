@@ -164,13 +164,15 @@ def scoreboard_event(payload: dict, event: object) -> dict | str:
         dig(competitor, "homeAway"): dig(competitor, "team", "name")
         for competitor in reversed(listed(dig(competition, "competitors")))
     }
-    away, home, start = names.get("away") or "", names.get("home") or "", instant(dig(event, "date"))
+    away, home = names.get("away") or "", names.get("home") or ""
+    start = instant(dig(event, "date"))
     if not (away.strip() and home.strip() and start and "id" in event):
         return "missing_field"
     lines = NO_QUOTE
     for entry in listed(competition.get("odds"))[:1]:
         provider = dig(entry, "provider", "name")
-        texts = [dig(entry, key) for key in ("details", "overUnder", "moneylineHome", "moneylineAway")]
+        keys = ("details", "overUnder", "moneylineHome", "moneylineAway")
+        texts = [dig(entry, key) for key in keys]
         lines = quote(payload, DEFAULT_PROVIDER if provider is None else provider, *texts)
     start = start.astimezone(DENVER)
     game = {
@@ -273,7 +275,8 @@ class PlainIngest:
         if document is None:
             return "bad_payload"
         if feed == "mlb_schedule":
-            days = [(dig(d, "date"), listed(dig(d, "games"))) for d in listed(document.get("dates"))]
+            dates = listed(document.get("dates"))
+            days = [(dig(day, "date"), listed(dig(day, "games"))) for day in dates]
             return [(day, len(games), [*map(scheduled_game, games)]) for day, games in days]
         events = document.get("events")
         if not isinstance(events, list):
@@ -296,7 +299,7 @@ class PlainIngest:
     def _stats_table(self, payload: dict, page: Node) -> list:
         marked = pages.STATS_CLASS
         selectors = f"#{pages.STATS_CONTAINER_ID} table", f"div.{marked} table", f"table.{marked}"
-        found = [table for selector in (*selectors, "table", "tbody") for table in page.select(selector)]
+        found = [table for css in (*selectors, "table", "tbody") for table in page.select(css)]
         tables = [table.select("tbody tr") for table in found[:1]]
         return [(None, len(rows), [batter(payload, row) for row in rows]) for rows in tables]
 

@@ -4,14 +4,17 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
+from unittest.mock import patch
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from oddsmill.schemas import TABLES
 from oddsmill.sources.tables import table_path
+from oddsmill.store.table import Table
 
 
 def at(text: str = "2025-10-26 12:00", **later: float) -> datetime:
@@ -60,3 +63,19 @@ def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
                 spark.conf.unset(name)
             else:
                 spark.conf.set(name, value)
+
+
+@contextmanager
+def stopping_at(table_name: str, after_write: bool = False) -> Iterator[None]:
+    """Expect the job in the block to be stopped just before or after it writes that table."""
+    write = Table._write
+
+    def interrupted(table: Table, *arguments: object) -> None:
+        is_the_one = table.path.endswith(f"/{table_name}")
+        if after_write or not is_the_one:
+            write(table, *arguments)
+        if is_the_one:
+            raise RuntimeError("stopped on purpose")
+
+    with patch.object(Table, "_write", interrupted), pytest.raises(Exception, match="on purpose"):
+        yield

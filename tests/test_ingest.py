@@ -1,11 +1,12 @@
 """The ingest jobs give what a plain loop over the payloads gives."""
 
 from collections import defaultdict
+from datetime import date
 from functools import cache
 
 import pytest
 
-from oddsmill.queries import defaults, health, ingest
+from oddsmill.queries import defaults, health, ingest, steps
 from tests.comparison import assert_same_rows
 from tests.plain_ingest import PlainIngest, json_object
 from tests.tables import read_rows
@@ -63,6 +64,35 @@ def test_schedule_window(spark, data_dir):
     assert_same_rows(ingest.schedule_window(spark, data_dir), expected)
 
 
+@pytest.mark.parametrize(
+    ("step", "feed", "needs"),
+    [
+        (steps.schedule_games, "mlb_schedule", "game_id"),
+        (steps.scoreboard_games, "nfl_scoreboard", "game_id"),
+        (steps.scoreboard_odds, "nfl_scoreboard", "updated_at"),
+        (steps.sportsbook_nfl_quotes, "nfl_sportsbook", "game_id"),
+        (steps.sportsbook_mlb_quotes, "mlb_sportsbook", "game_id"),
+        (steps.type_player_stats, "mlb_leaderboard", "cells"),
+        (steps.combine_sources, None, "game_id"),
+    ],
+)
+def test_extraction_steps(spark, awkward_dir, step, feed, needs):
+    expected = [record for record in plain(awkward_dir, feed).accepted if record.get(needs)]
+    assert_same_rows(step(spark, awkward_dir).drop("pos", "start_ts"), expected)
+
+
+def test_schedule_window_with_an_end(spark, awkward_dir):
+    day = date(2025, 11, 7)
+    listings = steps.filter_schedule_window(spark, awkward_dir, day, day)
+    assert {row.official_date for row in listings.collect()} == {day}
+
+
+def test_every_team_row_is_in_one_pair(spark, awkward_dir):
+    pairs = steps.pair_team_rows(spark, awkward_dir).collect()
+    rows = sum(1 if pair.fault == "unpaired_row" else 2 for pair in pairs)
+    assert rows == len(plain(awkward_dir).team_rows)
+
+
 def _values_below(value, path):
     if isinstance(value, dict):
         children = [([*path, "." if path else "", key], child) for key, child in value.items()]
