@@ -14,7 +14,7 @@ from oddsmill.plans.board import DateOption
 from oddsmill.plans.refresh import refresh
 from oddsmill.queries import all_queries
 from oddsmill.schemas import PAYLOADS
-from oddsmill.session import build_session
+from oddsmill.session import build_session, short_lived_scratch
 from oddsmill.sources.payloads import FEED_ORDER
 from oddsmill.store import exports
 from oddsmill.store.catalog import Store, init_tables
@@ -155,8 +155,10 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
     logging.basicConfig(format="%(message)s")
     logging.getLogger(__package__).setLevel(logging.INFO)
 
-    result = function(spark or build_session(), **options)
-    if save:
-        result.write.parquet(save)
-    elif result is not None:
-        _show(result, rows)
+    spark = spark or build_session()
+    with short_lived_scratch(spark):
+        result = function(spark, **options)
+        if save:
+            result.write.parquet(save)
+        elif result is not None:
+            _show(result, rows)

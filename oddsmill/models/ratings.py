@@ -40,7 +40,8 @@ def team_ratings(
     edge = F.sum(F.col("home_favour") - hosting * F.col("from_prices")) / F.sum(
         F.col("games") / 2 - hosting * F.col("from_hosting")
     )
-    return fitted.join(fitted.groupBy("sport").agg(edge.alias("edge")), "sport").select(
+    edges = fitted.groupBy("sport").agg(edge.alias("edge"))
+    return salted_join(fitted, edges, ["sport"], salt="node").select(
         "sport",
         "nickname",
         "games",

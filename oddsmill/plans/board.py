@@ -160,7 +160,8 @@ def view_summary(
     games: DataFrame, odds: DataFrame, player_stats: DataFrame, view: View
 ) -> DataFrame:
     """Per sport and date option: games shown, newest update and, for baseball, players shown."""
-    board = quoted_games(filter_by_team(games, view.team_pattern), odds)
+    matching = filter_by_team(games.where(F.col("sport").isin(*SPORTS)), view.team_pattern)
+    board = quoted_games(matching, odds)
     game_rows = under_date_options(board, view).select(
         "sport", "date_option", F.lit(True).alias("game"), "last_updated"
     )

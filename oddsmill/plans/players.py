@@ -93,10 +93,10 @@ def player_percentiles(player_stats: DataFrame) -> DataFrame:
     fields = levels.groupBy(*contest).agg((F.sum("batters") - 1).alias("rivals"))
     ranked = Series.of(levels, contest, ["merit"]).scan(worse=sum_before(F.col("batters"))).rows
     percentile = F.coalesce(F.try_divide(100 * F.col("worse"), "rivals"), F.lit(0.0))
-    scale = ranked.join(fields, list(contest)).select(
+    scale = salted_join(ranked, fields, contest, salt="figure", like=levels).select(
         *contest, "figure", percentile.alias("percentile")
     )
-    return figures.join(scale, [*contest, "figure"]).select(
+    return salted_join(figures, scale, (*contest, "figure"), salt="player_name").select(
         *PLAYER_SEASON, "measure", "figure", "percentile"
     )
 

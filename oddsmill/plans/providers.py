@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from oddsmill.functions.dates import HOUR, MINUTE, seconds_between, week_start
 from oddsmill.functions.prices import cents, is_priced, is_valid_price, overround
 from oddsmill.operators.series import LENT, Series
+from oddsmill.operators.skew import salted_join
 from oddsmill.operators.timeline import BLOCK, in_time_blocks, standing_values
 from oddsmill.plans.history import home_prices, price_moves
 from oddsmill.schemas import GAME, GAME_PROVIDER, SNAPSHOT_ORDER
@@ -131,7 +132,7 @@ def steam_moves(odds: DataFrame, within: int = 10 * MINUTE, min_providers: int =
         .withColumn("providers", F.size(recent_movers))
         .where(~F.col(LENT) & (F.col("providers") >= min_providers))
     )
-    return moves.join(steaming, list(moment)).select(
+    return salted_join(moves, steaming, moment, salt="id").select(
         "id", "sport", "game_id", "provider", "updated_at", "toward", "providers"
     )
 

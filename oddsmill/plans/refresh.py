@@ -67,14 +67,14 @@ def refresh(store: Store, payloads: DataFrame, only_feed: str | None = None) ->
     table changes all at once and ignores what it already holds, so running again after a stop
     completes the work without duplicates.
     """
-    records = materialize(extract_records(payloads, only_feed), "records")
+    records = materialize(extract_records(payloads, only_feed).drop("cells"), "records")
     accepted = records.where(is_accepted())
     counts = _count_by_feed(records)
     games_before = store.games.read()
 
     writers = {
         "games": store.games.merge,
-        "odds": lambda rows: _append_quotes(store, rows),
+        "odds": partial(_append_quotes, store),
         "player_stats": store.player_stats.merge,
     }
     writes = []
@@ -93,16 +93,16 @@ def refresh(store: Store, payloads: DataFrame, only_feed: str | None = None) ->
 
 def _count_by_feed(records: DataFrame) -> dict[str, FeedCounts]:
     feed = F.when(F.col("feed").isin(*FEEDS), F.col("feed")).otherwise(UNKNOWN_FEEDS)
-    is_quote = F.isnotnull("updated_at") if "updated_at" in records.columns else F.lit(False)
+    is_quote = is_accepted() & F.col("has_quote")
     totals = records.groupBy(feed).agg(
-        F.count_if(is_accepted()), F.count_if(is_accepted() & is_quote), F.count("reason")
+        F.count_if(is_accepted()), F.count_if(is_quote), F.count("reason")
     )
     return {name: FeedCounts(*numbers) for name, *numbers in sorted(totals.collect())}
 
 
 def _append_quotes(store: Store, records: DataFrame) -> None:
     """Append the quotes that odds lacks. Only the days of the capture times are searched."""
-    quotes = records.where(F.isnotnull("updated_at"))
+    quotes = records.where("has_quote")
     day = utc_day("updated_at")
     on_those_days = F.col("snapshot_day").between(*quotes.agg(F.min(day), F.max(day)).first())
     held = store.odds.read().where(on_those_days & F.isnotnull("write_order"))

@@ -11,6 +11,9 @@ from oddsmill.plans.games import attach_teams, parse_game_dates
 from oddsmill.schemas import GAME, GAME_PROVIDER, SNAPSHOT_ORDER, TEAMS
 from oddsmill.session import materialize
 
+# Up to this share of bets, or this opening chance, neither side counts as the crowd's.
+CLEAR_MAJORITY = 0.52
+
 # Games are comparable if their opening log odds fall in the same band of this width.
 _OPENING_BAND = 0.5
 _WIDEST_BAND = 2
@@ -56,12 +59,13 @@ def reverse_line_movement(
     else:
         markets = markets.join(bet_shares.select(*GAME, "home_bet_share"), list(GAME), "left")
 
-    lean = F.signum(F.coalesce("home_bet_share", "home_opening") - 0.5)
+    home_support = F.coalesce("home_bet_share", "home_opening")
+    lean = F.signum(home_support - 0.5)
     is_assumed = F.isnull("home_bet_share")
     against = F.when(lean > 0, F.col("against_home")).otherwise(F.col("against_away"))
     return (
         attach_teams(markets, games)
-        .where(lean != 0)
+        .where(F.greatest(home_support, 1 - home_support) > CLEAR_MAJORITY)
         .select(
             "sport",
             "game_id",

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from oddsmill.models import prices, ratings
-from oddsmill.plans import market, providers, teams
+from oddsmill.plans import market, opportunities, providers, teams
 from oddsmill.queries import defaults
 from oddsmill.queries.inputs import read_table, read_tables
 
@@ -42,6 +42,28 @@ def arbitrage_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return providers.arbitrage_history(read_table(spark, data_dir, "odds"))
 
 
+def total_middles(spark: SparkSession, data_dir: str, min_width: float = 1.0) -> DataFrame:
+    """Games in which providers' totals differ enough for the over and the under both to win."""
+    return opportunities.total_middles(read_table(spark, data_dir, "odds"), min_width)
+
+
+def stale_quotes(spark: SparkSession, data_dir: str, min_gap: float = 0.03) -> DataFrame:
+    """Prices that a provider left standing for hours while its rivals moved away."""
+    return opportunities.stale_quotes(read_table(spark, data_dir, "odds"), min_gap)
+
+
+def key_number_moves(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Football spreads that moved onto, off or through 3 or 7, the commonest winning margins."""
+    return opportunities.key_number_moves(read_table(spark, data_dir, "odds"))
+
+
+def provider_sharpness(
+    spark: SparkSession, data_dir: str, year: int = defaults.SEASON
+) -> DataFrame:
+    """How far each provider opens, and closes, from where its rivals close."""
+    return opportunities.provider_sharpness(*read_tables(spark, data_dir, "games", "odds"), year)
+
+
 def provider_margins(spark: SparkSession, data_dir: str) -> DataFrame:
     """The margin in each provider's moneylines, week by week."""
     return providers.provider_margins(read_table(spark, data_dir, "odds"))

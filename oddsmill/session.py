@@ -2,12 +2,16 @@
 
 import tempfile
 import uuid
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from oddsmill import files
+
 _SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
@@ -23,6 +27,8 @@ _SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
 }
 
+_short_lived: ContextVar[list[str]] = ContextVar("short_lived")
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -60,9 +66,24 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     """
     folder = scratch_folder(rows.sparkSession, purpose)
     rows.write.parquet(folder)
+    _short_lived.get([]).append(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
+@contextmanager
+def short_lived_scratch(spark: SparkSession) -> Iterator[None]:
+    """At the end of the block, remove the scratch tables that `materialize` made inside it."""
+    made_here = []
+    outer = _short_lived.set(made_here)
+    try:
+        yield
+    finally:
+        _short_lived.reset(outer)
+        for folder in made_here:
+            file_system, own_table = files.locate(spark, folder)
+            file_system.delete(own_table, True)
+
+
 def run_together(spark: SparkSession, *jobs: Callable[[], object]) -> list:
     """Run independent Spark jobs side by side. All end before a failure of one is raised."""
     with ThreadPoolExecutor() as pool:

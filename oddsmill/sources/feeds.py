@@ -42,23 +42,11 @@ def extract_records(payloads: DataFrame, only_feed: str | None = None) -> DataFr
     )
 
 
-def _with_page_rows(records: DataFrame) -> DataFrame:
-    """Fill in where a record lies and how many rows it spans, which only pages of pairs state."""
-    defaults = {"table_idx": F.lit(0), "row_idx": F.col("pos"), "row_count": F.lit(1)}
-    stated = set(records.columns)
-    return records.withColumns(
-        {
-            name: F.coalesce(name, default) if name in stated else default
-            for name, default in defaults.items()
-        }
-    )
-
-
 def rejected_records(records: DataFrame) -> DataFrame:
     """Every skipped payload and record, with the reason. A whole payload has `pos` -1."""
-    return _with_page_rows(records.where(F.isnotnull("reason"))).select(
+    return records.where(F.isnotnull("reason")).select(
         "payload_id",
-        "table_idx",
+        F.zeroifnull("table_idx").alias("table_idx"),
         F.coalesce("row_idx", F.lit(WHOLE_PAYLOAD)).alias("pos"),
         "feed",
         "reason",
@@ -68,7 +56,7 @@ def rejected_records(records: DataFrame) -> DataFrame:
 def ingest_counts(records: DataFrame) -> DataFrame:
     """Per section of each payload, the elements or rows seen and the records kept."""
     return (
-        _with_page_rows(records.where(F.isnotnull("section_idx")))
+        records.where(F.isnotnull("section_idx"))
         .groupBy("payload_id", "section_idx", "feed", "section_label")
         .agg(
             F.sum(F.when(F.isnull("pos"), 0).otherwise(F.col("row_count"))).alias("seen"),

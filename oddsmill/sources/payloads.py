@@ -67,24 +67,20 @@ def explode_sections(payloads: DataFrame) -> DataFrame:
     """One row per `record` of the `sections`.
 
     `record_idx` counts within the section and `pos` within the payload. A section without
-    records keeps a row with null in both, and so does a payload without sections.
+    records keeps a row with null in both, and so does a payload without sections. `table_idx`,
+    `row_idx` and `row_count` locate a record for the reader; a feed may state them otherwise.
     """
-    kept = payloads.drop("sections").columns
-    sizes = F.transform("sections", lambda section: F.size(section["records"]))
+    kept = [name for name in payloads.columns if name != "sections"]
+    sizes = F.transform("sections.records", lambda records: F.size(records)).alias("_sizes")
     earlier = F.aggregate(F.slice("_sizes", 1, "section_idx"), F.lit(0), lambda a, b: a + b)
+    pos = F.col("_earlier") + F.col("record_idx")
+    place = {"pos": pos, "table_idx": F.lit(0), "row_idx": pos, "row_count": F.lit(1)}
     return (
-        payloads.withColumn("_sizes", sizes)
-        .select(*kept, "_sizes", F.posexplode_outer("sections").alias("section_idx", "_section"))
-        .select(*kept, "section_idx", "_section.*", earlier.alias("_earlier"))
+        payloads.select(*kept, sizes, F.posexplode_outer("sections").alias("section_idx", "_one"))
+        .select(*kept, "section_idx", "_one.*", earlier.alias("_earlier"))
         .select("*", F.posexplode_outer("records").alias("record_idx", "record"))
-        .select(
-            *kept,
-            "section_idx",
-            F.col("label").alias("section_label"),
-            "record_idx",
-            (F.col("_earlier") + F.col("record_idx")).alias("pos"),
-            "record",
-        )
+        .withColumns({"section_label": F.col("label"), **place})
+        .drop("label", "records", "_earlier")
     )
 
 
@@ -103,6 +99,7 @@ def feed_records(parsed: DataFrame, feed: Feed) -> DataFrame:
     pos = F.col("pos")
     placed = {
         "reason": F.when(pos.isNull(), F.col("reason")).otherwise(F.col("fault")),
+        "has_quote": F.isnotnull("updated_at") if "odds" in feed.tables else F.lit(False),
         "id": record_id("payload_id", pos),
         "write_order": write_order("payload_id", FEED_ORDER.index(feed.name), pos),
     }

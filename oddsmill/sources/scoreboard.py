@@ -101,4 +101,4 @@ def scoreboard_games(payloads: DataFrame) -> DataFrame:
 
 def scoreboard_odds(payloads: DataFrame) -> DataFrame:
     """The valid events that carry a quote."""
-    return scoreboard_games(payloads).where(F.isnotnull("updated_at"))
+    return scoreboard_games(payloads).where("has_quote")

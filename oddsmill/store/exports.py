@@ -5,6 +5,7 @@ null and a quoted empty field is empty text.
 """
 
 import uuid
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 from oddsmill.functions.dates import iso_text
 from oddsmill.operators.frames import combine_sources
 from oddsmill.schemas import LONG, STRING, TABLES, schema
-from oddsmill.session import materialize
+from oddsmill.session import materialize, run_together
 from oddsmill.store.catalog import Store
 from oddsmill.store.table import publish
 
@@ -37,11 +38,13 @@ class IncompleteExport(Exception):
 def export_tables(games: DataFrame, odds: DataFrame, folder: str) -> None:
     """Write both tables and, last, the manifest to a new folder."""
     tables = {"games": games, "odds": odds.withColumn("updated_at", iso_text("updated_at"))}
-    counts = []
+    writes, counts = [], []
     for name, rows in tables.items():
         writer = rows.select(TABLES[name].names).write.partitionBy("sport")
-        writer.options(**_CSV, maxRecordsPerFile=ROWS_PER_FILE).csv(f"{folder}/{name}")
+        writer = writer.options(**_CSV, maxRecordsPerFile=ROWS_PER_FILE)
+        writes.append(partial(writer.csv, f"{folder}/{name}"))
         counts.append(rows.agg(F.lit(name).alias("table_name"), F.count("*").alias("row_count")))
+    run_together(games.sparkSession, *writes)
     combine_sources(*counts).write.options(**_CSV).csv(f"{folder}/manifest")
 
 
@@ -54,6 +57,7 @@ def _read_export(spark: SparkSession, folder: str, name: str, line_end: str) ->
         # Spark reads quoted empty text as null unless some other text stands for null.
         .option("nullValue", uuid.uuid4().hex)
         .csv(f"{folder}/{name}")
+        .fillna({"sport": ""})
     )
     lacks_key = F.greatest(*map(F.isnull, _REQUIRED[name]))
     as_text = F.when(lacks_key, F.to_csv(F.struct(*columns.names), {"timeZone": "UTC"}))
@@ -76,8 +80,9 @@ def import_exports(store: Store, folder: str, line_end: str = "\n") -> DataFrame
     if found != expected:
         raise IncompleteExport(f"The manifest states {expected}, but the files hold {found}.")
 
-    misfits = []
+    loads, misfits = [], []
     for name, rows in tables.items():
-        store.tables[name].load(rows.where(F.isnull("line")))
+        loads.append(partial(store.tables[name].load, rows.where(F.isnull("line"))))
         misfits.append(rows.select(F.lit(name).alias("table_name"), "line").dropna())
+    run_together(spark, *loads)
     return publish(combine_sources(*misfits), f"{store.root}/import_quarantine")

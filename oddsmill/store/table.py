@@ -36,7 +36,8 @@ class _Write(NamedTuple):
 class Table:
     """A table that is loaded or appended to.
 
-    Columns that written rows lack are taken from `derived` or are null.
+    Columns that written rows lack are taken from `derived` or are null. The columns in
+    `partition_by` name folders and are never null.
     """
 
     spark: SparkSession
@@ -67,9 +68,11 @@ class Table:
 
     def adopt(self, path: str, schema: StructType) -> None:
         """Make existing Parquet files the whole table, without copying or ever changing them."""
+        if not files.list_names(self.spark, path):
+            raise FileNotFoundError(f"No table at {path}")
         folder = self._next_folder(ADOPT)
-        source = json.dumps({"path": path, "schema": schema.jsonValue()})
-        files.write_text(self.spark, f"{folder}/_SOURCE", source)
+        source = {"path": files.absolute(self.spark, path), "schema": schema.jsonValue()}
+        files.write_text(self.spark, f"{folder}/_SOURCE", json.dumps(source))
         files.write_text(self.spark, f"{folder}/_SUCCESS", "")
 
     def append(self, rows: DataFrame, batch: str = "") -> None:
@@ -83,9 +86,13 @@ class Table:
             self._write(REWRITE, self.read())
 
     def unused_folders(self) -> list[str]:
-        """The folders of superseded and failed writes, which an operator may clear away."""
+        """The folders of superseded and failed writes, which an operator may clear away.
+
+        The newest named batch is not among them, since a stream may offer it again.
+        """
         current = self._current()
-        in_use = {*current, *self._last_load()}
+        last_batch = next(self._completed(lambda write: bool(write.batch)), None)
+        in_use = {*current, *self._last_load(), last_batch}
         return [w.folder for w in self._writes() if current and w < current[0] and w not in in_use]
 
     def _writes(self) -> list[_Write]:
@@ -131,10 +138,14 @@ class Table:
         parts = [self._adopted(write) for write in writes if write.kind == ADOPT]
         folders = [write.folder for write in writes if write.kind != ADOPT]
         if folders:
-            reader = self.spark.read.schema(self.schema).option("basePath", self.path)
-            parts.append(reader.parquet(*folders).select(self.schema.names))
+            parts.append(self._written(folders))
         return reduce(DataFrame.unionByName, parts) if parts else self._no_rows()
 
+    def _written(self, folders: list[str]) -> DataFrame:
+        rows = self.spark.read.schema(self.schema).option("basePath", self.path).parquet(*folders)
+        # Spark reads the folder for empty text back as null.
+        return rows.fillna("", subset=list(self.partition_by)).select(self.schema.names)
+
     def _adopted(self, write: _Write) -> DataFrame:
         source = json.loads(files.read_text(self.spark, f"{write.folder}/_SOURCE"))
         reader = self.spark.read.schema(StructType.fromJson(source["schema"]))

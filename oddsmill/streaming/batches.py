@@ -8,6 +8,7 @@ from pyspark.sql.streaming import DataStreamReader
 
 from oddsmill import files
 from oddsmill.schemas import TABLES
+from oddsmill.session import short_lived_scratch
 
 # A stream adds this many small batches to a merged table before it rewrites the table.
 BATCHES_PER_REWRITE = 32
@@ -49,7 +50,8 @@ class Progress:
 
         def apply_named(rows: DataFrame, number: int) -> None:
             stream_id = rows.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
-            apply(rows, f"{stream_id}-{number}")
+            with short_lived_scratch(rows.sparkSession):
+                apply(rows, f"{stream_id}-{number}")
 
         trigger = {"processingTime": self.poll} if self.poll else {"availableNow": True}
         writer = stream.writeStream.foreachBatch(apply_named).trigger(**trigger)

@@ -47,6 +47,7 @@ def tables(seed: int = 7) -> dict[str, list[dict]]:
     rng = random.Random(seed)
     keys = [(sport, f"Game {number}") for sport in ("MLB", "NFL") for number in range(22)]
     keys += [("NFL", ""), ("NFL", "Owls@Foxes 6:20PM"), ("MLB", "Alder Owls@Birch Foxes 11:35AM")]
+    keys += [(sport, "Game 1") for sport in ("nfl", "Ice hockey/%", "")]
     odds = _odds(rng, keys)
     return {
         "payloads": _payloads(),
@@ -66,7 +67,8 @@ def _with_copies(rng: random.Random, rows: list[dict]) -> list[dict]:
 
 
 def _instant(rng: random.Random):
-    return at("2025-10-11 23:50", days=rng.choice([0, 1, 2, 5]), seconds=rng.choice(PAUSES))
+    seconds = rng.choice(PAUSES) + (0.5 if rng.random() < 0.05 else 0)
+    return at("2025-10-11 23:50", days=rng.choice([0, 1, 2, 5]), seconds=seconds)
 
 
 def _game(rng: random.Random, key: tuple[str, str]) -> dict:
@@ -105,7 +107,7 @@ def _odds(rng: random.Random, keys: list[tuple[str, str]]) -> list[dict]:
     rows += [snapshot(rng.choice(quoted), PROVIDERS) | no_lines for _ in range(10)]
     rows.append(snapshot(("NFL", "Game 18"), ["Book A"]))
     rng.shuffle(rows)
-    return [row | {"id": 2 * number} for number, row in enumerate(rows)]
+    return [row | {"id": 2 * number - 500} for number, row in enumerate(rows)]
 
 
 def _raw(rng: random.Random, snapshot: dict) -> dict:
@@ -117,9 +119,9 @@ def _raw(rng: random.Random, snapshot: dict) -> dict:
 
 def _update(rng: random.Random, number: int, keys: list[tuple[str, str]]) -> dict:
     game = _game(rng, rng.choice([keys[0], rng.choice(keys), rng.choice(keys)]))
-    feeds = {"MLB": ["mlb_schedule", "mlb_sportsbook"], "NFL": ["nfl_sportsbook", "nfl_scoreboard"]}
+    feed = rng.choice(["mlb_schedule", "mlb_sportsbook", "nfl_sportsbook", "nfl_scoreboard"])
     fetched_at = _instant(rng) if number % 40 else at("2024-12-31 23:59:59.5")
-    return game | {"id": number, "feed": rng.choice(feeds[game["sport"]]), "fetched_at": fetched_at}
+    return game | {"id": number, "feed": feed, "fetched_at": fetched_at}
 
 
 def _batters(rng: random.Random, ids: range) -> list[dict]:
@@ -223,7 +225,7 @@ def _payloads() -> list[dict]:
         *['{"dates": [], "events": [', '{"events": []} x', "{}{}", "{},{}", '[{"events": []}]'],
         *["null", "5", "{'dates': []}", '{"events": [NaN], "dates": [NaN]}'],
     ]
-    other_objects = [' {"message": "slow down"} ', '{"a.b": [[1, {"": true}]]}', '{"a": 1, "a": []}']
+    other_objects = [' {"message": "wait"} ', '{"a.b": [[1, {"": true}]]}', '{"a": 1, "a": []}']
     documents = broken + not_one_object + other_objects
     feeds = {
         "nfl_scoreboard": _scoreboards() + documents,

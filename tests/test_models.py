@@ -7,9 +7,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from oddsmill.models import batters, prices, ratings
+from oddsmill.plans import history
 from oddsmill.queries import all_queries, defaults
 from oddsmill.queries.definitions import sql_definitions, sql_statement
 from oddsmill.queries.inputs import read_table, read_tables
+from oddsmill.schemas import GAME, GAME_PROVIDER
 from tests.comparison import assert_same_rows, records, run_sql
 from tests.tables import at, frame
 
@@ -166,6 +168,21 @@ def test_closing_price_model_beats_the_opening_price(spark, sample_dir):
     assert rms(found["predicted_fair"] - closing) < 0.97 * rms(found["open_fair"] - closing)
 
 
+def test_closing_price_model_never_sees_held_out_closes(spark, awkward_dir):
+    games, odds = read_tables(spark, awkward_dir, "games", "odds")
+    held_out = history.opening_closing_lines(games, odds, 2025).where(F.col("start_ts") >= CUTOFF)
+    all_open = held_out.groupBy(*GAME).agg(F.max("opened_at").alias("all_open"))
+    is_later = F.col("updated_at") > F.col("all_open")
+    shifted = F.when(is_later, 900).otherwise(F.col("moneyline_home"))
+    altered = odds.join(all_open, list(GAME), "left").withColumn("moneyline_home", shifted)
+    first, second = (
+        table(prices.closing_price_model(games, given, 2025, CUTOFF)) for given in (odds, altered)
+    )
+    both = first.merge(second, on=list(GAME_PROVIDER))
+    assert (both["close_fair_x"] != both["close_fair_y"]).any()
+    assert np.allclose(both["predicted_fair_x"], both["predicted_fair_y"])
+
+
 def test_win_chance_rises_with_the_handicap(spark, data_dir):
     found = table(QUERIES["win_chance_from_spread"](spark, data_dir)).sort_values("away_handicap")
     chance = found["predicted_fair_home"]

@@ -1,12 +1,14 @@
 """The properties of the physical plans on which the jobs' scaling rests."""
 
 import re
+from unittest.mock import Mock
 
 import pytest
 from pyspark.sql import DataFrame
 
+from oddsmill import files
 from oddsmill.queries import all_queries
-from oddsmill.session import materialize, shared_folder
+from oddsmill.session import materialize, shared_folder, short_lived_scratch
 from tests.tables import settings
 
 QUERIES = all_queries()
@@ -81,3 +83,19 @@ def test_no_join_compares_all_pairs(plan, name):
 def test_scratch_tables_lie_in_the_shared_folder(spark):
     written = materialize(spark.range(1), "numbers").inputFiles()
     assert written and all(shared_folder(spark) in file for file in written)
+
+
+def test_only_scratch_made_inside_a_block_is_removed_with_it(spark):
+    lasting = materialize(spark.range(3), "numbers")
+    with short_lived_scratch(spark):
+        passing = materialize(lasting, "numbers").inputFiles()
+    assert not any(files.is_file(spark, file) for file in passing)
+    assert lasting.count() == 3
+
+
+@pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
+def test_a_cluster_never_gets_a_machine_local_folder(master):
+    cluster = Mock(**{"conf.get.return_value": None, "sparkContext.master": master})
+    cluster.sparkContext.getCheckpointDir.return_value = None
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        shared_folder(cluster)

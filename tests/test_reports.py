@@ -8,6 +8,7 @@ from pyspark.errors import PySparkException
 
 from oddsmill.plans import board, movement, players, signals
 from oddsmill.plans.board import DateOption, View
+from oddsmill.queries import lines
 from oddsmill.schemas import LINES
 from tests.tables import at, frame
 
@@ -135,3 +136,10 @@ def test_planted_line_paths_rank_first(spark, tiny_slices):
         "slide": "net_drift",
         "seesaw": "volatility",
     }
+
+
+def test_every_path_gets_a_place_by_its_score(spark, data_dir):
+    ranked = lines.unusual_line_paths(spark, data_dir).toArrow().to_pandas()
+    for _, paths in ranked.sort_values("place").groupby("sport"):
+        assert list(paths["place"]) == list(range(1, len(paths) + 1))
+        assert paths["score"].is_monotonic_decreasing and paths["game_id"].is_unique

@@ -55,7 +55,7 @@ def test_a_named_batch_is_added_once_even_after_compaction(spark, tmp_path):
     table.append(spark.range(2), "second")
     assert (before.count(), table.read().count()) == (1, 3)
     unused = table.unused_folders()
-    assert len(unused) == 2
+    assert [folder.rpartition("-")[2] for folder in unused] == ["first"]
     assert not any(folder in file for folder in unused for file in table.read().inputFiles())
 
 
