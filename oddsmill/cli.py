@@ -7,6 +7,7 @@ from collections.abc import Callable, Sequence
 from datetime import UTC, date, datetime
 from typing import get_args
 
+from pyspark.errors import AnalysisException, IllegalArgumentException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,6 +25,13 @@ from oddsmill.streaming.ingest import refresh_incremental
 
 log = logging.getLogger(__name__)
 
+_WRONG_INPUT = (
+    AnalysisException,
+    FileNotFoundError,
+    IllegalArgumentException,
+    exports.IncompleteExport,
+)
+
 
 def _init(
     spark: SparkSession, store: str, reset_stats: bool = False, start_from: str | None = None
@@ -143,9 +151,12 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
-def _show(result: DataFrame, rows: int) -> None:
-    headings = [name.replace("_", " ").title() for name in result.columns]
-    result.toDF(*headings).show(rows, truncate=False)
+def _deliver(result: DataFrame | None, save: str | None, rows: int | None) -> None:
+    if save:
+        result.write.parquet(save)
+    elif result is not None:
+        headings = [name.replace("_", " ").title() for name in result.columns]
+        result.toDF(*headings).show(rows, truncate=False)
 
 
 def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
@@ -156,9 +167,8 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
     logging.getLogger(__package__).setLevel(logging.INFO)
 
     spark = spark or build_session()
-    with short_lived_scratch(spark):
-        result = function(spark, **options)
-        if save:
-            result.write.parquet(save)
-        elif result is not None:
-            _show(result, rows)
+    try:
+        with short_lived_scratch(spark):
+            _deliver(function(spark, **options), save, rows)
+    except _WRONG_INPUT as error:
+        raise SystemExit(f"oddsmill: {error}") from error

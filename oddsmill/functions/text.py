@@ -1,6 +1,6 @@
 """Names and search patterns. White space means Unicode white space throughout."""
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -17,10 +17,11 @@ def nickname(team: Column | str) -> Column:
 def contains_pattern(text: Column | str, pattern: str | None) -> Column:
     """Whether a regular expression matches anywhere in the text, ignoring case but not accents.
 
-    No pattern accepts everything, even null text. An invalid pattern fails the query.
+    No pattern accepts everything, even null text. An invalid one is refused before any job runs.
     """
     if not pattern:
         return F.lit(True)
+    SparkSession.active()._jvm.java.util.regex.Pattern.compile(pattern)
     return F.regexp_like(text, F.lit(f"(?idU){pattern}"))
 
 

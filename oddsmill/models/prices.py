@@ -21,6 +21,8 @@ _LEAST_CHANCE = 1e-6
 _RIVAL_HALF_LIFE = 3 * HOUR
 # Larger differences in log odds are nearly always prices read from another market.
 _PLAUSIBLE_GAP = 0.3
+# A wider handicap is a misread cell, and must not bend the curve.
+_WIDEST_HANDICAP = 35.0
 
 
 def _as_chance(value: Column) -> Column:
@@ -142,7 +144,7 @@ def win_chance_from_spread(odds: DataFrame, cutoff: datetime) -> DataFrame:
     chance = F.col("chance")
     curve = fit_least_squares(
         materialize(by_handicap, "handicaps"),
-        {"handicap": F.col("away_handicap")},
+        {"handicap": clamp(F.col("away_handicap"), -_WIDEST_HANDICAP, _WIDEST_HANDICAP)},
         label=logit(chance),
         weight=F.col("quotes") * chance * (1 - chance),
     )

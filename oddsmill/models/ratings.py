@@ -90,9 +90,7 @@ def _teams_in_blocks(pairings: DataFrame, pairings_per_block: int) -> DataFrame:
 def _normal_matrix(pairings: DataFrame, teams: DataFrame) -> DataFrame:
     blocks = teams.select("node", "block")
     diagonal = teams.select("node", F.col("node").alias("other"), F.col("games") + 1.0)
-    return (
-        pairings.select("node", "other", (-1.0 * F.col("games")).alias("weight"))
-        .union(diagonal)
-        .join(blocks, "node")
-        .join(blocks.toDF("other", "other_block"), "other")
-    )
+    entries = pairings.select("node", "other", (-F.col("games")).alias("weight")).union(diagonal)
+    in_rows = salted_join(entries, blocks, ["node"], salt="other", like=pairings)
+    other_blocks = blocks.toDF("other", "other_block")
+    return salted_join(in_rows, other_blocks, ["other"], salt="node", like=pairings)

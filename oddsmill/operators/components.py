@@ -9,6 +9,7 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from oddsmill.operators.skew import salted_join
 from oddsmill.session import materialize
 
 # Sent along with the tasks, so that executors need not have this package installed.
@@ -33,7 +34,8 @@ def connected_components(links: DataFrame, links_per_task: int = LINKS_PER_TASK)
             break
     labels = links.repartition(1).mapInPandas(_label_remainder, "node string, component string")
     for leaders in reversed(merges):
-        labels = leaders.join(labels.withColumnRenamed("node", "leader"), "leader", "left").select(
+        above = labels.toDF("leader", "component")
+        labels = salted_join(leaders, above, ["leader"], salt="node", how="left").select(
             "node", F.coalesce("component", "leader").alias("component")
         )
     return labels
@@ -54,9 +56,9 @@ def _choose_leaders(links: DataFrame, seed: int) -> DataFrame:
 
 def _contract(links: DataFrame, leaders: DataFrame) -> DataFrame:
     ends = ("leader", "other_leader")
+    from_leader = salted_join(links, leaders, ["node"], salt="other")
     return (
-        links.join(leaders, "node")
-        .join(leaders.toDF("other", "other_leader"), "other")
+        salted_join(from_leader, leaders.toDF("other", ends[1]), ["other"], salt="node", like=links)
         .where(F.col("leader") != F.col("other_leader"))
         .select(F.least(*ends).alias("node"), F.greatest(*ends).alias("other"))
         .distinct()

@@ -8,6 +8,7 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from oddsmill.operators.skew import salted_join
 from oddsmill.session import materialize
 
 # Sent along with the tasks, so that executors need not have this package installed.
@@ -67,7 +68,8 @@ def _with_image(matrix: DataFrame, state: DataFrame) -> DataFrame:
     """Add the product of the matrix and `direction` as `image`."""
     directions = state.select(F.col("node").alias("other"), "system", "direction")
     image = F.sum(F.col("weight") * F.col("direction")).alias("image")
-    return state.join(matrix.join(directions, "other").groupBy(*_UNKNOWN).agg(image), _UNKNOWN)
+    terms = salted_join(matrix, directions, ["other"], salt="node")
+    return state.join(terms.groupBy(*_UNKNOWN).agg(image), _UNKNOWN)
 
 
 def _solve_blocks(inner: DataFrame, state: DataFrame) -> DataFrame:

@@ -8,6 +8,7 @@ small cells inside its own.
 
 import math
 import sys
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -16,8 +17,10 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from oddsmill.operators.frames import combine_sources
 from oddsmill.operators.ranking import top_per_key
-from oddsmill.operators.skew import salted_join
+from oddsmill.operators.skew import salted_join, spread_busy_keys
+from oddsmill.schemas import LONG, schema
 from oddsmill.session import materialize
 
 # Sent along with the tasks, so that executors need not have this package installed.
@@ -31,8 +34,10 @@ _SAMPLE_POINTS = 2**20
 _SAMPLES_PER_CELL = 128
 _INNER_CELL_POINTS = 128
 _DISTANCES_AT_ONCE = 100_000
-# Equal points are nudged apart by this much to choose their cell, so they cannot crowd one cell.
-_NUDGE = 1e-12
+_ASKERS_AT_ONCE = 50_000
+_MAX_DOMINANT_OWNERS = 20
+# Equal points are nudged up to 1e-12 apart to choose their cell, so they cannot crowd one cell.
+_NUDGE = 1e-12 / 2**31
 
 
 @dataclass(frozen=True)
@@ -82,6 +87,11 @@ class Cells:
         return index[len(points) :], node[len(points) :]
 
 
+def _thin_out(points: pd.DataFrame, axes: list[str], count: int) -> pd.DataFrame:
+    """No owner has over `count` points at a site, so twice that many serve every asker."""
+    return points.sort_values("id").groupby(axes, sort=False).head(2 * count)
+
+
 def _search_cell(
     asking: pd.DataFrame, found: pd.DataFrame, axes: list[str], count: int
 ) -> pd.DataFrame:
@@ -95,22 +105,29 @@ def _search_cell(
     best = np.full((len(asking), count), np.inf)
     best_ids = np.zeros(best.shape, np.int64)
 
+    def compare(rows: np.ndarray, members: np.ndarray) -> None:
+        offsets = here[rows, None] - there[members]
+        squares = np.einsum("ijk,ijk->ij", offsets, offsets)
+        squares[own[rows, None] == theirs[members]] = np.inf
+        pool = np.hstack([best[rows], squares])
+        pool_ids = np.hstack([best_ids[rows], np.broadcast_to(ids[members], squares.shape)])
+        nearest = np.argpartition(pool, count - 1, axis=1)[:, :count]
+        best[rows] = np.take_along_axis(pool, nearest, axis=1)
+        best_ids[rows] = np.take_along_axis(pool_ids, nearest, axis=1)
+
     def visit(index: np.ndarray, cell: np.ndarray) -> None:
-        for name, positions in pd.Series(index).groupby(cell).indices.items():
+        for name, visitors in pd.Series(index).groupby(cell).indices.items():
             members = residents.get(name, index[:0])
-            pieces = len(positions) * len(members) // _DISTANCES_AT_ONCE + 1
-            for rows in np.array_split(index[positions], pieces):
-                offsets = here[rows, None] - there[members]
-                squares = np.einsum("ijk,ijk->ij", offsets, offsets)
-                squares[own[rows, None] == theirs[members]] = np.inf
-                pool = np.hstack([best[rows], squares])
-                pool_ids = np.hstack([best_ids[rows], np.broadcast_to(ids[members], squares.shape)])
-                nearest = np.argpartition(pool, count - 1, axis=1)[:, :count]
-                best[rows] = np.take_along_axis(pool, nearest, axis=1)
-                best_ids[rows] = np.take_along_axis(pool_ids, nearest, axis=1)
-
-    visit(np.arange(len(here)), cells.holding(here))
-    visit(*cells.others_within(here, np.minimum(radius, np.sqrt(best.max(axis=1)))))
+            pieces = len(visitors) * len(members) // _DISTANCES_AT_ONCE + 1
+            for rows in np.array_split(index[visitors], pieces):
+                compare(rows, members)
+
+    for rows in np.array_split(np.arange(len(here)), len(here) // _ASKERS_AT_ONCE + 1):
+        visit(rows, cells.holding(here[rows]))
+        reach = np.minimum(radius[rows], np.sqrt(best[rows].max(axis=1)))
+        index, cell = cells.others_within(here[rows], reach)
+        visit(rows[index], cell)
+
     distance = np.sqrt(best)
     row, place = np.nonzero(distance < radius[:, None])
     return pd.DataFrame(
@@ -122,14 +139,64 @@ def _search_cell(
     )
 
 
+def _spots(points: pd.DataFrame, axes: list[str]) -> np.ndarray:
+    """Where points lie for the choice of their cell."""
+    return points[axes].to_numpy(float) + points[["nudge"]].to_numpy(float)
+
+
 def _fit_cells(points: DataFrame, axes: list[str], min_cell_points: int) -> Cells:
     total = points.count()
     tasks = int(points.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     wanted = max(min(4 * tasks, total / min_cell_points), total / MAX_CELL_POINTS, 1)
     depth = min(math.ceil(math.log2(wanted)), _MAX_DEPTH)
     size = min(_SAMPLES_PER_CELL * 2**depth, _SAMPLE_POINTS)
-    sample = points.select(axes).sample(size / max(total, size), seed=0).toArrow()
-    return Cells.fit(sample.to_pandas().to_numpy(float), depth)
+    sample = points.select(*axes, "nudge").sample(size / max(total, size), seed=0).toArrow()
+    return Cells.fit(_spots(sample.to_pandas(), axes), depth)
+
+
+def _send(points: DataFrame, cells: Cells, axes: list[str], abroad: bool = False) -> DataFrame:
+    """Each point with its own `cell`, or else once for each other cell within its `radius`."""
+
+    def route(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            if abroad:
+                index, cell = cells.others_within(_spots(batch, axes), batch["radius"].to_numpy())
+                yield batch.iloc[index].assign(cell=cell)
+            else:
+                yield batch.assign(cell=cells.holding(_spots(batch, axes)))
+
+    return points.mapInPandas(route, schema(points.schema, cell=LONG)).drop("nudge", "copy")
+
+
+def _search(
+    askers: DataFrame,
+    candidates: DataFrame,
+    cells: Cells,
+    axes: list[str],
+    count: int,
+    may_crowd: bool = False,
+) -> DataFrame:
+    """(site, neighbour_id, distance) pairs that include each asker's `count` nearest."""
+    residents = _send(candidates, cells, axes)
+
+    def ask(visitors: DataFrame) -> DataFrame:
+        hosts, key = residents, ["cell"]
+        if may_crowd:
+            visitors = materialize(visitors, "visitors")
+            visitors, hosts, key = spread_busy_keys(visitors, residents, key, salt="id")
+        meetings = visitors.groupBy(key).cogroup(hosts.groupBy(key))
+        return meetings.applyInPandas(
+            lambda asking, found: _search_cell(asking, _thin_out(found, axes, count), axes, count),
+            "site long, neighbour_id long, distance double",
+        )
+
+    nearby = ask(_send(askers.withColumn("radius", F.lit(math.inf)), cells, axes))
+    nearby = materialize(nearby, "nearby-points")
+    radii = nearby.groupBy(F.col("site").alias("id")).agg(
+        F.when(F.count("*") == count, F.max("distance")).alias("radius")
+    )
+    bounded = askers.join(radii, "id", "left").fillna({"radius": math.inf})
+    return nearby.union(ask(_send(bounded, cells, axes, abroad=True)))
 
 
 def nearest_neighbours(
@@ -137,48 +204,32 @@ def nearest_neighbours(
 ) -> DataFrame:
     """(id, place, neighbour_id, distance) for each point's nearest points of another owner.
 
-    `points` has a unique `id`, an `owner` and non-null coordinates `axes`.
+    `points` has a unique `id`, an `owner` and coordinates `axes`, none of them null.
     """
     # An owner's points at one site have the same neighbours, so the first asks for them all,
     # and no search can use more than `count` of them.
     site = ("owner", *axes)
-    nudged = {f"_nudged_{axis}": F.col(axis) + F.hash("id") / 2**31 * _NUDGE for axis in axes}
-    candidates = top_per_key(points, site, ["id"], count, place="copy").withColumns(nudged)
-    candidates = materialize(candidates, "points")
-    spots = list(nudged)
-    cells = _fit_cells(candidates, spots, min_cell_points)
-
-    def to_own_cell(batches):
-        return (batch.assign(cell=cells.holding(batch[spots].to_numpy())) for batch in batches)
-
-    def to_other_cells(batches):
-        for batch in batches:
-            index, cell = cells.others_within(batch[spots].to_numpy(), batch["radius"].to_numpy())
-            yield batch.iloc[index].assign(cell=cell)
-
-    def by_cell(rows: DataFrame, route):
-        routed = rows.mapInPandas(route, rows.withColumn("cell", F.lit(0).cast("long")).schema)
-        return routed.drop(*spots, "copy").groupBy("cell")
-
-    def search(asking: DataFrame, route) -> DataFrame:
-        return (
-            by_cell(asking, route)
-            .cogroup(by_cell(candidates, to_own_cell))
-            .applyInPandas(
-                lambda asking, found: _search_cell(asking, found, axes, count),
-                "site long, neighbour_id long, distance double",
-            )
-        )
-
-    askers = candidates.where(F.col("copy") == 1)
-    nearby = search(askers.withColumn("radius", F.lit(math.inf)), to_own_cell)
-    nearby = materialize(nearby, "nearby-points")
-    radii = nearby.groupBy(F.col("site").alias("id")).agg(
-        F.when(F.count("*") == count, F.max("distance")).alias("radius")
-    )
-    beyond = search(askers.join(radii, "id", "left").fillna({"radius": math.inf}), to_other_cells)
-    nearest = top_per_key(nearby.union(beyond), ["site"], ["distance", "neighbour_id"], count)
-    per_site = nearest.join(askers.select(F.col("id").alias("site"), *site), "site")
-    return salted_join(points, per_site, site, salt="id").select(
+    candidates = top_per_key(points, site, ["id"], count, place="copy")
+    candidates = materialize(candidates.withColumn("nudge", F.hash("id") * _NUDGE), "points")
+    asks = F.col("copy") == 1
+
+    # An owner who fills whole cells would find no neighbours there, and searches the rest apart.
+    filling = max(candidates.count() / _MAX_DOMINANT_OWNERS, min_cell_points / 2)
+    sizes = candidates.groupBy("owner").count()
+    dominant = [row.owner for row in sizes.where(F.col("count") > filling).collect()]
+    searches = [(~F.col("owner").isin(dominant), candidates, False)] + [
+        (F.col("owner") == owner, candidates.where(F.col("owner") != owner), True)
+        for owner in dominant
+    ]
+    pairs = []
+    for is_asker, among, may_crowd in searches:
+        cells = _fit_cells(among, axes, min_cell_points)
+        askers = candidates.where(asks & is_asker)
+        pairs.append(_search(askers, among, cells, axes, count, may_crowd))
+
+    nearest = top_per_key(combine_sources(*pairs), ["site"], ["distance", "neighbour_id"], count)
+    sites = candidates.where(asks).select(F.col("id").alias("site"), *site)
+    placed = salted_join(points, sites, site, salt="id").select("id", "site")
+    return salted_join(materialize(placed, "sites"), nearest, ["site"], salt="id").select(
         "id", "place", "neighbour_id", "distance"
     )

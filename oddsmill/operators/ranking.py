@@ -45,13 +45,11 @@ def top_per_key(
     order: Sequence[Column | str],
     count: int,
     place: str = "place",
-    with_ties: bool = False,
 ) -> DataFrame:
     """The first `count` rows per key, numbered from 1 in column `place`.
 
     Spark applies the limit before the shuffle for counts up to
     `spark.sql.optimizer.windowGroupLimitThreshold`, by default 1000.
     """
-    number = F.rank() if with_ties else F.row_number()
-    ranked = rows.withColumn(place, number.over(Window.partitionBy(*key).orderBy(*order)))
+    ranked = rows.withColumn(place, F.row_number().over(Window.partitionBy(*key).orderBy(*order)))
     return ranked.where(F.col(place) <= count)

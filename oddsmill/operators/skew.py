@@ -20,6 +20,8 @@ SLICES_PER_PARTITION = 4
 MAX_SLICES = 200_000
 SAMPLES_PER_SLICE = 16
 
+_LANE = "_lane"
+
 
 def slice_sample(rows: DataFrame) -> DataFrame | None:
     """About `SAMPLES_PER_SLICE` rows for each slice's worth; None if all rows fit one slice."""
@@ -52,6 +54,29 @@ def _busy_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame | None:
     return rows.sparkSession.createDataFrame(busy) if busy.num_rows else None
 
 
+def spread_busy_keys(
+    facts: DataFrame,
+    lookup: DataFrame,
+    key: Sequence[str],
+    salt: str,
+    like: DataFrame | None = None,
+) -> tuple[DataFrame, DataFrame, list[str]]:
+    """Both sides and a finer key on which they meet without crowding any task.
+
+    The facts of a busy key are dealt over several lanes by the hash of column `salt`, and only
+    that key's lookup rows are repeated. Busy keys are sought in `like`, if that is cheaper to read
+    than `facts`.
+    """
+    busy = _busy_keys(facts if like is None else like, key)
+    if busy is None:
+        return facts, lookup, list(key)
+    lanes = F.coalesce("_lanes", F.lit(1))
+    facts, lookup = (attach_bounded(side, busy, F.xxhash64(*key)) for side in (facts, lookup))
+    dealt = facts.withColumn(_LANE, F.pmod(F.hash(salt), lanes))
+    repeated = lookup.withColumn(_LANE, F.explode(F.sequence(F.lit(0), lanes - 1)))
+    return dealt.drop("_lanes"), repeated.drop("_lanes"), [*key, _LANE]
+
+
 def _fits_broadcast(rows: DataFrame) -> bool:
     """Whether the size estimate is within `spark.sql.autoBroadcastJoinThreshold`."""
     limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
@@ -68,16 +93,9 @@ def salted_join(
 ) -> DataFrame:
     """Inner or left join of many `facts` per key to few `lookup` rows per key.
 
-    A lookup that is within Spark's broadcast limit needs no shuffle. Beyond that, the facts of a
-    busy key are dealt over several lanes by the hash of column `salt`, and only that key's lookup
-    rows are repeated. Adaptive execution alone would not split such a key when an aggregation
-    shares the join's shuffle. Busy keys are sought in `like`, if that is cheaper to read.
+    A lookup within Spark's broadcast limit needs no shuffle. Beyond that, busy keys are spread.
+    Adaptive execution alone would not split them when an aggregation shares the join's shuffle.
     """
-    busy = None if _fits_broadcast(lookup) else _busy_keys(facts if like is None else like, key)
-    if busy is None:
-        return facts.join(lookup, list(key), how)
-    lanes = F.coalesce("_lanes", F.lit(1))
-    facts, lookup = (attach_bounded(side, busy, F.xxhash64(*key)) for side in (facts, lookup))
-    dealt = facts.withColumn("_lane", F.pmod(F.hash(salt), lanes))
-    repeated = lookup.withColumn("_lane", F.explode(F.sequence(F.lit(0), lanes - 1)))
-    return dealt.join(repeated.drop("_lanes"), [*key, "_lane"], how).drop("_lanes", "_lane")
+    if not _fits_broadcast(lookup):
+        facts, lookup, key = spread_busy_keys(facts, lookup, key, salt, like)
+    return facts.join(lookup, list(key), how).drop(_LANE)

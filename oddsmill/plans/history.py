@@ -23,7 +23,7 @@ def price_moves(odds: DataFrame) -> Series:
     """The snapshots at which a provider changed its home price, by `move_cents`."""
     prices = home_prices(odds).select(*GAME_PROVIDER, *SNAPSHOT_ORDER, "cents")
     return (
-        Series.of(prices, GAME_PROVIDER, SNAPSHOT_ORDER)
+        Series.of(prices, GAME_PROVIDER, SNAPSHOT_ORDER, like=odds)
         .scan(old_cents=previous(F.col("cents")))
         .with_columns(move_cents=F.col("cents") - F.col("old_cents"))
         .where(F.col("move_cents") != 0)
@@ -33,7 +33,7 @@ def price_moves(odds: DataFrame) -> Series:
 def line_change_history(odds: DataFrame) -> DataFrame:
     """Every change of a line from one of a provider's snapshots to the next."""
     snapshots = odds.where(F.isnotnull("provider")).select(*GAME_PROVIDER, *SNAPSHOT_ORDER, *LINES)
-    series = Series.of(snapshots, GAME_PROVIDER, SNAPSHOT_ORDER)
+    series = Series.of(snapshots, GAME_PROVIDER, SNAPSHOT_ORDER, like=odds)
     return (
         series.scan(old=previous(F.struct(*LINES, "updated_at")))
         .rows.select("*", F.inline(moved_lines(F.col("old"), F.struct(*LINES))))

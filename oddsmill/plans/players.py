@@ -19,6 +19,9 @@ RATE_TITLES = ("batting_avg", "obp", "slg", "woba", "xwoba")
 HIGHER_IS_BETTER = ("xwoba", "barrel_pct", "hard_hit_pct", "ev50", "walk_rate")
 LOWER_IS_BETTER = ("strikeout_rate", "whiff_pct")
 
+_CONTEST = ("season", "measure")
+_LEVEL = (*_CONTEST, "figure")
+
 
 def filter_by_player(player_stats: DataFrame, pattern: str | None) -> DataFrame:
     """The rows whose player name contains a match of the regular expression."""
@@ -60,17 +63,35 @@ def consecutive_seasons(seasons: DataFrame) -> DataFrame:
     )
 
 
+def _entries(seasons: DataFrame, measures: tuple[str, ...]) -> DataFrame:
+    """One row per player, season and `measure` that has a `figure`."""
+    stored = materialize(seasons.select(*PLAYER_SEASON, *measures), "batter-seasons")
+    return stored.unpivot(list(PLAYER_SEASON), list(measures), "measure", "figure").dropna()
+
+
+def _levels(entries: DataFrame) -> DataFrame:
+    """The distinct figures with their number of `batters`, so that ties are ranked as one row."""
+    return entries.groupBy(*_LEVEL).agg(F.count("*").alias("batters"))
+
+
 def season_leaders(player_stats: DataFrame, places: int = 10) -> DataFrame:
     """Each season's leaders in the main counts and rates. Equal figures share a place."""
     titles = (*COUNTING_TITLES, *RATE_TITLES)
     is_qualified = F.col("plate_appearances") >= QUALIFYING_PLATE_APPEARANCES
-    entries = (
-        batter_seasons(player_stats, "plate_appearances", *titles)
-        .unpivot([*PLAYER_SEASON, "plate_appearances"], list(titles), "measure", "figure")
-        .where(F.isnotnull("figure") & (F.col("measure").isin(*COUNTING_TITLES) | is_qualified))
-        .select("season", "measure", "player_name", "figure")
+    seasons = batter_seasons(player_stats, "plate_appearances", *titles)
+    qualified = seasons.withColumns({t: F.when(is_qualified, F.col(t)) for t in RATE_TITLES})
+    entries = _entries(qualified, titles)
+
+    best_first = Window.partitionBy(*_CONTEST).orderBy(F.desc("figure"))
+    ahead = F.sum("batters").over(best_first) - F.col("batters")
+    leading = (
+        top_per_key(_levels(entries), _CONTEST, [F.desc("figure")], places)
+        .withColumn("place", ahead + 1)
+        .where(F.col("place") <= places)
+    )
+    return salted_join(entries, materialize(leading, "leading"), _LEVEL, "player_name").select(
+        *_CONTEST, "player_name", "figure", F.col("place").cast("int")
     )
-    return top_per_key(entries, ("season", "measure"), [F.desc("figure")], places, with_ties=True)
 
 
 def player_percentiles(player_stats: DataFrame) -> DataFrame:
@@ -79,24 +100,17 @@ def player_percentiles(player_stats: DataFrame) -> DataFrame:
     Only the distinct figures are ranked, in slices, so no task sorts a whole season.
     """
     measures = (*HIGHER_IS_BETTER, *LOWER_IS_BETTER)
-    contest = ("season", "measure")
-    figure = F.col("figure")
-    figures = (
-        materialize(batter_seasons(player_stats, *measures), "batter-seasons")
-        .unpivot(list(PLAYER_SEASON), list(measures), "measure", "figure")
-        .where(figure.isNotNull())
-    )
-    merit = F.when(F.col("measure").isin(*LOWER_IS_BETTER), -figure).otherwise(figure)
-    levels = figures.groupBy(*contest, "figure").agg(F.count("*").alias("batters"))
-    levels = materialize(levels.withColumn("merit", merit), "figure-levels")
-
-    fields = levels.groupBy(*contest).agg((F.sum("batters") - 1).alias("rivals"))
-    ranked = Series.of(levels, contest, ["merit"]).scan(worse=sum_before(F.col("batters"))).rows
-    percentile = F.coalesce(F.try_divide(100 * F.col("worse"), "rivals"), F.lit(0.0))
-    scale = salted_join(ranked, fields, contest, salt="figure", like=levels).select(
-        *contest, "figure", percentile.alias("percentile")
+    entries = _entries(batter_seasons(player_stats, *measures), measures)
+    sign = F.when(F.col("measure").isin(*LOWER_IS_BETTER), -1).otherwise(1)
+    levels = materialize(_levels(entries).withColumn("merit", sign * F.col("figure")), "levels")
+
+    fields = levels.groupBy(*_CONTEST).agg((F.sum("batters") - 1).alias("rivals"))
+    ranked = Series.of(levels, _CONTEST, ["merit"]).scan(worse=sum_before(F.col("batters"))).rows
+    percentile = F.zeroifnull(F.try_divide(100 * F.col("worse"), "rivals"))
+    scale = salted_join(ranked, fields, _CONTEST, salt="figure", like=levels).select(
+        *_LEVEL, percentile.alias("percentile")
     )
-    return salted_join(figures, scale, (*contest, "figure"), salt="player_name").select(
+    return salted_join(entries, scale, _LEVEL, salt="player_name").select(
         *PLAYER_SEASON, "measure", "figure", "percentile"
     )
 
@@ -145,7 +159,8 @@ def player_recent_form(
     counts = ("at_bats", "hits", "home_runs")
     columns = ("id", *PLAYER_SEASON, "last_updated", *counts)
     stored, updates = player_stats.select(*columns), stat_updates.select(*columns)
-    captures = stored.union(updates.join(stored, "id", "left_anti")).where(F.isnotnull("season"))
+    unseen = updates.distinct().join(stored, "id", "left_anti")
+    captures = stored.union(unseen).where(F.isnotnull("season"))
 
     capture = F.struct(*CAPTURE_ORDER, *[F.col(name).cast("long").alias(name) for name in counts])
     ends = captures.groupBy(*PLAYER_SEASON).agg(F.max(capture).alias("end"))

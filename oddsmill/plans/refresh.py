@@ -16,7 +16,6 @@ from oddsmill.session import materialize, run_together
 from oddsmill.sources.feeds import FEEDS, extract_records, rejected_records
 from oddsmill.sources.payloads import is_accepted
 from oddsmill.store.catalog import Store
-from oddsmill.store.writes import without_held
 
 log = logging.getLogger(__name__)
 
@@ -111,7 +110,7 @@ def _append_quotes(store: Store, records: DataFrame) -> None:
 
 def _quarantine(store: Store, records: DataFrame) -> None:
     table = store.rejected_records
-    table.append(without_held(rejected_records(records), table.read(), "payload_id"))
+    table.append(rejected_records(records).join(table.read(), "payload_id", "left_anti"))
 
 
 def refreshed_games(store: Store) -> DataFrame:

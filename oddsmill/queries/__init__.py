@@ -17,7 +17,7 @@ from oddsmill.queries import (
     streams,
 )
 
-TOPICS = (ingest, storage, boards, lines, markets, health, batters, streams, steps)
+TOPICS = (boards, lines, markets, batters, health, storage, steps, ingest, streams)
 
 
 def all_queries() -> dict[str, Callable[..., DataFrame]]:

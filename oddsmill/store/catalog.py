@@ -39,6 +39,8 @@ class Store:
             STORED_ODDS,
             partition_by=("sport", "snapshot_day"),
             derived={"snapshot_day": utc_day("updated_at")},
+            # A game's rows lie together, so each reading task reduces them to very few.
+            sort_by=("game_id",),
         )
         self.player_stats = MergedTable(
             spark,

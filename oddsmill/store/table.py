@@ -37,7 +37,7 @@ class Table:
     """A table that is loaded or appended to.
 
     Columns that written rows lack are taken from `derived` or are null. The columns in
-    `partition_by` name folders and are never null.
+    `partition_by` name folders and are never null. `sort_by` orders the rows of each file.
     """
 
     spark: SparkSession
@@ -45,6 +45,7 @@ class Table:
     schema: StructType
     partition_by: tuple[str, ...] = ()
     derived: Mapping[str, Column] = field(default_factory=dict)
+    sort_by: tuple[str, ...] = ()
 
     def exists(self) -> bool:
         """Whether any write has completed."""
@@ -131,6 +132,8 @@ class Table:
         if any(self.schema[name].dataType == DATE for name in self.partition_by):
             # Otherwise each task could write a file per day. A crowded day still gets many tasks.
             rows = rows.hint("rebalance", *self.partition_by)
+        if self.sort_by:
+            rows = rows.sortWithinPartitions(*self.partition_by, *self.sort_by)
         writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
         writer.partitionBy(*self.partition_by).parquet(self._next_folder(kind, batch))
 

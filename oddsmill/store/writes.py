@@ -9,17 +9,17 @@ from oddsmill.sources.cleaning import type_quotes
 from oddsmill.store.catalog import Store
 
 
-def without_held(batch: DataFrame, held: DataFrame, number: str) -> DataFrame:
-    """The rows of `batch` whose serial `number` does not occur in `held`.
+def unseen_rows(batch: DataFrame, held: DataFrame, number: str) -> DataFrame:
+    """One row of `batch` for each serial `number` that does not occur in `held`.
 
     Serial numbers rise over time, so Parquet statistics let the search skip all files outside
     the batch's range, which is most of a long history. The rest is matched against the batch
-    first, so a small batch shuffles none of the history.
+    first, so that a batch small enough to broadcast shuffles none of the history.
     """
     least, greatest = batch.agg(F.min(number), F.max(number)).first()
     in_range = held.select(number).where(F.col(number).between(least, greatest))
-    repeats = in_range.join(batch.select(number), number, "left_semi")
-    return batch.join(repeats, number, "left_anti")
+    repeats = in_range.join(batch.select(number).distinct(), number, "left_semi")
+    return batch.dropDuplicates([number]).join(repeats, number, "left_anti")
 
 
 def append_odds(store: Store, raw_quotes: DataFrame) -> None:
@@ -27,8 +27,7 @@ def append_odds(store: Store, raw_quotes: DataFrame) -> None:
 
     Text that could not be typed is kept in the stored row's `unparsed` map.
     """
-    quotes = raw_quotes.dropDuplicates(["id"])
-    store.odds.append(type_quotes(without_held(quotes, store.odds.read(), "id")))
+    store.odds.append(type_quotes(unseen_rows(raw_quotes, store.odds.read(), "id")))
 
 
 def _merge_games(store: Store, game_updates: DataFrame, sport: str) -> None:
@@ -52,5 +51,4 @@ def upsert_player_stats(store: Store, stat_updates: DataFrame) -> None:
     An id that the table was loaded with is a replay and is skipped, also after its row has been
     displaced.
     """
-    updates = stat_updates.dropDuplicates(["id"])
-    store.player_stats.merge(without_held(updates, store.player_stats.read_as_loaded(), "id"))
+    store.player_stats.merge(unseen_rows(stat_updates, store.player_stats.read_as_loaded(), "id"))

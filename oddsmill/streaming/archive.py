@@ -9,7 +9,7 @@ from oddsmill.schemas import DATE, LONG, PAYLOADS, STRING, schema
 from oddsmill.session import materialize, run_together
 from oddsmill.sources.payloads import CAPTURE, FEED_ORDER
 from oddsmill.store.table import Table
-from oddsmill.store.writes import without_held
+from oddsmill.store.writes import unseen_rows
 from oddsmill.streaming.batches import Progress, landed_files
 
 OTHER_FEEDS = "other"
@@ -62,8 +62,7 @@ class Archive:
     def _add(self, lines: DataFrame, batch: str) -> None:
         lines = materialize(lines, "landed-lines")
         delivered = lines.where(F.isnull("line"))
-        distinct = delivered.select(PAYLOADS.names).dropDuplicates(["payload_id"])
-        unseen = without_held(distinct, self.payloads.read(), "payload_id")
+        unseen = unseen_rows(delivered, self.payloads.read(), "payload_id")
         run_together(
             self.spark,
             lambda: self.payloads.append(unseen, batch),

@@ -31,7 +31,7 @@ def spark() -> Iterator[SparkSession]:
 @pytest.fixture
 def tiny_slices(spark: SparkSession) -> Iterator[None]:
     """Treat a few dozen rows as a busy key, so that small tables take the paths of large ones."""
-    with settings(spark, {SLICE_ROWS_SETTING: "16"}):
+    with settings(spark, {SLICE_ROWS_SETTING: "16", "spark.sql.autoBroadcastJoinThreshold": "-1"}):
         yield
 
 

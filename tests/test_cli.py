@@ -36,6 +36,11 @@ def test_from_landed_captures_to_reports(spark, tmp_path, capsys):
     ]
 
 
+def test_a_missing_table_is_reported_in_one_line(spark, tmp_path):
+    with pytest.raises(SystemExit, match="^oddsmill: .*games.parquet.*$"):
+        main(["query", "nfl_board", str(tmp_path)], spark)
+
+
 @pytest.mark.parametrize(
     "command",
     [

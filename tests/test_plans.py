@@ -55,7 +55,7 @@ def test_number_of_shuffles(plan, name, shuffles):
     [
         ("nfl_board", "partial_max_by"),
         ("line_movement_report", "WindowGroupLimit.*Partial"),
-        ("season_leaders", "WindowGroupLimit.*Partial"),
+        ("approx_busiest_games", "WindowGroupLimit.*Partial"),
         ("biggest_movers", "WindowGroupLimit.*Partial"),
         ("top_players", "TakeOrderedAndProject"),
     ],

@@ -4,7 +4,7 @@ import random
 from datetime import date
 
 import pytest
-from pyspark.errors import PySparkException
+from pyspark.errors import IllegalArgumentException
 
 from oddsmill.plans import board, movement, players, signals
 from oddsmill.plans.board import DateOption, View
@@ -77,12 +77,11 @@ def test_board_filters(tables, filters, shown):
     assert "".join(row.game_id for row in rows) == shown
 
 
-def test_an_invalid_pattern_is_an_error(spark, tables):
-    with pytest.raises(PySparkException, match="PATTERN"):
-        board.filter_by_team(tables[0], "(").collect()
-    batters = frame(spark, "player_stats", [{"player_name": "Reed, Sam"}])
-    with pytest.raises(PySparkException, match="PATTERN"):
-        players.filter_by_player(batters, "[").collect()
+def test_an_invalid_pattern_is_an_error_even_without_rows(spark):
+    with pytest.raises(IllegalArgumentException, match="Unclosed group"):
+        board.filter_by_team(frame(spark, "games", []), "(")
+    with pytest.raises(IllegalArgumentException, match="Unclosed character class"):
+        players.filter_by_player(frame(spark, "player_stats", []), "[")
 
 
 def test_only_two_known_and_unequal_values_are_a_move(tables):
