@@ -83,6 +83,11 @@ def date_label(day: Column | str) -> Column:
     return F.upper(F.date_format(day, "EEE MMM dd"))
 
 
+def dated_key(game_id: Column | str, day: Column) -> Column:
+    """A game's key followed by its day, or by TBD."""
+    return F.concat(game_id, F.lit(" "), F.coalesce(day.cast("string"), F.lit(TBD)))
+
+
 def parse_iso_date(text: Column) -> Column:
     """A real date written exactly as yyyy-MM-dd, else null."""
     return F.when(text.rlike(rf"\A{_ISO_DATE}\z"), text.try_cast("date"))

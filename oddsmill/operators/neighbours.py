@@ -17,7 +17,7 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from oddsmill.operators.frames import combine_sources
+from oddsmill.operators.frames import combine_sources, shuffle_partitions
 from oddsmill.operators.ranking import top_per_key
 from oddsmill.operators.skew import salted_join, spread_busy_keys
 from oddsmill.schemas import LONG, schema
@@ -32,7 +32,7 @@ MAX_CELL_POINTS = 200_000
 _MAX_DEPTH = 16
 _SAMPLE_POINTS = 2**20
 _SAMPLES_PER_CELL = 128
-_INNER_CELL_POINTS = 128
+_INNER_CELL_POINTS = 256
 _DISTANCES_AT_ONCE = 100_000
 _ASKERS_AT_ONCE = 50_000
 _MAX_DOMINANT_OWNERS = 20
@@ -99,21 +99,24 @@ def _search_cell(
     here, there = asking[axes].to_numpy(), found[axes].to_numpy()
     owners = pd.factorize(pd.concat([asking["owner"], found["owner"]]))[0]
     own, theirs = owners[: len(asking)], owners[len(asking) :]
-    radius, ids = asking["radius"].to_numpy(), found["id"].to_numpy()
+    radius = asking["radius"].to_numpy()
     cells = Cells.fit(there, (len(there) // _INNER_CELL_POINTS).bit_length())
     residents = found.groupby(cells.holding(there)).indices
+    here_squared, there_squared = (here**2).sum(axis=1), (there**2).sum(axis=1)
     best = np.full((len(asking), count), np.inf)
-    best_ids = np.zeros(best.shape, np.int64)
+    chosen = np.zeros(best.shape, int)
 
     def compare(rows: np.ndarray, members: np.ndarray) -> None:
-        offsets = here[rows, None] - there[members]
-        squares = np.einsum("ijk,ijk->ij", offsets, offsets)
+        squares = -2 * here[rows] @ there[members].T + there_squared[members]
+        squares += here_squared[rows, None]
         squares[own[rows, None] == theirs[members]] = np.inf
+        improves = squares.min(axis=1, initial=np.inf) < best[rows].max(axis=1)
+        rows, squares = rows[improves], np.abs(squares[improves])
         pool = np.hstack([best[rows], squares])
-        pool_ids = np.hstack([best_ids[rows], np.broadcast_to(ids[members], squares.shape)])
+        pooled = np.hstack([chosen[rows], np.broadcast_to(members, squares.shape)])
         nearest = np.argpartition(pool, count - 1, axis=1)[:, :count]
         best[rows] = np.take_along_axis(pool, nearest, axis=1)
-        best_ids[rows] = np.take_along_axis(pool_ids, nearest, axis=1)
+        chosen[rows] = np.take_along_axis(pooled, nearest, axis=1)
 
     def visit(index: np.ndarray, cell: np.ndarray) -> None:
         for name, visitors in pd.Series(index).groupby(cell).indices.items():
@@ -128,15 +131,16 @@ def _search_cell(
         index, cell = cells.others_within(here[rows], reach)
         visit(rows[index], cell)
 
-    distance = np.sqrt(best)
-    row, place = np.nonzero(distance < radius[:, None])
-    return pd.DataFrame(
-        {
-            "site": asking["id"].to_numpy()[row],
-            "neighbour_id": best_ids[row, place],
-            "distance": distance[row, place],
-        }
-    )
+    # The matrix product is fast but rounds, so the few distances that are reported are redone.
+    row, place = np.nonzero(np.isfinite(best))
+    neighbour = chosen[row, place]
+    distance = np.linalg.norm(here[row] - there[neighbour], axis=1)
+    pairs = {
+        "site": asking["id"].to_numpy()[row],
+        "neighbour_id": found["id"].to_numpy()[neighbour],
+        "distance": distance,
+    }
+    return pd.DataFrame(pairs)[distance < radius[row]]
 
 
 def _spots(points: pd.DataFrame, axes: list[str]) -> np.ndarray:
@@ -146,7 +150,7 @@ def _spots(points: pd.DataFrame, axes: list[str]) -> np.ndarray:
 
 def _fit_cells(points: DataFrame, axes: list[str], min_cell_points: int) -> Cells:
     total = points.count()
-    tasks = int(points.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = shuffle_partitions(points)
     wanted = max(min(4 * tasks, total / min_cell_points), total / MAX_CELL_POINTS, 1)
     depth = min(math.ceil(math.log2(wanted)), _MAX_DEPTH)
     size = min(_SAMPLES_PER_CELL * 2**depth, _SAMPLE_POINTS)
@@ -178,14 +182,16 @@ def _search(
 ) -> DataFrame:
     """(site, neighbour_id, distance) pairs that include each asker's `count` nearest."""
     residents = _send(candidates, cells, axes)
+    tasks = shuffle_partitions(candidates)
 
     def ask(visitors: DataFrame) -> DataFrame:
         hosts, key = residents, ["cell"]
         if may_crowd:
             visitors = materialize(visitors, "visitors")
             visitors, hosts, key = spread_busy_keys(visitors, residents, key, salt="id")
-        meetings = visitors.groupBy(key).cogroup(hosts.groupBy(key))
-        return meetings.applyInPandas(
+        # The work per byte is high, so the partitions must not be coalesced by their size.
+        visitors, hosts = (side.repartition(tasks, *key).groupBy(key) for side in (visitors, hosts))
+        return visitors.cogroup(hosts).applyInPandas(
             lambda asking, found: _search_cell(asking, _thin_out(found, axes, count), axes, count),
             "site long, neighbour_id long, distance double",
         )

@@ -9,6 +9,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from oddsmill.operators.frames import estimated_bytes, shuffle_partitions
+
 # Session setting for the most rows of one key that a task should get. By default that is a
 # quarter of an average shuffle partition.
 SLICE_ROWS_SETTING = "spark.oddsmill.sliceRows"
@@ -25,10 +27,9 @@ _LANE = "_lane"
 
 def slice_sample(rows: DataFrame) -> DataFrame | None:
     """About `SAMPLES_PER_SLICE` rows for each slice's worth; None if all rows fit one slice."""
-    settings = rows.sparkSession.conf
     total = rows.count()
-    slices = SLICES_PER_PARTITION * int(settings.get("spark.sql.shuffle.partitions"))
-    wanted = settings.get(SLICE_ROWS_SETTING, None) or max(MIN_SLICE_ROWS, total // slices)
+    by_default = max(MIN_SLICE_ROWS, total // (SLICES_PER_PARTITION * shuffle_partitions(rows)))
+    wanted = rows.sparkSession.conf.get(SLICE_ROWS_SETTING, str(by_default))
     slice_rows = max(int(wanted), total / MAX_SLICES, SAMPLES_PER_SLICE)
     if total <= slice_rows:
         return None
@@ -80,7 +81,7 @@ def spread_busy_keys(
 def _fits_broadcast(rows: DataFrame) -> bool:
     """Whether the size estimate is within `spark.sql.autoBroadcastJoinThreshold`."""
     limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit
+    return estimated_bytes(rows) <= limit
 
 
 def salted_join(

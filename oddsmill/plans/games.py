@@ -82,10 +82,9 @@ def dated_game_keys(game_updates: DataFrame) -> DataFrame:
         .groupBy(*GAME, "game_day")
         .agg(F.count("*").alias("records"), F.max("fetched_at").alias("last_fetched"))
     )
-    day_text = F.coalesce(F.col("game_day").cast("string"), F.lit(dates.TBD))
     return per_day.select(
         "sport",
-        F.concat_ws(" ", "game_id", day_text).alias("dated_key"),
+        dates.dated_key("game_id", F.col("game_day")).alias("dated_key"),
         "game_id",
         "game_day",
         "records",

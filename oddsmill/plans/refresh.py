@@ -42,16 +42,18 @@ class Refresh:
     def game_outcomes(self) -> DataFrame:
         """The accepted game records, each with the `outcome` of merging it.
 
-        The record that now stands for its game was 'inserted' or has 'replaced' a stored game.
-        Any other was 'ignored' in football and 'superseded' in baseball.
+        The winning record of a new game was 'inserted'. All others were 'ignored' in football. In
+        baseball a stored game's winning record 'replaced' it, and the rest were 'superseded'.
         """
-        stored = self.games_before.select(*GAME, F.lit("replaced").alias("outcome"))
+        is_football = F.col("sport") == NFL
+        against_stored = F.when(is_football, "ignored").otherwise("replaced")
+        stored = self.games_before.select(*GAME, against_stored.alias("outcome"))
         winners = (
             self.games_after.where(F.isnotnull("write_order"))
             .join(stored, list(GAME), "left")
             .select("write_order", F.coalesce("outcome", F.lit("inserted")).alias("outcome"))
         )
-        lost = F.when(F.col("sport") == NFL, "ignored").otherwise("superseded")
+        lost = F.when(is_football, "ignored").otherwise("superseded")
         return (
             self.accepted.where(F.isnotnull("game_id"))
             .join(winners, "write_order", "left")

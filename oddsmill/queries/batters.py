@@ -7,6 +7,19 @@ from oddsmill.plans import players
 from oddsmill.queries import defaults
 from oddsmill.queries.inputs import read_table
 
+_SUMMARY_FIGURES = (
+    "games_played",
+    "plate_appearances",
+    "home_runs",
+    "rbi",
+    "stolen_bases",
+    "walk_rate",
+    "strikeout_rate",
+    "batting_avg",
+    "obp",
+    "slg",
+)
+
 
 def _stats(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "player_stats")
@@ -30,21 +43,8 @@ def top_players(
     spark: SparkSession, data_dir: str, by: str = "games_played", count: int = 10
 ) -> DataFrame:
     """The batter seasons with the most games played, or the most of another figure."""
-    return players.top_players(_stats(spark, data_dir), by, count).select(
-        "place",
-        "player_name",
-        "games_played",
-        "plate_appearances",
-        "home_runs",
-        "rbi",
-        "stolen_bases",
-        "walk_rate",
-        "strikeout_rate",
-        "batting_avg",
-        "obp",
-        "slg",
-        "last_updated",
-    )
+    shown = dict.fromkeys(("place", "player_name", by, *_SUMMARY_FIGURES, "last_updated"))
+    return players.top_players(_stats(spark, data_dir), by, count).select(*shown)
 
 
 def season_leaders(spark: SparkSession, data_dir: str, places: int = 10) -> DataFrame:

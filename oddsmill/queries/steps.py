@@ -102,13 +102,13 @@ def add_local_start(
     return cleaning.add_local_start(dated.select(*_KEY, "start_ts"), zone)
 
 
-def add_game_key(spark: SparkSession, data_dir: str) -> DataFrame:
+def add_game_key(spark: SparkSession, data_dir: str, with_date: bool = False) -> DataFrame:
     """The key that each game record's teams and start give, beside the key that it came with."""
-    records = read_table(spark, data_dir, "game_updates").select("id", *_KEY, "start_time", *TEAMS)
-    timed = records.distinct().withColumn("start_ts", parse_iso_instant(F.col("start_time")))
+    records = read_table(spark, data_dir, "game_updates").withColumnRenamed("game_id", "given_key")
+    timed = records.withColumn("start_ts", parse_iso_instant(F.col("start_time")))
     clock = F.when(F.isnull("start_ts"), F.col("start_time")).otherwise(F.col("local_clock"))
-    local = cleaning.add_local_start(timed, FEED_ZONE).withColumnRenamed("game_id", "given_key")
-    return cleaning.add_game_key(local, clock).select("id", *_KEY, "given_key")
+    keyed = cleaning.add_game_key(cleaning.add_local_start(timed, FEED_ZONE), clock, with_date)
+    return keyed.select("id", *_KEY, "given_key").distinct()
 
 
 def add_nicknames(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -24,16 +24,24 @@ def add_local_start(games: DataFrame, zone: str) -> DataFrame:
     return games.withColumns({"local_day": dates.local_day("start_ts", zone), "local_clock": clock})
 
 
-def add_game_key(games: DataFrame, clock: Column | str = "start_time") -> DataFrame:
+def add_game_key(
+    games: DataFrame, clock: Column | str = "start_time", with_date: bool = False
+) -> DataFrame:
     """Add the `game_id` on which feeds meet: '{away}@{home} {clock time}'.
 
-    The football feeds agree only on nicknames, so their keys use those.
+    The football feeds agree only on nicknames, so their keys use those. `with_date` appends the
+    day that `game_date` meant at capture time, which keeps matches apart over a long archive.
     """
     away, home = (
         F.when((F.col("sport") == NFL) & F.isnotnull(team), nickname(team)).otherwise(F.col(team))
         for team in ("away_team", "home_team")
     )
-    return games.withColumn("game_id", F.concat(away, F.lit("@"), home, F.lit(" "), clock))
+    key = F.concat(away, F.lit("@"), home, F.lit(" "), clock)
+    if with_date:
+        games = resolve_date_labels(games)
+        day = dates.parse_game_day(F.col("game_date"), F.year(dates.utc_day("fetched_at")))
+        key = dates.dated_key(key, day)
+    return games.withColumn("game_id", key)
 
 
 def resolve_date_labels(games: DataFrame, zone: str = dates.FEED_ZONE) -> DataFrame:

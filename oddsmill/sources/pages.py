@@ -68,6 +68,14 @@ _TAG_NAME = re.compile(r"<(/?)([a-zA-Z][^\s/>]*)")
 _ATTRIBUTE = re.compile(r"""([^\s/>=]+)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]*))""")
 
 
+def _decoded(text: str) -> str:
+    """The text with its entities resolved, unless one has too many digits to be a number."""
+    try:
+        return html.unescape(text) if "&" in text else text
+    except ValueError:
+        return text
+
+
 def _read_tag(markup: str) -> tuple[str | None, dict[str, str] | None, bool]:
     """The name (None for what is no element), attributes (None for an end tag) and emptiness."""
     found = _TAG_NAME.match(markup)
@@ -77,7 +85,7 @@ def _read_tag(markup: str) -> tuple[str | None, dict[str, str] | None, bool]:
     if found[1]:
         return name, None, False
     pairs = reversed(_ATTRIBUTE.findall(markup, found.end()))
-    attributes = {key.lower(): html.unescape("".join(value)) for key, *value in pairs}
+    attributes = {key.lower(): _decoded("".join(value)) for key, *value in pairs}
     return name, attributes, name in _VOID or _ATTRIBUTE.sub("", markup).endswith("/>")
 
 
@@ -109,9 +117,9 @@ def parse_page(body: str) -> Element:
                     del path[depth:]
                     break
         if text and closed is None:
-            path[-1].text = (path[-1].text or "") + html.unescape(text)
+            path[-1].text = (path[-1].text or "") + _decoded(text)
         elif text:
-            closed.tail = (closed.tail or "") + html.unescape(text)
+            closed.tail = (closed.tail or "") + _decoded(text)
     return root
 
 

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from oddsmill import files
+from oddsmill.operators.frames import estimated_bytes
 from oddsmill.schemas import DATE
 
 # The kinds of write. ADD holds further rows; each of the others holds the whole table.
@@ -172,9 +173,11 @@ class MergedTable(Table):
     """A table whose rows are combined by a `rule`, such as the newest row per key.
 
     The rule must give the same result however its input is grouped and ordered. Then a merge
-    need not rewrite the table: it can add the batch, and readers apply the rule. Every
-    `rewrite_every`-th merge writes the merged table, so 1 suits a batch job and more suit a
-    stream of small batches.
+    need not rewrite the table: it can add the batch, and readers apply the rule.
+
+    With `rewrite_every` 1, which suits a batch job, each merge writes the merged table. A stream
+    sets it higher. A rewrite then waits for that many merges, and for the additions to have grown
+    as large as the rest, so all rewrites together cost about as much as the additions did.
     """
 
     rule: Callable[[DataFrame], DataFrame]
@@ -184,7 +187,7 @@ class MergedTable(Table):
         """The merged rows. `where` may narrow them to whole keys before the rule is applied."""
         current = self._current()
         rows = where(self._scan(current))
-        return self.rule(rows).select(self.schema.names) if self._added(current) else rows
+        return self.rule(rows).select(self.schema.names) if len(current) > 1 else rows
 
     def merge(self, rows: DataFrame, batch: str = "") -> None:
         """Combine rows with the table. A named `batch` is merged only once."""
@@ -192,14 +195,18 @@ class MergedTable(Table):
             return
         rows = self._conform(rows)
         current = self._current()
-        if current and self._added(current) + 1 < self.rewrite_every:
-            self._write(ADD, self.rule(rows), batch)
-        else:
+        if self._is_rewrite_due(current):
             self._write(REWRITE, self.rule(self._scan(current).unionByName(rows)), batch)
+        else:
+            self._write(ADD, self.rule(rows), batch)
 
-    @staticmethod
-    def _added(writes: list[_Write]) -> int:
-        return sum(write.kind == ADD for write in writes)
+    def _is_rewrite_due(self, current: list[_Write]) -> bool:
+        if self.rewrite_every == 1 or not current:
+            return True
+        if len(current) % self.rewrite_every:
+            return False
+        *additions, whole = current
+        return estimated_bytes(self._scan(additions)) >= estimated_bytes(self._scan([whole]))
 
 
 def publish(rows: DataFrame, path: str, partition_by: tuple[str, ...] = ()) -> DataFrame:

@@ -10,7 +10,7 @@ from oddsmill import files
 from oddsmill.schemas import TABLES
 from oddsmill.session import short_lived_scratch
 
-# A stream adds this many small batches to a merged table before it rewrites the table.
+# A stream adds at least this many small batches to a merged table before it rewrites the table.
 BATCHES_PER_REWRITE = 32
 
 

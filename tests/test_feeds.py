@@ -5,7 +5,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from oddsmill.schemas import LINES, PITCHERS
-from oddsmill.sources import feeds, leaderboard, pages, schedule, scoreboard, sportsbook
+from oddsmill.sources import cleaning, feeds, leaderboard, pages, schedule, scoreboard, sportsbook
 from tests import bodies
 from tests.plain_ingest import Page
 from tests.tables import at, frame
@@ -57,6 +57,12 @@ def test_baseball_page_resolves_today_in_local_time(capture):
     ]
 
 
+def test_a_key_can_include_the_day(capture):
+    quotes = sportsbook.sportsbook_nfl_quotes(capture("nfl_sportsbook", bodies.SPORTSBOOK))
+    dated = cleaning.add_game_key(quotes, with_date=True)
+    assert values(dated, "game_id") == [("Owls@Foxes 6:20PM 2025-09-04",)]
+
+
 def test_a_stray_row_shifts_the_later_pairs(capture):
     page = bodies.odds_table(None, "<tr></tr>", *[bodies.AWAY_ROW, bodies.HOME_ROW] * 2)
     records = feeds.extract_records(capture("nfl_sportsbook", page), "nfl_sportsbook")
@@ -83,9 +89,9 @@ def test_cells_and_rows_may_leave_out_their_end_tags():
     assert [row["cells"] for row in table["records"]] == [["1", "2"], ["3"]]
 
 
-@pytest.mark.parametrize("piece", ["<a ", "<a b='", "<!--", "<script>", "<i></b>", "<", "&#"])
+@pytest.mark.parametrize("piece", ["<a ", "<a b='", "<!--", "<script>", "<i></b>", "<", "&#", "9"])
 def test_long_runs_of_broken_markup_are_survived(piece):
-    assert pages.extract_odds_tables(piece * 100_000) == []
+    assert pages.extract_odds_tables("<p>&#" + piece * 100_000) == []
 
 
 LEAVES = st.sampled_from(

@@ -11,7 +11,7 @@ from oddsmill.queries import storage
 from oddsmill.queries.inputs import read_table, read_tables
 from oddsmill.store import exports, writes
 from oddsmill.store.catalog import Store, init_tables, scan_table
-from oddsmill.store.table import Table
+from oddsmill.store.table import MergedTable, Table
 from tests.comparison import assert_same_rows, records
 from tests.plain_ingest import PlainIngest
 from tests.tables import at, frame, read_rows, stopping_at
@@ -59,6 +59,20 @@ def test_a_named_batch_is_added_once_even_after_compaction(spark, tmp_path):
     assert not any(folder in file for folder in unused for file in table.read().inputFiles())
 
 
+def test_small_batches_do_not_rewrite_a_large_table(spark, tmp_path):
+    schema = spark.range(0).schema
+    table = MergedTable(spark, str(tmp_path), schema, rule=lambda r: r.distinct(), rewrite_every=2)
+
+    def writes_after_merging(*sizes: int) -> int:
+        for size in sizes:
+            table.merge(spark.range(size))
+        return len({Path(file).parent for file in table.read().inputFiles()})
+
+    assert writes_after_merging(10_000, 1, 2, 3, 4) == 5
+    assert writes_after_merging(30_000, 5) == 1
+    assert table.read().count() == 30_000
+
+
 def test_a_scan_opens_only_the_chosen_sport(spark, store):
     store.odds.load(store.odds.read())
     plan = scan_table(spark, store.root, "odds", "NFL")._jdf.queryExecution().executedPlan()
