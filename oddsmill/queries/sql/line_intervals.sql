@@ -4,7 +4,7 @@ WITH marked AS (
     FROM odds
     WINDOW history AS (PARTITION BY sport, game_id, provider ORDER BY updated_at, id)
 ), numbered AS (
-    SELECT *, count(*) FILTER (starts_run) OVER history AS run
+    SELECT *, sum(if(starts_run, 1, 0)) OVER history AS run
     FROM marked
     WINDOW history AS (PARTITION BY sport, game_id, provider ORDER BY updated_at, id)
 )

@@ -3,7 +3,7 @@ WITH paused AS (
     FROM odds
     WINDOW history AS (PARTITION BY sport, game_id ORDER BY updated_at)
 ), numbered AS (
-    SELECT *, count(*) FILTER (pause > 1800) OVER history AS stretch
+    SELECT *, sum(if(pause > 1800, 1, 0)) OVER history AS stretch
     FROM paused
     WINDOW history AS (PARTITION BY sport, game_id ORDER BY updated_at)
 )
