@@ -41,7 +41,7 @@ def attach_bounded(rows: DataFrame, bounded: DataFrame, match: Column) -> DataFr
     return rows.join(F.broadcast(bounded), match == F.col("_match"), "left").drop("_match")
 
 
-def _busy_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame | None:
+def busy_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame | None:
     """The hash of each key that fills several slices, and that number as `_lanes`."""
     sample = slice_sample(rows.select(*key))
     if sample is None:
@@ -68,7 +68,7 @@ def spread_busy_keys(
     that key's lookup rows are repeated. Busy keys are sought in `like`, if that is cheaper to read
     than `facts`.
     """
-    busy = _busy_keys(facts if like is None else like, key)
+    busy = busy_keys(facts if like is None else like, key)
     if busy is None:
         return facts, lookup, list(key)
     lanes = F.coalesce("_lanes", F.lit(1))
