@@ -78,6 +78,11 @@ def clock_label(instant: Column | str, zone: str) -> Column:
     )
 
 
+def compact_clock(text: Column | str) -> Column:
+    """A clock time in capitals and without spaces, so that '6:20 pm' is '6:20PM'."""
+    return F.upper(F.replace(text, F.lit(" "), F.lit("")))
+
+
 def date_label(day: Column | str) -> Column:
     """The day like 'SUN AUG 03'."""
     return F.upper(F.date_format(day, "EEE MMM dd"))

@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from oddsmill.schemas import WRITE_ORDER
 
-_FIRST_RECORD_ID = 2**62
+_PAYLOAD_BITS = 42
 _POSITION_BITS = 20
+_FIRST_RECORD_ID = 1 << (_PAYLOAD_BITS + _POSITION_BITS)
 
 
 def write_order(source_id: str, feed_rank: int = 0, pos: Column | int = 0) -> Column:
@@ -15,5 +16,9 @@ def write_order(source_id: str, feed_rank: int = 0, pos: Column | int = 0) -> Co
 
 
 def record_id(payload_id: str, pos: Column) -> Column:
-    """An id far above any counted one, unique for 2^42 payloads of up to 2^20 records each."""
-    return F.shiftleft(payload_id, _POSITION_BITS).bitwiseOR(pos).bitwiseOR(_FIRST_RECORD_ID)
+    """An id far above any counted one. It is an error if payload or position does not fit in."""
+    excess = F.shiftright(payload_id, _PAYLOAD_BITS).bitwiseOR(F.shiftright(pos, _POSITION_BITS))
+    limits = f"they must be from 0 to under 2^{_POSITION_BITS} and 2^{_PAYLOAD_BITS}."
+    complaint = F.format_string(f"No id for record %d of payload %d: {limits}", pos, payload_id)
+    packed = F.shiftleft(payload_id, _POSITION_BITS).bitwiseOR(pos).bitwiseOR(_FIRST_RECORD_ID)
+    return F.when(excess != 0, F.raise_error(complaint)).otherwise(packed)

@@ -29,14 +29,16 @@ def add_game_key(
 ) -> DataFrame:
     """Add the `game_id` on which feeds meet: '{away}@{home} {clock time}'.
 
-    The football feeds agree only on nicknames, so their keys use those. `with_date` appends the
-    day that `game_date` meant at capture time, which keeps matches apart over a long archive.
+    The football feeds agree only on nicknames and on compact clock times, so their keys use those.
+    `with_date` appends the day that `game_date` meant at capture time, which keeps matches apart
+    over a long archive.
     """
     away, home = (
         F.when((F.col("sport") == NFL) & F.isnotnull(team), nickname(team)).otherwise(F.col(team))
         for team in ("away_team", "home_team")
     )
-    key = F.concat(away, F.lit("@"), home, F.lit(" "), clock)
+    time = F.coalesce(F.when(F.col("sport") == NFL, dates.compact_clock(clock)), clock)
+    key = F.concat(away, F.lit("@"), home, F.lit(" "), time)
     if with_date:
         games = resolve_date_labels(games)
         day = dates.parse_game_day(F.col("game_date"), F.year(dates.utc_day("fetched_at")))

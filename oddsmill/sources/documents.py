@@ -4,16 +4,21 @@ One malformed element makes Spark drop a whole array of structs. Lists are there
 arrays of JSON text, and each element is parsed on its own with its explicit schema.
 """
 
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from oddsmill.sources.strict_json import restated
+
 _STRICT = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "_malformed",
 }
+# Text that may begin like an array or an object. Once read as text, it looks just like one.
+_JSON_IN_TEXT = r'"(?:\s|\\[nrt])*+(?:[\[{]|\\u00(?:[57][bB]|20|0[9aAdD]))'
 
 
 def parse(text: Column, schema: str) -> Column:
@@ -34,19 +39,31 @@ def with_value(value: Column, use: Callable[[Column], Column]) -> Column:
 def with_top_level_list(body: Column, key: str, use: Callable[[Column], Column]) -> Column:
     """`use` of the JSON texts in the body's list under `key`, or of null if it has no such list.
 
-    The result is null unless the body is exactly one complete JSON object. Spark ignores whatever
-    follows a first value, so the body is parsed inside an envelope whose end must be reached.
+    The result is null for a body that is not exactly one complete JSON object, and for the rare one
+    that needs `with_restated_list`.
+    """
+    return F.when(~body.rlike(_JSON_IN_TEXT), _with_list(body, key, use))
+
+
+def with_restated_list(body: Column, key: str, use: Callable[[Column], Column]) -> Column:
+    """The same for any body, however deep or large its values, at the cost of a pass in Python."""
+    return _with_list(restated(body, key), key, use)
+
+
+def _with_list(body: Column, key: str, use: Callable[[Column], Column]) -> Column:
+    """Spark ignores what follows a first value, so the body is read in a list before an end mark.
+
+    The list's name and the mark cannot be guessed, so no body can close or reopen the list.
     """
+    mark = f"mark_{uuid.uuid4().hex}"
     envelope = parse(
-        F.concat(F.lit('{"bodies":['), body, F.lit('],"closed":true}')),
-        f"bodies array<struct<{key}: string>>, closed boolean, _malformed string",
+        F.concat(F.lit(f'{{"{mark}":['), body, F.lit(f',{{"{key}":"{mark}"}}]}}')),
+        f"{mark} array<struct<{key}: string>>, _malformed string",
     )
 
     def opened(parsed: Column) -> Column:
-        document = F.get(parsed["bodies"], 0)
-        is_whole = parsed["closed"] & parsed["_malformed"].isNull()
-        is_one_object = (F.array_size(parsed["bodies"]) == 1) & document.isNotNull()
-        texts = parse(document[key], "array<string>")
-        return F.when(is_whole & is_one_object, with_value(texts, use))
+        document, end = F.get(parsed[mark], 0), F.get(parsed[mark], 1)
+        is_one_object = parsed["_malformed"].isNull() & document.isNotNull() & (end[key] == mark)
+        return F.when(is_one_object, with_value(parse(document[key], "array<string>"), use))
 
     return with_value(envelope, opened)

@@ -1,6 +1,5 @@
 """Counting the fields of JSON documents whose shape is not known in advance."""
 
-import json
 import sys
 from collections import Counter
 
@@ -12,6 +11,7 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import ArrayType
 
 from oddsmill.schemas import LONG, STRING, schema
+from oddsmill.sources.strict_json import Number, read_object
 
 # Sent along with the tasks, so that executors need not have this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -21,23 +21,15 @@ _JSON_TYPES = {
     dict: "object",
     list: "array",
     str: "string",
-    float: "number",
+    Number: "number",
     bool: "boolean",
     type(None): "null",
 }
 
 
-def _refuse(constant: str) -> None:
-    raise ValueError(f"{constant} is not JSON")
-
-
 def count_fields(body: str | None) -> list[tuple[bytes, str, int]]:
     """(path, type, count) for the values below the root; none unless the body is a JSON object."""
-    try:
-        document = json.loads(body or "", parse_int=float, parse_constant=_refuse)
-    except (ValueError, RecursionError):
-        return []
-    pending = list(document.items()) if isinstance(document, dict) else []
+    pending = list((read_object(body) or {}).items())
     counts = Counter()
     while pending:
         path, value = pending.pop()

@@ -6,6 +6,7 @@ Only text is extracted here. Pairing, validation and typing are done on the Data
 import html
 import re
 import sys
+from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator
 from functools import lru_cache
 from xml.etree.ElementTree import Element, SubElement
@@ -53,8 +54,6 @@ _ENDS = {
     "tr": (*_CELLS, "tr"),
     **dict.fromkeys(_ROW_GROUPS, (*_CELLS, "tr", *_ROW_GROUPS)),
 }
-# An end tag with more unclosed elements than this inside it is taken for a stray one.
-_UNCLOSED_TOLERATED = 64
 
 _MARKUP = re.compile(
     r"""(<(?: !--.*?(?:-->|\Z)
@@ -66,14 +65,12 @@ _MARKUP = re.compile(
 )
 _TAG_NAME = re.compile(r"<(/?)([a-zA-Z][^\s/>]*)")
 _ATTRIBUTE = re.compile(r"""([^\s/>=]+)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]*))""")
+_LONG_NUMBER = re.compile(r"&#0*([0-9]{1,8})[0-9]*")
 
 
 def _decoded(text: str) -> str:
-    """The text with its entities resolved, unless one has too many digits to be a number."""
-    try:
-        return html.unescape(text) if "&" in text else text
-    except ValueError:
-        return text
+    """The text with its entities resolved. Eight digits are already beyond every character."""
+    return html.unescape(_LONG_NUMBER.sub(r"&#\1", text)) if "&" in text else text
 
 
 def _read_tag(markup: str) -> tuple[str | None, dict[str, str] | None, bool]:
@@ -97,25 +94,27 @@ def parse_page(body: str) -> Element:
     """
     read_tag = lru_cache(maxsize=None)(_read_tag)
     root = Element("#page")
-    path, closed = [root], None
+    path, closed, depths = [root], None, defaultdict(list)
+
+    def close_from(depth: int) -> Element:
+        while len(path) > depth:
+            depths[(element := path.pop()).tag].pop()
+        return element
+
     pieces = _MARKUP.split(body)
     for markup, text in zip(pieces[1::2], pieces[2::2]):
         name, attributes, is_empty = read_tag(markup)
         if attributes is not None:
-            while path[-1].tag in _ENDS.get(name, ()):
-                path.pop()
+            for ended in _ENDS.get(name, ()):
+                if depths[ended][-1:] > depths["table"][-1:]:
+                    close_from(depths[ended][-1])
             closed = SubElement(path[-1], name, attributes)
             if not is_empty:
+                depths[name].append(len(path))
                 path.append(closed)
                 closed = None
-        elif name == path[-1].tag:
-            closed = path.pop()
-        elif name:
-            for depth in range(len(path) - 1, 0, -1)[:_UNCLOSED_TOLERATED]:
-                if path[depth].tag == name:
-                    closed = path[depth]
-                    del path[depth:]
-                    break
+        elif depths[name]:
+            closed = close_from(depths[name][-1])
         if text and closed is None:
             path[-1].text = (path[-1].text or "") + _decoded(text)
         elif text:

@@ -44,6 +44,8 @@ class Feed:
     unreadable: str
     # From payloads with `sections` to rows with typed columns and the `fault` of a bad record.
     to_records: Callable[[DataFrame], DataFrame]
+    # A slower form of `sections`, for the bodies that the first one leaves unread.
+    second_reading: Callable[[Column], Column] | None = None
 
 
 def parse_payloads(payloads: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
@@ -56,9 +58,17 @@ def parse_payloads(payloads: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
         feed.sections(F.when(F.col("feed") == feed.name, F.col("body"))).alias(feed.name)
         for feed in feeds
     ]
+    second_readings = {
+        feed.name: F.coalesce(feed.name, feed.second_reading(F.when(is_unread, F.col("body"))))
+        for feed in feeds
+        for is_unread in [(F.col("feed") == feed.name) & F.isnull(feed.name)]
+        if feed.second_reading
+    }
     return (
         use_all_cores(payloads)
-        .select(*CAPTURE, has_text("body").alias("has_body"), *sections)
+        .select(*CAPTURE, has_text("body").alias("has_body"), "body", *sections)
+        .withColumns(second_readings)
+        .drop("body")
         .dropDuplicates(["payload_id"])
     )
 

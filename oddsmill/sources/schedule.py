@@ -37,10 +37,8 @@ def _section(day: Column) -> Column:
     return F.struct(day["date"].alias("label"), games.alias("records"))
 
 
-def _days(body: Column) -> Column:
-    return documents.with_top_level_list(
-        body, "dates", lambda days: F.transform(documents.parse_each(days, _DAY), _section)
-    )
+def _days(texts: Column) -> Column:
+    return F.transform(documents.parse_each(texts, _DAY), _section)
 
 
 def _pitcher(side: str) -> Column:
@@ -77,7 +75,14 @@ def _games(payloads: DataFrame) -> DataFrame:
     return add_game_key(games.withColumns(shown))
 
 
-MLB_SCHEDULE = Feed("mlb_schedule", ("games",), _days, BAD_PAYLOAD, _games)
+MLB_SCHEDULE = Feed(
+    "mlb_schedule",
+    ("games",),
+    lambda body: documents.with_top_level_list(body, "dates", _days),
+    BAD_PAYLOAD,
+    _games,
+    lambda body: documents.with_restated_list(body, "dates", _days),
+)
 
 
 def schedule_games(payloads: DataFrame) -> DataFrame:

@@ -52,10 +52,6 @@ def _sections(events: Column) -> Column:
     return F.when(events.isNotNull(), F.array(section)).otherwise(F.array())
 
 
-def _event_list(body: Column) -> Column:
-    return documents.with_top_level_list(body, "events", _sections)
-
-
 def _team(side: str) -> Column:
     on_side = F.filter("record.competitors", lambda competitor: competitor["homeAway"] == side)
     return F.get(on_side, 0)["team"]["name"]
@@ -91,7 +87,14 @@ def _games(payloads: DataFrame) -> DataFrame:
     return add_game_key(type_quotes(games).withColumns(shown), clock="local_clock")
 
 
-NFL_SCOREBOARD = Feed("nfl_scoreboard", ("games", "odds"), _event_list, BAD_PAYLOAD, _games)
+NFL_SCOREBOARD = Feed(
+    "nfl_scoreboard",
+    ("games", "odds"),
+    lambda body: documents.with_top_level_list(body, "events", _sections),
+    BAD_PAYLOAD,
+    _games,
+    lambda body: documents.with_restated_list(body, "events", _sections),
+)
 
 
 def scoreboard_games(payloads: DataFrame) -> DataFrame:

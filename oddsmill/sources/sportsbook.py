@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from oddsmill.functions.dates import TBD
+from oddsmill.functions.dates import TBD, compact_clock
 from oddsmill.functions.text import has_text
 from oddsmill.schemas import MLB, NFL
 from oddsmill.sources import pages
@@ -70,7 +70,7 @@ def _football_quotes(payloads: DataFrame) -> DataFrame:
     lines = F.col("record.away.lines")
     fields = {
         "sport": F.lit(NFL),
-        "start_time": F.upper(F.replace("start_time", F.lit(" "), F.lit(""))),
+        "start_time": compact_clock("start_time"),
         "provider": F.lit(PROVIDERS[NFL]),
         "spread_details": F.when(F.size(lines) > 0, F.array_join(lines, SPREAD_SEPARATOR)),
     }

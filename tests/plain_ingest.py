@@ -9,12 +9,14 @@ from html.parser import HTMLParser
 from zoneinfo import ZoneInfo
 
 from oddsmill.schemas import BATTER_FIGURES, BATTER_MEASURES, LINES, PITCHERS
-from oddsmill.sources import pages
-from oddsmill.sources.payloads import FEED_ORDER
-from oddsmill.sources.scoreboard import DEFAULT_PROVIDER
-from oddsmill.sources.sportsbook import PROVIDERS
 from tests.tables import read_rows
 
+# The feeds' order, providers and markers, stated again so that a wrong one in the library shows.
+FEED_ORDER = "mlb_schedule mlb_sportsbook mlb_leaderboard nfl_sportsbook nfl_scoreboard".split()
+DEFAULT_PROVIDER = "ESPN"
+PROVIDERS = {"NFL": "DraftKings-Web", "MLB": "DraftKings-MLB-Web"}
+LINE = "@sportsbook-outcome-cell-line"
+
 DENVER = ZoneInfo("America/Denver")
 NO_PITCHERS = dict.fromkeys(PITCHERS)
 NO_QUOTE = dict.fromkeys(["provider", *LINES, "updated_at"])
@@ -189,10 +191,12 @@ def scoreboard_event(payload: dict, event: object) -> dict | str:
 def team_row(row: Node) -> dict:
     second_cell = row.select("td")[1:2]
     return {
-        **{name: dig(row.shown(f".{mark}"), 0) for mark, name in pages.ROW_FIELD_CLASSES.items()},
-        "lines": row.shown(f"@{pages.LINE_TEST_ID}"),
-        "prices": row.shown(f"@{pages.PRICE_TEST_ID}"),
-        "total": dig(second_cell and second_cell[0].shown(f"@{pages.LINE_TEST_ID}"), 0),
+        "team": dig(row.shown(".event-cell__name-text"), 0),
+        "start_time": dig(row.shown(".event-cell__start-time"), 0),
+        "pitcher": dig(row.shown(".event-cell__pitcher"), 0),
+        "lines": row.shown(LINE),
+        "prices": row.shown("@sportsbook-odds"),
+        "total": dig(second_cell and second_cell[0].shown(LINE), 0),
     }
 
 
@@ -285,8 +289,8 @@ class PlainIngest:
 
     def _odds_tables(self, payload: dict, page: Node) -> list:
         sections = []
-        for table_idx, table in enumerate(page.select(f"table.{pages.ODDS_TABLE_CLASS}")):
-            label = (table.shown(f".{pages.DATE_CLASS} span span") or ["TBD"])[0].upper()
+        for table_idx, table in enumerate(page.select("table.sportsbook-table")):
+            label = (table.shown(".sportsbook-table-header__title span span") or ["TBD"])[0].upper()
             rows = [team_row(row) for row in table.select("tbody tr")]
             self.team_rows += [
                 payload | row | {"table_idx": table_idx, "row_idx": row_idx, "date_label": label}
@@ -297,8 +301,7 @@ class PlainIngest:
         return sections
 
     def _stats_table(self, payload: dict, page: Node) -> list:
-        marked = pages.STATS_CLASS
-        selectors = f"#{pages.STATS_CONTAINER_ID} table", f"div.{marked} table", f"table.{marked}"
+        selectors = "#sortable_stats table", "div.table-savant table", "table.table-savant"
         found = [table for css in (*selectors, "table", "tbody") for table in page.select(css)]
         tables = [table.select("tbody tr") for table in found[:1]]
         return [(None, len(rows), [batter(payload, row) for row in rows]) for rows in tables]

@@ -1,11 +1,18 @@
 """Each feed on small hand-worked payloads. All pages and documents here are made up."""
 
+import json
+
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
+from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 
+from oddsmill.functions.lineage import record_id
 from oddsmill.schemas import LINES, PITCHERS
 from oddsmill.sources import cleaning, feeds, leaderboard, pages, schedule, scoreboard, sportsbook
+from oddsmill.sources.fields import count_fields
+from oddsmill.sources.strict_json import read_object
 from tests import bodies
 from tests.plain_ingest import Page
 from tests.tables import at, frame
@@ -94,6 +101,86 @@ def test_long_runs_of_broken_markup_are_survived(piece):
     assert pages.extract_odds_tables("<p>&#" + piece * 100_000) == []
 
 
+@pytest.mark.parametrize("ends", ["</select></td>", ""], ids=["closed", "left_open"])
+def test_unclosed_options_change_no_row(ends):
+    menu = bodies.AWAY_ROW.replace("</td>", f"<select>{'<option>1' * 10_000}{ends}")
+    plain, crowded = (
+        pages.extract_odds_tables(bodies.odds_table(None, away, bodies.HOME_ROW, bodies.AWAY_ROW))
+        for away in (bodies.AWAY_ROW, menu)
+    )
+    assert crowded == plain
+
+
+def test_unclosed_list_items_change_no_row():
+    decoy, wanted = (bodies.stats_table(bodies.batter_row(name)) for name in ("Decoy", "Reed, Sam"))
+    empty = f'<div id="sortable_stats"><ul>{"<li>x" * 10_000}</ul></div>'
+    page = f'{empty}{decoy}<div class="table-savant">{wanted}</div>'
+    assert pages.extract_stats_table(page) == pages.extract_stats_table(wanted)
+
+
+def test_an_overlong_entity_costs_only_itself():
+    page = pages.parse_page(f"<p>&amp; &#{'9' * 5000}; &#{'0' * 5000}65; &#0;")
+    assert "".join(page.itertext()) == "& \N{REPLACEMENT CHARACTER} A \N{REPLACEMENT CHARACTER}"
+
+
+OVERSIZED = {
+    "deep": "[" * 1_100 + "]" * 1_100,
+    "deeper": '{"a":' * 50_000 + "1" + "}" * 50_000,
+    "long_number": "9" * 1_100,
+    "long_key": json.dumps({"k" * 60_000: 1}),
+}
+
+
+@pytest.mark.parametrize("kind", OVERSIZED)
+def test_an_oversized_json_value_costs_only_itself(capture, kind):
+    events = bodies.event(odds=[{"overUnder": 47.5}]), "HERE", bodies.event("Elks", extra="HERE")
+    body = bodies.scoreboard(*events).replace('"HERE"', OVERSIZED[kind])
+    records = feeds.extract_records(capture("nfl_scoreboard", body), "nfl_scoreboard")
+    assert values(records, "away_team", "over_under", "reason") == [
+        ("Alder Owls", 47.5, None),
+        (None, None, "missing_field"),
+        ("Elks", None, None),
+    ]
+
+
+def test_a_document_of_any_depth_is_profiled():
+    depth = 20_000
+    fields = count_fields('{"a":' + '{"":' * depth + "true" + "}" * depth + "}")
+    assert len(fields) == depth + 1 and fields[-1] == (b"a" + b"." * depth, "boolean", 1)
+
+
+@pytest.mark.parametrize(
+    ("core", "is_json"),
+    [
+        *[(core, True) for core in ("", '"]\\"[", {"a": [1, {}], "b": "NaN"}, []')],
+        *[(core, False) for core in ("NaN", "[], Infinity", "[}", "[", "]", "[] []", '"', "-[]")],
+    ],
+)
+def test_deep_documents_are_read_as_strictly(core, is_json):
+    document = read_object('{"a":' + "[" * 20_000 + core + "]" * 20_000 + "}")
+    assert (document is not None) == is_json
+
+
+@pytest.mark.parametrize(("payload_id", "pos"), [(0, 2**20), (2**42, 0), (-1, 0)])
+def test_a_record_id_that_would_overflow_is_an_error(spark, payload_id, pos):
+    def number(*source: int) -> int:
+        row = spark.range(source[0], source[0] + 1)
+        return row.select(record_id("id", F.lit(source[1]))).first()[0]
+
+    assert number(2**42 - 1, 2**20 - 1) == 2**63 - 1
+    with pytest.raises(PySparkException, match="No id for record"):
+        number(payload_id, pos)
+
+
+def test_only_football_keys_have_compact_clock_times(spark):
+    game = dict(home_team="Birch Foxes", away_team="Alder Owls", start_time="6:20 pm")
+    games = frame(spark, "games", [game | {"sport": sport} for sport in ("NFL", "MLB")])
+    assert {row.sport: row.game_id for row in cleaning.add_game_key(games).collect()} == {
+        "NFL": "Owls@Foxes 6:20PM",
+        "MLB": "Alder Owls@Birch Foxes 6:20 pm",
+    }
+
+
 LEAVES = st.sampled_from(
     [
         *["word", " a < b ", "&amp;lt;", "&nbsp;&#8722;&#x41;", "é", "<br>", "<img src=a.png alt>"],
