@@ -13,7 +13,7 @@ from oddsmill.operators.series import Series, following, previous
 from oddsmill.plans.history import home_prices, opening_closing_lines
 from oddsmill.plans.market import add_spread_points
 from oddsmill.plans.providers import with_standing_quotes
-from oddsmill.schemas import GAME, GAME_PROVIDER, NFL, SNAPSHOT_ORDER
+from oddsmill.schemas import GAME, GAME_PROVIDER, NFL, snapshot_order
 from oddsmill.session import materialize
 
 _LEAST_CHANCE = 1e-6
@@ -51,14 +51,14 @@ def next_move_model(odds: DataFrame, cutoff: datetime) -> DataFrame:
     Prices drift toward what rivals quote, toward even chances, and back from their last step.
     """
     level = logit(implied_probability("moneyline_home")).alias("level")
-    prices = home_prices(odds).select(*GAME_PROVIDER, *SNAPSHOT_ORDER, "cents", level)
-    own_history = Series.of(prices, GAME_PROVIDER, SNAPSHOT_ORDER).scan(
+    prices = home_prices(odds).select(*GAME_PROVIDER, *snapshot_order(odds), "cents", level)
+    own_history = Series.of(prices, GAME_PROVIDER, snapshot_order(odds)).scan(
         last_level=previous(F.col("level")), successor=following(F.struct("cents", "updated_at"))
     )
     step = F.nullif(F.col("successor.cents") - F.col("cents"), F.lit(0))
     snapshots = own_history.rows.select(
         *GAME_PROVIDER,
-        *SNAPSHOT_ORDER,
+        *snapshot_order(odds),
         "level",
         "last_level",
         (step < 0).alias("shortens"),

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from oddsmill.operators.ranking import last_per_key, top_per_key
 from oddsmill.operators.skew import SAMPLES_PER_SLICE, attach_bounded, slice_sample
+from oddsmill.session import materialize
 
 # A key's slices are numbered from 0, so the last one is 0 for a key that stays whole.
 SLICE = "_slice"
@@ -92,10 +93,14 @@ class Series:
         key: Sequence[str],
         order: Sequence[str],
         like: DataFrame | None = None,
+        total: int | None = None,
     ) -> "Series":
-        """Slice `rows`. Cuts are sampled from `like`, if that is cheaper to read than `rows`."""
+        """Slice `rows`. Cuts are sampled from `like`, if that is cheaper to read than `rows`.
+
+        `total` is the number of rows to sample from, if the caller has counted them already.
+        """
         key, order = tuple(key), tuple(order)
-        cuts, most_cuts = _sample_cuts(rows if like is None else like, key, order)
+        cuts, most_cuts = _sample_cuts(rows if like is None else like, key, order, total)
         if not most_cuts:
             return cls(rows, key, order, has_cuts=False)
         sliced = _number_slices(attach_bounded(rows, cuts, F.xxhash64(*key)), order, most_cuts)
@@ -114,8 +119,16 @@ class Series:
         """Add columns that each row computes by itself."""
         return replace(self, rows=self.rows.withColumns(columns))
 
+    def drop(self, *columns: str) -> "Series":
+        """Leave out columns that later scans do not need."""
+        return replace(self, rows=self.rows.drop(*columns))
+
     def scan(self, **scans: Scan) -> "Series":
         """Add one new column per scan."""
+        if self.is_shuffled and self.has_cuts:
+            # Both the rows and their summary would repeat the earlier scans, doubling the plan.
+            scanned = materialize(self.rows, "series")
+            return replace(self, rows=scanned, is_shuffled=False).scan(**scans)
         # Shuffling first keeps the scans' values, which repeat other columns, out of the shuffle.
         rows = self.rows if self.is_shuffled else self.rows.repartition(*self.partition)
         window = Window.partitionBy(*self.partition).orderBy(*self.order)
@@ -154,13 +167,16 @@ class Series:
         values = [F.lag(value, step).over(window) for step in range(count, -count - 1, -1) if step]
         return self._with_lent(edges).withColumn(name, F.array(*values)).where(~F.col(LENT))
 
-    def with_lead_in(self, member: str) -> DataFrame:
-        """The rows, plus for each slice the last earlier row of every `member`, marked `LENT`."""
+    def with_lead_in(self, member: str, *tiebreak: str) -> DataFrame:
+        """The rows, plus for each slice the last earlier row of every `member`, marked `LENT`.
+
+        Rows that tie in the order share a slice, and `tiebreak` says which of them is the last.
+        """
         closing = None
         if self.has_cuts:
             next_own = F.lead(SLICE).over(Window.partitionBy(*self.key, member).orderBy(SLICE))
             closing = (
-                last_per_key(self._cut_rows, (*self.partition, member), self.order)
+                last_per_key(self._cut_rows, (*self.partition, member), (*self.order, *tiebreak))
                 .withColumn("_borrowers", F.sequence(SLICE, F.coalesce(next_own, LAST_SLICE)))
                 .withColumn("_borrowers", F.array_remove("_borrowers", F.col(SLICE)))
             )
@@ -192,10 +208,10 @@ class Series:
 
 
 def _sample_cuts(
-    rows: DataFrame, key: Sequence[str], order: Sequence[str]
+    rows: DataFrame, key: Sequence[str], order: Sequence[str], total: int | None
 ) -> tuple[DataFrame | None, int]:
     """The sorted `_cuts` of each busy key, and how many the busiest key has."""
-    sample = slice_sample(rows.select(*key, *order))
+    sample = slice_sample(rows.select(*key, *order), total)
     if sample is None:
         return None, 0
     evenly_spaced = F.filter("_cuts", lambda _, index: (index + 1) % SAMPLES_PER_SLICE == 0)

@@ -25,9 +25,9 @@ SAMPLES_PER_SLICE = 16
 _LANE = "_lane"
 
 
-def slice_sample(rows: DataFrame) -> DataFrame | None:
+def slice_sample(rows: DataFrame, total: int | None = None) -> DataFrame | None:
     """About `SAMPLES_PER_SLICE` rows for each slice's worth; None if all rows fit one slice."""
-    total = rows.count()
+    total = rows.count() if total is None else total
     by_default = max(MIN_SLICE_ROWS, total // (SLICES_PER_PARTITION * shuffle_partitions(rows)))
     wanted = rows.sparkSession.conf.get(SLICE_ROWS_SETTING, str(by_default))
     slice_rows = max(int(wanted), total / MAX_SLICES, SAMPLES_PER_SLICE)

@@ -30,24 +30,29 @@ def in_time_blocks(rows: DataFrame, time: str, reach: int) -> DataFrame:
 
 def standing_values(
     rows: DataFrame,
-    partition: Sequence[str],
+    key: Sequence[str],
     member: str,
     order: Sequence[str],
-    value: Column,
+    value: Sequence[str],
     like: DataFrame,
     strictly_before: bool = False,
 ) -> DataFrame:
-    """Add to each distinct row the array `standing` of every member's greatest `value` so far.
+    """Add to each distinct row the array `standing` of the newest row so far of every member.
 
-    `value` is a struct that starts with its position, so that the greatest is the newest. The
-    array holds nulls for members not seen yet. Rows that tie in `order` see each other, unless
-    `strictly_before`, which needs one integer as the order. Rows marked `LENT` are seen but not
-    returned. `member` is never null, and its values are looked up in the cheaper table `like`.
+    Its structs hold `order` and then the columns `value`, by which ties are broken, and it holds
+    nulls for members not seen yet. Rows that tie in `order` see each other, unless
+    `strictly_before`, which needs one integer as the order. `member` is never null. The members and
+    the busy keys are looked up in the cheaper table `like`.
 
-    Rows are shuffled once and never joined to each other: one window follows up to `SEATS`
-    members side by side. If there are more, rows pass through it once per panel of members.
+    Rows are shuffled once, in slices, and never joined to each other: one window follows up to
+    `SEATS` members side by side. If there are more, rows pass through it once per panel of members.
     """
-    columns = rows.drop(LENT).columns
+    columns = rows.columns
+    census = dict(like.groupBy(member).count().take(SEATS + 2))
+    members = [name for name in census if name is not None]
+    series = Series.of(rows, key, order, like, None if members[SEATS:] else sum(census.values()))
+    rows, partition = series.with_lead_in(member, *value), series.partition
+    shown = F.struct(*order, *value)
 
     def follow(seated: DataFrame, seats: list[Column], *panel: str) -> DataFrame:
         so_far = (
@@ -55,11 +60,10 @@ def standing_values(
             .orderBy(*order)
             .rangeBetween(Window.unboundedPreceding, -1 if strictly_before else Window.currentRow)
         )
-        standing = F.array(*[F.max(F.when(is_seated, value)).over(so_far) for is_seated in seats])
+        standing = F.array(*[F.max(F.when(is_seated, shown)).over(so_far) for is_seated in seats])
         followed = seated.withColumn("standing", standing).where(~F.col(LENT))
         return followed.select(*columns, "standing")
 
-    members = [name for (name,) in like.select(member).dropna().distinct().take(SEATS + 1)]
     if 0 < len(members) <= SEATS:
         return follow(rows.repartition(*partition), [F.col(member) == name for name in members])
 
@@ -99,10 +103,10 @@ def as_of_join(
         event.alias("_event"),
     )
     probe_rows = probes.withColumns(
-        {"_is_later": F.lit(ties_before), "_tiebreak": F.xxhash64(*probes.columns)}
+        {"_is_later": F.lit(ties_before), "_lot": F.xxhash64(*probes.columns)}
     )
     both = probe_rows.unionByName(event_rows, allowMissingColumns=True)
-    matched = Series.of(both, key, (time, "_is_later", "_tiebreak")).scan(
+    matched = Series.of(both, key, (time, "_is_later", "_tiebreak", "_lot")).scan(
         before=previous(F.col("_event")), after=following(F.col("_event"))
     )
     return matched.rows.where(F.col("_event").isNull()).select(*probes.columns, "before", "after")

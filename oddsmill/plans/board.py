@@ -18,7 +18,7 @@ from oddsmill.functions.text import contains_pattern, labels_where, nickname
 from oddsmill.operators.ranking import last_per_key
 from oddsmill.plans.games import add_game_day
 from oddsmill.plans.players import filter_by_player
-from oddsmill.schemas import GAME, GAME_DETAILS, LINES, MLB, NFL, SNAPSHOT_ORDER, SPORTS
+from oddsmill.schemas import GAME, GAME_DETAILS, LINES, MLB, NFL, SPORTS, snapshot_order
 
 NOT_AVAILABLE = "N/A"
 SHOWN_LINES = ("spread", "total", "moneyline_home", "moneyline_away", "last_updated")
@@ -63,7 +63,8 @@ class View:
 
 def latest_odds(odds: DataFrame) -> DataFrame:
     """The whole newest snapshot of every quoted game, across providers."""
-    newest = last_per_key(odds.select(*GAME, *_SNAPSHOT), GAME, SNAPSHOT_ORDER)
+    order = snapshot_order(odds)
+    newest = last_per_key(odds.select(*GAME, *order, "provider", *LINES), GAME, order)
     return newest.select("sport", "game_id", *_SNAPSHOT).withColumnRenamed(
         "updated_at", "last_updated"
     )
@@ -189,8 +190,9 @@ def daily_boards(games: DataFrame, odds: DataFrame) -> DataFrame:
 
     A day without snapshots repeats the day before. The window sees one row per game and day.
     """
-    days = odds.select(*GAME, utc_day("updated_at").alias("quote_day"), *_SNAPSHOT)
-    closes = last_per_key(days, (*GAME, "quote_day"), SNAPSHOT_ORDER, that_day=F.count("*"))
+    order = snapshot_order(odds)
+    days = odds.select(*GAME, utc_day("updated_at").alias("quote_day"), *order, "provider", *LINES)
+    closes = last_per_key(days, (*GAME, "quote_day"), order, that_day=F.count("*"))
     next_day = F.lead("quote_day").over(Window.partitionBy(*GAME).orderBy("quote_day"))
     snapshots = F.when(F.col("board_day") == F.col("quote_day"), F.col("that_day")).otherwise(0)
     return (

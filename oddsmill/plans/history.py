@@ -1,6 +1,6 @@
 """Each provider's lines over the whole odds history."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from oddsmill.functions.dates import utc_day
@@ -10,7 +10,7 @@ from oddsmill.operators.ranking import first_per_key, top_per_key
 from oddsmill.operators.series import Series, following, previous, sum_before
 from oddsmill.operators.skew import salted_join
 from oddsmill.plans.games import attach_teams, parse_game_dates
-from oddsmill.schemas import GAME, GAME_PROVIDER, LINES, SNAPSHOT_ORDER, TEAMS
+from oddsmill.schemas import GAME, GAME_PROVIDER, LINES, TEAMS, snapshot_order
 
 
 def home_prices(odds: DataFrame) -> DataFrame:
@@ -19,11 +19,16 @@ def home_prices(odds: DataFrame) -> DataFrame:
     return usable.withColumn("cents", cents("moneyline_home"))
 
 
-def price_moves(odds: DataFrame) -> Series:
+def provider_series(rows: DataFrame, *columns: Column | str, like: DataFrame) -> Series:
+    """Each provider's snapshots of each game in order, with `columns`. They come from `like`."""
+    order = snapshot_order(rows)
+    return Series.of(rows.select(*GAME_PROVIDER, *order, *columns), GAME_PROVIDER, order, like)
+
+
+def price_moves(odds: DataFrame, *carried: str) -> Series:
     """The snapshots at which a provider changed its home price, by `move_cents`."""
-    prices = home_prices(odds).select(*GAME_PROVIDER, *SNAPSHOT_ORDER, "cents")
     return (
-        Series.of(prices, GAME_PROVIDER, SNAPSHOT_ORDER, like=odds)
+        provider_series(home_prices(odds), "cents", *carried, like=odds)
         .scan(old_cents=previous(F.col("cents")))
         .with_columns(move_cents=F.col("cents") - F.col("old_cents"))
         .where(F.col("move_cents") != 0)
@@ -32,8 +37,7 @@ def price_moves(odds: DataFrame) -> Series:
 
 def line_change_history(odds: DataFrame) -> DataFrame:
     """Every change of a line from one of a provider's snapshots to the next."""
-    snapshots = odds.where(F.isnotnull("provider")).select(*GAME_PROVIDER, *SNAPSHOT_ORDER, *LINES)
-    series = Series.of(snapshots, GAME_PROVIDER, SNAPSHOT_ORDER, like=odds)
+    series = provider_series(odds.where(F.isnotnull("provider")), *LINES, like=odds)
     return (
         series.scan(old=previous(F.struct(*LINES, "updated_at")))
         .rows.select("*", F.inline(moved_lines(F.col("old"), F.struct(*LINES))))
@@ -58,12 +62,12 @@ def line_intervals(odds: DataFrame) -> DataFrame:
     follows from their positions, so a long period is never gathered in one place.
     """
     lines = F.struct(*LINES)
-    snapshots = odds.select(*GAME_PROVIDER, *SNAPSHOT_ORDER, *LINES)
     marks = (
-        Series.of(snapshots, GAME_PROVIDER, SNAPSHOT_ORDER)
+        provider_series(odds, *LINES, like=odds)
         .scan(old=previous(lines), earlier=sum_before(F.lit(1)), next_id=following(F.col("id")))
         .with_columns(is_start=~lines.eqNullSafe(F.col("old")), position=F.zeroifnull("earlier"))
         .where(F.col("is_start") | F.isnull("next_id"))
+        .drop("old", "earlier", "next_id")
         .scan(next=following(F.struct("is_start", "position", "updated_at")))
     )
     has_next_period = F.col("next.is_start")
@@ -93,7 +97,7 @@ def pregame_odds(games: DataFrame, odds: DataFrame, year: int) -> DataFrame:
 def opening_closing_lines(games: DataFrame, odds: DataFrame, year: int) -> DataFrame:
     """Each provider's first lines for a game, and its last ones before the start."""
     lines = {"total": "over_under", "home": "moneyline_home", "away": "moneyline_away"}
-    snapshot = F.struct(*SNAPSHOT_ORDER, *lines.values())
+    snapshot = F.struct(*snapshot_order(odds), *lines.values())
     ends = (
         pregame_odds(games, odds, year)
         .groupBy(*GAME_PROVIDER, "start_ts")
@@ -121,7 +125,7 @@ def opening_closing_lines(games: DataFrame, odds: DataFrame, year: int) -> DataF
 
 def daily_price_bars(odds: DataFrame) -> DataFrame:
     """Open, high, low and close of each provider's home moneyline per UTC day."""
-    price, order = F.col("moneyline_home"), F.struct(*SNAPSHOT_ORDER)
+    price, order = F.col("moneyline_home"), F.struct(*snapshot_order(odds))
     bar = {
         "open_price": F.min_by(price, order),
         "high_price": F.max(price),
@@ -155,7 +159,8 @@ def biggest_movers(games: DataFrame, odds: DataFrame, count: int = 10) -> DataFr
 
 def line_reversals(odds: DataFrame) -> DataFrame:
     """The moves of a provider's home price that went against its move before."""
-    moves = price_moves(odds).scan(before=previous(F.struct("move_cents", "updated_at"))).rows
+    series = price_moves(odds).drop("cents", "old_cents")
+    moves = series.scan(before=previous(F.struct("move_cents", "updated_at"))).rows
     return moves.where(F.signum("move_cents") != F.signum("before.move_cents")).select(
         "id",
         "sport",

@@ -8,7 +8,7 @@ from oddsmill.functions.numbers import ascii_minus
 from oddsmill.operators.frames import with_costly_column
 from oddsmill.operators.ranking import last_per_key
 from oddsmill.plans.games import attach_teams
-from oddsmill.schemas import GAME, GAME_PROVIDER, SNAPSHOT_ORDER, TEAMS
+from oddsmill.schemas import GAME, GAME_PROVIDER, TEAMS, snapshot_order
 
 _POINTS = r"[0-9]++(?:\.[0-9]++)?"
 _HANDICAP = rf"\A(?:[+-]|\S++ -){_POINTS}\z"
@@ -65,22 +65,26 @@ def power_fair_prices(odds: DataFrame) -> DataFrame:
 
 
 def add_spread_points(odds: DataFrame) -> DataFrame:
-    """Add the `notation`, `points` and `away_handicap` that the spread text holds.
+    """Add the `notation`, `points`, `away_handicap` and named `favourite` of the spread text.
 
     Sportsbook pages give the away side's handicap first, as in '+7 | 47.5'. Scoreboards name the
     favourite, as in 'BIR -7', by an abbreviation that does not tell which side it is.
     """
-    first_cell = F.lower(ascii_minus(F.trim(F.substring_index("spread_details", "|", 1))))
+    first_cell = ascii_minus(F.trim(F.substring_index("spread_details", "|", 1)))
     text, notation = F.col("_text"), F.col("notation")
     form = (
-        F.when(text.isin(*_LEVEL_WORDS), "level")
+        F.when(F.lower(text).isin(*_LEVEL_WORDS), "level")
         .when(~text.rlike(_HANDICAP), "unknown")
         .when(text.contains(" "), "favourite")
         .when(text.isNotNull(), "away_line")
     )
     written = F.substring_index(text, " ", -1).try_cast("double")
     signed = F.when(notation == "level", 0.0).when(notation != "unknown", written)
-    numbers = {"points": F.abs(signed), "away_handicap": F.when(notation != "favourite", signed)}
+    numbers = {
+        "points": F.abs(signed),
+        "away_handicap": F.when(notation != "favourite", signed),
+        "favourite": F.when(notation == "favourite", F.substring_index(text, " ", 1)),
+    }
     classified = with_costly_column(odds.withColumn("_text", first_cell), "notation", form)
     return classified.withColumns(numbers).drop("_text")
 
@@ -88,9 +92,9 @@ def add_spread_points(odds: DataFrame) -> DataFrame:
 def current_quotes(odds: DataFrame) -> DataFrame:
     """Each provider's newest total and moneylines for each game."""
     quotes = odds.where(F.isnotnull("provider")).select(
-        *GAME_PROVIDER, *SNAPSHOT_ORDER, "over_under", "moneyline_home", "moneyline_away"
+        *GAME_PROVIDER, *snapshot_order(odds), "over_under", "moneyline_home", "moneyline_away"
     )
-    return last_per_key(quotes, GAME_PROVIDER, SNAPSHOT_ORDER)
+    return last_per_key(quotes, GAME_PROVIDER, snapshot_order(odds))
 
 
 def consensus_lines(odds: DataFrame) -> DataFrame:
@@ -108,16 +112,16 @@ def consensus_lines(odds: DataFrame) -> DataFrame:
     )
 
 
-def _best_offer(side: str) -> Column:
+def _best_offer(odds: DataFrame, side: str) -> Column:
     price = F.col(f"moneyline_{side}")
-    offer = F.struct(price.alias("price"), *SNAPSHOT_ORDER, "provider")
+    offer = F.struct(price.alias("price"), *snapshot_order(odds), "provider")
     return F.max(F.when(prices.is_valid_price(price), offer)).alias(side)
 
 
 def best_prices(games: DataFrame, odds: DataFrame) -> DataFrame:
     """Which provider now pays most on each side of each game. The newer quote wins a tie."""
     sides = ("home", "away")
-    offers = current_quotes(odds).groupBy(*GAME).agg(*map(_best_offer, sides))
+    offers = current_quotes(odds).groupBy(*GAME).agg(*(_best_offer(odds, side) for side in sides))
     shown = [
         F.col(side)[field].alias(name.format(side))
         for side in sides

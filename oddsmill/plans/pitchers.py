@@ -9,7 +9,7 @@ from oddsmill.operators.skew import salted_join
 from oddsmill.operators.timeline import as_of_join
 from oddsmill.plans.games import add_game_day
 from oddsmill.plans.history import home_prices
-from oddsmill.schemas import MLB, PITCHERS, SNAPSHOT_ORDER
+from oddsmill.schemas import MLB, PITCHERS, snapshot_order
 from oddsmill.session import materialize
 
 # How long a listing of pitchers is taken to hold.
@@ -54,7 +54,8 @@ def pitcher_change_impact(
     )
     changes = materialize(changes, "pitcher-changes")
     prices = home_prices(odds.where(F.col("sport") == MLB)).select(
-        "game_id", "provider", *SNAPSHOT_ORDER, "moneyline_home", "over_under", "cents"
+        *("game_id", "provider", "updated_at", "moneyline_home", "over_under", "cents"),
+        F.struct(*snapshot_order(odds)[1:]).alias("turn"),
     )
 
     # Only providers that quoted in a change's period or the one before can have a price before it.
@@ -70,7 +71,7 @@ def pitcher_change_impact(
         prices,
         key=("game_id", "provider"),
         time="updated_at",
-        tiebreak="id",
+        tiebreak="turn",
         ties_before=False,
     )
     return (

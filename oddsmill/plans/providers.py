@@ -5,13 +5,15 @@ from pyspark.sql import functions as F
 
 from oddsmill.functions.dates import HOUR, MINUTE, seconds_between, week_start
 from oddsmill.functions.prices import cents, is_priced, is_valid_price, overround
-from oddsmill.operators.series import LENT, Series
+from oddsmill.operators.series import LENT
 from oddsmill.operators.skew import salted_join
 from oddsmill.operators.timeline import BLOCK, in_time_blocks, standing_values
 from oddsmill.plans.history import home_prices, price_moves
-from oddsmill.schemas import GAME, GAME_PROVIDER, SNAPSHOT_ORDER
+from oddsmill.schemas import GAME, GAME_PROVIDER, snapshot_order
 from oddsmill.session import materialize
 
+STEAM_SECONDS = 10 * MINUTE
+
 
 def provider_margins(odds: DataFrame) -> DataFrame:
     """Each provider's weekly overround, averaged per game first so that games weigh the same."""
@@ -38,15 +40,7 @@ def with_standing_quotes(
     `max_age` seconds older. It has `updated_at`, `id` and the `shown` columns. `like` is the odds
     table that the snapshots come from.
     """
-    series = Series.of(snapshots, GAME, SNAPSHOT_ORDER, like)
-    seen = standing_values(
-        series.with_lead_in("provider"),
-        series.partition,
-        "provider",
-        SNAPSHOT_ORDER,
-        value=F.struct(*SNAPSHOT_ORDER, *shown),
-        like=like,
-    )
+    seen = standing_values(snapshots, GAME, "provider", snapshot_order(snapshots), shown, like)
     oldest = F.timestamp_micros(F.unix_micros("updated_at") - max_age * 1_000_000)
     fresh = F.filter("standing", lambda quote: quote["updated_at"] >= oldest)
     return seen.select(*snapshots.columns, fresh.alias("standing"))
@@ -63,7 +57,7 @@ def arbitrage_history(odds: DataFrame, max_age: int = 10 * MINUTE) -> DataFrame:
     """Every snapshot at which the best standing prices of the two sides guaranteed a profit."""
     snapshots = odds.where(F.isnotnull("provider")).select(
         *GAME_PROVIDER,
-        *SNAPSHOT_ORDER,
+        *snapshot_order(odds),
         F.when(is_valid_price("moneyline_home"), F.col("moneyline_home")).alias("home"),
         F.when(is_valid_price("moneyline_away"), F.col("moneyline_away")).alias("away"),
     )
@@ -86,15 +80,10 @@ def provider_price_gaps(odds: DataFrame, max_age: int = HOUR) -> DataFrame:
     prices = (
         home_prices(odds)
         .groupBy(*GAME_PROVIDER, "updated_at", "cents")
-        .agg(F.max("id").alias("id"), F.count("*").alias("copies"))
+        .agg(F.max(F.struct(*snapshot_order(odds)[1:])).alias("turn"), F.count("*").alias("copies"))
     )
     compared = standing_values(
-        in_time_blocks(prices, "updated_at", max_age),
-        (*GAME, BLOCK),
-        "provider",
-        order=["updated_at"],
-        value=F.struct(*SNAPSHOT_ORDER, "provider", "cents"),
-        like=odds,
+        prices, GAME, "provider", ["updated_at"], ["turn", "provider", "cents"], like=odds
     )
     gap, copies = F.col("cents") - F.col("rival.cents"), F.col("copies")
     return (
@@ -110,15 +99,31 @@ def provider_price_gaps(odds: DataFrame, max_age: int = HOUR) -> DataFrame:
     )
 
 
-def _directed_moves(odds: DataFrame) -> DataFrame:
-    """A falling home price is a move `toward` the home side."""
-    toward = F.when(F.col("move_cents") < 0, "home").otherwise("away")
-    return price_moves(odds).rows.select(*GAME_PROVIDER, *SNAPSHOT_ORDER, toward.alias("toward"))
+def directed_moves(odds: DataFrame) -> DataFrame:
+    """The moves of home prices, each with the side that it is `toward` and that side's `price`.
+
+    A falling home price is a move toward the home side.
+    """
+    is_homeward = F.col("move_cents") < 0
+    price = F.when(is_homeward, F.col("moneyline_home")).otherwise(F.col("moneyline_away"))
+    return price_moves(odds, "moneyline_home", "moneyline_away").rows.select(
+        *GAME_PROVIDER,
+        *snapshot_order(odds),
+        F.when(is_homeward, "home").otherwise("away").alias("toward"),
+        price.alias("price"),
+    )
 
 
-def steam_moves(odds: DataFrame, within: int = 10 * MINUTE, min_providers: int = 3) -> DataFrame:
+def steam_moves(odds: DataFrame, within: int = STEAM_SECONDS, min_providers: int = 3) -> DataFrame:
     """The moves that at least `min_providers` made the same way `within` so many seconds."""
-    moves = materialize(_directed_moves(odds), "moves")
+    moves = materialize(directed_moves(odds).drop("price"), "moves")
+    return steaming(moves, within, min_providers).select(
+        "id", "sport", "game_id", "provider", "updated_at", "toward", "providers"
+    )
+
+
+def steaming(moves: DataFrame, within: int = STEAM_SECONDS, min_providers: int = 3) -> DataFrame:
+    """Those of the `directed_moves` that are steam, with the number of `providers` that moved."""
     moment = (*GAME, "toward", "updated_at")
     moments = moves.groupBy(*moment).agg(F.collect_set("provider").alias("movers"))
     recent = (
@@ -127,14 +132,12 @@ def steam_moves(odds: DataFrame, within: int = 10 * MINUTE, min_providers: int =
         .rangeBetween(-within * 1_000_000, Window.currentRow)
     )
     recent_movers = F.array_distinct(F.flatten(F.collect_set("movers").over(recent)))
-    steaming = (
+    crowded = (
         in_time_blocks(moments, "updated_at", within)
         .withColumn("providers", F.size(recent_movers))
         .where(~F.col(LENT) & (F.col("providers") >= min_providers))
     )
-    return salted_join(moves, steaming, moment, salt="id").select(
-        "id", "sport", "game_id", "provider", "updated_at", "toward", "providers"
-    )
+    return salted_join(moves, crowded.select(*moment, "providers"), moment, salt="id")
 
 
 def provider_lead_lag(odds: DataFrame, within: int = 6 * HOUR) -> DataFrame:
@@ -143,18 +146,18 @@ def provider_lead_lag(odds: DataFrame, within: int = 6 * HOUR) -> DataFrame:
     Time runs backward here, which makes a rival's standing move its earliest later one.
     """
     moves = (
-        _directed_moves(odds)
+        directed_moves(odds)
         .groupBy(*GAME_PROVIDER, "toward", "updated_at")
         .agg(F.count("*").alias("moves"))
         .withColumn("backward_time", -F.unix_micros("updated_at"))
     )
     moves = materialize(moves, "moves")
     answered = standing_values(
-        in_time_blocks(moves, "updated_at", -within),
-        (*GAME, "toward", BLOCK),
+        moves,
+        (*GAME, "toward"),
         "provider",
         order=["backward_time"],
-        value=F.struct("backward_time", "updated_at", "provider"),
+        value=["updated_at", "provider"],
         like=moves,
         strictly_before=True,
     )

@@ -11,7 +11,7 @@ from oddsmill.functions.prices import is_priced
 from oddsmill.functions.text import labels_where
 from oddsmill.operators.series import Series
 from oddsmill.operators.skew import salted_join
-from oddsmill.schemas import BATTER_COUNTS, GAME, GAME_PROVIDER, ODDS, SNAPSHOT_ORDER
+from oddsmill.schemas import BATTER_COUNTS, GAME, GAME_PROVIDER, ODDS, snapshot_order
 from oddsmill.session import materialize
 from oddsmill.store.table import publish
 
@@ -127,7 +127,9 @@ def total_spikes(
 ) -> DataFrame:
     """Totals more than `factor` away from the median of the `reach` totals on either side."""
     shown = ("id", "sport", "game_id", "provider", "updated_at", "over_under")
-    totals = Series.of(odds.where(F.isnotnull("over_under")).select(*shown), GAME, SNAPSHOT_ORDER)
+    order = snapshot_order(odds)
+    quoted = odds.where(F.isnotnull("over_under")).select(*GAME_PROVIDER, *order, "over_under")
+    totals = Series.of(quoted, GAME, order)
     total, typical, count = F.col("over_under"), F.col("typical_total"), F.size("nearby")
     # The median lies between the extremes, which rules out most rows without sorting anything.
     is_suspect = (total > F.array_min("nearby") * factor) | (total < F.array_max("nearby") / factor)

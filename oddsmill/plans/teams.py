@@ -8,7 +8,7 @@ from oddsmill.operators.components import connected_components
 from oddsmill.operators.ranking import last_per_key
 from oddsmill.operators.skew import salted_join
 from oddsmill.plans.games import add_nicknames, attach_teams
-from oddsmill.schemas import GAME, SNAPSHOT_ORDER
+from oddsmill.schemas import GAME, snapshot_order
 from oddsmill.session import materialize
 
 
@@ -27,9 +27,9 @@ def split_team_key(key: str) -> list[Column]:
 def last_priced_games(games: DataFrame, odds: DataFrame) -> DataFrame:
     """Each game with its nicknames, and the lines and `fair_home` of its newest priced snapshot."""
     priced = odds.where(is_priced()).select(
-        *GAME, *SNAPSHOT_ORDER, "over_under", "moneyline_home", "moneyline_away"
+        *GAME, *snapshot_order(odds), "over_under", "moneyline_home", "moneyline_away"
     )
-    newest = attach_teams(last_per_key(priced, GAME, SNAPSHOT_ORDER), games)
+    newest = attach_teams(last_per_key(priced, GAME, snapshot_order(odds)), games)
     return add_nicknames(newest).withColumn("fair_home", fair_home())
 
 

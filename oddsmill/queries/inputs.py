@@ -10,11 +10,12 @@ from oddsmill.streaming.archive import Archive
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """One table with its declared columns."""
+    """One table with its declared columns. A store's odds also keep their `write_order`."""
     if not files.list_names(spark, f"{data_dir}/{name}"):
         return read_parquet_table(spark, data_dir, name)
     kept = {**Store(spark, data_dir).tables, "payloads": Archive(spark, data_dir).payloads}
-    return kept[name].read().select(TABLES[name].names)
+    ordering = ["write_order"] if name == "odds" else []
+    return kept[name].read().select(*TABLES[name].names, *ordering)
 
 
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:

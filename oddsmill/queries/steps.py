@@ -23,7 +23,7 @@ def scan_table(
     spark: SparkSession, data_dir: str, name: str = "odds", sport: str | None = MLB
 ) -> DataFrame:
     """The rows of one table, for one sport if the table has sports."""
-    rows = read_table(spark, data_dir, name)
+    rows = read_table(spark, data_dir, name).drop("write_order")
     return rows.where(F.col("sport") == sport) if sport and "sport" in rows.columns else rows
 
 

@@ -1,5 +1,6 @@
 """Table schemas and the column groups that the jobs share."""
 
+from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
 STRING = T.StringType()
@@ -26,6 +27,11 @@ PLAYER_SEASON = ("player_name", "season")
 CAPTURE_ORDER = ("last_updated", "id")
 
 
+def snapshot_order(odds: DataFrame) -> tuple[str, ...]:
+    """The columns that order these snapshots. In a store, the later write of a second is newer."""
+    return ("updated_at", "write_order", "id") if "write_order" in odds.columns else SNAPSHOT_ORDER
+
+
 def schema(*parts: T.StructType, **columns: T.DataType) -> T.StructType:
     """The fields of `parts` followed by `columns`."""
     inherited = [field for part in parts for field in part.fields]
@@ -86,6 +92,18 @@ WRITE_ORDER = schema(fetched_at=TIMESTAMP, feed_rank=INT, source_id=LONG, pos=IN
 
 REJECTED_RECORDS = schema(payload_id=LONG, table_idx=INT, pos=INT, feed=STRING, reason=STRING)
 
+_READING = schema(id=LONG, sport=STRING, game_id=STRING)
+BET_SHARES = schema(_READING, home_bet_share=DOUBLE, fetched_at=TIMESTAMP)
+RESULTS = schema(
+    _READING,
+    game_day=DATE,
+    home_abbr=STRING,
+    away_abbr=STRING,
+    home_score=INT,
+    away_score=INT,
+    fetched_at=TIMESTAMP,
+)
+
 TABLES = {
     "payloads": PAYLOADS,
     "games": GAMES,
@@ -94,4 +112,6 @@ TABLES = {
     "game_updates": GAME_UPDATES,
     "raw_quotes": RAW_QUOTES,
     "stat_updates": PLAYER_STATS,
+    "bet_shares": BET_SHARES,
+    "results": RESULTS,
 }

@@ -107,10 +107,7 @@ def test_as_of_join(events, tiny_slices, ties_before):
 @pytest.mark.parametrize("members", [3, 2 * SEATS + 1])
 def test_standing_values_follow_any_number_of_members(events, tiny_slices, members):
     rows = events.withColumn("member", F.pmod(F.hash("id"), members))
-    sliced = Series.of(rows, ["key"], ORDER)
-    found = standing_values(
-        sliced.with_lead_in("member"), sliced.partition, "member", ORDER, F.struct(*ORDER), rows
-    )
+    found = standing_values(rows, ["key"], "member", ORDER, value=[], like=rows)
     newest, expected = {}, []
     for row in records(rows.orderBy(*ORDER)):
         newest.setdefault(row["key"], {})[row["member"]] = row["id"]
