@@ -4,37 +4,39 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from oddsmill.functions.dates import HOUR, seconds_between
-from oddsmill.functions.prices import fair_home
-from oddsmill.operators.series import Series, previous
-from oddsmill.plans.history import opening_closing_lines
+from oddsmill.functions.prices import fair_home, is_priced
+from oddsmill.operators.ranking import last_per_key
+from oddsmill.operators.series import previous
+from oddsmill.operators.skew import salted_join
+from oddsmill.plans.history import opening_closing_lines, provider_series
 from oddsmill.plans.market import add_spread_points, current_quotes
-from oddsmill.schemas import GAME, GAME_PROVIDER, NFL, SNAPSHOT_ORDER
+from oddsmill.schemas import GAME, GAME_PROVIDER, NFL, snapshot_order
+from oddsmill.session import materialize
 
 # The margins by which football games most often end.
 KEY_NUMBERS = (3, 7)
 
 
-def _current_quotes_with_age(odds: DataFrame) -> DataFrame:
-    """`age_seconds` counts to the game's newest quote. The window sees a row per provider."""
-    newest = F.max("updated_at").over(Window.partitionBy(*GAME))
-    age = F.floor(seconds_between("updated_at", newest))
-    return current_quotes(odds).withColumn("age_seconds", age)
-
-
-def total_middles(odds: DataFrame, min_width: float = 1.0, max_age: int = 6 * HOUR) -> DataFrame:
+def total_middles(odds: DataFrame, min_scores: int = 1, max_age: int = 6 * HOUR) -> DataFrame:
     """Games in which the over at one provider and the under at another can both win.
 
-    Only quotes within `max_age` seconds of the game's newest count. Totals that differ by a
-    factor of two or more are taken for a scraping error.
+    `winning_scores` counts the combined scores strictly between the two totals. Only quotes within
+    `max_age` seconds of the game's newest count. A total at least twice or at most half the game's
+    median is taken for a scraping error and set aside. The windows see a row per provider.
     """
+    game, total = Window.partitionBy(*GAME), F.col("over_under")
+    # Misread totals are too large, so of two middle values the lower is the safer.
+    median = F.expr("percentile_disc(0.5) WITHIN GROUP (ORDER BY over_under)").over(game)
     offer = F.struct("over_under", "provider")
     low, high = F.col("lowest.over_under"), F.col("highest.over_under")
     return (
-        _current_quotes_with_age(odds)
-        .where((F.col("age_seconds") <= max_age) & F.isnotnull("over_under"))
+        current_quotes(odds)
+        .withColumn("age", seconds_between("updated_at", F.max("updated_at").over(game)))
+        .where((F.col("age") <= max_age) & (total > 0))
+        .withColumn("median", median)
+        .where((total < 2 * F.col("median")) & (F.col("median") < 2 * total))
         .groupBy("sport", "game_id")
         .agg(F.min(offer).alias("lowest"), F.max(offer).alias("highest"))
-        .where((high - low >= min_width) & (high < 2 * low))
         .select(
             "sport",
             "game_id",
@@ -43,30 +45,61 @@ def total_middles(odds: DataFrame, min_width: float = 1.0, max_age: int = 6 * HO
             F.col("highest.provider").alias("under_provider"),
             high.alias("under_total"),
             (high - low).alias("width"),
+            (F.ceil(high) - F.floor(low) - 1).alias("winning_scores"),
         )
+        .where(F.col("winning_scores") >= min_scores)
+    )
+
+
+def _price_changes(odds: DataFrame) -> DataFrame:
+    """Each provider's first priced snapshot and all with other moneylines than the one before."""
+    prices = F.struct("moneyline_home", "moneyline_away")
+    return (
+        provider_series(odds.where(is_priced()), "moneyline_home", "moneyline_away", like=odds)
+        .scan(old=previous(prices))
+        .rows.where(~prices.eqNullSafe(F.col("old")))
+        .select(*GAME_PROVIDER, *snapshot_order(odds), fair_home().alias("chance"))
     )
 
 
 def stale_quotes(odds: DataFrame, min_gap: float = 0.03, max_age: int = 6 * HOUR) -> DataFrame:
-    """Prices that a provider left standing while the market moved on.
+    """Prices that a provider left standing, however often it repeated them, while rivals moved.
 
-    Such a quote is over `max_age` seconds older than the game's newest, and its home chance is
-    at least `min_gap` from the mean of the fresher quotes.
+    By the game's newest priced snapshot such a price has stood for over `max_age` seconds. In that
+    time the rivals' mean home chance has moved by at least `min_gap`, to at least that far beyond
+    the provider's own. A rival that came later counts from its first price.
     """
-    is_old = F.col("age_seconds") > max_age
-    market = F.avg(F.when(~is_old, fair_home())).over(Window.partitionBy(*GAME))
-    return (
-        _current_quotes_with_age(odds)
+    order = snapshot_order(odds)
+    changes = materialize(_price_changes(odds), "price-changes")
+    newest = odds.where(is_priced()).groupBy(*GAME).agg(F.max("updated_at").alias("now"))
+    standing = (
+        last_per_key(changes, GAME_PROVIDER, order)
+        .join(newest, list(GAME))
         .select(
-            "sport",
-            "game_id",
-            "provider",
-            "updated_at",
-            "age_seconds",
-            fair_home().alias("fair_home"),
-            market.alias("market_fair_home"),
+            *("sport", "game_id", "provider"),
+            F.col("updated_at").alias("unchanged_since"),
+            F.floor(seconds_between("updated_at", "now")).alias("age_seconds"),
+            F.col("chance").alias("fair_home"),
         )
-        .where(is_old & (F.abs(F.col("fair_home") - F.col("market_fair_home")) >= min_gap))
+        .where(F.col("age_seconds") > max_age)
+    )
+    position, was_there = F.struct(*order), F.col("updated_at") <= F.col("unchanged_since")
+    back_then = F.coalesce(
+        F.max_by("chance", F.when(was_there, position)), F.min_by("chance", position)
+    )
+    gap = F.col("market_fair_home") - F.col("fair_home")
+    shift = F.col("market_fair_home") - F.col("earlier_market_fair_home")
+    return (
+        salted_join(changes.withColumnRenamed("provider", "rival"), standing, GAME, salt="id")
+        .where(F.col("rival") != F.col("provider"))
+        .groupBy(*standing.columns, "rival")
+        .agg(back_then.alias("earlier"), F.max_by("chance", position).alias("current"))
+        .groupBy(*standing.columns)
+        .agg(
+            F.avg("earlier").alias("earlier_market_fair_home"),
+            F.avg("current").alias("market_fair_home"),
+        )
+        .where((F.abs(gap) >= min_gap) & (F.signum(gap) * shift >= min_gap))
     )
 
 
@@ -101,30 +134,36 @@ def _side_of_key(handicap: str) -> Column:
 def key_number_moves(odds: DataFrame) -> DataFrame:
     """Moves of a provider's football handicap onto, off or through a key number, of either sign.
 
-    Half a point there changes the outcome of far more bets than it does elsewhere.
+    Half a point there changes the outcome of far more bets than it does elsewhere. The handicaps
+    are those of `side`: 'away', or the favourite where the spread names it, as in 'BIR -7'. A
+    provider that changes from one notation to the other is taken to keep its favourite.
     """
     football = odds.where((F.col("sport") == NFL) & F.isnotnull("provider"))
-    handicaps = (
-        add_spread_points(football)
-        .select(*GAME_PROVIDER, *SNAPSHOT_ORDER, F.col("away_handicap").alias("new_handicap"))
-        .where(F.isnotnull("new_handicap"))
+    side = F.when(F.col("notation") == "away_line", "away").otherwise(F.upper("favourite"))
+    line = F.coalesce("away_handicap", -F.col("points"))
+    spread = F.struct(side.alias("side"), line.alias("line"))
+    readable = add_spread_points(football).where(F.isnotnull("points"))
+
+    old, new = F.col("old"), F.col("new")
+    is_other_side = old["side"] != new["side"]
+    both_are_named = (old["side"] != "away") & (new["side"] != "away")
+    old_handicap = (
+        F.when(is_other_side & (both_are_named | (new["line"] > 0)), F.abs(old["line"]))
+        .when(is_other_side, -F.abs(old["line"]))
+        .otherwise(old["line"])
     )
     was, now = _side_of_key("old_handicap"), _side_of_key("new_handicap")
-    move = F.when(now == 0, "onto").when(was == 0, "off").otherwise("through")
     return (
-        Series.of(handicaps, GAME_PROVIDER, SNAPSHOT_ORDER, like=football)
-        .scan(old_handicap=previous(F.col("new_handicap")))
-        .rows.withColumn("key_number", F.explode(F.lit([*KEY_NUMBERS, *(-n for n in KEY_NUMBERS)])))
-        .where(was != now)
+        provider_series(readable, spread.alias("new"), like=football)
+        .scan(old=previous(new))
+        .rows.where(old != new)
         .select(
-            "id",
-            "sport",
-            "game_id",
-            "provider",
-            "updated_at",
-            "old_handicap",
-            "new_handicap",
-            "key_number",
-            move.alias("move"),
+            *("id", "sport", "game_id", "provider", "updated_at"),
+            F.coalesce(new["side"], old["side"]).alias("side"),
+            old_handicap.alias("old_handicap"),
+            new["line"].alias("new_handicap"),
+            F.explode(F.lit([*KEY_NUMBERS, *(-n for n in KEY_NUMBERS)])).alias("key_number"),
         )
+        .where(was != now)
+        .withColumn("move", F.when(now == 0, "onto").when(was == 0, "off").otherwise("through"))
     )

@@ -42,9 +42,9 @@ def arbitrage_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return providers.arbitrage_history(read_table(spark, data_dir, "odds"))
 
 
-def total_middles(spark: SparkSession, data_dir: str, min_width: float = 1.0) -> DataFrame:
+def total_middles(spark: SparkSession, data_dir: str, min_scores: int = 1) -> DataFrame:
     """Games in which providers' totals differ enough for the over and the under both to win."""
-    return opportunities.total_middles(read_table(spark, data_dir, "odds"), min_width)
+    return opportunities.total_middles(read_table(spark, data_dir, "odds"), min_scores)
 
 
 def stale_quotes(spark: SparkSession, data_dir: str, min_gap: float = 0.03) -> DataFrame:

@@ -1,4 +1,4 @@
 -- with: current_quotes
-SELECT *, floor(epoch(max(updated_at) OVER game) - epoch(updated_at))::BIGINT AS age_seconds
+SELECT *, epoch(max(updated_at) OVER game) - epoch(updated_at) AS age_seconds
 FROM current_quotes
 WINDOW game AS (PARTITION BY sport, game_id)
