@@ -1,5 +1,8 @@
 """The few file operations that DataFrames lack, on any file system that Spark can reach."""
 
+import uuid
+from bisect import bisect_left
+
 from pyspark.sql import SparkSession
 
 
@@ -23,14 +26,36 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return [entry.getPath().getName() for entry in file_system.listStatus(location)]
 
 
+def count_numbered(spark: SparkSession, folder: str) -> int:
+    """How many files named 1, 2, 3 and so on a folder holds, found by bisection, not by listing."""
+    file_system, location = locate(spark, folder)
+
+    def is_missing(number: int) -> bool:
+        return not file_system.exists(location.suffix(f"/{number}"))
+
+    beyond = 1
+    while not is_missing(beyond):
+        beyond *= 16
+    return bisect_left(range(1, beyond), True, key=is_missing)
+
+
+def total_bytes(spark: SparkSession, path: str) -> int:
+    """The size of a file, or of all files under a folder."""
+    file_system, location = locate(spark, path)
+    return file_system.getContentSummary(location).getLength()
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> None:
-    """Create a small file. Fails if it exists."""
+    """Create a small file, which appears whole or not at all. Fails if it exists."""
     file_system, location = locate(spark, path)
-    stream = file_system.create(location, False)
+    draft = location.suffix(f".{uuid.uuid4().hex}")
+    stream = file_system.create(draft, False)
     try:
         stream.write(text.encode())
     finally:
         stream.close()
+    if file_system.exists(location) or not file_system.rename(draft, location):
+        raise FileExistsError(path)
 
 
 def read_text(spark: SparkSession, path: str) -> str:

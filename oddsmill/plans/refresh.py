@@ -11,11 +11,12 @@ from pyspark.sql import functions as F
 from oddsmill.functions.dates import utc_day
 from oddsmill.operators.ranking import last_per_key
 from oddsmill.plans.games import attach_teams, with_odds_summary
-from oddsmill.schemas import GAME, GAME_DETAILS, LINES, NFL, TEAMS
+from oddsmill.schemas import GAME, GAME_DETAILS, LINES, NFL, TEAMS, snapshot_order
 from oddsmill.session import materialize, run_together
 from oddsmill.sources.feeds import FEEDS, extract_records, rejected_records
 from oddsmill.sources.payloads import is_accepted
 from oddsmill.store.catalog import Store
+from oddsmill.store.writes import without_held
 
 log = logging.getLogger(__name__)
 
@@ -74,8 +75,8 @@ def refresh(store: Store, payloads: DataFrame, only_feed: str | None = None) ->
     games_before = store.games.read()
 
     writers = {
-        "games": store.games.merge,
-        "odds": partial(_append_quotes, store),
+        "games": partial(_merge_games, store),
+        "odds": lambda rows: store.odds.append(new_quotes(store, rows)),
         "player_stats": store.player_stats.merge,
     }
     writes = []
@@ -101,18 +102,24 @@ def _count_by_feed(records: DataFrame) -> dict[str, FeedCounts]:
     return {name: FeedCounts(*numbers) for name, *numbers in sorted(totals.collect())}
 
 
-def _append_quotes(store: Store, records: DataFrame) -> None:
-    """Append the quotes that odds lacks. Only the days of the capture times are searched."""
+def _merge_games(store: Store, records: DataFrame) -> None:
+    """Records of one sport leave the other sport's files alone."""
+    sport, *others = (name for (name,) in records.select("sport").distinct().collect())
+    store.games.merge(records, part=None if others else sport)
+
+
+def new_quotes(store: Store, records: DataFrame) -> DataFrame:
+    """The quotes of the payloads that odds lacks. Only the days of their captures are searched."""
     quotes = records.where("has_quote")
-    day = utc_day("updated_at")
-    on_those_days = F.col("snapshot_day").between(*quotes.agg(F.min(day), F.max(day)).first())
-    held = store.odds.read().where(on_those_days & F.isnotnull("write_order"))
-    store.odds.append(quotes.join(held, "write_order", "left_anti"))
+    days = [day for (day,) in quotes.select(utc_day("updated_at")).distinct().collect()]
+    on_those_days = store.odds.read().where(F.col("snapshot_day").isin(days))
+    held = on_those_days.select(F.col("write_order.source_id").alias("payload_id"))
+    return without_held(quotes, held, "payload_id")
 
 
 def _quarantine(store: Store, records: DataFrame) -> None:
     table = store.rejected_records
-    table.append(rejected_records(records).join(table.read(), "payload_id", "left_anti"))
+    table.append(without_held(rejected_records(records), table.read(), "payload_id"))
 
 
 def refreshed_games(store: Store) -> DataFrame:
@@ -130,7 +137,7 @@ def current_lines(store: Store) -> DataFrame:
     """
     shown = ("provider", *LINES, "updated_at")
     odds = store.odds.read().select(*GAME, *shown, "write_order", "id")
-    newest = last_per_key(odds, GAME, ("updated_at", "write_order", "id"))
+    newest = last_per_key(odds, GAME, snapshot_order(odds))
     return attach_teams(newest, store.games.read()).select(
         "sport", "game_id", *TEAMS, *shown, F.isnotnull("write_order").alias("refreshed")
     )

@@ -56,8 +56,12 @@ def stream_live_board(spark: SparkSession, data_dir: str, work_dir: str | None =
 def stream_movement_alerts(
     spark: SparkSession, data_dir: str, work_dir: str | None = None
 ) -> DataFrame:
-    """Raise an alert whenever an arriving snapshot moves one of its provider's lines."""
-    odds = _stream(spark, data_dir, "odds")
+    """Raise an alert whenever an arriving snapshot moves one of its provider's lines.
+
+    Snapshots count in id order. A table's files need not be in that order, so all new ones are read
+    as one batch.
+    """
+    odds = read_stream(spark, table_path(data_dir, "odds"), "odds", bytes_per_batch=None)
     return alerts.stream_movement_alerts(odds, *_workspace(spark, work_dir)).read()
 
 

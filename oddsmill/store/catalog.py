@@ -7,7 +7,7 @@ from pyspark.sql.types import MapType
 from oddsmill import schemas
 from oddsmill.functions.dates import utc_day
 from oddsmill.schemas import DATE, STRING, WRITE_ORDER, schema
-from oddsmill.session import scratch_folder
+from oddsmill.session import run_together, scratch_folder
 from oddsmill.sources.tables import table_path
 from oddsmill.store.rules import winning_games, winning_player_stats
 from oddsmill.store.table import MergedTable, Table
@@ -78,6 +78,18 @@ def init_tables(
     return store
 
 
+def compact_store(spark: SparkSession, root: str) -> list[str]:
+    """Gather each of the store's tables into one write, and name the retired folders.
+
+    No row changes. A table switches to its new files only once they are complete, so readers see
+    every row once, also after a stop. Retired folders stay for readers that are still running.
+    """
+    store = Store(spark, root)
+    tables = [*store.tables.values(), store.rejected_records]
+    run_together(spark, *(table.compact for table in tables))
+    return [folder for table in tables for folder in table.unused_folders()]
+
+
 def trial_store(spark: SparkSession, data_dir: str) -> Store:
     """A new store in scratch space that starts from the tables in `data_dir`."""
     return init_tables(spark, scratch_folder(spark, "store"), start_from=data_dir)

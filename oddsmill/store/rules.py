@@ -1,5 +1,7 @@
 """Which record wins when several share a key. No rule depends on the order of arrival."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -7,14 +9,14 @@ from oddsmill.operators.ranking import last_per_key
 from oddsmill.schemas import GAME, NFL, PLAYER_SEASON
 
 
-def winning_games(records: DataFrame) -> DataFrame:
+def winning_games(records: DataFrame, written: Sequence[str] = ("write_order",)) -> DataFrame:
     """One whole record per game, nulls included.
 
     Football keeps the first record written. Baseball keeps the last, because its probable
     pitchers change until the game starts.
     """
     record = F.struct(*[name for name in records.columns if name not in GAME])
-    order = F.struct("write_order")
+    order = F.struct(*written)
     winner = F.when(F.col("sport") == NFL, F.min_by(record, order)).otherwise(
         F.max_by(record, order)
     )

@@ -1,36 +1,27 @@
 """Parquet tables whose writes appear whole or not at all.
 
-Every write goes to a new numbered folder and counts once Spark has put `_SUCCESS` in it. Files
-are never changed or removed, so a job that stops halfway leaves the table as it was, and a
-DataFrame keeps showing the table as of the moment it was read. A table has one writer at a time.
+Every write goes to a new folder and counts once a manifest names it. Files are never changed or
+removed, so a job that stops halfway leaves the table as it was, and a DataFrame keeps showing the
+table as of the moment it was read. A table has one writer at a time.
 """
 
-import json
-import re
-from collections.abc import Callable, Iterator, Mapping
-from dataclasses import dataclass, field
+import uuid
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass, field, replace
 from functools import reduce
-from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from oddsmill import files
-from oddsmill.operators.frames import estimated_bytes
 from oddsmill.schemas import DATE
+from oddsmill.store.manifest import Manifest, Write
 
-# The kinds of write. ADD holds further rows; each of the others holds the whole table.
-LOAD, ADOPT, REWRITE, ADD = "load", "adopt", "rewrite", "add"
-
-_WRITE_NAME = re.compile(rf"write=(\d+)-({LOAD}|{ADOPT}|{REWRITE}|{ADD})(?:-(.+))?")
-
-
-class _Write(NamedTuple):
-    number: int
-    kind: str
-    batch: str
-    folder: str
+# So many of the newest additions are gathered into one, unless one of them outweighs the others.
+# A row is thus rewritten only into a folder at least twice as large, and folders stay few.
+ADDITIONS_PER_GATHERING = 8
+_BYTES_PER_FILE = 128 << 20
 
 
 @dataclass(frozen=True)
@@ -48,115 +39,109 @@ class Table:
     derived: Mapping[str, Column] = field(default_factory=dict)
     sort_by: tuple[str, ...] = ()
 
+    def manifest(self) -> Manifest:
+        """Which writes make up the table now."""
+        return Manifest.of(self.spark, self.path)
+
     def exists(self) -> bool:
         """Whether any write has completed."""
-        return bool(self._current())
+        return bool(self.manifest().writes)
 
     def read(self) -> DataFrame:
         """The rows as of now. A table that was never written is empty."""
-        return self._scan(self._current())
+        return self._rows(self.manifest().writes)
 
     def read_as_loaded(self) -> DataFrame:
         """The rows that the table last started from, before anything was added or merged."""
-        return self._scan(self._last_load())
+        return self._scan(self.manifest().loaded)
 
     def load(self, rows: DataFrame) -> None:
         """Make `rows` the whole table."""
-        self._write(LOAD, rows)
+        self._start_from(self._write(rows))
 
     def clear(self) -> None:
         """Make the table exist and hold no rows."""
-        self._write(LOAD, self._no_rows())
+        self.load(self._scan([]))
 
     def adopt(self, path: str, schema: StructType) -> None:
         """Make existing Parquet files the whole table, without copying or ever changing them."""
         if not files.list_names(self.spark, path):
             raise FileNotFoundError(f"No table at {path}")
-        folder = self._next_folder(ADOPT)
-        source = {"path": files.absolute(self.spark, path), "schema": schema.jsonValue()}
-        files.write_text(self.spark, f"{folder}/_SOURCE", json.dumps(source))
-        files.write_text(self.spark, f"{folder}/_SUCCESS", "")
+        source, size = files.absolute(self.spark, path), files.total_bytes(self.spark, path)
+        self._start_from(Write(source, size, schema=schema.jsonValue()))
 
     def append(self, rows: DataFrame, batch: str = "") -> None:
-        """Add rows. A named `batch` is added only once, however often it is offered."""
-        if not self._holds(batch):
-            self._write(ADD, rows, batch)
+        """Add rows. A stream's named `batch` is added only once, however often it is offered."""
+        state = self.manifest()
+        if state.holds(batch):
+            return
+        state = self._commit(state, [*state.writes, self._write(rows, batches=1)], batch)
+        sizes = [write.size for write in state.writes if write.batches]
+        for count in range(len(sizes), ADDITIONS_PER_GATHERING - 1, -1):
+            if 2 * max(sizes[-count:]) <= sum(sizes[-count:]):
+                self._gather(state, count)
+                break
 
     def compact(self) -> None:
         """Gather the table into one write, so that readers open fewer files."""
-        if len(self._current()) > 1:
-            self._write(REWRITE, self.read())
+        state = self.manifest()
+        if len(state.writes) > 1:
+            self._gather(state, len(state.writes))
 
     def unused_folders(self) -> list[str]:
-        """The folders of superseded and failed writes, which an operator may clear away.
-
-        The newest named batch is not among them, since a stream may offer it again.
-        """
-        current = self._current()
-        last_batch = next(self._completed(lambda write: bool(write.batch)), None)
-        in_use = {*current, *self._last_load(), last_batch}
-        return [w.folder for w in self._writes() if current and w < current[0] and w not in in_use]
-
-    def _writes(self) -> list[_Write]:
-        """All writes that were begun, newest first."""
-        names = filter(None, map(_WRITE_NAME.fullmatch, files.list_names(self.spark, self.path)))
-        found = [_Write(int(n[1]), n[2], n[3] or "", f"{self.path}/{n[0]}") for n in names]
-        return sorted(found, reverse=True)
-
-    def _completed(self, wanted: Callable[[_Write], bool]) -> Iterator[_Write]:
-        for write in filter(wanted, self._writes()):
-            if files.is_file(self.spark, f"{write.folder}/_SUCCESS"):
-                yield write
-
-    def _current(self) -> list[_Write]:
-        """The newest write of the whole table and the additions since."""
-        current = []
-        for write in self._completed(lambda _: True):
-            current.append(write)
-            if write.kind != ADD:
-                break
-        return current
-
-    def _last_load(self) -> list[_Write]:
-        load = next(self._completed(lambda write: write.kind in (LOAD, ADOPT)), None)
-        return [load] if load else []
-
-    def _holds(self, batch: str) -> bool:
-        return bool(batch) and any(self._completed(lambda write: write.batch == batch))
-
-    def _next_folder(self, kind: str, batch: str = "") -> str:
-        number = max((write.number for write in self._writes()), default=0) + 1
-        return f"{self.path}/write={number:08d}-{kind}" + (f"-{batch}" if batch else "")
-
-    def _write(self, kind: str, rows: DataFrame, batch: str = "") -> None:
+        """The folders of retired and failed writes, which may be cleared away between writes."""
+        state = self.manifest()
+        names = {name for name in files.list_names(self.spark, self.path) if "write=" in name}
+        unused = names - {write.folder for write in (*state.writes, *state.loaded)}
+        return [f"{self.path}/{name}" for name in sorted(unused) if state.writes]
+
+    def _commit(self, state: Manifest, writes: Sequence[Write], batch: str = "") -> Manifest:
+        return replace(state, writes=tuple(writes)).save_as_next(self.spark, self.path, batch)
+
+    def _start_from(self, write: Write) -> None:
+        self._commit(replace(self.manifest(), loaded=(write,)), [write])
+
+    def _gather(self, state: Manifest, count: int) -> None:
+        older, newest = state.writes[:-count], state.writes[-count:]
+        rows = self._rows(newest)
+        if not self._is_by_day():
+            rows = rows.coalesce(sum(write.size for write in newest) // _BYTES_PER_FILE + 1)
+        batches = sum(write.batches for write in newest) if older else 0
+        self._commit(state, [*older, self._write(rows, batches)])
+
+    def _is_by_day(self) -> bool:
+        return any(self.schema[name].dataType == DATE for name in self.partition_by)
+
+    def _write(self, rows: DataFrame, batches: int = 0, part: str | None = None) -> Write:
         rows = self._conform(rows)
-        if any(self.schema[name].dataType == DATE for name in self.partition_by):
+        if self._is_by_day():
             # Otherwise each task could write a file per day. A crowded day still gets many tasks.
             rows = rows.hint("rebalance", *self.partition_by)
         if self.sort_by:
             rows = rows.sortWithinPartitions(*self.partition_by, *self.sort_by)
-        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.partitionBy(*self.partition_by).parquet(self._next_folder(kind, batch))
-
-    def _scan(self, writes: list[_Write]) -> DataFrame:
-        parts = [self._adopted(write) for write in writes if write.kind == ADOPT]
-        folders = [write.folder for write in writes if write.kind != ADOPT]
-        if folders:
-            parts.append(self._written(folders))
-        return reduce(DataFrame.unionByName, parts) if parts else self._no_rows()
-
-    def _written(self, folders: list[str]) -> DataFrame:
-        rows = self.spark.read.schema(self.schema).option("basePath", self.path).parquet(*folders)
-        # Spark reads the folder for empty text back as null.
-        return rows.fillna("", subset=list(self.partition_by)).select(self.schema.names)
-
-    def _adopted(self, write: _Write) -> DataFrame:
-        source = json.loads(files.read_text(self.spark, f"{write.folder}/_SOURCE"))
-        reader = self.spark.read.schema(StructType.fromJson(source["schema"]))
-        return self._conform(reader.parquet(source["path"]))
-
-    def _no_rows(self) -> DataFrame:
-        return self._conform(self.spark.range(0).drop("id").limit(0))
+        name = f"write={uuid.uuid4()}"
+        rows.write.partitionBy(*self.partition_by).parquet(f"{self.path}/{name}")
+        return Write(name, files.total_bytes(self.spark, f"{self.path}/{name}"), batches, part)
+
+    def _rows(self, writes: Sequence[Write]) -> DataFrame:
+        return self._scan(writes)
+
+    def _scan(self, writes: Sequence[Write]) -> DataFrame:
+        replaced = [write.part for write in writes if write.part]
+        if replaced and not writes[0].part:
+            rest = self._scan(writes[:1]).where(~F.col(self.partition_by[0]).isin(replaced))
+            return rest.unionByName(self._scan(writes[1:]))
+        scans = [
+            self.spark.read.schema(StructType.fromJson(write.schema)).parquet(write.folder)
+            for write in writes
+            if write.schema
+        ]
+        if own := [f"{self.path}/{write.folder}" for write in writes if not write.schema]:
+            rows = self.spark.read.schema(self.schema).option("basePath", self.path).parquet(*own)
+            # Spark reads the folder for empty text back as null.
+            scans.append(rows.fillna("", subset=list(self.partition_by)))
+        scans = scans or [self.spark.range(0).drop("id").limit(0)]
+        return reduce(DataFrame.unionByName, map(self._conform, scans))
 
     def _conform(self, rows: DataFrame) -> DataFrame:
         present = set(rows.columns)
@@ -185,28 +170,39 @@ class MergedTable(Table):
 
     def read(self, where: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
         """The merged rows. `where` may narrow them to whole keys before the rule is applied."""
-        current = self._current()
-        rows = where(self._scan(current))
-        return self.rule(rows).select(self.schema.names) if len(current) > 1 else rows
+        return self._rows(self.manifest().writes, where)
+
+    def merge(self, rows: DataFrame, batch: str = "", part: str | None = None) -> None:
+        """Combine rows, perhaps all of one `part`, with the table. A `batch` is merged once."""
+        rows, writes = self._conform(rows), self.manifest().writes
+        growth = sum(write.size if write.batches else -write.size for write in writes)
+        is_due = growth >= 0 and sum(write.batches for write in writes) + 1 >= self.rewrite_every
+        if self.rewrite_every == 1 or is_due or not writes:
+            self.rewrite(lambda stored: self.rule(stored.unionByName(rows)), batch, part)
+        else:
+            self.append(self.rule(rows), batch)
+
+    def rewrite(
+        self, combine: Callable[[DataFrame], DataFrame], batch: str = "", part: str | None = None
+    ) -> None:
+        """Replace the stored rows by the merged ones that `combine` makes of them.
 
-    def merge(self, rows: DataFrame, batch: str = "") -> None:
-        """Combine rows with the table. A named `batch` is merged only once."""
-        if self._holds(batch):
+        If only one `part` changes, a value of the first partition column, only that is written.
+        """
+        state = self.manifest()
+        if state.holds(batch):
             return
-        rows = self._conform(rows)
-        current = self._current()
-        if self._is_rewrite_due(current):
-            self._write(REWRITE, self.rule(self._scan(current).unionByName(rows)), batch)
-        else:
-            self._write(ADD, self.rule(rows), batch)
-
-    def _is_rewrite_due(self, current: list[_Write]) -> bool:
-        if self.rewrite_every == 1 or not current:
-            return True
-        if len(current) % self.rewrite_every:
-            return False
-        *additions, whole = current
-        return estimated_bytes(self._scan(additions)) >= estimated_bytes(self._scan([whole]))
+        stored, others = self._scan(state.writes), []
+        if part and not any(write.batches for write in state.writes):
+            stored = stored.where(F.col(self.partition_by[0]) == part)
+            others = [write for write in state.writes if write.part != part]
+        written = self._write(combine(stored), part=part if others else None)
+        self._commit(state, [*others, written], batch)
+
+    def _rows(self, writes: Sequence[Write], where: Callable = lambda rows: rows) -> DataFrame:
+        rows = where(self._scan(writes))
+        is_merged = not any(write.batches for write in writes)
+        return rows if is_merged else self.rule(rows).select(self.schema.names)
 
 
 def publish(rows: DataFrame, path: str, partition_by: tuple[str, ...] = ()) -> DataFrame:

@@ -7,19 +7,29 @@ from oddsmill.functions.lineage import write_order
 from oddsmill.schemas import MLB, NFL
 from oddsmill.sources.cleaning import type_quotes
 from oddsmill.store.catalog import Store
+from oddsmill.store.rules import winning_games
 
 
-def unseen_rows(batch: DataFrame, held: DataFrame, number: str) -> DataFrame:
-    """One row of `batch` for each serial `number` that does not occur in `held`.
+def without_held(batch: DataFrame, held: DataFrame, number: str) -> DataFrame:
+    """The rows of `batch` whose serial `number` does not occur in `held`.
 
     Serial numbers rise over time, so Parquet statistics let the search skip all files outside
     the batch's range, which is most of a long history. The rest is matched against the batch
     first, so that a batch small enough to broadcast shuffles none of the history.
     """
+    return batch.join(_held_numbers(batch, held, number), number, "left_anti")
+
+
+def unseen_rows(batch: DataFrame, held: DataFrame, number: str) -> DataFrame:
+    """As `without_held`, with one row for each number."""
+    repeats = _held_numbers(batch, held, number)
+    return batch.dropDuplicates([number]).join(repeats, number, "left_anti")
+
+
+def _held_numbers(batch: DataFrame, held: DataFrame, number: str) -> DataFrame:
     least, greatest = batch.agg(F.min(number), F.max(number)).first()
     in_range = held.select(number).where(F.col(number).between(least, greatest))
-    repeats = in_range.join(batch.select(number).distinct(), number, "left_semi")
-    return batch.dropDuplicates([number]).join(repeats, number, "left_anti")
+    return in_range.join(batch.select(number).distinct(), number, "left_semi").distinct()
 
 
 def append_odds(store: Store, raw_quotes: DataFrame) -> None:
@@ -31,17 +41,24 @@ def append_odds(store: Store, raw_quotes: DataFrame) -> None:
 
 
 def _merge_games(store: Store, game_updates: DataFrame, sport: str) -> None:
-    of_sport = game_updates.where(F.col("sport") == sport)
-    store.games.merge(of_sport.withColumn("write_order", write_order("id")))
+    """The batch counts as written after all stored games. Only within it do capture times rank."""
+    batch = game_updates.where(F.col("sport") == sport).withColumn("write_order", write_order("id"))
+    new = batch.select(*store.games.schema.names, F.lit(True).alias("is_new"))
+
+    def combine(stored: DataFrame) -> DataFrame:
+        both = stored.withColumn("is_new", F.lit(False)).unionByName(new)
+        return winning_games(both, written=("is_new", "write_order"))
+
+    store.games.rewrite(combine, part=sport)
 
 
 def insert_new_games(store: Store, game_updates: DataFrame) -> None:
-    """Add each unseen football game from its first record. Stored games stay as they are."""
+    """Add each unseen football game from its first record. A stored game stays, however new."""
     _merge_games(store, game_updates, NFL)
 
 
 def replace_games(store: Store, game_updates: DataFrame) -> None:
-    """Replace each baseball game by its last record, so a withdrawn pitcher is erased."""
+    """Replace each baseball game by the batch's last record, so a withdrawn pitcher is erased."""
     _merge_games(store, game_updates, MLB)
 
 

@@ -10,7 +10,7 @@ from oddsmill.session import materialize, run_together
 from oddsmill.sources.payloads import CAPTURE, FEED_ORDER
 from oddsmill.store.table import Table
 from oddsmill.store.writes import unseen_rows
-from oddsmill.streaming.batches import Progress, landed_files
+from oddsmill.streaming.batches import BYTES_PER_BATCH, Progress, landed_files
 
 OTHER_FEEDS = "other"
 
@@ -40,7 +40,9 @@ class Archive:
         self.deliveries = Table(spark, f"{root}/deliveries", _DELIVERIES)
         self.quarantine = Table(spark, f"{root}/quarantine", _BAD_LINES)
 
-    def load(self, landing: str, poll: str | None = None) -> None:
+    def load(
+        self, landing: str, poll: str | None = None, bytes_per_batch: int = BYTES_PER_BATCH
+    ) -> None:
         """Archive the unseen payloads of the files that have landed since the last load.
 
         Lines that do not fit the payload schema are quarantined. An archive follows one landing
@@ -50,7 +52,7 @@ class Archive:
         parsed = F.from_json("value", schema(PAYLOADS, misfit=STRING), options)
         fits = F.isnull("misfit") & F.least(*map(F.isnotnull, CAPTURE))
         lines = (
-            landed_files(self.spark)
+            landed_files(self.spark, bytes_per_batch=bytes_per_batch)
             .text(landing)
             .select("value", F.col("_metadata.file_path").alias("landed_file"))
             .where(has_text("value"))
@@ -70,6 +72,12 @@ class Archive:
             lambda: self.quarantine.append(lines.where(F.isnotnull("line")), batch),
         )
 
+    def compact(self) -> list[str]:
+        """Gather each of the three tables into one write, and name the retired folders."""
+        tables = (self.payloads, self.deliveries, self.quarantine)
+        run_together(self.spark, *(table.compact for table in tables))
+        return [folder for table in tables for folder in table.unused_folders()]
+
     def read(self) -> DataFrame:
         """The archived payloads, ready to be replayed by a refresh."""
         return self.payloads.read().drop("feed_folder")

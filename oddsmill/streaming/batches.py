@@ -12,23 +12,38 @@ from oddsmill.session import short_lived_scratch
 
 # A stream adds at least this many small batches to a merged table before it rewrites the table.
 BATCHES_PER_REWRITE = 32
+# A backlog is worked off in batches of about this size, so that a stop loses only one of them.
+BYTES_PER_BATCH = 64 << 30
 
 
-def landed_files(spark: SparkSession, files_per_batch: int | None = None) -> DataStreamReader:
-    """A reader of every file that lands. By default Spark skips files that look a week old."""
+def landed_files(
+    spark: SparkSession,
+    files_per_batch: int | None = None,
+    bytes_per_batch: int | None = BYTES_PER_BATCH,
+) -> DataStreamReader:
+    """A reader of every file that lands, in batches of so many files or else of so many bytes.
+
+    By default Spark would skip files that look a week old.
+    """
     reader = spark.readStream.option("maxFileAge", "36500d")
-    return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader
+    if files_per_batch:
+        return reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.option("maxBytesPerTrigger", bytes_per_batch) if bytes_per_batch else reader
 
 
 def read_stream(
-    spark: SparkSession, path: str, table: str, files_per_batch: int | None = None
+    spark: SparkSession,
+    path: str,
+    table: str,
+    files_per_batch: int | None = None,
+    bytes_per_batch: int | None = BYTES_PER_BATCH,
 ) -> DataFrame:
     """The Parquet files that land in a folder, or one file, with the schema of `table`."""
     if files.is_file(spark, path):
         # A stream's path must be a folder or a pattern.
         folder, slash, name = path.rpartition("/")
         path = f"{folder}{slash}{{{name}}}"
-    return landed_files(spark, files_per_batch).schema(TABLES[table]).parquet(path)
+    return landed_files(spark, files_per_batch, bytes_per_batch).schema(TABLES[table]).parquet(path)
 
 
 @dataclass(frozen=True)

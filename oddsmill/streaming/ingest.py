@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from oddsmill.plans.refresh import refresh
 from oddsmill.store.catalog import Store
 from oddsmill.store.writes import append_odds, upsert_player_stats
-from oddsmill.streaming.batches import BATCHES_PER_REWRITE, Progress, read_stream
+from oddsmill.streaming.batches import BATCHES_PER_REWRITE, BYTES_PER_BATCH, Progress, read_stream
 
 
 def refresh_incremental(
@@ -18,10 +18,11 @@ def refresh_incremental(
     root: str,
     progress: Progress,
     files_per_batch: int | None = None,
+    bytes_per_batch: int = BYTES_PER_BATCH,
 ) -> Store:
     """Apply the payload files that have newly landed to the store under `root`."""
     store = Store(spark, root, BATCHES_PER_REWRITE)
-    payloads = read_stream(spark, landing, "payloads", files_per_batch)
+    payloads = read_stream(spark, landing, "payloads", files_per_batch, bytes_per_batch)
     progress.run(payloads, lambda rows, _: refresh(store, rows))
     return store
 

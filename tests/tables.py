@@ -67,15 +67,15 @@ def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
 
 @contextmanager
 def stopping_at(table_name: str, after_write: bool = False) -> Iterator[None]:
-    """Expect the job in the block to be stopped just before or after it writes that table."""
-    write = Table._write
+    """Expect the job in the block to stop just before or after its write to a table counts."""
+    commit = Table._commit
 
-    def interrupted(table: Table, *arguments: object) -> None:
-        is_the_one = table.path.endswith(f"/{table_name}")
-        if after_write or not is_the_one:
-            write(table, *arguments)
-        if is_the_one:
-            raise RuntimeError("stopped on purpose")
+    def interrupted(table: Table, *arguments: object) -> object:
+        if not table.path.endswith(f"/{table_name}"):
+            return commit(table, *arguments)
+        if after_write:
+            commit(table, *arguments)
+        raise RuntimeError("stopped on purpose")
 
-    with patch.object(Table, "_write", interrupted), pytest.raises(Exception, match="on purpose"):
+    with patch.object(Table, "_commit", interrupted), pytest.raises(Exception, match="on purpose"):
         yield
