@@ -4,7 +4,7 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Sequence
-from datetime import UTC, date, datetime
+from datetime import UTC, date, datetime, timedelta
 from typing import get_args
 
 from pyspark.errors import AnalysisException, IllegalArgumentException
@@ -18,13 +18,15 @@ from oddsmill.schemas import PAYLOADS
 from oddsmill.session import build_session, short_lived_scratch
 from oddsmill.sources.payloads import FEED_ORDER
 from oddsmill.store import exports
-from oddsmill.store.catalog import Store, init_tables
+from oddsmill.store.catalog import Store, compact_store, init_tables
 from oddsmill.streaming.archive import Archive
-from oddsmill.streaming.batches import Progress
+from oddsmill.streaming.batches import BYTES_PER_BATCH, Progress
 from oddsmill.streaming.ingest import refresh_incremental
 
 log = logging.getLogger(__name__)
 
+_HELD_BACK_FROM_TRAINING = timedelta(weeks=2)
+
 _WRONG_INPUT = (
     AnalysisException,
     FileNotFoundError,
@@ -52,15 +54,23 @@ def _watch(
     progress: str,
     poll: str | None = None,
     files_per_batch: int | None = None,
+    bytes_per_batch: int = BYTES_PER_BATCH,
 ) -> None:
     """Apply newly landed Parquet files of payloads to a store, once or at every --poll interval."""
     init_tables(spark, store)
-    refresh_incremental(spark, landing, store, Progress(progress, poll), files_per_batch)
+    batch_size = (files_per_batch, bytes_per_batch)
+    refresh_incremental(spark, landing, store, Progress(progress, poll), *batch_size)
 
 
-def _archive(spark: SparkSession, archive: str, landing: str, poll: str | None = None) -> None:
+def _archive(
+    spark: SparkSession,
+    archive: str,
+    landing: str,
+    poll: str | None = None,
+    bytes_per_batch: int = BYTES_PER_BATCH,
+) -> None:
     """Add newly landed JSON-lines captures to an archive."""
-    Archive(spark, archive).load(landing, poll)
+    Archive(spark, archive).load(landing, poll, bytes_per_batch)
 
 
 def _replay(
@@ -90,11 +100,9 @@ def _import(spark: SparkSession, store: str, folder: str, crlf: bool = False) ->
 
 
 def _compact(spark: SparkSession, store: str) -> None:
-    """Gather each of a store's tables into one write, and name the folders no longer read."""
-    for table in Store(spark, store).tables.values():
-        table.compact()
-        for folder in table.unused_folders():
-            print(folder)
+    """Gather each table of a store or archive into one write, and name the retired folders."""
+    for folder in [*compact_store(spark, store), *Archive(spark, store).compact()]:
+        print(folder)
 
 
 COMMANDS = {
@@ -115,10 +123,21 @@ def instant(text: str) -> datetime:
     return parsed if parsed.tzinfo else parsed.replace(tzinfo=UTC)
 
 
+def _everyday_defaults(today: date) -> dict[str, object]:
+    """What a person at a prompt expects instead of the queries' fixed defaults: now, unfiltered."""
+    return {
+        **dict.fromkeys(("today", "start"), today),
+        **dict.fromkeys(("year", "season"), today.year),
+        **dict.fromkeys(("pattern", "team_pattern", "player_pattern", "chosen_date")),
+        "cutoff": instant(str(today - _HELD_BACK_FROM_TRAINING)),
+    }
+
+
 def _add_command(commands, name: str, function: Callable) -> argparse.ArgumentParser:
     description = inspect.getdoc(function)
     parser = commands.add_parser(name, help=description.splitlines()[0], description=description)
     parser.set_defaults(function=function)
+    everyday = _everyday_defaults(date.today())
     for parameter in list(inspect.signature(function).parameters.values())[1:]:
         kind, *_ = get_args(parameter.annotation) or [parameter.annotation]
         flag = "--" + parameter.name.replace("_", "-")
@@ -131,7 +150,7 @@ def _add_command(commands, name: str, function: Callable) -> argparse.ArgumentPa
                 flag,
                 type={date: date.fromisoformat, datetime: instant}.get(kind, kind),
                 choices={"feed": FEED_ORDER, "date_option": [*DateOption]}.get(parameter.name),
-                default=parameter.default,
+                default=everyday.get(parameter.name, parameter.default),
                 help="default: %(default)s",
             )
     return parser

@@ -1,6 +1,7 @@
 """The parameters that queries use unless the caller passes others.
 
 They are fixed rather than taken from a clock, so that the same tables give the same results.
+The command line uses the current date and no search patterns instead.
 """
 
 from datetime import UTC, date, datetime

@@ -1,11 +1,13 @@
 """The command line, from an empty store to a printed board."""
 
+from datetime import date
+
 import pytest
 
 from oddsmill.cli import main
 from oddsmill.streaming.archive import land_payloads
 from tests import bodies
-from tests.tables import at, frame
+from tests.tables import at, frame, write_tables
 
 
 def test_from_landed_captures_to_reports(spark, tmp_path, capsys):
@@ -36,6 +38,24 @@ def test_from_landed_captures_to_reports(spark, tmp_path, capsys):
     ]
 
 
+def test_by_default_today_is_today_and_nothing_is_filtered(spark, tmp_path):
+    game = dict(sport="MLB", game_id="A", home_team="Red Sox", game_date=str(date.today()))
+    folder = write_tables(
+        tmp_path / "tables",
+        games=[game],
+        odds=[game | {"id": 1, "updated_at": at()}],
+        player_stats=[dict(id=1, player_name="Reed, Sam", last_updated=at())],
+    )
+
+    def saved(query: str) -> list:
+        main(["query", query, folder, "--save", str(tmp_path / query)], spark)
+        return spark.read.parquet(str(tmp_path / query)).collect()
+
+    summary = {(row.sport, row.date_option): row for row in saved("view_summary")}
+    assert (summary["MLB", "Today"].total_games, summary["MLB", "Today"].players) == (1, 1)
+    assert len(saved("filter_by_team")) == len(saved("filter_by_player")) == 1
+
+
 def test_a_missing_table_is_reported_in_one_line(spark, tmp_path):
     with pytest.raises(SystemExit, match="^oddsmill: .*games.parquet.*$"):
         main(["query", "nfl_board", str(tmp_path)], spark)
