@@ -34,6 +34,12 @@ def implied_probability(moneyline: Column | str) -> Column:
     return F.when(price > 0, 100).otherwise(-price) / (F.abs(price) + 100)
 
 
+def winnings(moneyline: Column | str, stake: int = 1) -> Column:
+    """What a winning stake gains at this price; null unless the price is valid."""
+    price = _wide(moneyline)
+    return F.when(price >= 100, stake * price / 100).when(price <= -100, stake * 100 / -price)
+
+
 def overround(
     home: Column | str = "moneyline_home", away: Column | str = "moneyline_away"
 ) -> Column:
@@ -57,3 +63,8 @@ def logit(probability: Column) -> Column:
 def logistic(log_odds: Column) -> Column:
     """The probability with these log odds."""
     return 1 / (1 + F.exp(-log_odds))
+
+
+def log_loss(probability: Column, outcome: Column) -> Column:
+    """The surprise of an outcome from 0 to 1 for someone who gave 1 this probability."""
+    return -outcome * F.log(probability) - (1 - outcome) * F.log1p(-probability)

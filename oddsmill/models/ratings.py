@@ -2,14 +2,18 @@
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from oddsmill.functions.prices import logit
+from oddsmill.functions.dates import week_start
+from oddsmill.functions.prices import fair_home, is_priced, logistic, logit
 from oddsmill.operators.components import connected_components
 from oddsmill.operators.equations import solve
-from oddsmill.operators.skew import salted_join
+from oddsmill.operators.skew import MAX_SLICES, attach_bounded, salted_join
+from oddsmill.plans.games import add_nicknames, attach_teams
+from oddsmill.plans.outcomes import final_scores
 from oddsmill.plans.teams import last_priced_games, split_team_key, team_key
+from oddsmill.schemas import GAME, snapshot_order
 from oddsmill.session import materialize
 
 PAIRINGS_PER_BLOCK = 1_000_000
@@ -24,8 +28,72 @@ def team_ratings(
     a unit penalty on each rating. The ratings are linear in the edge, so two systems with the
     same matrix are solved, one for the prices and one for playing at home, and the edge follows.
     """
-    pairings = materialize(_pairings(games, odds), "pairings")
-    teams = materialize(_teams_in_blocks(pairings, pairings_per_block), "teams")
+    return _fit(last_priced_games(games, odds), pairings_per_block)
+
+
+def ratings_backtest(games: DataFrame, odds: DataFrame, results: DataFrame) -> DataFrame:
+    """For each final score, the home chance that the ratings gave when its week began.
+
+    Those are the `team_ratings` of the odds before that Monday, UTC; no score enters them. A team
+    that was unrated then counts as average. A tie is an `outcome` of a half. Each week of a sport
+    is rated as if it were a sport of its own, so that one job solves all weeks side by side.
+    """
+    home, away = F.col("home_nickname"), F.col("away_nickname")
+    league = F.concat_ws(" ", "week_start", "sport")
+    finals = materialize(
+        add_nicknames(attach_teams(final_scores(results), games))
+        .where((home != "") & (away != "") & (home != away))
+        .withColumn("week_start", F.trunc("game_day", "week"))
+        .withColumn("league", league),
+        "finals",
+    )
+    priced = add_nicknames(attach_teams(_prices_by_week(odds, finals), games))
+    ratings = _fit(priced.withColumn("sport", league)).withColumnRenamed("sport", "league")
+    ratings = materialize(ratings, "weekly-ratings")
+
+    edges = ratings.select("league", "home_factor").distinct()
+    rated = salted_join(finals, edges, ["league"], salt="game_id", how="left")
+    for side in ("home", "away"):
+        team = ["league", f"{side}_nickname"]
+        strengths = ratings.select("league", "nickname", "strength").toDF(*team, f"{side}_strength")
+        rated = salted_join(rated, strengths, team, salt="game_id", how="left", like=finals)
+    edge, own, other = (
+        F.zeroifnull(F.log(name)) for name in ("home_factor", "home_strength", "away_strength")
+    )
+    log_odds = edge + own - other
+    outcome = (F.signum(F.col("home_score") - F.col("away_score")) + 1) / 2
+    return rated.select(
+        *("sport", "game_id", "game_day", "week_start"),
+        logistic(log_odds).alias("predicted_home"),
+        outcome.alias("outcome"),
+        (F.log1p(F.exp(log_odds)) - outcome * log_odds).alias("log_loss"),
+    )
+
+
+def _prices_by_week(odds: DataFrame, finals: DataFrame) -> DataFrame:
+    """Each game's last `fair_home` before every `week_start` on which its sport has finals.
+
+    The history is first reduced to a row per game and week, and the calendar bounds the weeks.
+    """
+    weeks = finals.groupBy("sport").agg(F.collect_set("week_start").alias("weeks"))
+    next_quoted = F.lead("quoted").over(Window.partitionBy(*GAME).orderBy("quoted"))
+    closes = (
+        odds.where(is_priced())
+        .groupBy(*GAME, week_start("updated_at").alias("quoted"))
+        .agg(F.max_by(fair_home(), F.struct(*snapshot_order(odds))).alias("fair_home"))
+        .withColumn("next_quoted", next_quoted)
+    )
+    standing = F.filter(
+        "weeks", lambda week: (week > F.col("quoted")) & (week <= F.coalesce("next_quoted", week))
+    )
+    return salted_join(closes, weeks, ["sport"], salt="game_id", like=odds).select(
+        *GAME, "fair_home", F.explode(standing).alias("week_start")
+    )
+
+
+def _fit(priced_games: DataFrame, pairings_per_block: int = PAIRINGS_PER_BLOCK) -> DataFrame:
+    pairings = materialize(_pairings(priced_games), "pairings")
+    teams = _teams_in_blocks(pairings, pairings_per_block)
     targets = teams.unpivot(["node", "block"], ["favour", "hosting"], "system", "target")
     parts = (
         solve(materialize(_normal_matrix(pairings, teams), "matrix"), targets)
@@ -50,7 +118,7 @@ def team_ratings(
     )
 
 
-def _pairings(games: DataFrame, odds: DataFrame) -> DataFrame:
+def _pairings(priced_games: DataFrame) -> DataFrame:
     """Per team and opponent: games, log odds in its `favour`, and home less away games."""
     home, away = team_key("home_nickname"), team_key("away_nickname")
     sides = F.array(
@@ -59,8 +127,7 @@ def _pairings(games: DataFrame, odds: DataFrame) -> DataFrame:
     )
     side, log_odds = F.col("side"), F.col("log_odds")
     return (
-        last_priced_games(games, odds)
-        .select(logit(F.col("fair_home")).alias("log_odds"), F.inline(sides))
+        priced_games.select(logit(F.col("fair_home")).alias("log_odds"), F.inline(sides))
         .where(F.col("node") != F.col("other"))
         .groupBy("node", "other")
         .agg(
@@ -77,14 +144,25 @@ def _teams_in_blocks(pairings: DataFrame, pairings_per_block: int) -> DataFrame:
     totals = [F.sum(name).alias(name) for name in ("games", "favour", "home_favour", "hosting")]
     teams = pairings.groupBy("node").agg(F.count("*").alias("opponents"), *totals)
     teams = teams.join(connected_components(pairings.select("node", "other")), "node")
-    teams = materialize(teams, "pools")
-    pieces = F.ceil(F.sum("opponents") / pairings_per_block).alias("pieces")
-    sized = salted_join(teams, teams.groupBy("component").agg(pieces), ["component"], salt="node")
+    teams = materialize(teams, "teams")
 
     cores = pairings.sparkSession.sparkContext.defaultParallelism
-    blocks = max(cores, math.ceil(2 * pairings.count() / pairings_per_block))
-    piece = F.pmod(F.xxhash64("node"), "pieces")
-    return sized.withColumn("block", F.pmod(F.xxhash64("component", piece), blocks))
+    total = pairings.count()
+    # With at most so many blocks, the pools that need several are few enough to broadcast.
+    block_size = max(pairings_per_block, total / MAX_SLICES)
+    large_pools = (
+        teams.groupBy(F.col("component").alias("_match"))
+        .agg(F.ceil(F.sum("opponents") / block_size).alias("pieces"))
+        .where(F.col("pieces") > 1)
+        .toArrow()
+    )
+    piece = F.lit(0)
+    if large_pools.num_rows:
+        pieces = teams.sparkSession.createDataFrame(large_pools)
+        teams = attach_bounded(teams, pieces, F.col("component"))
+        piece = F.pmod(F.xxhash64("node"), "pieces")
+    blocks = max(cores, math.ceil(2 * total / block_size))
+    return teams.withColumn("block", F.pmod(F.xxhash64("component", piece), blocks))
 
 
 def _normal_matrix(pairings: DataFrame, teams: DataFrame) -> DataFrame:

@@ -7,8 +7,10 @@ from oddsmill.functions.dates import HOUR, period_number
 from oddsmill.functions.prices import fair_home, is_priced, logit
 from oddsmill.operators.series import Series, sum_before
 from oddsmill.operators.skew import salted_join
+from oddsmill.operators.timeline import as_of_join
 from oddsmill.plans.games import attach_teams, parse_game_dates
-from oddsmill.schemas import GAME, GAME_PROVIDER, SNAPSHOT_ORDER, TEAMS
+from oddsmill.plans.providers import directed_moves
+from oddsmill.schemas import GAME, GAME_PROVIDER, TEAMS, snapshot_order
 from oddsmill.session import materialize
 
 # Up to this share of bets, or this opening chance, neither side counts as the crowd's.
@@ -19,7 +21,37 @@ _OPENING_BAND = 0.5
 _WIDEST_BAND = 2
 
 
-def reverse_line_movement(
+def against_the_crowd(moves: DataFrame, bet_shares: DataFrame) -> DataFrame:
+    """Those of the `directed_moves` toward the side that fewer bettors backed at the time.
+
+    The game's newest reading up to the move is added as `home_bet_share`. Readings that are null or
+    outside 0 to 1 are passed over. Without a reading, or with an even split, no move is flagged.
+    """
+    readings = bet_shares.where(_is_share()).select(
+        *GAME, F.col("fetched_at").alias("updated_at"), "id", "home_bet_share"
+    )
+    share = F.col("before.home_bet_share")
+    minority = F.when(share > 0.5, "away").when(share < 0.5, "home")
+    matched = as_of_join(moves, readings, GAME, "updated_at", tiebreak="id")
+    return matched.where(F.col("toward") == minority).select(*moves.columns, share)
+
+
+def _is_share() -> Column:
+    return F.col("home_bet_share").between(0, 1)
+
+
+def reverse_line_movement(odds: DataFrame, bet_shares: DataFrame) -> DataFrame:
+    """Every move of a provider's home price against the side that most bettors then backed.
+
+    Bookmakers who move against the crowd are usually following larger, better informed stakes.
+    """
+    moves = materialize(directed_moves(odds).drop("price"), "moves")
+    return against_the_crowd(moves, bet_shares).select(
+        "id", "sport", "game_id", "provider", "updated_at", "toward", "home_bet_share"
+    )
+
+
+def drift_against_crowd(
     games: DataFrame,
     odds: DataFrame,
     year: int,
@@ -28,8 +60,7 @@ def reverse_line_movement(
 ) -> DataFrame:
     """Games in which the side that most bettors back became less likely to win.
 
-    Bookmakers who move against the crowd are usually following larger, better informed stakes.
-    `bet_shares` gives each game's `home_bet_share`, from 0 to 1. For a game without one, the
+    The crowd's side is that of the game's last reading before the start. Without a reading, the
     crowd is assumed to back the opening favourite, and `basis` says so.
 
     A game is flagged if the median provider lowered that side's chance by at least `min_drift`
@@ -37,7 +68,7 @@ def reverse_line_movement(
     """
     starts = parse_game_dates(games, year).select(*GAME, "start_ts")
     priced = odds.where(F.isnotnull("provider") & is_priced())
-    order = F.struct(*SNAPSHOT_ORDER)
+    order = F.struct(*snapshot_order(odds))
     home_drift = F.col("closing") - F.col("opening")
     markets = (
         salted_join(priced, starts, GAME, salt="id", like=odds)
@@ -57,7 +88,13 @@ def reverse_line_movement(
     if bet_shares is None:
         markets = markets.withColumn("home_bet_share", F.lit(None).cast("double"))
     else:
-        markets = markets.join(bet_shares.select(*GAME, "home_bet_share"), list(GAME), "left")
+        last_readings = (
+            salted_join(bet_shares.where(_is_share()), starts, GAME, salt="id")
+            .where(F.col("fetched_at") <= F.coalesce("start_ts", "fetched_at"))
+            .groupBy(*GAME)
+            .agg(F.max_by("home_bet_share", F.struct("fetched_at", "id")).alias("home_bet_share"))
+        )
+        markets = markets.join(last_readings, list(GAME), "left")
 
     home_support = F.coalesce("home_bet_share", "home_opening")
     lean = F.signum(home_support - 0.5)

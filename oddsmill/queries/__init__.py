@@ -12,12 +12,13 @@ from oddsmill.queries import (
     ingest,
     lines,
     markets,
+    scores,
     steps,
     storage,
     streams,
 )
 
-TOPICS = (boards, lines, markets, batters, health, storage, steps, ingest, streams)
+TOPICS = (boards, lines, markets, scores, batters, health, storage, steps, ingest, streams)
 
 
 def all_queries() -> dict[str, Callable[..., DataFrame]]:

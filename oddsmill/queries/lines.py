@@ -93,17 +93,21 @@ def pitcher_change_impact(
     return pitchers.pitcher_change_impact(*tables, year)
 
 
-def reverse_line_movement(
-    spark: SparkSession, data_dir: str, year: int = defaults.SEASON, bet_shares: str | None = None
+def reverse_line_movement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Price moves against the side that most bettors backed at that moment."""
+    return signals.reverse_line_movement(*read_tables(spark, data_dir, "odds", "bet_shares"))
+
+
+def drift_against_crowd(
+    spark: SparkSession, data_dir: str, year: int = defaults.SEASON, no_bet_shares: bool = False
 ) -> DataFrame:
-    """Games whose price moved against the side that most bettors back.
+    """Games whose whole market drifted, from open to close, against the side that bettors back.
 
-    `bet_shares` is a Parquet table of (sport, game_id, home_bet_share). Without it, bettors are
-    assumed to back the opening favourite.
+    Where a game has no reading, or there are `no_bet_shares` at all, bettors are assumed to back
+    the opening favourite.
     """
-    shares = spark.read.parquet(bet_shares) if bet_shares else None
-    games, odds = read_tables(spark, data_dir, "games", "odds")
-    return signals.reverse_line_movement(games, odds, year, shares)
+    shares = None if no_bet_shares else read_table(spark, data_dir, "bet_shares")
+    return signals.drift_against_crowd(*read_tables(spark, data_dir, "games", "odds"), year, shares)
 
 
 def unusual_line_paths(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,17 +1,7 @@
--- with: parse_game_dates, implied_probabilities
-WITH ends AS (
-    SELECT sport, game_id, provider, first(fair_home ORDER BY updated_at, id) AS opening,
-           last(fair_home ORDER BY updated_at, id) AS closing
-    FROM implied_probabilities JOIN parse_game_dates USING (sport, game_id)
-    WHERE provider IS NOT NULL AND (start_ts IS NULL OR updated_at <= start_ts)
-    GROUP BY ALL
-), sided AS (
-    SELECT *, sign(median(opening) OVER (PARTITION BY sport, game_id) - 0.5) AS lean FROM ends
-)
-SELECT sport, game_id, home_team, away_team, if(lean > 0, 'home', 'away') AS public_side,
-       'opening_favourite' AS basis, median(if(lean > 0, opening, 1 - opening)) AS opening_chance,
-       median(lean * (closing - opening)) AS drift, count(*) AS providers,
-       count(*) FILTER (lean * (closing - opening) < 0) AS providers_against
-FROM sided JOIN games USING (sport, game_id)
+-- with: price_moves
+SELECT move.id, sport, game_id, provider, updated_at, toward,
+       last(home_bet_share ORDER BY fetched_at, reading.id) AS home_bet_share
+FROM price_moves AS move JOIN bet_shares AS reading USING (sport, game_id)
+WHERE fetched_at <= updated_at AND reading.home_bet_share BETWEEN 0 AND 1
 GROUP BY ALL
-HAVING opening_chance > 0.52 AND drift <= -0.03 AND 2 * providers_against > providers
+HAVING sign(last(home_bet_share ORDER BY fetched_at, reading.id) - 0.5) = if(toward = 'away', 1, -1)

@@ -5,7 +5,9 @@ There are more providers than one window pass follows, and times fall exactly on
 the queries use.
 """
 
+import json
 import random
+from datetime import date
 
 from oddsmill.schemas import BATTER_COUNTS, BATTER_MEASURES, LINES
 from tests import bodies
@@ -57,6 +59,8 @@ def tables(seed: int = 7) -> dict[str, list[dict]]:
         "game_updates": _with_copies(rng, [_update(rng, number, keys) for number in range(300)]),
         "raw_quotes": _with_copies(rng, [_raw(rng, row) for row in rng.sample(odds, 300)]),
         "stat_updates": _with_copies(rng, _batters(rng, range(140, 400))),
+        "bet_shares": _with_copies(rng, [_reading(rng, number, keys) for number in range(400)]),
+        "results": _with_copies(rng, _results(rng, keys)),
     }
 
 
@@ -124,6 +128,28 @@ def _update(rng: random.Random, number: int, keys: list[tuple[str, str]]) -> dic
     return game | {"id": number, "feed": feed, "fetched_at": fetched_at}
 
 
+def _reading(rng: random.Random, number: int, keys: list[tuple[str, str]]) -> dict:
+    sport, game_id = rng.choice([keys[0], rng.choice(keys[:40]), rng.choice(keys[:40])])
+    share = rng.choice([None, -1.0, 0.0, 0.3, 0.5, 0.51, 0.8, 1.0, 65.0])
+    reading = dict(id=number, sport=sport, game_id=game_id, home_bet_share=share)
+    return reading | {"fetched_at": _instant(rng)}
+
+
+def _results(rng: random.Random, keys: list[tuple[str, str]]) -> list[dict]:
+    days = [None, date(2025, 3, 9), *[date(2025, 10, day) for day in (12, 13, 14, 16, 26, 27)]]
+    scores = [None, -1, 0, 0, 1, 4, 4, 5, 7, 7, 8, 8, 2**31 - 1]
+    abbreviations = ["BIR", "BIR", "bir", "ALD", None]
+    reports = [
+        dict(sport=sport, game_id=game_id, game_day=day, fetched_at=at(hours=rng.randrange(2)))
+        | {f"{side}_abbr": rng.choice(abbreviations) for side in ("home", "away")}
+        | {f"{side}_score": rng.choice(scores) for side in ("home", "away")}
+        for sport, game_id in keys
+        for day in [*days, date(2025, 11, 2), date(2025, 11, 3)]
+        for _ in range(rng.choice([0, 1, 1, 1, 2, 3]))
+    ]
+    return [report | {"id": number} for number, report in enumerate(reports)]
+
+
 def _batters(rng: random.Random, ids: range) -> list[dict]:
     names = ["Élan, Jo", "Elan, Jo", "Brock", "Brock ", "O'Neil, Selwyn", "", *"ABCDEFGHIJKLMNOP"]
     rows = []
@@ -224,8 +250,15 @@ def _payloads() -> list[dict]:
     not_one_object = [
         *['{"dates": [], "events": [', '{"events": []} x', "{}{}", "{},{}", '[{"events": []}]'],
         *["null", "5", "{'dates': []}", '{"events": [NaN], "dates": [NaN]}'],
+        *['{"events": []}], "x": [1', '{}], "bodies": [{"events": []}'],
     ]
     other_objects = [' {"message": "wait"} ', '{"a.b": [[1, {"": true}]]}', '{"a": 1, "a": []}']
+    as_text = {"events": json.dumps(event()), "dates": json.dumps({"games": [{}]})}
+    other_objects += [
+        json.dumps({key: [text] for key, text in as_text.items()}),
+        json.dumps({key: f" [{text}]" for key, text in as_text.items()}),
+        bodies.scoreboard(event("[Alder] Owls", [json.dumps({"overUnder": 44})]), event("{")),
+    ]
     documents = broken + not_one_object + other_objects
     feeds = {
         "nfl_scoreboard": _scoreboards() + documents,

@@ -47,6 +47,14 @@ def odds_of(spark, history: list[tuple], providers: str = "P"):
     return frame(spark, "odds", [row | {"id": number} for number, row in enumerate(rows, 1)])
 
 
+def shares_of(spark, readings: list[tuple]):
+    rows = [
+        dict(id=number, sport="NFL", game_id=key, fetched_at=at(hours=hour), home_bet_share=share)
+        for number, (key, hour, share) in enumerate(readings)
+    ]
+    return frame(spark, "bet_shares", rows)
+
+
 @pytest.fixture
 def tables(spark):
     return games_of(spark, GAME_DATES), odds_of(spark, HISTORY)
@@ -100,17 +108,15 @@ def test_last_snapshots_per_provider(spark):
     assert sorted((row.id, row.recency) for row in ranked) == [(3, 2), (4, 2), (5, 1), (6, 1)]
 
 
-def test_reverse_line_movement_uses_bet_shares_or_else_the_favourite(spark):
+def test_drift_against_the_crowd_uses_bet_shares_or_else_the_favourite(spark):
     closes = {"A": (-120, 100), "B": (-220, 180), "C": (-160, 140), "D": (-120, 100)}
     history = [(key, 0, None, None, -165, 145) for key in closes]
     history += [(key, 1, None, None, *close) for key, close in closes.items()]
     tables = games_of(spark, GAME_DATES), odds_of(spark, history, providers="PQR")
-    shares = spark.createDataFrame(
-        [("NFL", "B", 0.2), ("NFL", "D", 0.3)], ["sport", "game_id", "home_bet_share"]
-    )
+    shares = shares_of(spark, [("B", 0, 0.9), ("B", 1, 0.2), ("D", 0, 0.3), ("D", 1, 70.0)])
 
     def flagged(bet_shares):
-        rows = signals.reverse_line_movement(*tables, 2025, bet_shares).collect()
+        rows = signals.drift_against_crowd(*tables, 2025, bet_shares).collect()
         return sorted((r.game_id, r.public_side, r.basis, r.providers_against) for r in rows)
 
     assumed = ("home", "opening_favourite", 3)
@@ -118,6 +124,18 @@ def test_reverse_line_movement_uses_bet_shares_or_else_the_favourite(spark):
     assert flagged(shares) == [("A", *assumed), ("B", "away", "bet_shares", 3)]
 
 
+def test_a_reverse_move_goes_against_the_newest_usable_reading(spark):
+    homes = [-150, -140, -130, -135, -125, -120, -128]
+    odds = odds_of(spark, [("A", hour, None, None, home, None) for hour, home in enumerate(homes)])
+    shares = shares_of(spark, [("A", 2, 0.7), ("A", 4, -1.0), ("A", 5, 0.5), ("A", 6, 0.0)])
+    flagged = signals.reverse_line_movement(odds, shares).collect()
+    assert sorted((row.id, row.toward, row.home_bet_share) for row in flagged) == [
+        (3, "away", 0.7),
+        (5, "away", 0.7),
+        (7, "home", 0.0),
+    ]
+
+
 def test_planted_line_paths_rank_first(spark, tiny_slices):
     rng = random.Random(5)
     paths = {f"calm {n}": [rng.randrange(8) for _ in range(10)] for n in range(80)}
