@@ -1,7 +1,9 @@
 """Comparing results with what DuckDB or plain Python gives."""
 
 import math
+import tomllib
 from collections.abc import Iterable
+from pathlib import Path
 
 import duckdb
 import pyarrow as pa
@@ -10,6 +12,8 @@ from pyspark.sql import DataFrame
 from oddsmill.schemas import TABLES
 from oddsmill.sources.tables import table_path
 
+SHAPES = tomllib.loads(Path(__file__).with_name("result_shapes.toml").read_text())
+
 
 def run_sql(data_dir: str, statement: str) -> pa.Table:
     """Run SQL in DuckDB over the folder's tables."""
@@ -36,9 +40,20 @@ def _same_value(left: object, right: object) -> bool:
     return left == right
 
 
-def assert_same_rows(result: DataFrame, expected: Iterable[dict], in_order: bool = False) -> None:
-    """The result holds exactly the expected rows, judged by the result's columns."""
+def assert_shape(query: str | None, result: DataFrame, rows: list[dict]) -> None:
+    """The result has the columns, types and unique key that are listed for the query, if any."""
+    if shape := SHAPES.get(query):
+        assert result.dtypes == [tuple(column.split()) for column in shape["columns"].split(",")]
+        keys = {tuple(row[name] for name in shape["key"].split(", ")) for row in rows}
+        assert len(keys) == len(rows)
+
+
+def assert_same_rows(
+    result: DataFrame, expected: Iterable[dict], in_order: bool = False, query: str | None = None
+) -> None:
+    """The result holds exactly the expected rows, judged by its columns, in the `query`'s shape."""
     found = records(result)
+    assert_shape(query, result, found)
     names = result.columns
     wanted = [{name: row[name] for name in names} for row in expected]
     if not in_order:
@@ -49,9 +64,13 @@ def assert_same_rows(result: DataFrame, expected: Iterable[dict], in_order: bool
 
 
 def assert_matches_sql(
-    result: DataFrame, data_dir: str, statement: str, in_order: bool = False
+    result: DataFrame,
+    data_dir: str,
+    statement: str,
+    in_order: bool = False,
+    query: str | None = None,
 ) -> None:
     """The result has the statement's columns and rows."""
     expected = run_sql(data_dir, statement)
     assert result.columns == expected.column_names
-    assert_same_rows(result, records(expected), in_order)
+    assert_same_rows(result, records(expected), in_order, query)

@@ -3,18 +3,26 @@
 from datetime import date
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from oddsmill.plans import sketches
 from oddsmill.queries import health, markets
 from oddsmill.queries.definitions import sql_statement
 from oddsmill.queries.inputs import read_table
-from tests.comparison import records, run_sql
+from tests.comparison import assert_shape, records, run_sql
+
+
+def result_of(query, spark, data_dir: str) -> pa.Table:
+    result = query(spark, data_dir)
+    rows = result.toArrow()
+    assert_shape(query.__name__, result, records(rows))
+    return rows
 
 
 def test_power_fair_prices_solve_their_equation(spark, data_dir):
     implied = run_sql(data_dir, sql_statement("implied_probabilities")).sort_by("id").to_pandas()
-    fair = markets.power_fair_prices(spark, data_dir).toArrow().sort_by("id").to_pandas()
+    fair = result_of(markets.power_fair_prices, spark, data_dir).sort_by("id").to_pandas()
     assert list(fair["id"]) == list(implied["id"])
     for side in ("home", "away"):
         powered = implied[f"implied_{side}"] ** fair["exponent"]
@@ -25,7 +33,7 @@ def test_power_fair_prices_solve_their_equation(spark, data_dir):
 def test_games_quoted_per_day_and_week(spark, data_dir):
     odds = run_sql(data_dir, sql_statement("dated_odds")).to_pandas(date_as_object=False)
     by_provider = dict(list(odds.groupby(["sport", "provider"])))
-    found = records(health.approx_games_quoted(spark, data_dir))
+    found = records(result_of(health.approx_games_quoted, spark, data_dir))
     assert len(found) == odds.groupby(["sport", "provider", "quote_day"]).ngroups
     for row in found:
         quotes = by_provider[row["sport"], row["provider"]]
@@ -56,7 +64,7 @@ def test_line_quantiles(spark, data_dir):
     odds = run_sql(data_dir, sql_statement("dated_odds")).to_pandas()
     lines = odds.melt(["sport", "week_start"], ["over_under", "moneyline_home", "moneyline_away"])
     groups = dict(list(lines.dropna().groupby(["sport", "week_start", "variable"])["value"]))
-    found = records(health.approx_line_quantiles(spark, data_dir))
+    found = records(result_of(health.approx_line_quantiles, spark, data_dir))
     assert len(found) == len(groups)
     for row in found:
         values = groups[row["sport"], row["week_start"], row["line_name"]].to_numpy()

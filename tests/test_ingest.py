@@ -8,7 +8,7 @@ import pytest
 
 from oddsmill.queries import defaults, health, ingest, steps
 from tests.comparison import assert_same_rows
-from tests.plain_ingest import PlainIngest, json_object
+from tests.plain_ingest import PlainIngest, dig, json_object
 from tests.tables import read_rows
 
 plain = cache(PlainIngest)
@@ -21,47 +21,52 @@ GAME_FEEDS = {
 }
 
 
+@pytest.fixture
+def assert_returns(spark, data_dir):
+    return lambda query, rows: assert_same_rows(query(spark, data_dir), rows, query=query.__name__)
+
+
 @pytest.mark.parametrize("feed", GAME_FEEDS)
-def test_game_feed_records_and_outcomes(spark, data_dir, feed):
-    assert_same_rows(GAME_FEEDS[feed](spark, data_dir), plain(data_dir, feed).accepted)
+def test_game_feed_records_and_outcomes(assert_returns, data_dir, feed):
+    assert_returns(GAME_FEEDS[feed], plain(data_dir, feed).accepted)
 
 
-def test_leaderboards_are_upserted(spark, data_dir):
-    assert_same_rows(ingest.mlb_leaderboard_ingest(spark, data_dir), plain(data_dir).player_stats())
+def test_leaderboards_are_upserted(assert_returns, data_dir):
+    assert_returns(ingest.mlb_leaderboard_ingest, plain(data_dir).player_stats())
 
 
-def test_refresh_of_all_feeds(spark, data_dir):
-    assert_same_rows(ingest.refresh_all(spark, data_dir), plain(data_dir).refreshed_games())
+def test_refresh_of_all_feeds(assert_returns, data_dir):
+    assert_returns(ingest.refresh_all, plain(data_dir).refreshed_games())
 
 
-def test_board_after_a_refresh(spark, data_dir):
-    assert_same_rows(ingest.refresh_then_board(spark, data_dir), plain(data_dir).current_lines())
+def test_board_after_a_refresh(assert_returns, data_dir):
+    assert_returns(ingest.refresh_then_board, plain(data_dir).current_lines())
 
 
-def test_sportsbook_rows(spark, data_dir):
-    assert_same_rows(ingest.sportsbook_rows(spark, data_dir), plain(data_dir).team_rows)
+def test_sportsbook_rows(assert_returns, data_dir):
+    assert_returns(ingest.sportsbook_rows, plain(data_dir).team_rows)
 
 
-def test_leaderboard_rows(spark, data_dir):
+def test_leaderboard_rows(assert_returns, data_dir):
     batters = plain(data_dir, "mlb_leaderboard").accepted
-    assert_same_rows(ingest.leaderboard_rows(spark, data_dir), batters)
+    assert_returns(ingest.leaderboard_rows, batters)
 
 
-def test_rejected_records(spark, data_dir):
-    assert_same_rows(ingest.rejected_records(spark, data_dir), plain(data_dir).rejected)
+def test_rejected_records(assert_returns, data_dir):
+    assert_returns(ingest.rejected_records, plain(data_dir).rejected)
 
 
-def test_ingest_counts(spark, data_dir):
-    assert_same_rows(ingest.ingest_counts(spark, data_dir), plain(data_dir).counts)
+def test_ingest_counts(assert_returns, data_dir):
+    assert_returns(ingest.ingest_counts, plain(data_dir).counts)
 
 
-def test_schedule_window(spark, data_dir):
+def test_schedule_window(assert_returns, data_dir):
     listings = defaultdict(list)
     for game in plain(data_dir, "mlb_schedule").accepted:
         if 0 <= (game["official_date"] - defaults.SCHEDULE_START).days <= 7:
             listings[game["official_date"], game["game_id"]].append(game)
     expected = [games[-1] | {"listings": len(games)} for games in listings.values()]
-    assert_same_rows(ingest.schedule_window(spark, data_dir), expected)
+    assert_returns(ingest.schedule_window, expected)
 
 
 @pytest.mark.parametrize(
@@ -81,16 +86,48 @@ def test_extraction_steps(spark, awkward_dir, step, feed, needs):
     assert_same_rows(step(spark, awkward_dir).drop("pos", "start_ts"), expected)
 
 
-def test_schedule_window_with_an_end(spark, awkward_dir):
-    day = date(2025, 11, 7)
-    listings = steps.filter_schedule_window(spark, awkward_dir, day, day)
-    assert {row.official_date for row in listings.collect()} == {day}
-
-
-def test_every_team_row_is_in_one_pair(spark, awkward_dir):
-    pairs = steps.pair_team_rows(spark, awkward_dir).collect()
-    rows = sum(1 if pair.fault == "unpaired_row" else 2 for pair in pairs)
-    assert rows == len(plain(awkward_dir).team_rows)
+@pytest.mark.parametrize(
+    ("start", "end", "days"),
+    [
+        (date(2025, 11, 7), date(2025, 11, 7), {7}),
+        (date(2025, 10, 30), None, {1, 6}),
+        (date(2025, 11, 2), None, {6, 7}),
+    ],
+)
+def test_listings_of_a_date_range(spark, awkward_dir, start, end, days):
+    wanted = {date(2025, 11, day) for day in days}
+    listed = plain(awkward_dir, "mlb_schedule").accepted
+    expected = [game for game in listed if game["official_date"] in wanted]
+    assert {game["official_date"] for game in expected} == wanted
+    listings = steps.filter_schedule_window(spark, awkward_dir, start, end)
+    assert {"payload_id", "pos", "game_id", "official_date", "status"} <= set(listings.columns)
+    assert_same_rows(listings.drop("start_ts"), expected)
+
+
+def test_team_rows_pair_by_position(spark, data_dir):
+    rows = {(r["payload_id"], r["table_idx"], r["row_idx"]): r for r in plain(data_dir).team_rows}
+    expected = []
+    for (payload_id, table_idx, row_idx), away in rows.items():
+        home = rows.get((payload_id, table_idx, row_idx + 1))
+        fault = None if away["team"] and dig(home, "team") else "missing_team"
+        pair = {
+            "payload_id": payload_id,
+            "table_idx": table_idx,
+            "pair_idx": row_idx // 2,
+            "feed": away["feed"],
+            "game_date": away["date_label"],
+            "start_time": "TBD" if away["start_time"] is None else away["start_time"],
+            "home_team": dig(home, "team"),
+            "away_team": away["team"],
+            "over_under": away["total"],
+            "moneyline_home": dig(home, "prices", -1),
+            "moneyline_away": dig(away, "prices", -1),
+            "fault": fault if home else "unpaired_row",
+        }
+        expected += [] if row_idx % 2 else [pair]
+    pairs = steps.pair_team_rows(spark, data_dir)
+    assert pairs.columns == list(expected[0])
+    assert_same_rows(pairs, expected)
 
 
 def _values_below(value, path):
@@ -103,7 +140,7 @@ def _values_below(value, path):
         yield from _values_below(child, child_path)
 
 
-def test_payload_field_profile(spark, data_dir):
+def test_payload_field_profile(assert_returns, data_dir):
     kinds = {dict: "object", list: "array", str: "string", bool: "boolean", type(None): "null"}
     seen = defaultdict(list)
     for payload in {row["payload_id"]: row for row in read_rows(data_dir, "payloads")}.values():
@@ -120,4 +157,4 @@ def test_payload_field_profile(spark, data_dir):
         }
         for key, holders in seen.items()
     ]
-    assert_same_rows(health.payload_field_profile(spark, data_dir), expected)
+    assert_returns(health.payload_field_profile, expected)

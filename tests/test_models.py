@@ -1,5 +1,8 @@
 """Models are checked against direct solutions, on held-out accuracy, and for leaks."""
 
+from datetime import date, timedelta
+from functools import cache
+
 import numpy as np
 import pandas as pd
 import pytest
@@ -12,7 +15,7 @@ from oddsmill.queries import all_queries, defaults
 from oddsmill.queries.definitions import sql_definitions, sql_statement
 from oddsmill.queries.inputs import read_table, read_tables
 from oddsmill.schemas import GAME, GAME_PROVIDER
-from tests.comparison import assert_same_rows, records, run_sql
+from tests.comparison import assert_same_rows, assert_shape, records, run_sql
 from tests.tables import at, frame
 
 QUERIES = all_queries()
@@ -23,6 +26,13 @@ def table(result: DataFrame) -> pd.DataFrame:
     return result.toArrow().to_pandas()
 
 
+def result_of(spark, data_dir: str, query: str) -> pd.DataFrame:
+    result = QUERIES[query](spark, data_dir)
+    rows = result.toArrow()
+    assert_shape(query, result, records(rows))
+    return rows.to_pandas()
+
+
 def rms(errors) -> float:
     return float(np.sqrt(np.mean(np.square(errors))))
 
@@ -33,8 +43,9 @@ def profiles(data_dir: str) -> tuple[pd.DataFrame, pd.Series]:
     return (styles - styles.mean()) / styles.std(ddof=0), rows["player_name"][styles.index]
 
 
-def least_squares_ratings(data_dir: str) -> list[dict]:
-    played = run_sql(data_dir, sql_statement("last_priced_games")).to_pandas()
+def least_squares_ratings(data_dir: str, before: date = date.max) -> list[dict]:
+    known = f"WITH odds AS (FROM main.odds WHERE updated_at < TIMESTAMPTZ '{before}')"
+    played = run_sql(data_dir, f"{known} FROM ({sql_statement('last_priced_games')})").to_pandas()
     played = played.query("'' != home_nickname != away_nickname != ''")
     expected = []
     for sport, games in played.groupby("sport"):
@@ -52,7 +63,30 @@ def least_squares_ratings(data_dir: str) -> list[dict]:
 
 
 def test_team_ratings_are_the_least_squares_solution(spark, data_dir):
-    assert_same_rows(QUERIES["team_ratings"](spark, data_dir), least_squares_ratings(data_dir))
+    found = QUERIES["team_ratings"](spark, data_dir)
+    assert_same_rows(found, least_squares_ratings(data_dir), query="team_ratings")
+
+
+def test_the_backtest_uses_the_ratings_of_each_monday(spark, data_dir):
+    ratings_on = cache(lambda monday: least_squares_ratings(data_dir, monday))
+    finals, named = sql_statement("final_scores"), sql_statement("named_games")
+    expected = []
+    for match in records(run_sql(data_dir, f"FROM ({finals}) NATURAL JOIN ({named})")):
+        home, away = match["home_nickname"], match["away_nickname"]
+        if not (home and away) or home == away:
+            continue
+        monday = match["game_day"] - timedelta(match["game_day"].weekday())
+        teams = [team for team in ratings_on(monday) if team["sport"] == match["sport"]]
+        strength = {team["nickname"]: team["strength"] for team in teams}
+        edge = teams[0]["home_factor"] if teams else 1
+        odds = edge * strength.get(home, 1) / strength.get(away, 1)
+        chance, outcome = odds / (1 + odds), {"home": 1.0, "tie": 0.5, "away": 0.0}[match["winner"]]
+        loss = -outcome * np.log(chance) + (1 - outcome) * np.log1p(odds)
+        expected.append(
+            match | dict(week_start=monday, predicted_home=chance, outcome=outcome, log_loss=loss)
+        )
+    found = QUERIES["ratings_backtest"](spark, data_dir)
+    assert_same_rows(found, expected, query="ratings_backtest")
 
 
 def test_team_ratings_with_pools_split_over_blocks(spark, awkward_dir):
@@ -63,7 +97,7 @@ def test_team_ratings_with_pools_split_over_blocks(spark, awkward_dir):
 
 def test_similar_batters_are_the_true_nearest(spark, data_dir):
     styles, names = profiles(data_dir)
-    found = table(QUERIES["similar_batters"](spark, data_dir)).sort_values(["id", "place"])
+    found = result_of(spark, data_dir, "similar_batters").sort_values(["id", "place"])
     distances = np.linalg.norm(styles.to_numpy()[:, None] - styles.to_numpy(), axis=2)
     distances[names.to_numpy()[:, None] == names.to_numpy()] = np.inf
     pairs = tuple(styles.index.get_indexer(found[end]) for end in ("id", "neighbour_id"))
@@ -73,7 +107,7 @@ def test_similar_batters_are_the_true_nearest(spark, data_dir):
 
 def test_archetypes_are_tight_and_settled(spark, sample_dir):
     styles, _ = profiles(sample_dir)
-    found = table(QUERIES["batter_archetypes"](spark, sample_dir)).set_index("id").sort_index()
+    found = result_of(spark, sample_dir, "batter_archetypes").set_index("id").sort_index()
     means = styles.groupby(found["archetype"]).mean()
     distances = np.linalg.norm(styles.to_numpy()[:, None] - means.to_numpy(), axis=2)
     assert list(means.index) == [0, 1, 2, 3, 4]
@@ -95,7 +129,7 @@ def test_archetypes_of_few_distinct_profiles(spark, distinct):
 
 
 def test_xwoba_model_beats_the_mean(spark, sample_dir):
-    found = table(QUERIES["xwoba_model"](spark, sample_dir))
+    found = result_of(spark, sample_dir, "xwoba_model")
     stats = run_sql(sample_dir, "FROM player_stats").to_pandas()
     assert sorted(found["id"]) == sorted(stats.query("season == 2025")["id"])
     assert np.isfinite(found["predicted_xwoba"]).all()
@@ -106,7 +140,7 @@ def test_xwoba_model_beats_the_mean(spark, sample_dir):
 def test_woba_projection_beats_repeating_last_season(spark, sample_dir):
     seasons = run_sql(sample_dir, sql_statement("batter_seasons")).to_pandas()
     by_year = seasons.pivot(index="player_name", columns="season")
-    found = table(QUERIES["woba_projection"](spark, sample_dir)).set_index("player_name")
+    found = result_of(spark, sample_dir, "woba_projection").set_index("player_name")
     assert found["previous_woba"].to_dict() == by_year["woba"][2024].dropna().to_dict()
     is_regular = (by_year["plate_appearances"][[2024, 2025]] >= 300).all(axis=1)
     judged = found[is_regular[found.index]].dropna()
@@ -131,6 +165,7 @@ def test_batter_models_never_see_what_they_predict(spark, data_dir, model, colum
 
 def test_next_move_model_ranks_held_out_moves(spark, sample_dir):
     found = QUERIES["next_move_model"](spark, sample_dir)
+    assert_shape("next_move_model", found, records(found))
     examples = f"""
         SELECT *, lead(cents) OVER history AS successor, successor < cents AS shortens
         FROM ({sql_statement("home_prices")})
@@ -155,6 +190,7 @@ def test_next_move_model_never_sees_later_snapshots(spark, awkward_dir, tiny_sli
 
 def test_closing_price_model_beats_the_opening_price(spark, sample_dir):
     found = QUERIES["closing_price_model"](spark, sample_dir)
+    assert_shape("closing_price_model", found, records(found))
     examples = f"""
         FROM ({sql_definitions()["opening_closing_lines"]})
         WHERE closed_at > opened_at AND start_ts >= '{CUTOFF}'
@@ -184,14 +220,14 @@ def test_closing_price_model_never_sees_held_out_closes(spark, awkward_dir):
 
 
 def test_win_chance_rises_with_the_handicap(spark, data_dir):
-    found = table(QUERIES["win_chance_from_spread"](spark, data_dir)).sort_values("away_handicap")
+    found = result_of(spark, data_dir, "win_chance_from_spread").sort_values("away_handicap")
     chance = found["predicted_fair_home"]
     assert chance.is_monotonic_increasing and chance.between(0, 1, inclusive="neither").all()
     assert (chance.groupby(found["away_handicap"]).nunique() == 1).all()
 
 
 def test_win_chance_halves_the_error_of_the_mean(spark, sample_dir):
-    priced = table(QUERIES["win_chance_from_spread"](spark, sample_dir)).dropna()
+    priced = result_of(spark, sample_dir, "win_chance_from_spread").dropna()
     held_out, mean = priced[priced["held_out"]], priced[~priced["held_out"]]["fair_home"].mean()
     error = (held_out["predicted_fair_home"] - held_out["fair_home"]).abs().mean()
     assert error <= 0.5 * (mean - held_out["fair_home"]).abs().mean()

@@ -7,7 +7,9 @@ import pytest
 from pyspark.sql import DataFrame
 
 from oddsmill import files
+from oddsmill.plans import history
 from oddsmill.queries import all_queries
+from oddsmill.queries.inputs import read_table
 from oddsmill.session import materialize, shared_folder, short_lived_scratch
 from tests.tables import settings
 
@@ -70,9 +72,25 @@ def test_filters_and_columns_reach_the_scan(plan):
     assert "struct<sport:string,game_id:string,updated_at:timestamp>" in plan("games_with_history")
 
 
-def test_only_html_goes_to_python_and_only_once(plan):
-    assert "Python" not in plan("schedule_games") + plan("scoreboard_odds")
+def test_html_goes_to_python_once_and_json_only_if_spark_left_it_unread(plan):
     assert plan("sportsbook_rows").count("ArrowEvalPython") == 1
+    for name, feed in (("schedule_games", "mlb_schedule"), ("scoreboard_odds", "nfl_scoreboard")):
+        (call,) = re.findall("ArrowEvalPython.*", plan(name))
+        assert f"isnull({feed}#" in call and "from_json" not in call
+
+
+@pytest.mark.parametrize(
+    "job", [history.line_change_history, history.line_reversals, history.line_intervals]
+)
+def test_a_sliced_history_plans_two_scans(spark, awkward_dir, tiny_slices, job):
+    sliced = plan_of(job(read_table(spark, awkward_dir, "odds")))
+    assert "_slice#" in sliced and sliced.count("FileScan") == 2
+
+
+@pytest.mark.parametrize("name", ["arbitrage_history", "provider_price_gaps", "provider_lead_lag"])
+def test_providers_are_compared_in_slices_of_a_busy_game(spark, awkward_dir, tiny_slices, name):
+    sliced = plan_of(QUERIES[name](spark, awkward_dir))
+    assert re.search("Exchange hashpartitioning.*_slice#", sliced)
 
 
 @pytest.mark.parametrize("name", ["view_summary", "odds_coverage", "provider_price_gaps"])

@@ -4,7 +4,7 @@ import pytest
 
 from oddsmill.queries import all_queries
 from oddsmill.queries.definitions import sql_definitions
-from tests.comparison import assert_matches_sql
+from tests.comparison import assert_matches_sql, assert_shape
 
 QUERIES = all_queries()
 DEFINITIONS = sql_definitions()
@@ -14,9 +14,13 @@ ROWS_WITHOUT_DATA = {"init_tables": 12, "view_summary": 10, "measure_stability":
 
 @pytest.mark.parametrize("name", DEFINITIONS)
 def test_query_matches_its_sql(spark, data_dir, name):
-    assert_matches_sql(QUERIES[name](spark, data_dir), data_dir, DEFINITIONS[name], name in SORTED)
+    result = QUERIES[name](spark, data_dir)
+    assert_matches_sql(result, data_dir, DEFINITIONS[name], name in SORTED, query=name)
 
 
 @pytest.mark.parametrize("name", QUERIES)
 def test_query_accepts_empty_tables(spark, empty_dir, name):
-    assert len(QUERIES[name](spark, empty_dir).collect()) == ROWS_WITHOUT_DATA.get(name, 0)
+    result = QUERIES[name](spark, empty_dir)
+    rows = result.collect()
+    assert len(rows) == ROWS_WITHOUT_DATA.get(name, 0)
+    assert_shape(name, result, rows)

@@ -1,22 +1,38 @@
 """The store survives stops and replays, and moves data without loss."""
 
+import re
+from datetime import datetime
 from pathlib import Path
+from unittest.mock import Mock
 
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from oddsmill.plans.refresh import refresh, refreshed_games
-from oddsmill.queries import storage
+from oddsmill import files
+from oddsmill.plans.refresh import current_lines, new_quotes, refresh, refreshed_games
+from oddsmill.queries import all_queries, storage
+from oddsmill.queries.definitions import sql_statement
 from oddsmill.queries.inputs import read_table, read_tables
+from oddsmill.schemas import PAYLOADS
+from oddsmill.session import materialize
+from oddsmill.sources.feeds import extract_records
+from oddsmill.sources.payloads import is_accepted
 from oddsmill.store import exports, writes
-from oddsmill.store.catalog import Store, init_tables, scan_table
-from oddsmill.store.table import MergedTable, Table
-from tests.comparison import assert_same_rows, records
+from oddsmill.store.catalog import Store, compact_store, init_tables, scan_table
+from oddsmill.store.table import ADDITIONS_PER_GATHERING, MergedTable, Table
+from tests import bodies
+from tests.comparison import assert_matches_sql, assert_same_rows, records
 from tests.plain_ingest import PlainIngest
 from tests.tables import at, frame, read_rows, stopping_at
 
 
+def scoreboards(spark, times: dict[int, datetime]):
+    capture = {"feed": "nfl_scoreboard", "body": bodies.SCOREBOARD}
+    rows = [capture | {"payload_id": number, "fetched_at": time} for number, time in times.items()]
+    return frame(spark, "payloads", rows)
+
+
 @pytest.fixture
 def store(spark, tmp_path, awkward_dir) -> Store:
     return init_tables(spark, str(tmp_path / "store"), start_from=awkward_dir)
@@ -48,17 +64,61 @@ def test_a_failed_write_leaves_the_table_as_it_was(spark, tmp_path):
 
 def test_a_named_batch_is_added_once_even_after_compaction(spark, tmp_path):
     table = Table(spark, str(tmp_path), spark.range(0).schema)
-    table.append(spark.range(1), "first")
+    table.append(spark.range(1), "stream-1")
     before = table.read()
-    table.append(spark.range(2), "second")
+    table.append(spark.range(2), "stream-2")
+    table.append(spark.range(4), "another-1")
     table.compact()
-    table.append(spark.range(2), "second")
-    assert (before.count(), table.read().count()) == (1, 3)
+    table.append(spark.range(2), "stream-2")
+    assert (before.count(), table.read().count()) == (1, 7)
     unused = table.unused_folders()
-    assert [folder.rpartition("-")[2] for folder in unused] == ["first"]
+    assert len(unused) == 3
     assert not any(folder in file for folder in unused for file in table.read().inputFiles())
 
 
+@pytest.mark.parametrize("is_merged", [False, True])
+def test_a_batch_costs_the_same_after_many(spark, tmp_path, monkeypatch, is_merged):
+    place = spark, str(tmp_path), spark.range(0).schema
+    merged = MergedTable(*place, rule=lambda rows: rows.distinct(), rewrite_every=32)
+    table, add = (merged, merged.merge) if is_merged else (Table(*place), Table(*place).append)
+    table.load(spark.range(-100_000, 0))
+    locate = Mock(wraps=files.locate)
+    monkeypatch.setattr(files, "locate", locate)
+    monkeypatch.setattr(files, "list_names", Mock(side_effect=AssertionError("folder listed")))
+    for number in range(40):
+        locate.reset_mock()
+        add(spark.range(number, number + 1, 1, 1), f"stream-{number}")
+        assert locate.call_count <= 10
+        assert len(table.manifest().writes) <= 2 * ADDITIONS_PER_GATHERING
+    assert sorted(row.id for row in table.read().where("id >= 0").collect()) == list(range(40))
+
+
+def test_the_newest_of_many_manifests_is_found_in_few_probes(monkeypatch):
+    for count in (0, 1, 15, 16, 17, 1_440, 525_600):
+        file_system = Mock(**{"exists.side_effect": lambda name, n=count: int(name[1:]) <= n})
+        monkeypatch.setattr(files, "locate", Mock(return_value=(file_system, Mock(suffix=str))))
+        assert files.count_numbered(None, "manifests") == count
+        assert file_system.exists.call_count <= 26
+
+
+def test_a_stopped_compaction_changes_nothing_and_later_writes_work(spark, store, awkward_dir):
+    writes.append_odds(store, read_table(spark, awkward_dir, "raw_quotes"))
+    writes.replace_games(store, read_table(spark, awkward_dir, "game_updates"))
+    before = {name: records(table.read()) for name, table in store.tables.items()}
+    with stopping_at("odds"):
+        compact_store(spark, store.root)
+    assert_same_rows(store.odds.read(), before["odds"])
+
+    assert len(compact_store(spark, store.root)) == 3
+    for name, table in store.tables.items():
+        assert len(table.manifest().writes) == 1
+        assert_same_rows(table.read(), before[name])
+    assert all("/snapshot_day=" in file for file in store.odds.read().inputFiles())
+    writes.append_odds(store, read_table(spark, awkward_dir, "raw_quotes"))
+    refresh(store, scoreboards(spark, {1: at()}), "nfl_scoreboard")
+    assert store.odds.read().count() == len(before["odds"]) + 1
+
+
 def test_small_batches_do_not_rewrite_a_large_table(spark, tmp_path):
     schema = spark.range(0).schema
     table = MergedTable(spark, str(tmp_path), schema, rule=lambda r: r.distinct(), rewrite_every=2)
@@ -90,30 +150,85 @@ def test_an_append_writes_only_new_rows_and_keeps_unreadable_text(spark, store):
 
 
 @pytest.mark.parametrize("rewrite_every", [1, 3])
-@pytest.mark.parametrize(
-    ("write", "batch", "table"),
-    [
-        (writes.insert_new_games, "game_updates", "games"),
-        (writes.replace_games, "game_updates", "games"),
-        (writes.upsert_player_stats, "stat_updates", "player_stats"),
-    ],
-)
-def test_merges_ignore_splits_and_replays(
-    spark, store, tmp_path, awkward_dir, write, batch, table, rewrite_every
-):
-    rows = read_rows(awkward_dir, batch)
-    write(store, frame(spark, batch, rows))
+def test_upserts_ignore_splits_and_replays(spark, store, tmp_path, awkward_dir, rewrite_every):
+    rows = read_rows(awkward_dir, "stat_updates")
+    writes.upsert_player_stats(store, frame(spark, "stat_updates", rows))
     root = init_tables(spark, str(tmp_path / "piecemeal"), start_from=awkward_dir).root
     piecemeal = Store(spark, root, rewrite_every)
     for part in (rows[200:], [], rows[:200], rows[100:]):
-        write(piecemeal, frame(spark, batch, part))
-    assert_same_rows(piecemeal.tables[table].read(), records(store.tables[table].read()))
+        writes.upsert_player_stats(piecemeal, frame(spark, "stat_updates", part))
+    assert_same_rows(piecemeal.player_stats.read(), records(store.player_stats.read()))
+
+
+@pytest.mark.parametrize("rewrite_every", [1, 3])
+def test_a_later_batch_is_later_whatever_its_times(spark, store, awkward_dir, rewrite_every):
+    store = Store(spark, store.root, rewrite_every)
+    expected = {(game["sport"], game["game_id"]): game for game in read_rows(awkward_dir, "games")}
+    rows = read_rows(awkward_dir, "game_updates")
+    for batch in (rows[200:], [], rows[:200], rows[:200]):
+        store.games.merge(frame(spark, "games", []))
+        writes.insert_new_games(store, frame(spark, "game_updates", batch))
+        writes.replace_games(store, frame(spark, "game_updates", batch))
+        for update in sorted(batch, key=lambda row: (row["fetched_at"], row["id"])):
+            key = update["sport"], update["game_id"]
+            if key[0] == "MLB" or key[0] == "NFL" and key not in expected:
+                expected[key] = update
+        assert_same_rows(read_table(spark, store.root, "games"), expected.values())
 
 
 def test_a_merge_leaves_the_other_sport_alone(spark, store, awkward_dir):
     football = records(scan_table(spark, store.root, "games", "NFL"))
     writes.replace_games(store, read_table(spark, awkward_dir, "game_updates"))
     assert_same_rows(scan_table(spark, store.root, "games", "NFL"), football)
+    assert {folder.name for folder in Path(store.games.path).glob("*/sport=*")} == {"sport=MLB"}
+
+
+def test_a_refresh_reads_only_its_own_days_and_shuffles_no_stored_odds(spark, store):
+    store.odds.load(store.odds.read())
+    times = {1: at("2025-10-12"), 2: at("2025-10-13"), 3: at("2025-10-17")}
+    refresh(store, scoreboards(spark, times), "nfl_scoreboard")
+    batch = extract_records(scoreboards(spark, {1: times[1], 4: times[3]}), "nfl_scoreboard")
+    unseen = new_quotes(store, materialize(batch.where(is_accepted()), "records"))
+
+    steps = unseen._jdf.queryExecution().executedPlan().toString().splitlines()
+    (scan,) = (n for n, step in enumerate(steps) if "FileScan" in step and "snapshot_day" in step)
+    days = re.search(r"PartitionFilters: \[snapshot_day#\d+ IN \((.*?)\)", steps[scan])[1]
+    assert sorted(days.split(",")) == ["2025-10-12", "2025-10-17"]
+    first_above = next(step for step in steps[scan::-1] if re.search("Join|Exchange", step))
+    assert re.search("BroadcastHashJoin.*LeftSemi", first_above)
+    assert [row.payload_id for row in unseen.collect()] == [4]
+
+
+def test_all_readers_of_a_store_break_ties_by_the_order_of_writes(spark, tmp_path, tiny_slices):
+    def baseball_page(total: str) -> str:
+        return bodies.SPORTSBOOK.replace("47.5", total)
+
+    # In both sports the payload that is applied last has the smaller id.
+    captures = [
+        (2, "nfl_sportsbook", at(), bodies.SPORTSBOOK),
+        (1, "nfl_scoreboard", at(), bodies.SCOREBOARD),
+        *[(n, "mlb_sportsbook", at(seconds=0.25), baseball_page("8.5")) for n in range(4, 90)],
+        (3, "mlb_sportsbook", at(seconds=0.75), baseball_page("9.5")),
+    ]
+    store = init_tables(spark, str(tmp_path))
+    refresh(store, frame(spark, "payloads", [dict(zip(PAYLOADS.names, row)) for row in captures]))
+
+    def shown(query: str, *columns: str) -> set[tuple]:
+        return set(map(tuple, all_queries()[query](spark, store.root).select(*columns).collect()))
+
+    newest = {(47.5, -300), (9.5, -310)}
+    current = current_lines(store).collect()
+    assert {(row.over_under, row.moneyline_home) for row in current} == newest
+    for query in ("latest_odds", "daily_boards"):
+        assert shown(query, "over_under", "moneyline_home") == newest
+    assert shown("nfl_board", "moneyline_home") == {("-300",)}
+    assert shown("mlb_board", "total") == {("9.5",)}
+    assert shown("line_change_history", "old_value", "new_value") == {("8.5", "9.5")}
+    assert shown("line_movement_report", "old_value", "new_value") == {
+        ("8.5", "9.5"),
+        ("-310", "-300"),
+        ("+7 | 47.5", "BIR -7"),
+    }
 
 
 def test_a_stopped_refresh_is_completed_by_the_next(spark, store, awkward_dir):
@@ -127,11 +242,24 @@ def test_a_stopped_refresh_is_completed_by_the_next(spark, store, awkward_dir):
     assert_same_rows(refreshed_games(store), plain.refreshed_games())
     assert_same_rows(store.rejected_records.read(), plain.rejected)
     odds, batters = read_tables(spark, store.root, "odds", "player_stats")
-    assert_same_rows(odds.drop("id"), plain.odds)
+    assert_same_rows(odds.drop("id", "write_order"), plain.odds)
     assert_same_rows(batters.drop("id"), plain.player_stats())
     assert odds.select("id").distinct().count() == len(plain.odds)
 
 
+@pytest.mark.parametrize(
+    "name",
+    [
+        *("arbitrage_history", "best_prices", "pitcher_change_impact", "provider_price_gaps"),
+        *("scan_table", "settle_closing_lines", "signal_backtest", "stale_quotes", "total_spikes"),
+    ],
+)
+def test_a_store_gives_what_plain_tables_give(spark, store, awkward_dir, tiny_slices, name):
+    for table in ("game_updates", "bet_shares", "results"):
+        Path(store.root, f"{table}.parquet").symlink_to(f"{awkward_dir}/{table}.parquet")
+    assert_matches_sql(all_queries()[name](spark, store.root), awkward_dir, sql_statement(name))
+
+
 def test_csv_round_trip_is_exact(spark, tmp_path, awkward_dir):
     texts = ["", " ", '"', '""', '","', "a\nb", "a\r\nb\r", "\n", "#", "\\", '\\"', "\\N", "null"]
     games = read_rows(awkward_dir, "games")
@@ -143,7 +271,7 @@ def test_csv_round_trip_is_exact(spark, tmp_path, awkward_dir):
     exports.export_tables(frame(spark, "games", games), frame(spark, "odds", odds), folder)
     assert exports.import_exports(Store(spark, root), folder).isEmpty()
     assert_same_rows(read_table(spark, root, "games"), games)
-    assert_same_rows(read_table(spark, root, "odds"), odds)
+    assert_same_rows(read_table(spark, root, "odds").drop("write_order"), odds)
 
 
 def write_export(folder: Path, odds_lines: list[str], stated_odds: int) -> str:
