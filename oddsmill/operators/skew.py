@@ -25,10 +25,15 @@ SAMPLES_PER_SLICE = 16
 _LANE = "_lane"
 
 
-def slice_sample(rows: DataFrame, total: int | None = None) -> DataFrame | None:
-    """About `SAMPLES_PER_SLICE` rows for each slice's worth; None if all rows fit one slice."""
+def slice_sample(
+    rows: DataFrame, total: int | None = None, least_rows: int = MIN_SLICE_ROWS
+) -> DataFrame | None:
+    """About `SAMPLES_PER_SLICE` rows for each slice's worth; None if all rows fit one slice.
+
+    A slice has at least `least_rows` rows. Give fewer where each row is large or costs much work.
+    """
     total = rows.count() if total is None else total
-    by_default = max(MIN_SLICE_ROWS, total // (SLICES_PER_PARTITION * shuffle_partitions(rows)))
+    by_default = max(least_rows, total // (SLICES_PER_PARTITION * shuffle_partitions(rows)))
     wanted = rows.sparkSession.conf.get(SLICE_ROWS_SETTING, str(by_default))
     slice_rows = max(int(wanted), total / MAX_SLICES, SAMPLES_PER_SLICE)
     if total <= slice_rows:
@@ -41,9 +46,11 @@ def attach_bounded(rows: DataFrame, bounded: DataFrame, match: Column) -> DataFr
     return rows.join(F.broadcast(bounded), match == F.col("_match"), "left").drop("_match")
 
 
-def busy_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame | None:
+def busy_keys(
+    rows: DataFrame, key: Sequence[str], least_rows: int = MIN_SLICE_ROWS
+) -> DataFrame | None:
     """The hash of each key that fills several slices, and that number as `_lanes`."""
-    sample = slice_sample(rows.select(*key))
+    sample = slice_sample(rows.select(*key), least_rows=least_rows)
     if sample is None:
         return None
     busy = (
@@ -61,6 +68,7 @@ def spread_busy_keys(
     key: Sequence[str],
     salt: str,
     like: DataFrame | None = None,
+    least_rows: int = MIN_SLICE_ROWS,
 ) -> tuple[DataFrame, DataFrame, list[str]]:
     """Both sides and a finer key on which they meet without crowding any task.
 
@@ -68,7 +76,7 @@ def spread_busy_keys(
     that key's lookup rows are repeated. Busy keys are sought in `like`, if that is cheaper to read
     than `facts`.
     """
-    busy = busy_keys(facts if like is None else like, key)
+    busy = busy_keys(facts if like is None else like, key, least_rows)
     if busy is None:
         return facts, lookup, list(key)
     lanes = F.coalesce("_lanes", F.lit(1))
@@ -91,6 +99,7 @@ def salted_join(
     salt: str,
     how: str = "inner",
     like: DataFrame | None = None,
+    least_rows: int = MIN_SLICE_ROWS,
 ) -> DataFrame:
     """Inner or left join of many `facts` per key to few `lookup` rows per key.
 
@@ -98,5 +107,5 @@ def salted_join(
     Adaptive execution alone would not split them when an aggregation shares the join's shuffle.
     """
     if not _fits_broadcast(lookup):
-        facts, lookup, key = spread_busy_keys(facts, lookup, key, salt, like)
+        facts, lookup, key = spread_busy_keys(facts, lookup, key, salt, like, least_rows)
     return facts.join(lookup, list(key), how).drop(_LANE)
