@@ -77,7 +77,7 @@ def exact_duplicates(docs: DataFrame, spare_bits: int = 10) -> DataFrame:
 
 
 def _verify(suspects: DataFrame) -> DataFrame:
-    """Group the suspects by their bytes. Each task reduces a group to one row before the shuffle."""
+    """Group the suspects by their bytes. Each task reduces a group to one row at first."""
     preference = F.struct(-F.col("n_chars"), F.col("doc_id").isNull(), "doc_id")
     groups = suspects.groupBy("digest", F.col("suspect").alias("group_text")).agg(
         F.min(preference)["doc_id"].alias("keep_id"), F.count("*").alias("group_size")

@@ -185,8 +185,9 @@ def _fit_weights(sample: DataFrame, idf: np.ndarray, classes: int, ftrl: Ftrl) -
 
     learners = max(1, math.ceil(sample.count() / _ROWS_PER_LEARNER))
     turn = F.xxhash64("doc_id", F.lit("turn"))
+    vector = "features array<int>, values array<float>"
     mixed = (
-        map_texts(sample, vectorise, "features array<int>, values array<float>", ["doc_id", "label"])
+        map_texts(sample, vectorise, vector, ["doc_id", "label"])
         .withColumns({"turn": turn, "learner": F.pmod(turn, F.lit(learners))})
         .repartition(learners, "learner")
         .groupBy("learner")
@@ -214,7 +215,8 @@ def _follow_the_leader(examples: pa.Table, classes: int, ftrl: Ftrl) -> np.ndarr
             error[label.as_py()] -= 1
             gradient = np.outer(values, error)
             n[features] = grown = own_n + gradient * gradient
-            z[features] = own_z + gradient - (np.sqrt(grown) - np.sqrt(own_n)) / ftrl.alpha * weights
+            sigma = (np.sqrt(grown) - np.sqrt(own_n)) / ftrl.alpha
+            z[features] = own_z + gradient - sigma * weights
     return state
 
 

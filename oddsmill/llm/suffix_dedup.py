@@ -156,7 +156,7 @@ def _repeated_spans(stretches: DataFrame, anchoring: Anchoring) -> DataFrame:
 
 
 def _core(anchoring: Anchoring, width: int) -> Column:
-    """The hash of the bytes that all windows share whose anchor lies in one band of `width` places."""
+    """The hash of what all windows share whose anchor lies in one band of `width` places."""
     nearest = F.col("lead") - F.col("lead") % width
     farthest = F.least(nearest + width, F.lit(anchoring.places)) - 1
     start, size = F.col("lead") - nearest + 1, anchoring.match_bytes - (farthest - nearest)

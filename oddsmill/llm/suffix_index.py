@@ -52,7 +52,7 @@ _LEVEL = "shard long, prefix binary, address long"
 
 @dataclass(frozen=True)
 class Level:
-    """The suffix array of `batches` batches. Rows without a prefix are its newest batch's matches."""
+    """The suffix array of `batches` batches. Rows without a prefix are the last one's matches."""
 
     batches: int
     shards: Shelf
@@ -100,7 +100,7 @@ class SuffixIndex:
         suffixes = batch.select("address", "text").mapInArrow(
             partial(_list_suffixes, self.anchoring), "prefix binary, address long"
         )
-        home = F.when(F.col("prefix").isNull(), F.xxhash64("address")).otherwise(F.xxhash64("prefix"))
+        home = F.when(F.isnull("prefix"), F.xxhash64("address")).otherwise(F.xxhash64("prefix"))
         # A shard that gets no new suffix must be merged all the same.
         every_shard = spark.range(self.shards, numPartitions=1).toDF("shard")
         merged = (
@@ -122,7 +122,7 @@ def addresses_of(slab: pa.RecordBatch, offsets: np.ndarray, positions: np.ndarra
 
 
 def _store(docs: DataFrame, keep: Sequence[str], first_block: int) -> DataFrame:
-    """Write `text`, the other columns as the struct `kept`, and `n_bytes`, `block` and `address`."""
+    """Write `text`, the other columns as the struct `kept`, `n_bytes`, `block` and `address`."""
     rows = select_texts(docs, keep).select(F.struct(*keep).alias("kept"), "text")
 
     def address(batches: Batches) -> Batches:
@@ -135,7 +135,8 @@ def _store(docs: DataFrame, keep: Sequence[str], first_block: int) -> DataFrame:
             added = [sizes, np.full(len(slab), block), (block << POSITION_BITS) + offsets[:-1]]
             yield pa.record_batch([*slab.columns, *added], schema.names)
 
-    schema = StructType([*rows.schema, *StructType.fromDDL("n_bytes long, block long, address long")])
+    place = StructType.fromDDL("n_bytes long, block long, address long")
+    schema = StructType([*rows.schema, *place])
     folder = scratch_folder(docs.sparkSession, "suffix-texts")
     writer = rows.mapInArrow(address, schema).write.option("parquet.block.size", 1 << 23)
     writer.parquet(folder, compression="zstd")
@@ -143,7 +144,7 @@ def _store(docs: DataFrame, keep: Sequence[str], first_block: int) -> DataFrame:
 
 
 def _sort_suffixes(prefixes: np.ndarray, addresses: np.ndarray) -> tuple[np.ndarray, ...]:
-    """The distinct prefixes in order, an address for each, and the addresses that share a prefix."""
+    """The distinct prefixes in order, an address for each, and the addresses that share one."""
     order = np.argsort(prefixes, kind="stable")
     prefixes, addresses = prefixes[order], addresses[order]
     first = run_starts(prefixes)

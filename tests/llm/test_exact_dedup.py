@@ -18,7 +18,8 @@ from tests.llm.corpus import ODD_TEXTS, assert_rows, documents, prose
 def plain_duplicates(rows: list[tuple]) -> list[tuple]:
     groups = defaultdict(list)
     for doc_id, text in rows:
-        groups[re.sub("[ \t-\r]", "", text or "")].append((-len(text or ""), doc_id is None, doc_id))
+        text = text or ""
+        groups[re.sub("[ \t-\r]", "", text)].append((-len(text), doc_id is None, doc_id))
     return [
         (doc_id, keep_id, len(group), doc_id == keep_id, hashlib.sha256(bare.encode()).hexdigest())
         for bare, group in groups.items()
@@ -63,7 +64,8 @@ def test_equal_digests_of_different_bytes_stay_apart(spark):
 
 def test_a_row_without_an_answer_is_a_suspect(tmp_path):
     inbox = Shelf(str(tmp_path), "sender", pa.schema({"message": pa.binary()}))
-    [screened] = exact_dedup._screen(20, inbox, 0, [pa.record_batch({"doc_id": [1], "text": ["a b"]})])
+    rows = pa.record_batch({"doc_id": [1], "text": ["a b"]})
+    (screened,) = exact_dedup._screen(20, inbox, 0, [rows])
     assert screened["suspect"].to_pylist() == [b"ab"]
 
 
