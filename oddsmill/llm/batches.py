@@ -16,6 +16,8 @@ Batches = Iterator[pa.RecordBatch]
 SLAB_BYTES = 1 << 18
 # Every row counts as this much more than its text, which also bounds the rows of a slab.
 _ROW_BYTES = 64
+# A row stands for a whole text, so a group of copies is worth spreading in slices this small.
+LEAST_SLICE_ROWS = 64
 
 
 def select_texts(docs: DataFrame, keep: Sequence[str] = ("doc_id",)) -> DataFrame:

@@ -17,7 +17,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from oddsmill.llm.batches import Batches, map_texts, run_starts
+from oddsmill.llm.batches import LEAST_SLICE_ROWS, Batches, map_texts, run_starts
 from oddsmill.operators.components import connected_components
 from oddsmill.operators.frames import shuffle_partitions
 from oddsmill.operators.skew import salted_join
@@ -58,8 +58,9 @@ def near_duplicate_groups(
         "members",
     )
     names = members.groupBy("component").agg(F.min("first_id").alias("component_id"))
-    named = salted_join(members, names, ["component"], salt="fingerprint")
-    return salted_join(prints, named, ["fingerprint"], salt="doc_id").select(
+    attach = partial(salted_join, least_rows=LEAST_SLICE_ROWS)
+    named = attach(members, names, ["component"], salt="fingerprint")
+    return attach(prints, named, ["fingerprint"], salt="doc_id").select(
         "doc_id", F.format_string("%016x", "fingerprint").alias("fingerprint"), "component_id"
     )
 
