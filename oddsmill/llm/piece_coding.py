@@ -1,7 +1,7 @@
 """SentencePiece encoding and decoding, with long documents shared among tasks by a max-plus scan.
 
 The best segmentation is the heaviest path through the lattice of vocabulary matches. At a chunk's
-boundary a path's state is how many bytes of an unfinished piece lie behind it. So:
+boundary a path's state is the match that covers the next byte. So:
 
 1. Each chunk, on its own, yields a matrix of the best score from every entry state to every exit.
 2. An associative scan of the matrices, in the algebra of max and plus, gives the best score of each
@@ -13,7 +13,6 @@ A document of one chunk has both states given and needs only the last step.
 
 from collections.abc import Sequence
 from functools import partial
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -23,12 +22,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from oddsmill.llm.batches import Batches, bounded_slices, list_array, map_texts, slabs, utf8
-from oddsmill.llm.vocabulary import Vocabulary, nodes
+from oddsmill.llm.transfer import best_states, transfer_matrix
+from oddsmill.llm.viterbi import LONG_RUN_BYTES, best_pieces, improve_short_runs
+from oddsmill.llm.vocabulary import NO_PIECE, Vocabulary, nodes
 from oddsmill.session import materialize
 
 CHUNK_BYTES = 1 << 15
 _SLAB_BYTES = 1 << 20
-_CHUNK = pa.struct({"lead": pa.int32(), "text": pa.binary()})
+# A chunk is the bytes of `text` from `start` up to `stop`. The rest is what a piece can reach.
+_CHUNK = pa.struct({"start": pa.int32(), "stop": pa.int32(), "text": pa.binary()})
+_TRANSFER = "document long, chunk int, scores binary, ties binary, overhangs binary"
 
 
 def encode(
@@ -87,31 +90,26 @@ def decode(
 
 
 def _encode_in_chunks(docs: DataFrame, vocabulary: Vocabulary, chunk_bytes: int) -> DataFrame:
-    states = int(vocabulary.lengths.max())
+    reach = int(vocabulary.lengths.max())
 
     def split(texts: list[bytes]) -> list[pa.Array]:
-        chunks = [_chunks(text, chunk_bytes, states) for text in vocabulary.normalise(texts)]
+        chunks = [_chunks(text, chunk_bytes, reach) for text in vocabulary.normalise(texts)]
         return [pa.array(chunks, pa.list_(_CHUNK))]
 
-    def choose_states(matrices: pa.Table) -> pa.Table:
-        return _boundary_states(matrices.sort_by("chunk"), states)
-
     # Stored, so that a document keeps its number when a task is run again.
     chunks = materialize(
-        map_texts(docs, split, "chunks array<struct<lead: int, text: binary>>", ["kept"])
+        map_texts(docs, split, "parts array<struct<start: int, stop: int, text: binary>>", ["kept"])
         .withColumn("document", F.monotonically_increasing_id())
-        .select("document", "kept", F.posexplode("chunks").alias("chunk", "part"))
-        .select("document", "chunk", "part.*", F.when(F.col("chunk") == 0, F.col("kept")))
-        .toDF("document", "chunk", "lead", "text", "kept"),
+        .select("document", "kept", F.posexplode("parts").alias("chunk", "part"))
+        .withColumn("kept", F.when(F.col("chunk") == 0, F.col("kept")))
+        .select("document", "chunk", "part.*", "kept"),
         "chunks",
     )
     spread = chunks.drop("kept").repartition("document", "chunk")
     boundaries = (
-        spread.mapInArrow(
-            partial(_transfers, vocabulary), "document long, chunk int, scores binary, ties binary"
-        )
+        spread.mapInArrow(partial(_transfers, vocabulary), _TRANSFER)
         .groupBy("document")
-        .applyInArrow(choose_states, "document long, chunk int, entry long, exit long")
+        .applyInArrow(_boundaries, "document long, chunk int, entry long, exit long")
     )
     traced = spread.join(boundaries, ["document", "chunk"]).mapInArrow(
         partial(_trace_chunks, vocabulary), "document long, chunk int, ids array<int>"
@@ -127,87 +125,42 @@ def _encode_in_chunks(docs: DataFrame, vocabulary: Vocabulary, chunk_bytes: int)
     return whole.join(heads, "document").select("kept.*", "ids")
 
 
-def _chunks(text: bytes, size: int, states: int) -> list[dict]:
-    """The text in chunks, each led by as many earlier bytes as a piece could bring along."""
-    return [
-        {"lead": (lead := min(start, states - 1)), "text": text[start - lead : start + size]}
-        for start in range(0, max(len(text), 1), size)
-    ]
+def _chunks(text: bytes, size: int, reach: int) -> list[tuple[int, int, bytes]]:
+    chunks = []
+    for start in range(0, max(len(text), 1), size):
+        begin, stop = max(start - reach, 0), min(start + size, len(text))
+        chunks.append((start - begin, stop - begin, text[begin : stop + reach]))
+    return chunks
 
 
 def _transfers(vocabulary: Vocabulary, batches: Batches) -> Batches:
     for slab in slabs(batches, _SLAB_BYTES):
-        chunks = zip(utf8(slab), slab["lead"].to_pylist())
-        matrices = zip(*(transfer_matrix(vocabulary, text, lead) for text, lead in chunks))
-        packed = [[matrix.tobytes() for matrix in column] for column in matrices]
-        names = ["document", "chunk", "scores", "ties"]
+        found = [
+            transfer_matrix(vocabulary, row["text"], row["start"], row["stop"])
+            for row in slab.to_pylist()
+        ]
+        packed = [[part.astype(float).tobytes() for part in column] for column in zip(*found)]
+        names = ["document", "chunk", "scores", "ties", "overhangs"]
         yield pa.record_batch([slab["document"], slab["chunk"], *packed], names)
 
 
-def transfer_matrix(vocabulary: Vocabulary, text: bytes, lead: int) -> tuple[np.ndarray, ...]:
-    """By entry and exit state: the best score, and the entry's place in the order that breaks ties.
-
-    The scores are known up to a common constant. What lies between two positions that no piece
-    crosses adds the same to every path, and is therefore skipped.
-    """
-    entries = np.arange(vocabulary.lengths.max())
-    cuts = np.flatnonzero(vocabulary.cuts(np.frombuffer(text, np.uint8)))
-    cuts = cuts[(cuts >= lead) & (cuts <= len(text) - len(entries))]
-    parts = [text[: cuts[0]], text[cuts[-1] :]] if len(cuts) else [text]
-    # Rows are positions, with room in front for the states that lie before a short text.
-    best = np.full((len(entries) + sum(map(len, parts)), len(entries)), -np.inf)
-    ties = np.zeros(best.shape, np.int16)
-    boundary = len(entries) - 1 + lead
-    best[boundary - entries, entries] = 0
-    for end, pieces in enumerate(chain(*map(vocabulary.matches, parts)), len(entries)):
-        if end > boundary:
-            starts = end - vocabulary.lengths[pieces]
-            scores = best[starts] + vocabulary.scores[pieces, None]
-            start = starts[scores.argmax(axis=0)]
-            best[end] = scores.max(axis=0)
-            ties[end] = np.lexsort((ties[start, entries], start)).argsort()
-    scores = best[-1 - entries].T
-    return scores - scores.max(), ties[-1 - entries].T
-
-
-def max_plus_scan(matrices: np.ndarray, start: np.ndarray) -> np.ndarray:
-    """The vector that enters each matrix, if `start` enters the first.
-
-    Neighbours are multiplied in pairs and the scan is repeated on the products (Blelloch, 1990).
-    """
-    if len(matrices) == 1:
-        return start[None]
-    left, right = matrices[:-1:2], matrices[1::2]
-    products = matrices[::2].copy()
-    paired = products[: len(right)]
-    paired[:] = -np.inf
-    for via in range(len(start)):
-        np.maximum(paired, left[:, :, via, None] + right[:, None, via], out=paired)
-    vectors = np.repeat(max_plus_scan(products, start), 2, axis=0)[: len(matrices)]
-    vectors[1::2] = (vectors[1::2, :, None] + left).max(axis=1)
-    return vectors
-
-
-def _boundary_states(chunks: pa.Table, states: int) -> pa.Table:
-    """The states in which one document's best path enters and leaves each chunk."""
+def _boundaries(chunks: pa.Table) -> pa.Table:
+    """How far before each chunk's start, and before its stop, a document's best path has a node."""
+    chunks = chunks.sort_by("chunk")
+    overhangs = [np.frombuffer(packed) for packed in utf8(chunks, "overhangs")]
     scores, ties = (
-        np.frombuffer(b"".join(utf8(chunks, name)), kind).reshape(-1, states, states)
-        for name, kind in (("scores", float), ("ties", np.int16))
+        [np.frombuffer(m).reshape(len(entries), -1) for m, entries in zip(packed, overhangs)]
+        for packed in (utf8(chunks, "scores"), utf8(chunks, "ties"))
     )
-    entering = max_plus_scan(scores, np.where(np.arange(states), -np.inf, 0))
-    path = np.zeros(len(chunks) + 1, np.int64)
-    for chunk in reversed(range(len(chunks))):
-        leaves = path[chunk + 1]
-        total = entering[chunk] + scores[chunk, :, leaves]
-        path[chunk] = np.lexsort((ties[chunk, :, leaves], -total))[0]
-    columns = [chunks["document"], chunks["chunk"], path[:-1], path[1:]]
+    entry = [int(own[state]) for own, state in zip(overhangs, best_states(scores, ties))]
+    columns = [chunks["document"], chunks["chunk"], entry, [*entry[1:], 0]]
     return pa.table(columns, ["document", "chunk", "entry", "exit"])
 
 
 def _trace_chunks(vocabulary: Vocabulary, batches: Batches) -> Batches:
     for slab in slabs(batches, _SLAB_BYTES):
         stretches = [
-            row["text"][row["lead"] - row["entry"] : len(row["text"]) - row["exit"]]
+            row["text"][row["start"] - row["entry"] : row["stop"] - row["exit"]]
             for row in slab.to_pylist()
         ]
         ids = _best_paths(vocabulary, stretches)
@@ -218,16 +171,14 @@ def _best_paths(vocabulary: Vocabulary, normalised: list[bytes]) -> pa.ListArray
     """The ids of each text's best path: Viterbi and its backtrace, on all runs side by side."""
     runs = vocabulary.runs(normalised)
     first, last = nodes(runs.distinct)
-    best = np.full(last.max(initial=0) + 1, -np.inf)
-    best[first] = 0
-    arriving = np.full(len(best), -1, np.int32)
-    for ends, pieces in vocabulary.matches_abreast(runs.distinct):
-        scores = best.take(ends - vocabulary.lengths.take(pieces)) + vocabulary.scores.take(pieces)
-        wins = np.flatnonzero(scores > best.take(ends))
-        won = ends.take(wins)
-        best[won], arriving[won] = scores.take(wins), pieces.take(wins)
-
-    ends_token = np.zeros(len(best), bool)
+    arriving = np.full(last.max(initial=0) + 1, NO_PIECE, np.int32)
+    for _, ends, pieces in improve_short_runs(vocabulary, runs.distinct):
+        arriving[ends] = pieces
+    for run in np.flatnonzero(last - first > LONG_RUN_BYTES):
+        pieces = best_pieces(vocabulary, runs.distinct[run].as_py())
+        arriving[first[run] + 1 : last[run] + 1] = list(pieces)
+
+    ends_token = np.zeros(len(arriving), bool)
     node, before_unknown = last, np.zeros(len(last), bool)
     while len(node):
         pieces = arriving.take(node)

@@ -1,8 +1,7 @@
 """Token counts by a Viterbi pass that keeps no tokens.
 
-An Aho-Corasick automaton lists the vocabulary's matches. Each position carries only the best score
-so far and the number of pieces behind it. Matches arrive longest first and only a better score
-replaces one, which is SentencePiece's rule for ties. Nothing is traced back or shuffled.
+An Aho-Corasick automaton lists the vocabulary's matches. Each position carries its best score so
+far and the number of tokens behind that score. Nothing is traced back or shuffled.
 """
 
 from collections import deque
@@ -10,15 +9,13 @@ from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from oddsmill.llm.batches import map_texts, offsets_of
+from oddsmill.llm.viterbi import LONG_RUN_BYTES, best_pieces, improve_short_runs
 from oddsmill.llm.vocabulary import Vocabulary, nodes
 
 _SLAB_BYTES = 1 << 20
-# Runs beyond this length are too few to be worth stepping through side by side.
-_LONG_RUN_BYTES = 128
 
 
 def count_tokens(
@@ -26,52 +23,34 @@ def count_tokens(
 ) -> DataFrame:
     """For every row, repeated or not: the columns `keep` and `n_tokens`.
 
-    That is the length of the whole text's unigram segmentation, without special tokens. Null and
-    empty texts have none.
+    That is how many ids the tokenizer gives the whole text, without special tokens. Null and empty
+    texts have none. Unknown pieces in a row are one token.
     """
 
     def kernel(texts: list[bytes]) -> list[np.ndarray]:
         runs = vocabulary.runs(vocabulary.normalise(texts))
-        is_long = pc.binary_length(runs.distinct).to_numpy() > _LONG_RUN_BYTES
-        counts = np.zeros(len(is_long), np.int64)
-        counts[~is_long] = _count_abreast(vocabulary, runs.distinct.filter(~is_long))
-        counts[is_long] = [_count(vocabulary, run.as_py()) for run in runs.distinct.filter(is_long)]
+        counts = _count_runs(vocabulary, runs.distinct)
         return [np.diff(offsets_of(counts.take(runs.sequence))[runs.offsets])]
 
     return map_texts(docs, kernel, "n_tokens long", keep, _SLAB_BYTES)
 
 
-def _tally(before: int | np.ndarray, unknown: bool | np.ndarray) -> int | np.ndarray:
-    """Add a piece to a tally: twice the tokens so far, less one while an unknown one is open.
-
-    An unknown piece that follows another adds nothing, because the two are one token.
-    """
-    return (before + 3 - 2 * (before & unknown) & ~1) - unknown
-
-
-def _count_abreast(vocabulary: Vocabulary, runs: pa.Array) -> np.ndarray:
+def _count_runs(vocabulary: Vocabulary, runs: pa.Array) -> np.ndarray:
     first, last = nodes(runs)
-    best = np.full(last.max(initial=0) + 1, -np.inf)
-    best[first] = 0
-    tallies = np.zeros(len(best), np.int16)
-    unknown = vocabulary.ids == vocabulary.unknown_id
-    for ends, pieces in vocabulary.matches_abreast(runs):
-        starts = ends - vocabulary.lengths.take(pieces)
-        scores = best.take(starts) + vocabulary.scores.take(pieces)
-        wins = np.flatnonzero(scores > best.take(ends))
-        won = ends.take(wins)
-        best[won] = scores.take(wins)
-        tallies[won] = _tally(tallies.take(starts.take(wins)), unknown.take(pieces.take(wins)))
-    return (tallies[last] + 1) // 2
-
-
-def _count(vocabulary: Vocabulary, run: bytes) -> int:
-    """The same pass over one run of any length, remembering only as far back as a piece reaches."""
-    length, score = vocabulary.lengths.item, vocabulary.scores.item
-    recent = deque([(0.0, 0)], maxlen=int(vocabulary.lengths.max()))
-    for pieces in vocabulary.matches(run):
-        piece = max(pieces, key=lambda piece: recent[-length(piece)][0] + score(piece))
-        best, tally = recent[-length(piece)]
+    counts = np.zeros(last.max(initial=0) + 1, np.int32)
+    ends_unknown = np.zeros(len(counts), bool)
+    for starts, ends, pieces in improve_short_runs(vocabulary, runs):
+        ends_unknown[ends] = unknown = vocabulary.ids.take(pieces) == vocabulary.unknown_id
+        counts[ends] = counts.take(starts) + ~(unknown & ends_unknown.take(starts))
+    for run in np.flatnonzero(last - first > LONG_RUN_BYTES):
+        counts[last[run]] = _count_long_run(vocabulary, runs[run].as_py())
+    return counts[last]
+
+
+def _count_long_run(vocabulary: Vocabulary, run: bytes) -> int:
+    recent = deque([(0, False)], maxlen=int(vocabulary.lengths.max()))
+    for piece in best_pieces(vocabulary, run):
+        count, after_unknown = recent[-vocabulary.lengths.item(piece)]
         unknown = vocabulary.ids.item(piece) == vocabulary.unknown_id
-        recent.append((best + score(piece), _tally(tally, unknown)))
-    return (recent[-1][1] + 1) // 2
+        recent.append((count + (not (unknown and after_unknown)), unknown))
+    return recent[-1][0]

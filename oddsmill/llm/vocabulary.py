@@ -1,12 +1,13 @@
 """A SentencePiece model's pieces and scores as an Aho-Corasick automaton over UTF-8 bytes.
 
-Texts are segmented by SentencePiece's unigram rule: the pieces with the greatest sum of scores, and
-of equal sums the one whose last piece is longest, and so on backwards. Sums are exact, whereas
-SentencePiece rounds them to single precision as they grow. A model that was built for BPE is read
-the same way. Its ids then decode to the same text but need not be those that its merges give.
+A unigram model segments a text into the pieces with the greatest sum of scores. Of equal sums the
+one whose last piece is longest wins, and so on backwards. Sums are exact here, whereas
+SentencePiece rounds them to single precision as they grow. In a BPE model all pieces score alike,
+and its `MergeRule` leaves only one path. User-defined symbols get no special treatment.
 """
 
 import os
+import pickle
 from collections.abc import Iterator
 from itertools import groupby
 from pathlib import Path
@@ -14,14 +15,19 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import zstandard
+from pyspark import cloudpickle
 from sentencepiece import SentencePieceProcessor
 
 from oddsmill.llm.batches import binary_array, concatenate, flat_bytes
+from oddsmill.llm.merge_rule import MergeRule
 
 DEFAULT_MODEL = "piece_bpe_32k.model"
-# How SentencePiece writes a space, and how far below its worst piece it scores an unknown character.
+# How SentencePiece writes a space, and how far an unknown character scores below any piece.
 SPACE_MARK = "▁"
 UNKNOWN_PENALTY = 10.0
+# The number of the piece before the first one.
+NO_PIECE = -1
 
 
 class Runs(NamedTuple):
@@ -45,31 +51,36 @@ class Vocabulary:
     def __init__(self, model: bytes):
         self.processor = sp = SentencePieceProcessor(model_proto=model)
         special = (sp.is_control, sp.is_unknown, sp.is_unused, sp.is_byte)
-        pieces = {
-            sp.id_to_piece(i).replace(SPACE_MARK, " ").encode(): (i, sp.get_score(i))
-            for i in range(len(sp))
-            if not any(test(i) for test in special)
-        }
-        unknown = min(score for _, score in pieces.values()) - UNKNOWN_PENALTY
-        loose = [byte for byte in range(256) if bytes([byte]) not in pieces]
-        for byte in loose:
-            continues = byte & 0xC0 == 0x80
-            pieces[bytes([byte])] = (sp.piece_to_id(f"<0x{byte:02X}>"), 0 if continues else unknown)
-
-        self.spellings = list(pieces)
-        self.ids = np.array([piece_id for piece_id, _ in pieces.values()], np.int32)
-        self.scores = np.array([score for _, score in pieces.values()], float)
-        self.lengths = np.array([len(spelling) for spelling in pieces])
+        ids = [i for i in range(len(sp)) if not any(test(i) for test in special)]
+        texts = [sp.id_to_piece(i).replace(SPACE_MARK, " ") for i in ids]
+        scores = [sp.get_score(i) for i in ids]
+        loose = sorted(set(range(256)) - {ord(text) for text in texts if len(text.encode()) == 1})
+        self.rule = None
+        if not _is_unigram(sp):
+            self.rule, scores = MergeRule(texts + [""] * len(loose), scores), [0.0] * len(ids)
+        unknown = min(scores) - UNKNOWN_PENALTY
+
+        self.spellings = [text.encode() for text in texts] + [bytes([byte]) for byte in loose]
+        self.ids = np.array(ids + [sp.piece_to_id(f"<0x{byte:02X}>") for byte in loose], np.int32)
+        self.scores = np.array(scores + [0.0 if byte & 0xC0 == 0x80 else unknown for byte in loose])
+        self.lengths = np.array([len(spelling) for spelling in self.spellings])
         self.unknown_id = sp.unk_id()
         self._build_automaton()
 
         self._inseparable = np.zeros((256, 256), bool)
-        for spelling in pieces:
+        for spelling in self.spellings:
             self._inseparable[list(spelling[:-1]), list(spelling[1:])] = True
         if self.unknown_id in self.ids:
             # Without byte fallback, neighbouring unknown characters are one token.
             self._inseparable[np.ix_(loose, loose)] = True
 
+    def __getstate__(self) -> bytes:
+        """The automaton's rows are much alike, so it travels to the tasks compressed."""
+        return zstandard.compress(cloudpickle.dumps(vars(self)))
+
+    def __setstate__(self, state: bytes) -> None:
+        vars(self).update(pickle.loads(zstandard.decompress(state)))
+
     def _build_automaton(self) -> None:
         """Fill in the trie depth by depth, each state inheriting from its failure state."""
         prefixes = {piece[:end] for piece in self.spellings for end in range(1, len(piece) + 1)}
@@ -122,15 +133,14 @@ class Vocabulary:
                 found.append(piece)
             yield found
 
-    def matches_abreast(self, runs: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """`matches` for all runs at once, as end nodes and pieces with at most one match per run.
+    def matches_abreast(self, runs: pa.Array, run: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
+        """`matches` for the runs numbered in `run`, as end nodes and pieces, one per run at a time.
 
         Nodes are numbered as `nodes` says. Each run's matches come in the same order as there.
         """
         data, _ = flat_bytes(runs)
-        node, last = nodes(runs)
-        run = np.arange(len(runs))
-        state = np.zeros(len(runs), np.intp)
+        node, last = (ends.take(run) for ends in nodes(runs))
+        state = np.zeros(len(run), np.intp)
         while len(node):
             state = self._step.take(state * 256 + data.take(node - run)).astype(np.intp)
             node = node + 1
@@ -144,6 +154,15 @@ class Vocabulary:
             node, last, run, state = (values.take(going) for values in (node, last, run, state))
 
 
+def _is_unigram(processor: SentencePieceProcessor) -> bool:
+    """The library does not tell a model's type, but only a unigram model has a second-best path."""
+    try:
+        processor.nbest_encode("a", nbest_size=2)
+    except RuntimeError:
+        return False
+    return True
+
+
 def nodes(runs: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The first and last node of each run, where a run of n bytes has the next n + 1 numbers."""
     _, offsets = flat_bytes(runs)
