@@ -58,21 +58,27 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/oddsmill/{purpose}-{uuid.uuid4().hex}"
 
 
+def intermediate_folder(spark: SparkSession, purpose: str) -> str:
+    """A `scratch_folder` for a table that need not outlive the enclosing `short_lived_scratch`."""
+    folder = scratch_folder(spark, purpose)
+    _short_lived.get([]).append(folder)
+    return folder
+
+
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     """Compute `rows` once into a scratch table and read that table.
 
     Unlike a cache this survives the loss of executors and cuts the lineage. It also tells the
     optimizer the true size, and lets each reader prune columns.
     """
-    folder = scratch_folder(rows.sparkSession, purpose)
+    folder = intermediate_folder(rows.sparkSession, purpose)
     rows.write.parquet(folder)
-    _short_lived.get([]).append(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
 @contextmanager
 def short_lived_scratch(spark: SparkSession) -> Iterator[None]:
-    """At the end of the block, remove the scratch tables that `materialize` made inside it."""
+    """At the end of the block, remove the intermediate tables that were made inside it."""
     made_here = []
     outer = _short_lived.set(made_here)
     try:
