@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from oddsmill import files
-from oddsmill.session import scratch_folder
+from oddsmill.session import intermediate_folder
 
 
 @dataclass(frozen=True)
@@ -44,6 +44,6 @@ class Shelf:
 def shelve(rows: DataFrame, key: str, purpose: str) -> Shelf:
     """Write rows that are already partitioned by `key` to a new shelf."""
     spark = rows.sparkSession
-    folder = files.absolute(spark, scratch_folder(spark, purpose))
+    folder = files.absolute(spark, intermediate_folder(spark, purpose))
     rows.write.partitionBy(key).parquet(folder, compression="zstd")
     return Shelf(folder, key, to_arrow_schema(rows.drop(key).schema.toNullable()))

@@ -39,7 +39,7 @@ from oddsmill.llm.batches import (
     utf8,
 )
 from oddsmill.llm.shelf import Shelf, shelve
-from oddsmill.session import scratch_folder
+from oddsmill.session import intermediate_folder
 
 # An address is the number of a block of texts, which one task stored, and a position in the block.
 POSITION_BITS = 38
@@ -137,7 +137,7 @@ def _store(docs: DataFrame, keep: Sequence[str], first_block: int) -> DataFrame:
 
     place = StructType.fromDDL("n_bytes long, block long, address long")
     schema = StructType([*rows.schema, *place])
-    folder = scratch_folder(docs.sparkSession, "suffix-texts")
+    folder = intermediate_folder(docs.sparkSession, "suffix-texts")
     writer = rows.mapInArrow(address, schema).write.option("parquet.block.size", 1 << 23)
     writer.parquet(folder, compression="zstd")
     return docs.sparkSession.read.schema(schema).parquet(folder)
