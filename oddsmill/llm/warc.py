@@ -102,7 +102,7 @@ def read_warc(spark: SparkSession, folder: str) -> DataFrame:
     bytes read. A revisit has no payload and states those of the response that it refers to. A
     damaged or cut-off archive is an error.
     """
-    archives = spark.read.format("binaryFile").option("pathGlobFilter", f"*{SUFFIX}").load(folder)
+    archives = spark.read.load(folder, "binaryFile", pathGlobFilter=f"{{*{SUFFIX},part-*.txt}}")
     return archives.select("path", "content").mapInArrow(_extract, from_arrow_schema(RECORD))
 
 
@@ -186,12 +186,15 @@ def _compress(date: str, dictionary: bytes, level: int, limit: int, batches: Bat
 
 
 def _name_archives(spark: SparkSession, folder: str) -> None:
-    """Give the files that were just written the suffix by which archive tools know them."""
+    """Give the files that were just written the suffix by which archive tools know them.
+
+    `read_warc` also knows them by their first names, so a stop halfway loses nothing.
+    """
     file_system, location = files.locate(spark, folder)
     for entry in file_system.listStatus(location):
-        written = entry.getPath().toString()
+        written = entry.getPath().getName()
         if written.endswith(".txt") and entry.getLen():
-            _, named = files.locate(spark, written.removesuffix(".txt") + SUFFIX)
+            named = location.suffix(f"/{written.removesuffix('.txt')}{SUFFIX}")
             if not file_system.rename(entry.getPath(), named):
                 raise OSError(f"Cannot rename {written}.")
 
