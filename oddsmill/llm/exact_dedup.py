@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from oddsmill.llm import golomb
 from oddsmill.llm.batches import (
+    LEAST_SLICE_ROWS,
     Batches,
     is_among,
     is_repeated,
@@ -77,16 +78,20 @@ def exact_duplicates(docs: DataFrame, spare_bits: int = 10) -> DataFrame:
 
 
 def _verify(suspects: DataFrame) -> DataFrame:
-    """Group the suspects by their bytes. Each task reduces a group to one row at first."""
+    """Group the suspects by their bytes, of which each task sends a group's only once.
+
+    Unless that shows two texts to share a digest, the digest alone then leads a row to its group.
+    """
     preference = F.struct(-F.col("n_chars"), F.col("doc_id").isNull(), "doc_id")
-    groups = suspects.groupBy("digest", F.col("suspect").alias("group_text")).agg(
+    key = ["digest", "suspect"]
+    groups = suspects.groupBy(key).agg(
         F.min(preference)["doc_id"].alias("keep_id"), F.count("*").alias("group_size")
     )
-    return (
-        salted_join(suspects, groups, ["digest"], salt="doc_id")
-        .where(F.col("suspect") == F.col("group_text"))
-        .select("doc_id", "digest", "keep_id", "group_size")
-    )
+    by_digest = materialize(groups.drop("suspect"), "groups")
+    if by_digest.groupBy("digest").count().where(F.col("count") > 1).isEmpty():
+        key, groups = ["digest"], by_digest
+    matched = salted_join(suspects, groups, key, salt="doc_id", least_rows=LEAST_SLICE_ROWS)
+    return matched.select("doc_id", "digest", "keep_id", "group_size")
 
 
 def _summarise(slab: pa.RecordBatch, bits: int) -> tuple[list[bytes], list[bytes], np.ndarray]:
