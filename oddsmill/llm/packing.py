@@ -77,6 +77,29 @@ def pack_sequences(
     )
 
 
+def fill_sequences(placed: DataFrame, encoded: DataFrame, padding_id: int) -> DataFrame:
+    """Carry out what `pack_sequences` planned for `encoded` (`doc_id`, `ids`).
+
+    Each row is a `sequence_id` with its `ids`, padded to the capacity, and the offsets at which its
+    pieces begin, `starts`. Rows that share a doc_id, even a null one, must be copies.
+    """
+    tokens = encoded.select(F.col("doc_id").alias("owner"), "ids").dropDuplicates(["owner"])
+    first, size = (F.col(name).cast("int") for name in ("doc_offset", "n_tokens"))
+    piece = F.struct("sequence_offset", F.slice("ids", first + 1, size).alias("ids"))
+    padding = F.array_repeat(F.lit(padding_id), (F.col("capacity") - F.col("load")).cast("int"))
+    return (
+        placed.where(F.isnotnull("sequence_id"))
+        .join(tokens, F.col("doc_id").eqNullSafe(F.col("owner")))
+        .groupBy("sequence_id", "capacity")
+        .agg(F.sort_array(F.collect_list(piece)).alias("pieces"), F.sum("n_tokens").alias("load"))
+        .select(
+            "sequence_id",
+            F.concat(F.flatten("pieces.ids"), padding).alias("ids"),
+            F.col("pieces.sequence_offset").alias("starts"),
+        )
+    )
+
+
 def best_fit(sizes: list[int], costs: Mapping[int, float]) -> tuple[np.ndarray, ...]:
     """Each piece's bin and offset in it, and each bin's final capacity.
 

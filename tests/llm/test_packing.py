@@ -9,8 +9,8 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from oddsmill.llm import queries
-from oddsmill.llm.packing import SEQUENCE_LENGTHS, best_fit, pack_sequences
-from tests.llm.corpus import frame
+from oddsmill.llm.packing import SEQUENCE_LENGTHS, best_fit, fill_sequences, pack_sequences
+from tests.llm.corpus import assert_rows, frame
 
 COSTS = {4: 6, 8: 9, 16: 20}
 
@@ -68,6 +68,14 @@ def test_by_hand():
     assert capacities.tolist() == [16, 8, 4]
 
 
+def test_sequences_are_filled_as_planned(spark):
+    rows = [(1, list(range(18))), (None, [70] * 5), (2, []), (3, None)]
+    encoded = frame(spark, rows, doc_id=pa.int64(), ids=pa.list_(pa.int32()))
+    placed = pack_sequences(lengths_of(spark, [(i, len(ids or [])) for i, ids in rows]), COSTS)
+    expected = [(0, list(range(16)), [0]), (1, [70, 70, 70, 70, 70, 16, 17, -1], [0, 5])]
+    assert_rows(fill_sequences(placed, encoded, padding_id=-1), expected)
+
+
 def test_a_bin_shrinks_to_its_contents():
     assert best_fit([6, 6, 6], {6: 7, 10: 10})[2].tolist() == [6, 6, 6]
 
