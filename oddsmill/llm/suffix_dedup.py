@@ -37,6 +37,7 @@ from oddsmill.operators.skew import attach_bounded, busy_keys
 from oddsmill.session import materialize
 
 _STRETCHES_AT_ONCE = 1 << 14
+_LEAST_SLICE_STRETCHES = 512
 # `lead` bytes of a stretch lie before its anchor. A stretch that its own task saw twice is
 # `repeated`, and then only one of them keeps its `text`.
 _STRETCH = "address long, size long, lead long, repeated boolean, text binary"
@@ -135,7 +136,8 @@ def _repeated_spans(stretches: DataFrame, anchoring: Anchoring) -> DataFrame:
         if parts:
             stretches = stretches.mapInArrow(partial(_narrow, anchoring, width), _STRETCH)
         rows = materialize(stretches.withColumn("core", _core(anchoring, width)), "stretches")
-        busy = busy_keys(rows.where(F.col("core").isNotNull()), ["core"]) if width > 1 else None
+        unsettled = rows.where(F.col("core").isNotNull())
+        busy = busy_keys(unsettled, ["core"], _LEAST_SLICE_STRETCHES) if width > 1 else None
         if busy is None:
             parts.append(rows)
             break
