@@ -42,8 +42,9 @@ def _same_value(left: object, right: object) -> bool:
 
 def assert_shape(query: str | None, result: DataFrame, rows: list[dict]) -> None:
     """The result has the columns, types and unique key that are listed for the query, if any."""
-    if shape := SHAPES.get(query):
+    if shape := SHAPES.get(query, {}):
         assert result.dtypes == [tuple(column.split()) for column in shape["columns"].split(",")]
+    if "key" in shape:
         keys = {tuple(row[name] for name in shape["key"].split(", ")) for row in rows}
         assert len(keys) == len(rows)
 
