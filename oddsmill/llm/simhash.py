@@ -106,21 +106,21 @@ def fingerprint_links(distinct: DataFrame, radius: int, tile_size: int = TILE_SI
         "tiles",
     )
     upward = [step for step in _cell_steps(parts, base, radius) if step >= 0]
-    visitors = tiles.withColumn("step", F.explode(F.lit(np.array(upward, np.int64)))).select(
-        (F.col("cell") + F.col("step")).alias("cell"),
-        "step",
-        F.col("first").alias("visitor_first"),
-        F.col("tile").alias("visitor"),
+    pairs = (
+        tiles.withColumn("step", F.explode(F.lit(np.array(upward, np.int64))))
+        .withColumn("cell", F.col("cell") + F.col("step"))
+        .select("cell", "step", F.col("first").alias("guest"))
+        .join(tiles.select("cell", F.col("first").alias("host")), "cell")
+        .where((F.col("step") > 0) | (F.col("guest") <= F.col("host")))
     )
-    # Tiles are small for the work that they cause, so their tasks must not be merged by size.
+    # Tiles meet by their own names, which spreads a crowded cell. They are small for the work that
+    # they cause, so a fixed number of tasks keeps Spark from merging those by size.
     tasks = shuffle_partitions(distinct)
-    return (
-        tiles.repartition(tasks, "cell")
-        .join(visitors.repartition(tasks, "cell"), "cell")
-        .where((F.col("step") > 0) | (F.col("visitor_first") <= F.col("first")))
-        .select("tile", "visitor")
-        .mapInArrow(partial(_compare_tiles, radius), "node long, other long")
-    )
+    for side in ("guest", "host"):
+        contents = tiles.select("first", "tile").toDF(side, f"{side}_tile")
+        pairs = pairs.repartition(tasks, side).join(contents.repartition(tasks, side), side)
+    compare = partial(_compare_tiles, radius)
+    return pairs.select("host_tile", "guest_tile").mapInArrow(compare, "node long, other long")
 
 
 def _parts_for(count: int, tile_size: int) -> int:
@@ -162,23 +162,23 @@ def _cut_tiles(tile_size: int, batches: Batches) -> Batches:
 
 def _compare_tiles(radius: int, batches: Batches) -> Batches:
     for batch in batches:
-        for pair in zip(batch["tile"], batch["visitor"]):
-            tile, visitor = (np.frombuffer(side.as_py(), np.uint64) for side in pair)
-            links = _spanning_forest(_close_pairs(tile, visitor, radius))
+        for pair in zip(*batch.columns):
+            tile, guest = (np.frombuffer(side.as_py(), np.uint64) for side in pair)
+            links = _spanning_forest(_close_pairs(tile, guest, radius))
             if links.size:
                 yield pa.record_batch(list(links.view(np.int64)), ["node", "other"])
 
 
-def _close_pairs(tile: np.ndarray, visitor: np.ndarray, radius: int) -> np.ndarray:
+def _close_pairs(tile: np.ndarray, guest: np.ndarray, radius: int) -> np.ndarray:
     """Both ends of all pairs within the radius, compared in strips that fit the CPU's cache."""
-    height = max(1, _PAIRS_PER_STRIP // len(visitor))
+    height = max(1, _PAIRS_PER_STRIP // len(guest))
     found = [
-        np.flatnonzero(np.bitwise_count(tile[top : top + height, None] ^ visitor) <= radius)
-        + top * len(visitor)
+        np.flatnonzero(np.bitwise_count(tile[top : top + height, None] ^ guest) <= radius)
+        + top * len(guest)
         for top in range(0, len(tile), height)
     ]
-    rows, columns = np.divmod(np.concatenate(found), len(visitor))
-    return np.stack([tile[rows], visitor[columns]])
+    rows, columns = np.divmod(np.concatenate(found), len(guest))
+    return np.stack([tile[rows], guest[columns]])
 
 
 def _spanning_forest(pairs: np.ndarray) -> np.ndarray:
