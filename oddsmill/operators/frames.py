@@ -5,6 +5,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+BYTES_PER_FILE = 128 << 20
+
 
 def combine_sources(*frames: DataFrame) -> DataFrame:
     """All rows of all frames, with null for the columns that a frame lacks."""
@@ -29,6 +31,17 @@ def use_all_cores(rows: DataFrame) -> DataFrame:
     return rows.repartition(cores) if rows.rdd.getNumPartitions() < cores else rows
 
 
+def group_for_writing(rows: DataFrame, *folders: str) -> DataFrame:
+    """Bring each folder's rows together, or else every task could write a file to every folder.
+
+    A crowded folder still gets many tasks. Few rows are spread over all cores, because their cost
+    lies in creating files and Spark would merge them by size into one task.
+    """
+    if estimated_bytes(rows) > BYTES_PER_FILE:
+        return rows.hint("rebalance", *folders)
+    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *folders)
+
+
 def estimated_bytes(rows: DataFrame) -> int:
     """The optimizer's estimate of the size, which starts from file sizes. Nothing is computed."""
     return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()

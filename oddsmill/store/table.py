@@ -15,13 +15,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from oddsmill import files
+from oddsmill.operators.frames import BYTES_PER_FILE, group_for_writing
 from oddsmill.schemas import DATE
 from oddsmill.store.manifest import Manifest, Write
 
 # So many of the newest additions are gathered into one, unless one of them outweighs the others.
 # A row is thus rewritten only into a folder at least twice as large, and folders stay few.
 ADDITIONS_PER_GATHERING = 8
-_BYTES_PER_FILE = 128 << 20
 
 
 @dataclass(frozen=True)
@@ -105,7 +105,7 @@ class Table:
         older, newest = state.writes[:-count], state.writes[-count:]
         rows = self._rows(newest)
         if not self._is_by_day():
-            rows = rows.coalesce(sum(write.size for write in newest) // _BYTES_PER_FILE + 1)
+            rows = rows.coalesce(sum(write.size for write in newest) // BYTES_PER_FILE + 1)
         batches = sum(write.batches for write in newest) if older else 0
         self._commit(state, [*older, self._write(rows, batches)])
 
@@ -115,8 +115,7 @@ class Table:
     def _write(self, rows: DataFrame, batches: int = 0, part: str | None = None) -> Write:
         rows = self._conform(rows)
         if self._is_by_day():
-            # Otherwise each task could write a file per day. A crowded day still gets many tasks.
-            rows = rows.hint("rebalance", *self.partition_by)
+            rows = group_for_writing(rows, *self.partition_by)
         if self.sort_by:
             rows = rows.sortWithinPartitions(*self.partition_by, *self.sort_by)
         name = f"write={uuid.uuid4()}"
