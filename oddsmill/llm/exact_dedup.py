@@ -52,8 +52,7 @@ def exact_duplicates(docs: DataFrame, spare_bits: int = 10) -> DataFrame:
     cores = docs.sparkSession.sparkContext.defaultParallelism
     owners = max(cores, count // FINGERPRINTS_PER_OWNER + 1)
     answers = (
-        texts.select("text")
-        .mapInArrow(partial(_send, bits, owners), "sender int, owner long, message binary")
+        texts.mapInArrow(partial(_send, bits, owners), "sender int, owner long, message binary")
         .groupBy("owner")
         .applyInArrow(_answer, "sender int, owner long, message binary, bitmap binary")
     )

@@ -50,7 +50,7 @@ def test_only_suspects_are_verified(spark, monkeypatch):
     seen, verify = [], exact_dedup._verify
     monkeypatch.setattr(exact_dedup, "_verify", lambda rows: seen.append(rows) or verify(rows))
     rows = [*enumerate(prose(seed, 9) for seed in range(300)), (300, prose(7, 9))]
-    exact_dedup.exact_duplicates(documents(spark, rows), spare_bits=20)
+    exact_dedup.exact_duplicates(documents(spark, rows).coalesce(1), spare_bits=20)
     assert_rows(seen[0].select("doc_id"), [(7,), (300,)])
 
 
