@@ -24,7 +24,7 @@ from oddsmill.llm.batches import (
     slabs,
     utf8,
 )
-from oddsmill.llm.sampling import bounded_sample, lottery
+from oddsmill.llm.sampling import bounded_sample
 from oddsmill.session import materialize
 
 UNDETERMINED = "und"
@@ -90,13 +90,12 @@ def train_language_model(
 
     idf = np.log((1 + sum(sizes.values())) / (1 + _document_frequencies(labelled))) + 1
     label = (F.array_position(F.lit(list(languages)), F.col("lang")) - 1).cast("int")
-    ticket = lottery("doc_id") * F.get(F.lit([sizes[name] for name in languages]), "label")
+    peers = F.get(F.lit([sizes[name] for name in languages]), "label")
     examples = labelled.select("doc_id", "text", label.alias("label"))
-    sample = materialize(bounded_sample(examples, "doc_id", sample_rows, ticket), "sample")
+    sample = materialize(bounded_sample(examples, "doc_id", sample_rows, peers), "sample")
 
-    # A language with a single document needs it for learning.
-    spare = F.get(F.lit([sizes[name] >= _CALIBRATE_ONE_IN for name in languages]), "label")
-    calibrates = spare & (F.pmod(F.xxhash64("doc_id"), F.lit(_CALIBRATE_ONE_IN)) == 0)
+    # A language with hardly any documents needs them all for learning.
+    calibrates = (peers >= _CALIBRATE_ONE_IN) & (F.xxhash64("doc_id") % _CALIBRATE_ONE_IN == 0)
     idf = idf.astype(np.float32)
     weights = _fit_weights(sample.where(~calibrates), idf, len(languages), ftrl)
     model = LanguageModel(languages, idf, weights)
@@ -123,11 +122,13 @@ def identify_languages(
     return map_texts(docs, kernel, "lang_pred string, score double", keep)
 
 
-def _ngram_keys(points: np.ndarray, rows: np.ndarray, starts: int) -> np.ndarray:
+def _ngram_keys(texts: list[str], starts: float = math.inf) -> np.ndarray:
     """Row and feature, as one number, of each n-gram that begins at one of the first `starts`."""
+    points = np.frombuffer("".join(texts).encode("utf-32-le"), "<u4")
+    rows = np.repeat(np.arange(len(texts), dtype=np.uint32), [len(text) for text in texts])
     keys, hashed = [], np.zeros(len(points), np.uint32)
-    for extra in range(min(LONGEST_NGRAM, len(points))):
-        count = min(starts, len(points) - extra)
+    for extra in range(LONGEST_NGRAM):
+        count = min(starts, len(points[extra:]))
         shorter = hashed[:count]
         hashed = ((shorter ^ shorter >> 15) + points[extra:][:count] + 1) * _GOLDEN_RATIO
         within_row = rows[:count] == rows[extra:][:count]
@@ -138,16 +139,14 @@ def _ngram_keys(points: np.ndarray, rows: np.ndarray, starts: int) -> np.ndarray
 def _ngram_counts(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Row, feature and count of the n-grams of a slab, in lower case and ordered by row."""
     padded = [f" {text.decode(errors='replace').lower()} " if text else "" for text in texts]
-    points = np.frombuffer("".join(padded).encode("utf-32-le"), "<u4")
-    rows = np.repeat(np.arange(len(texts), dtype=np.uint32), [len(text) for text in padded])
     if len(texts) > 1:
-        keys, counts = np.unique(_ngram_keys(points, rows, len(points)), return_counts=True)
+        keys, counts = np.unique(_ngram_keys(padded), return_counts=True)
     else:
         # A text that fills a slab by itself may be of any length.
         tally = np.zeros(FEATURES, np.int64)
-        for start in range(0, len(points), SLAB_BYTES):
-            part = slice(start, start + SLAB_BYTES + LONGEST_NGRAM)
-            tally += np.bincount(_ngram_keys(points[part], rows[part], SLAB_BYTES), None, FEATURES)
+        for start in range(0, len(padded[0]), SLAB_BYTES):
+            part = padded[0][start : start + SLAB_BYTES + LONGEST_NGRAM]
+            tally += np.bincount(_ngram_keys([part], SLAB_BYTES), minlength=FEATURES)
         keys, counts = np.flatnonzero(tally), tally[tally > 0]
     keys = keys.astype(np.int64)
     return keys >> FEATURE_BITS, keys & (FEATURES - 1), counts

@@ -9,18 +9,15 @@ def is_held_out() -> Column:
     return (F.crc32(F.col("doc_id").cast("string")) % 4).eqNullSafe(2)
 
 
-def lottery(key: str) -> Column:
-    """A number from 0 to 1 that looks random but depends only on the key."""
-    return F.shiftrightunsigned(F.xxhash64(key, F.lit("lottery")), 11) / float(1 << 53)
+def bounded_sample(rows: DataFrame, key: str, size: int, peers: Column | None = None) -> DataFrame:
+    """At most `size` rows with different keys, the same ones however the table is partitioned.
 
-
-def bounded_sample(rows: DataFrame, key: str, size: int, ticket: Column | None = None) -> DataFrame:
-    """At most `size` rows with different keys: those with the lowest tickets.
-
-    The last winning ticket is found on the key column alone, so that no wide row is sorted, and the
-    sample is the same however the table is partitioned.
+    Each row draws a ticket, by its key, from 0 to its number of `peers`, and the lowest win. By
+    default all rows are peers; give the size of a row's class to sample all classes equally. The
+    last winning ticket is found among a few low ones, so no wide row is sorted.
     """
-    ticket = lottery(key) if ticket is None else ticket
-    winners = rows.select(ticket.alias("ticket")).orderBy("ticket").limit(size)
-    last = winners.agg(F.max("ticket")).first()[0]
+    lot = F.shiftrightunsigned(F.xxhash64(key, F.lit("lottery")), 11) / float(1 << 53)
+    ticket = lot * (rows.count() if peers is None else peers)
+    low = rows.select(ticket.alias("ticket")).where(F.col("ticket") <= 2 * size + 20)
+    last = low.orderBy("ticket").limit(size).agg(F.max("ticket")).first()[0]
     return rows.where(ticket <= F.lit(last)).dropDuplicates([key])

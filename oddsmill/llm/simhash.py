@@ -7,9 +7,10 @@ differences. That skips more tile pairs and, like the single count, loses no lin
 """
 
 import math
-from collections.abc import Iterator
+import re
+from collections.abc import Iterable, Iterator
 from functools import partial
-from itertools import batched, islice, pairwise, repeat
+from itertools import batched, pairwise, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -29,6 +30,9 @@ TILE_SIZE = 8192
 _LEAST_FILL = 1 / 16
 _MOST_PARTS = 12
 _PAIRS_PER_STRIP = 1 << 16
+# So many bytes have few enough words for their votes to be counted in 16 bits.
+_STRETCH_BYTES = 1 << 16
+_REST_OF_WORD = re.compile(rb"\S*")
 
 
 def near_duplicate_groups(
@@ -78,17 +82,25 @@ def fingerprints(docs: DataFrame, shingle_words: int = 3) -> DataFrame:
     return map_texts(docs, kernel, "fingerprint long")
 
 
+def _shingles(text: bytes, size: int) -> Iterator[Iterable[bytes]]:
+    """The text's shingles, a stretch of words at a time, so that a long text needs no more room."""
+    words, start, is_short = [], 0, True
+    while start < len(text):
+        stop = _REST_OF_WORD.match(text, start + _STRETCH_BYTES).end()
+        words = words[max(len(words) - size + 1, 0) :] + text[start:stop].lower().split()
+        yield map(b" ".join, zip(*(words[skip:] for skip in range(size))))
+        start, is_short = stop, is_short and len(words) < size
+    if is_short and words:
+        yield [b" ".join(words)]
+
+
 def _simhash(text: bytes, shingle_words: int) -> bytes:
-    words = text.lower().split()
-    shifted = (islice(words, skip, None) for skip in range(min(shingle_words, len(words))))
-    shingles = map(b" ".join, zip(*shifted))
-    hashes = np.fromiter(map(xxhash.xxh64_intdigest, shingles, repeat(SEED)), np.uint64)
-    votes = np.zeros(64, np.int64)
-    step = np.iinfo(np.uint16).max
-    for start in range(0, len(hashes), step):
-        bits = np.unpackbits(hashes[start : start + step].view(np.uint8))
-        votes += bits.reshape(-1, 64).sum(axis=0, dtype=np.uint16)
-    return np.packbits(2 * votes > len(hashes)).tobytes()
+    votes, voters = np.zeros(64, np.int64), 0
+    for shingles in _shingles(text, shingle_words):
+        hashes = np.fromiter(map(xxhash.xxh64_intdigest, shingles, repeat(SEED)), np.uint64)
+        votes += np.unpackbits(hashes.view(np.uint8)).reshape(-1, 64).sum(axis=0, dtype=np.uint16)
+        voters += len(hashes)
+    return np.packbits(2 * votes > voters).tobytes()
 
 
 def fingerprint_links(distinct: DataFrame, radius: int, tile_size: int = TILE_SIZE) -> DataFrame:

@@ -5,7 +5,7 @@ far and the number of tokens behind that score. Nothing is traced back or shuffl
 """
 
 from collections import deque
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -28,13 +28,31 @@ def count_tokens(
     """
 
     def kernel(texts: list[bytes]) -> list[np.ndarray]:
-        runs = vocabulary.runs(vocabulary.normalise(texts))
-        counts = _count_runs(vocabulary, runs.distinct)
-        return [np.diff(offsets_of(counts.take(runs.sequence))[runs.offsets])]
+        normalised = vocabulary.normalise(texts)
+        if len(texts) > 1:
+            return [_count(vocabulary, normalised)]
+        return [sum(_count(vocabulary, [part]) for part in _parts(vocabulary, normalised[0]))]
 
     return map_texts(docs, kernel, "n_tokens long", keep, _SLAB_BYTES)
 
 
+def _parts(vocabulary: Vocabulary, text: bytes) -> Iterator[bytes]:
+    """A text of any length in parts of about a slab, cut where no piece crosses."""
+    start = 0
+    for offset in range(0, len(text) - _SLAB_BYTES, _SLAB_BYTES):
+        inside = vocabulary.cuts(np.frombuffer(text, np.uint8, _SLAB_BYTES, offset))[1:-1]
+        for cut in np.flatnonzero(inside)[-1:] + offset + 1:
+            yield text[start:cut]
+            start = cut
+    yield text[start:]
+
+
+def _count(vocabulary: Vocabulary, normalised: list[bytes]) -> np.ndarray:
+    runs = vocabulary.runs(normalised)
+    counts = _count_runs(vocabulary, runs.distinct)
+    return np.diff(offsets_of(counts.take(runs.sequence))[runs.offsets])
+
+
 def _count_runs(vocabulary: Vocabulary, runs: pa.Array) -> np.ndarray:
     first, last = nodes(runs)
     counts = np.zeros(last.max(initial=0) + 1, np.int32)

@@ -62,6 +62,13 @@ def test_odd_rows_and_a_hot_group(spark, tiny_slices):
     assert_rows(simhash.near_duplicate_groups(documents(spark, rows)), expected)
 
 
+@pytest.mark.parametrize("words", [1, 2, 3, 5])
+@pytest.mark.parametrize(("letters", "spaces"), [(1, 150_000), (70_000, 1), (65_535, 1)])
+def test_shingles_reach_across_long_words_and_gaps(words, letters, spaces):
+    text = "".join(letter * letters + " " * spaces for letter in "ABCDE"[:words])
+    assert int.from_bytes(simhash._simhash(text.encode(), 3), "little") == plain_fingerprint(text)
+
+
 def test_empty_table(spark):
     assert simhash.near_duplicate_groups(documents(spark, [])).collect() == []
 

@@ -87,7 +87,7 @@ def test_the_public_vocabulary_read_as_a_unigram_model(spark, vocabulary):
     assert_rows(encode(documents(spark, rows), Vocabulary(model), chunk_bytes=64), expected)
 
 
-@pytest.mark.parametrize(("chunk_bytes", "words"), [(25, 300), (301, 300), (1 << 15, 200_000)])
+@pytest.mark.parametrize(("chunk_bytes", "words"), [(25, 300), (301, 300), (1 << 15, 500_000)])
 def test_long_texts_and_long_runs(spark, vocabulary, chunk_bytes, words):
     unbroken = prose(1, 500, ("in", "ter", "na", "tion", "al", "при")).replace(" ", "")
     texts = [prose(0, words), " " * 3000 + "1 ꙮ", "=" * 3001, "ab" * 2000, unbroken, *ODD_TEXTS[1:]]
@@ -106,6 +106,12 @@ def test_sample_documents(spark, sample_dir, vocabulary):
     assert_rows(queries.token_counts(spark, sample_dir), [(i, len(ids)) for i, ids in encoded])
 
 
+def test_only_null_and_empty_texts(spark, vocabulary):
+    docs = documents(spark, enumerate([None, ""] * 20))
+    assert_rows(decode(encode(docs, vocabulary), vocabulary), [(i, "") for i in range(40)])
+    assert_rows(count_tokens(docs, vocabulary), [(i, 0) for i in range(40)])
+
+
 def test_empty_table(spark, vocabulary):
     docs = documents(spark, [])
     assert decode(encode(docs, vocabulary), vocabulary).collect() == []
