@@ -22,6 +22,8 @@ from oddsmill.store.manifest import Manifest, Write
 # So many of the newest additions are gathered into one, unless one of them outweighs the others.
 # A row is thus rewritten only into a folder at least twice as large, and folders stay few.
 ADDITIONS_PER_GATHERING = 8
+# No batch waits for more than this to be rewritten. Larger folders are left to `compact`.
+MOST_BYTES_GATHERED = 256 << 30
 
 
 @dataclass(frozen=True)
@@ -78,7 +80,7 @@ class Table:
         state = self._commit(state, [*state.writes, self._write(rows, batches=1)], batch)
         sizes = [write.size for write in state.writes if write.batches]
         for count in range(len(sizes), ADDITIONS_PER_GATHERING - 1, -1):
-            if 2 * max(sizes[-count:]) <= sum(sizes[-count:]):
+            if 2 * max(sizes[-count:]) <= sum(sizes[-count:]) <= MOST_BYTES_GATHERED:
                 self._gather(state, count)
                 break
 
