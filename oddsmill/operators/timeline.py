@@ -17,11 +17,10 @@ SEATS = 16
 def in_time_blocks(rows: DataFrame, time: str, reach: int) -> DataFrame:
     """Assign rows to a `BLOCK` of time that also holds all rows up to `reach` seconds earlier.
 
-    A negative reach looks ahead instead. Rows near the edge of a block are copied to the
-    neighbouring block and marked `LENT`. Aggregate to a few rows per key and second first: the
-    clock then bounds the size of a block, however busy the key.
+    Rows near the end of a block are copied to the next block and marked `LENT`. Aggregate to a few
+    rows per key and second first: the clock then bounds the size of a block, however busy the key.
     """
-    width = _REACHES_PER_BLOCK * max(abs(reach), 1)
+    width = _REACHES_PER_BLOCK * max(reach, 1)
     own = F.floor(F.unix_seconds(time) / width)
     furthest = F.floor((F.unix_seconds(time) + reach) / width)
     blocks = rows.withColumn(BLOCK, F.explode(F.sequence(own, furthest)))
