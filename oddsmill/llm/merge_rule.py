@@ -6,27 +6,29 @@ best path through the lattice the model's own segmentation, without merging any
 """
 
 import math
-from collections.abc import Sequence
-from functools import cached_property
+from collections.abc import Callable, Iterator, Sequence
+from functools import cache, cached_property
 from operator import add
 
 import numpy as np
 
-_MEMO_BITS = 21
+# A lone surrogate, which no piece can contain.
+_INERT = "\ud800"
+_MEMO_BITS = 20
 _MIXER = 0x61C8864680B583EB
 
 
 class MergeRule:
-    """Verdicts on pairs of pieces, by number. Number -1 stands for the edge of the text."""
+    """Decides on pairs of pieces, by number. Number -1 stands for the edge of the text."""
 
     def __init__(self, texts: Sequence[str], priorities: Sequence[float]):
         """A piece with empty text, such as a lone byte, never takes part in a merge."""
-        self._texts = ["", *texts]
+        self._texts = [text or _INERT for text in ("", *texts)]
         self._priority = {text: value for text, value in zip(texts, priorities) if len(text) > 1}
 
     @cached_property
     def _memo(self) -> np.ndarray:
-        """The latest verdict in each hash slot, as twice the pair's number plus the verdict."""
+        """The latest answer in each hash slot, as twice the pair's number plus the answer."""
         return np.full(1 << _MEMO_BITS, -1)
 
     def allows(self, previous: np.ndarray, pieces: np.ndarray) -> np.ndarray:
@@ -35,8 +37,8 @@ class MergeRule:
         known = self._memo.take(slots)
         if (missed := known >> 1 != pairs).any():
             distinct, which = np.unique(pairs[missed], return_inverse=True)
-            judged = 2 * distinct + [self._stay_apart(pair) for pair in distinct.tolist()]
-            known[missed] = self._memo[slots[missed]] = judged[which]
+            decided = 2 * distinct + [self._stay_apart(pair) for pair in distinct.tolist()]
+            known[missed] = self._memo[slots[missed]] = decided[which]
         return known & 1 == 1
 
     def allows_one(self, previous: int, piece: int) -> bool:
@@ -51,13 +53,36 @@ class MergeRule:
         return pairs, pairs * _MIXER >> (64 - _MEMO_BITS) & (1 << _MEMO_BITS) - 1
 
     def _stay_apart(self, pair: int) -> bool:
-        """Merge the pair's characters, the highest priority first, then the leftmost."""
-        wanted = [text for n in divmod(pair, len(self._texts)) if (text := self._texts[n])]
-        symbols = list("".join(wanted))
-        while len(symbols) > 1:
+        """Replay the merges of both pieces in order, watching for a better one across the gap."""
+        previous, piece = divmod(pair, len(self._texts))
+        left, right = iter(self._history(previous)), iter(self._history(piece))
+        (left_offer, _, last), (right_offer, first, _) = next(left), next(right)
+        while True:
+            across = self._priority.get(last + first, -math.inf)
+            if across > left_offer and across >= right_offer:
+                return False
+            if right_offer > left_offer:
+                right_offer, first, _ = next(right)
+            elif left_offer > -math.inf:
+                left_offer, _, last = next(left)
+            else:
+                return last == self._texts[previous] and first == self._texts[piece]
+
+    @cached_property
+    def _history(self) -> Callable[[int], list[tuple[float, str, str]]]:
+        return cache(lambda piece: list(self._merges(self._texts[piece])))
+
+    def _merges(self, text: str) -> Iterator[tuple[float, str, str]]:
+        """The priority of the next merge, and the outer symbols, at each stage of merging a text.
+
+        The highest priority goes first, and of equal ones the leftmost.
+        """
+        symbols = list(text)
+        while True:
             offers = [self._priority.get(two, -math.inf) for two in map(add, symbols, symbols[1:])]
-            if (best := max(offers)) == -math.inf:
-                break
+            best = max(offers, default=-math.inf)
+            yield best, symbols[0], symbols[-1]
+            if best == -math.inf:
+                return
             place = offers.index(best)
             symbols[place] += symbols.pop(place + 1)
-        return symbols == wanted

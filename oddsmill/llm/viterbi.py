@@ -15,6 +15,8 @@ from oddsmill.llm.vocabulary import NO_PIECE, Vocabulary, nodes
 
 # Runs beyond this length are too few to be worth stepping through side by side.
 LONG_RUN_BYTES = 128
+# The nodes of so many runs stay in the CPU's cache.
+_RUNS_ABREAST = 1 << 14
 
 
 def improve_short_runs(vocabulary: Vocabulary, runs: pa.Array) -> Iterator[tuple[np.ndarray, ...]]:
@@ -27,15 +29,22 @@ def improve_short_runs(vocabulary: Vocabulary, runs: pa.Array) -> Iterator[tuple
     best[first] = 0
     arriving = np.full(len(best), NO_PIECE)
     short = np.flatnonzero(last - first <= LONG_RUN_BYTES)
-    for ends, pieces in vocabulary.matches_abreast(runs, short):
-        starts = ends - vocabulary.lengths.take(pieces)
-        scores = best.take(starts) + vocabulary.scores.take(pieces)
-        wins = np.flatnonzero(scores > best.take(ends))
-        if vocabulary.rule:
-            wins = wins[vocabulary.rule.allows(arriving.take(starts.take(wins)), pieces.take(wins))]
-        starts, ends, pieces = starts.take(wins), ends.take(wins), pieces.take(wins)
-        best[ends], arriving[ends] = scores.take(wins), pieces
-        yield starts, ends, pieces
+    for some in np.array_split(short, len(short) // _RUNS_ABREAST + 1):
+        for ends, pieces in vocabulary.longest_matches(runs, some):
+            while len(ends):
+                starts = ends - vocabulary.lengths.take(pieces)
+                scores = best.take(starts) + vocabulary.scores.take(pieces)
+                is_better = scores > best.take(ends)
+                shorter = vocabulary.shorter.take(pieces)
+                if vocabulary.rule:
+                    is_better &= vocabulary.rule.allows(arriving.take(starts), pieces)
+                    # Under a merge rule no path scores above zero, so that ends the search.
+                    shorter[is_better & (scores == 0)] = NO_PIECE
+                wins, more = np.flatnonzero(is_better), np.flatnonzero(shorter != NO_PIECE)
+                won, winners = ends.take(wins), pieces.take(wins)
+                best[won], arriving[won] = scores.take(wins), winners
+                yield starts.take(wins), won, winners
+                ends, pieces = ends.take(more), shorter.take(more)
 
 
 def best_pieces(vocabulary: Vocabulary, run: bytes) -> Iterator[int]:

@@ -88,7 +88,7 @@ class Vocabulary:
         state_of = {prefix: state for state, prefix in enumerate([b"", *ordered])}
         self._step = np.zeros((len(state_of), 256), np.min_scalar_type(len(state_of)))
         self._longest = np.full(len(state_of), -1)
-        self._shorter = np.full(len(self.spellings), -1)
+        self.shorter = np.full(len(self.spellings), -1)
         self._longest[[state_of[piece] for piece in self.spellings]] = range(len(self.spellings))
         for _, layer in groupby(ordered, len):
             edges = [(state_of[prefix[:-1]], prefix[-1], state_of[prefix]) for prefix in layer]
@@ -97,7 +97,7 @@ class Vocabulary:
             self._step[parents, last_bytes] = states
             self._step[states] = self._step[failures]
             own, inherited = self._longest[states], self._longest[failures]
-            self._shorter[own[own >= 0]] = inherited[own >= 0]
+            self.shorter[own[own >= 0]] = inherited[own >= 0]
             self._longest[states] = np.where(own >= 0, own, inherited)
 
     def normalise(self, texts: list[bytes]) -> list[bytes]:
@@ -129,14 +129,14 @@ class Vocabulary:
         for byte in text:
             state = self._step.item(state, byte)
             found = [self._longest.item(state)]
-            while (piece := self._shorter.item(found[-1])) >= 0:
+            while (piece := self.shorter.item(found[-1])) >= 0:
                 found.append(piece)
             yield found
 
-    def matches_abreast(self, runs: pa.Array, run: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
-        """`matches` for the runs numbered in `run`, as end nodes and pieces, one per run at a time.
+    def longest_matches(self, runs: pa.Array, run: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
+        """Step through the runs numbered in `run` together, giving end nodes and longest matches.
 
-        Nodes are numbered as `nodes` says. Each run's matches come in the same order as there.
+        Nodes are numbered as `nodes` says. `shorter` leads from each match to the next at its end.
         """
         data, _ = flat_bytes(runs)
         node, last = (ends.take(run) for ends in nodes(runs))
@@ -144,12 +144,7 @@ class Vocabulary:
         while len(node):
             state = self._step.take(state * 256 + data.take(node - run)).astype(np.intp)
             node = node + 1
-            ends, pieces = node, self._longest.take(state)
-            while len(ends):
-                yield ends, pieces
-                pieces = self._shorter.take(pieces)
-                more = np.flatnonzero(pieces >= 0)
-                ends, pieces = ends.take(more), pieces.take(more)
+            yield node, self._longest.take(state)
             going = np.flatnonzero(node < last)
             node, last, run, state = (values.take(going) for values in (node, last, run, state))
 
