@@ -16,12 +16,10 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
 
-from oddsmill.llm.batches import Batches, bounded_slices, list_array, map_texts, slabs, utf8
+from oddsmill.llm.batches import Batches, list_array, map_texts, slabs, utf8
 from oddsmill.llm.transfer import best_states, transfer_matrix
 from oddsmill.llm.viterbi import LONG_RUN_BYTES, best_pieces, improve_short_runs
 from oddsmill.llm.vocabulary import NO_PIECE, Vocabulary, nodes
@@ -63,30 +61,23 @@ def decode(
 ) -> DataFrame:
     """For every row: the columns `keep` and the `text` that its `ids` spell.
 
-    Null lists, null ids and control ids spell nothing. Bytes that are no valid UTF-8 become U+FFFD,
-    and an id outside the vocabulary is an error. As in SentencePiece, U+2581 comes back as a space.
+    Null lists, null ids and control ids spell nothing, and an id outside the vocabulary is unknown.
+    Bytes that are no valid UTF-8 become U+FFFD. As in SentencePiece, U+2581 comes back as a space.
     """
-    keep = [name for name in keep if name != "text"]
     processor = vocabulary.processor
+    unknown = processor.decode([vocabulary.unknown_id]).encode()
     spelled = dict(zip(vocabulary.ids.tolist(), vocabulary.spellings))
-    spelled[vocabulary.unknown_id] = processor.decode([vocabulary.unknown_id]).encode()
-    surfaces = pa.array([spelled.get(i, b"") for i in range(len(processor))])
-    added_space = b" " if vocabulary.normalise([b"a"]) == [b" a"] else b""
-
-    def spell(batches: Batches) -> Batches:
-        for batch in batches:
-            sizes = pc.list_value_length(batch["ids"]).fill_null(0).to_numpy()
-            for rows in bounded_slices(sizes, _SLAB_BYTES):
-                pieces = surfaces.take(batch["ids"][rows].flatten()).fill_null(b"")
-                joined = pc.binary_join(list_array(pieces, np.r_[0, sizes[rows].cumsum()]), b"")
-                texts = [
-                    text.removeprefix(added_space).decode(errors="replace")
-                    for text in joined.to_pylist()
-                ]
-                yield pa.record_batch([*batch[rows].select(keep).columns, texts], [*keep, "text"])
-
-    schema = StructType([*encoded.select(*keep).schema, StructField("text", StringType())])
-    return encoded.select(*dict.fromkeys([*keep, "ids"])).mapInArrow(spell, schema)
+    spelled[vocabulary.unknown_id] = unknown
+    # In hex, because a piece may be part of a character.
+    table = F.split(F.lit(",".join(spelled.get(i, b"").hex() for i in range(len(processor)))), ",")
+    ids = F.coalesce("ids", F.array())
+    pieces = F.transform(
+        ids, lambda i: F.coalesce(F.get(table, i), F.when(i.isNotNull(), unknown.hex()))
+    )
+    text = F.make_valid_utf8(F.unhex(F.array_join(pieces, "")).cast("string"))
+    if vocabulary.normalise([b"a"]) == [b" a"]:
+        text = F.regexp_replace(text, r"\A ", "")
+    return encoded.select(*(name for name in keep if name != "text"), text.alias("text"))
 
 
 def _encode_in_chunks(docs: DataFrame, vocabulary: Vocabulary, chunk_bytes: int) -> DataFrame:
