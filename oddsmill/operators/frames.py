@@ -25,10 +25,12 @@ def with_costly_column(rows: DataFrame, name: str, value: Column) -> DataFrame:
 def use_all_cores(rows: DataFrame) -> DataFrame:
     """Spread a scan that has fewer tasks than there are cores; leave a larger one as it is.
 
-    Captured pages compress so well that one small file can hold minutes of parsing.
+    Captured pages compress so well that one small file can hold minutes of parsing. Such a file is
+    one row group, which a single task reads however many tasks the scan has.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores) if rows.rdd.getNumPartitions() < cores else rows
+    has_few_files = estimated_bytes(rows) <= BYTES_PER_FILE and 0 < len(rows.inputFiles()) < cores
+    return rows.repartition(cores) if has_few_files or rows.rdd.getNumPartitions() < cores else rows
 
 
 def group_for_writing(rows: DataFrame, *folders: str) -> DataFrame:
