@@ -93,18 +93,17 @@ def train_quality_model(
     that had nothing to learn from scores everything 0.5.
     """
     usable = labels.where(F.col("quality").isin(0, 1)).select("doc_id", "quality")
-    present = usable.join(docs.select("doc_id"), "doc_id", "left_semi")
+    cores = docs.sparkSession.sparkContext.defaultParallelism
+    present = usable.join(docs.select("doc_id"), "doc_id", "left_semi").coalesce(cores)
     chosen = F.broadcast(bounded_sample(materialize(present, "labels"), "doc_id", sample_rows))
     sample = docs.select("doc_id", "text").join(chosen, "doc_id").dropDuplicates(["doc_id"])
+    sample = materialize(sample.coalesce(cores), "sample")
 
     def kernel(texts: list[bytes]) -> list:
         passages, offsets = describe_passages(texts)
         return [list_array(passages.ravel(), offsets * FEATURES)]
 
-    described = map_texts(
-        materialize(sample, "sample"), kernel, "bag array<float>", ["doc_id", "quality"]
-    )
-    examples = described.toArrow()
+    examples = map_texts(sample, kernel, "bag array<float>", ["doc_id", "quality"]).toArrow()
     order = np.argsort(examples["doc_id"].to_numpy())
     bags = [bag.values.to_numpy().reshape(-1, FEATURES) for bag in examples["bag"]]
     return fit([bags[row] for row in order], examples["quality"].to_numpy()[order], steps)
