@@ -20,6 +20,7 @@ from oddsmill.session import materialize
 
 SEQUENCE_LENGTHS = (512, 1024, 2048, 4096, 8192)
 PIECES_PER_SHARE = 20_000
+_PIECE = ("doc_id", "doc_offset", "n_tokens")
 _PLACE = ("sequence_id", "capacity", "sequence_offset")
 
 
@@ -52,28 +53,42 @@ def pack_sequences(
     pieces = materialize(
         docs.select("doc_id", length.alias("n_tokens"), F.explode(starts).alias("doc_offset"))
         .withColumn("n_tokens", F.least(F.col("n_tokens") - F.col("doc_offset"), F.lit(longest)))
-        .select("doc_id", "doc_offset", "n_tokens"),
+        .select(*_PIECE),
         "pieces",
     )
 
     def pack(share: pa.Table) -> pa.Table:
         order = [("n_tokens", "descending"), ("doc_id", "ascending"), ("doc_offset", "ascending")]
         share = share.sort_by(order)
+        share = share.take(np.arange(len(share)).repeat(share["copies"].to_numpy()))
         sequences, offsets, capacities = best_fit(share["n_tokens"].to_pylist(), costs)
         place = ((share["share"][0].as_py() << 32) + sequences, capacities[sequences], offsets)
-        share = share.drop_columns("share")
-        return pa.table([*share.columns, *place], [*share.column_names, *_PLACE])
+        return pa.table([*share.select(_PIECE).columns, *place], [*_PIECE, *_PLACE])
 
     unplaced = pieces.where(F.col("n_tokens") == 0).withColumns(
         dict.fromkeys(_PLACE, F.lit(None).cast("long"))
     )
     shares = max(1, math.ceil(pieces.count() / pieces_per_share))
+    dealt = _deal(pieces.where(F.col("n_tokens") > 0), shares)
+    return dealt.groupBy("share").applyInArrow(pack, unplaced.schema).unionByName(unplaced)
+
+
+def _deal(pieces: DataFrame, shares: int) -> DataFrame:
+    """How many `copies` of each distinct piece go to which `share`.
+
+    A piece's hash picks the share of its first copy, and further copies go to the next shares in
+    turn. So neither a row that is repeated very often nor a very frequent id crowds a share.
+    """
+    first, turn = F.pmod(F.xxhash64(*_PIECE), F.lit(shares)), F.col("turn")
     return (
-        pieces.where(F.col("n_tokens") > 0)
-        .withColumn("share", F.pmod(F.xxhash64("doc_id", "doc_offset"), F.lit(shares)))
-        .groupBy("share")
-        .applyInArrow(pack, unplaced.schema)
-        .unionByName(unplaced)
+        pieces.groupBy(*_PIECE)
+        .count()
+        .withColumn("turn", F.explode(F.sequence(F.lit(0), F.least("count", F.lit(shares)) - 1)))
+        .select(
+            *_PIECE,
+            ((first + turn) % shares).alias("share"),
+            F.ceil((F.col("count") - turn) / shares).alias("copies"),
+        )
     )
 
 

@@ -54,6 +54,17 @@ def test_odd_lengths_in_several_shares(spark):
     assert Counter(again) == Counter(pieces)
 
 
+@pytest.mark.parametrize(
+    "crowd", [[(7, 5)] * 1003, [(None, 1 + i % 16) for i in range(1003)]], ids=["row", "id"]
+)
+def test_a_frequent_row_or_id_crowds_no_share(spark, crowd):
+    lengths = [*((i, 1 + i % 16) for i in range(1997)), *crowd]
+    pieces = pack_sequences(lengths_of(spark, lengths), COSTS, pieces_per_share=300).collect()
+    assert_valid(pieces, lengths, COSTS)
+    per_share = Counter(piece.sequence_id >> 32 for piece in pieces)
+    assert len(per_share) == 10 and max(per_share.values()) < 360
+
+
 def test_empty_table(spark):
     assert pack_sequences(lengths_of(spark, [])).collect() == []
     with pytest.raises(ValueError, match="sequence length"):
