@@ -65,8 +65,10 @@ def top_k_by_inner_product(
     chosen = _farthest_first(_matrix(sample["vector"]).astype(float), pivots)
     table = materialize(_with_distances(use_all_cores(candidates), chosen), "pivot-table")
 
+    # Without its repeats, no query can swell the block that tasks must hold.
+    queries = queries.select("vec_id", "vector").distinct()
     blocks = math.ceil(queries.count() / queries_per_block)
-    block = F.pmod(F.xxhash64("vec_id"), F.lit(max(blocks, 1)))
+    block = F.pmod(F.xxhash64("vec_id", "vector"), F.lit(max(blocks, 1)))
     in_blocks = _with_distances(queries, chosen).withColumn("block", block).repartition("block")
     found = use_all_cores(table).mapInArrow(
         partial(_search, shelve(in_blocks, "block", "queries"), blocks, k),
