@@ -42,8 +42,12 @@ class Shelf:
 
 
 def shelve(rows: DataFrame, key: str, purpose: str) -> Shelf:
-    """Write rows that are already partitioned by `key` to a new shelf."""
-    spark = rows.sparkSession
-    folder = files.absolute(spark, intermediate_folder(spark, purpose))
+    """Write rows that are already partitioned by `key` to a new shelf in scratch space."""
+    return shelve_at(rows, key, intermediate_folder(rows.sparkSession, purpose))
+
+
+def shelve_at(rows: DataFrame, key: str, folder: str) -> Shelf:
+    """Like `shelve`, but in a given folder, which must not exist yet."""
+    folder = files.absolute(rows.sparkSession, folder)
     rows.write.partitionBy(key).parquet(folder, compression="zstd")
     return Shelf(folder, key, to_arrow_schema(rows.drop(key).schema.toNullable()))

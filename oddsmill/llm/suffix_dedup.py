@@ -61,10 +61,13 @@ def cut_repeats(index: SuffixIndex, whole_characters: bool = False) -> DataFrame
     anywhere else, in the same text or another, whichever batch came first. `spans` are the maximal
     removed runs, from `start` up to `stop`, and `remainder` has the other bytes. `whole_characters`
     widens the spans so that those are valid UTF-8. Null is empty. Ids play no part, so a repeated
-    row is a repeat like any other. An empty table gives no rows.
+    row is a repeat like any other. An empty table gives no rows. An index that was never given a
+    table has no columns to return, which is an error.
     """
-    texts = combine_sources(*index.texts)
-    matched = _return_to_blocks(combine_sources(*index.matches), "matched")
+    if not index.text_folders:
+        raise ValueError("Add documents to the index first.")
+    texts = index.texts
+    matched = _return_to_blocks(index.matches, "matched")
     stretches = texts.select("block", "address", "text").mapInArrow(
         partial(_matched_stretches, index.anchoring, matched), _STRETCH
     )

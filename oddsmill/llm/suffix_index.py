@@ -11,20 +11,24 @@ batch's suffixes are shuffled. Of suffixes that begin alike only one stays in th
 passage that is everywhere weighs no more than any other.
 """
 
+import json
 import math
+import uuid
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass, replace
+from dataclasses import asdict, dataclass, replace
 from functools import partial
+from posixpath import basename
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from numpy.lib.stride_tricks import sliding_window_view
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from oddsmill import files
 from oddsmill.llm.anchors import Anchoring
 from oddsmill.llm.batches import (
     Batches,
@@ -38,7 +42,8 @@ from oddsmill.llm.batches import (
     slabs,
     utf8,
 )
-from oddsmill.llm.shelf import Shelf, shelve
+from oddsmill.llm.shelf import Shelf, shelve_at
+from oddsmill.operators.frames import combine_sources
 from oddsmill.session import intermediate_folder
 
 # An address is the number of a block of texts, which one task stored, and a position in the block.
@@ -48,6 +53,7 @@ SLAB_BYTES = 1 << 22
 
 _SUFFIXES_PER_SORT = 1 << 17
 _LEVEL = "shard long, prefix binary, address long"
+_SHARD = pa.schema({"prefix": pa.binary(), "address": pa.int64()})
 
 
 @dataclass(frozen=True)
@@ -62,31 +68,116 @@ class Level:
 class SuffixIndex:
     """Stored texts, their suffix arrays, and the anchors that matched another so far.
 
-    Everything is in the shared folder. `shards` is by default chosen for the first documents that
-    are added; give it for an index that will grow far beyond those.
+    Everything is in scratch space, unless the index comes from `open`. `shards` is by default
+    chosen for the first documents that are added; give it for an index that will grow far beyond
+    those.
     """
 
     anchoring: Anchoring = Anchoring()
     shards: int | None = None
+    home: str | None = None
+    spark: SparkSession | None = None
     blocks: int = 0
-    texts: tuple[DataFrame, ...] = ()
+    text_schema: StructType | None = None
+    text_folders: tuple[str, ...] = ()
     levels: tuple[Level, ...] = ()
-    matches: tuple[DataFrame, ...] = ()
+    match_folders: tuple[str, ...] = ()
+
+    @classmethod
+    def open(
+        cls,
+        spark: SparkSession,
+        folder: str,
+        anchoring: Anchoring = Anchoring(),
+        shards: int | None = None,
+    ) -> "SuffixIndex":
+        """The lasting index in a folder, or a new one with these settings if there is none yet.
+
+        Each `add` ends by writing a numbered manifest. One that stops before then changes nothing,
+        and one on an index that has grown since it was opened fails with `FileExistsError`.
+        """
+        home = files.absolute(spark, folder)
+        version = files.count_numbered(spark, f"{home}/manifests")
+        if not version:
+            return cls(anchoring, shards, home, spark)
+        saved = json.loads(files.read_text(spark, f"{home}/manifests/{version}"))
+        return cls(
+            anchoring=Anchoring(**saved["anchoring"]),
+            shards=saved["shards"],
+            home=home,
+            spark=spark,
+            blocks=saved["blocks"],
+            text_schema=StructType.fromJson(saved["text_schema"]),
+            text_folders=tuple(f"{home}/{name}" for name in saved["texts"]),
+            levels=tuple(
+                Level(batches, Shelf(f"{home}/{name}", "shard", _SHARD))
+                for batches, name in saved["levels"]
+            ),
+            match_folders=tuple(f"{home}/{name}" for name in saved["matches"]),
+        )
+
+    @property
+    def texts(self) -> DataFrame:
+        """All stored rows: the struct `kept`, `text`, `n_bytes`, `block` and `address`."""
+        return self.spark.read.schema(self.text_schema).parquet(*self.text_folders)
+
+    @property
+    def matches(self) -> DataFrame:
+        """The `address` of each anchor that begins like another."""
+        levels = (self.spark.read.schema(_LEVEL).parquet(name) for name in self.match_folders)
+        return combine_sources(*levels).where(F.col("prefix").isNull()).select("address")
 
     def add(
         self, docs: DataFrame, keep: Sequence[str] = ("doc_id",), batches: int = 1
     ) -> "SuffixIndex":
-        """The index with these documents too, inserted in up to `batches` equal batches."""
-        stored = _store(docs, keep, self.blocks)
+        """The index with these documents too, inserted in up to `batches` equal batches.
+
+        The columns `keep` must have the same names and types each time.
+        """
+        spark = docs.sparkSession
+        addressed = _with_addresses(docs, keep, self.blocks)
+        schema = addressed.schema.toNullable()
+        if self.text_schema and self.text_schema.simpleString() != schema.simpleString():
+            raise ValueError(f"The index has other columns: {self.text_schema[0].simpleString()}")
+        folder = self._new_folder(spark, "suffix-texts")
+        addressed.write.option("parquet.block.size", 1 << 23).parquet(folder, compression="zstd")
+        stored = spark.read.schema(schema).parquet(folder)
+
         size, last = stored.agg(F.sum("n_bytes"), F.max("block")).first()
         blocks = range(self.blocks, (last or self.blocks) + 1)
-        cores = docs.sparkSession.sparkContext.defaultParallelism
-        shards = self.shards or max(cores, math.ceil((size or 0) / TEXT_BYTES_PER_SHARD))
-        index = replace(self, shards=shards, blocks=blocks.stop, texts=(*self.texts, stored))
+        cores = spark.sparkContext.defaultParallelism
+        index = replace(
+            self,
+            spark=spark,
+            shards=self.shards or max(cores, math.ceil((size or 0) / TEXT_BYTES_PER_SHARD)),
+            blocks=blocks.stop,
+            text_schema=schema,
+            text_folders=(*self.text_folders, folder),
+        )
         for part in np.array_split(blocks, min(batches, len(blocks))):
             index = index._insert(stored.where(F.col("block").between(int(part[0]), int(part[-1]))))
+        if index.home:
+            index._write_manifest()
         return index
 
+    def _new_folder(self, spark: SparkSession, purpose: str) -> str:
+        if self.home:
+            return f"{self.home}/{purpose}-{uuid.uuid4().hex}"
+        return intermediate_folder(spark, purpose)
+
+    def _write_manifest(self) -> None:
+        state = {
+            "anchoring": asdict(self.anchoring),
+            "shards": self.shards,
+            "blocks": self.blocks,
+            "text_schema": self.text_schema.jsonValue(),
+            "texts": [basename(folder) for folder in self.text_folders],
+            "levels": [(level.batches, basename(level.shards.folder)) for level in self.levels],
+            "matches": [basename(folder) for folder in self.match_folders],
+        }
+        path = f"{self.home}/manifests/{len(self.text_folders)}"
+        files.write_text(self.spark, path, json.dumps(state))
+
     def _insert(self, batch: DataFrame) -> "SuffixIndex":
         spark, width = batch.sparkSession, self.anchoring.prefix_bytes
         standing, size = list(self.levels), 1
@@ -109,10 +200,12 @@ class SuffixIndex:
             .groupBy("shard")
             .applyInArrow(insert, _LEVEL)
         )
-        level = Level(size, shelve(merged, "shard", "suffix-level"))
-        written = spark.read.schema(_LEVEL).parquet(level.shards.folder)
-        matches = written.where(F.col("prefix").isNull()).select("address")
-        return replace(self, levels=(*standing, level), matches=(*self.matches, matches))
+        written = shelve_at(merged, "shard", self._new_folder(spark, "suffix-level"))
+        return replace(
+            self,
+            levels=(*standing, Level(size, written)),
+            match_folders=(*self.match_folders, written.folder),
+        )
 
 
 def addresses_of(slab: pa.RecordBatch, offsets: np.ndarray, positions: np.ndarray) -> np.ndarray:
@@ -121,8 +214,8 @@ def addresses_of(slab: pa.RecordBatch, offsets: np.ndarray, positions: np.ndarra
     return slab["address"].to_numpy()[row] + positions - offsets[row]
 
 
-def _store(docs: DataFrame, keep: Sequence[str], first_block: int) -> DataFrame:
-    """Write `text`, the other columns as the struct `kept`, `n_bytes`, `block` and `address`."""
+def _with_addresses(docs: DataFrame, keep: Sequence[str], first_block: int) -> DataFrame:
+    """The rows as the index stores them. Their addresses hold only once they are written."""
     rows = select_texts(docs, keep).select(F.struct(*keep).alias("kept"), "text")
 
     def address(batches: Batches) -> Batches:
@@ -137,10 +230,7 @@ def _store(docs: DataFrame, keep: Sequence[str], first_block: int) -> DataFrame:
 
     place = StructType.fromDDL("n_bytes long, block long, address long")
     schema = StructType([*rows.schema, *place])
-    folder = intermediate_folder(docs.sparkSession, "suffix-texts")
-    writer = rows.mapInArrow(address, schema).write.option("parquet.block.size", 1 << 23)
-    writer.parquet(folder, compression="zstd")
-    return docs.sparkSession.read.schema(schema).parquet(folder)
+    return rows.mapInArrow(address, schema)
 
 
 def _sort_suffixes(prefixes: np.ndarray, addresses: np.ndarray) -> tuple[np.ndarray, ...]:
