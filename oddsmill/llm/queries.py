@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from oddsmill.llm.exact_dedup import exact_duplicates
 from oddsmill.llm.language import identify_languages, train_language_model
+from oddsmill.llm.line_dedup import remove_shared_lines
 from oddsmill.llm.packing import pack_sequences
 from oddsmill.llm.piece_coding import decode, encode
 from oddsmill.llm.pivot_search import quantize, top_k_by_inner_product
@@ -160,3 +161,31 @@ def suffix_array_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 def token_counts(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
     """The number of tokens in each document."""
     return count_tokens(read_table(spark, data_dir, "documents"), load_vocabulary(model_path))
+
+
+SHARED_LINES_SQL = r"""
+WITH lines AS (
+    SELECT doc_id, position, line,
+           translate(regexp_replace(line, '^[\x20\x09-\x0D]+|[\x20\x09-\x0D]+$', '', 'g'),
+                     'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS line_key
+    FROM (SELECT doc_id, unnest(parts) AS line, generate_subscripts(parts, 1) AS position
+          FROM (SELECT doc_id, string_split(coalesce(text, ''), chr(10)) AS parts FROM documents))
+), judged AS (
+    SELECT *, length(line_key) >= 20 AND count(DISTINCT doc_id) OVER holders >= 3
+              AND doc_id < max(doc_id) OVER holders AS goes
+    FROM lines
+    WINDOW holders AS (PARTITION BY line_key)
+)
+SELECT doc_id, count(*) AS n_lines, count(*) FILTER (goes) AS n_dropped,
+       sha256(coalesce(string_agg(line, chr(10) ORDER BY position) FILTER (NOT goes), ''))
+           AS kept_sha256
+FROM judged
+GROUP BY doc_id
+"""
+
+
+def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many long lines each document loses to two or more others, and a digest of the rest."""
+    return remove_shared_lines(read_table(spark, data_dir, "documents")).select(
+        "doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256")
+    )

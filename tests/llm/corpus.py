@@ -13,6 +13,7 @@ CLASHING = (
     *("fingerprint", "component_id", "cell", "digest", "suspect", "kept", "keep_id", "n_chars"),
     *("payload", "refers_to", "score", "label", "quality", "lang_pred", "vector", "rank", "ids"),
     *("chunk", "document", "share", "capacity", "address", "block", "spans", "n_bytes", "ticket"),
+    *("home", "position", "text_hash", "kept_0", "n_lines", "depth", "parent", "piece", "audit"),
 )
 
 ODD_TEXTS = [None, "", " \t\r\n\x0b\x0c", "a", "A b", "12 34 !?", "\x00", "É é É", "😀 漢字"]

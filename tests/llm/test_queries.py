@@ -18,6 +18,7 @@ LAST_ROWS = {
     queries.best_fit_packing: (49, 0, 1, 0, 512, 49),
     queries.suffix_array_dedup: (49, 0, 0, 0, NOTHING),
     queries.token_counts: (49, 0),
+    queries.line_dedup: (49, 1, 0, NOTHING),
 }
 
 
