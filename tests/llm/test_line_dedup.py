@@ -83,7 +83,7 @@ def test_query_equals_its_sql(spark, sample_dir, assert_matches_sql):
 
 def test_bitmaps_alone_reproduce_the_texts(spark):
     rows = [(n, f"{prose(n, 9)}\n{NOTICE}\n{prose(-n, 9)}") for n in range(1, 5)]
-    bitmaps = {row.doc_id: row.keep_bitmap for row in keep_bitmaps(documents(spark, rows)).collect()}
+    bitmaps = dict(keep_bitmaps(documents(spark, rows)).drop("text_hash").collect())
     assert bitmaps.keys() == {1, 2, 3}
     cut = ["\n".join(kept_items(text.split("\n"), bitmaps.get(n, b""))) for n, text in rows]
     assert cut == [text for *_, text in by_dictionary(rows, LineRule())]
