@@ -1,69 +1,105 @@
-"""Reading JSON bodies one level at a time.
+"""Reading the fields of JSON bodies by an explicit schema, so that a bad value costs only itself.
 
-One malformed element makes Spark drop a whole array of structs. Lists are therefore read as
-arrays of JSON text, and each element is parsed on its own with its explicit schema.
+A value of another kind than the schema expects is null, and its neighbours stay. A schema has:
+
+- structs and arrays, for objects and lists;
+- strings, for the text of any value but null, as `strict_json.text_of` defines it;
+- booleans named `has_KEY`, which tell whether an object has that key, even with a null value;
+- integers named `n_keys`, which count an object's keys. The other fields there are no containers.
+
+There are two readers with one result. `read_in_jvm` parses a body once, as a variant, which keeps
+the kind of every value. It declines the rare body that it cannot read exactly. `read_in_python`
+reads any body, with no limit on depth or length.
 """
 
 import uuid
 from collections.abc import Callable
 
+import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import ArrayType, DataType, MapType, StructField, StructType, VariantType
 
-from oddsmill.sources.strict_json import restated
-
-_STRICT = {
-    "allowSingleQuotes": "false",
-    "allowNonNumericNumbers": "false",
-    "columnNameOfCorruptRecord": "_malformed",
-}
-# Text that may begin like an array or an object. Once read as text, it looks just like one.
-_JSON_IN_TEXT = r'"(?:\s|\\[nrt])*+(?:[\[{]|\\u00(?:[57][bB]|20|0[9aAdD]))'
-
-
-def parse(text: Column, schema: str) -> Column:
-    """Standard JSON text as `schema`. Fields that are absent or of another shape are null."""
-    return F.from_json(text, schema, _STRICT)
+from oddsmill.schemas import STRING
+from oddsmill.sources.strict_json import HAS, N_KEYS, pick, read_object
 
-
-def parse_each(texts: Column, schema: str) -> Column:
-    """Each JSON text of an array as `schema`. A null array gives an empty one."""
-    return F.transform(F.coalesce(texts, F.array()), lambda text: parse(text, schema))
+# Up to this many characters, a double gives back the digits of the decimal that it was read from.
+_SHORT_DECIMAL = r"\A-?[0-9.]{1,15}\z"
 
 
 def with_value(value: Column, use: Callable[[Column], Column]) -> Column:
-    """`use(value)`, with a costly `value` computed only once however often it is used."""
-    return F.transform(F.array(value), use)[0]
-
+    """`use(value)`, or null for null. A costly `value` is computed only once."""
+    return F.transform(F.array(value), lambda known: F.when(known.isNotNull(), use(known)))[0]
 
-def with_top_level_list(body: Column, key: str, use: Callable[[Column], Column]) -> Column:
-    """`use` of the JSON texts in the body's list under `key`, or of null if it has no such list.
 
-    The result is null for a body that is not exactly one complete JSON object, and for the rare one
-    that needs `with_restated_list`.
-    """
-    return F.when(~body.rlike(_JSON_IN_TEXT), _with_list(body, key, use))
+def read_in_python(body: Column, schema: str) -> Column:
+    """The body as `schema`, or null unless it is exactly one complete JSON object."""
+    fields = StructType.fromDDL(schema)
+    arrow_type = to_arrow_type(fields)
 
+    @F.arrow_udf(fields)
+    def read_json(bodies: pa.Array) -> pa.Array:
+        texts = bodies.to_pylist()
+        return pa.array([pick(text and read_object(text), fields) for text in texts], arrow_type)
 
-def with_restated_list(body: Column, key: str, use: Callable[[Column], Column]) -> Column:
-    """The same for any body, however deep or large its values, at the cost of a pass in Python."""
-    return _with_list(restated(body, key), key, use)
+    return read_json(F.make_valid_utf8(body))
 
 
-def _with_list(body: Column, key: str, use: Callable[[Column], Column]) -> Column:
-    """Spark ignores what follows a first value, so the body is read in a list before an end mark.
+def read_in_jvm(body: Column, schema: str) -> Column:
+    """As `read_in_python`, but also null for a body that only that reader can read exactly.
 
-    The list's name and the mark cannot be guessed, so no body can close or reopen the list.
+    Such a body repeats a key or is beyond the limits of Spark's parser. Or the schema asks for the
+    text of a value that a variant would rewrite: a list, an object, or a number with an exponent or
+    many digits. What the schema does not ask for never matters otherwise.
     """
-    mark = f"mark_{uuid.uuid4().hex}"
-    envelope = parse(
-        F.concat(F.lit(f'{{"{mark}":['), body, F.lit(f',{{"{key}":"{mark}"}}]}}')),
-        f"{mark} array<struct<{key}: string>>, _malformed string",
+    fields = StructType.fromDDL(schema)
+    # Spark ignores what follows a first value, so the body must be followed by a secret mark.
+    mark = uuid.uuid4().hex
+    listed = F.try_parse_json(F.concat(F.lit("["), body, F.lit(f',"{mark}"]')))
+
+    def opened(pair: Column) -> Column:
+        document = F.try_variant_get(pair, "$[0]", _with_variants(fields).simpleString())
+        return F.when(F.try_variant_get(pair, "$[1]", "string") == mark, document)
+
+    document = with_value(with_value(listed, opened), lambda raw: _settled(raw, fields, mark))
+    return with_value(document, lambda found: F.when(~found.cast(STRING).contains(mark), found))
+
+
+def _with_variants(kind: DataType) -> DataType:
+    """The type that has the same containers, and variants for all that they hold."""
+    if isinstance(kind, ArrayType):
+        return ArrayType(_with_variants(kind.elementType))
+    if not isinstance(kind, StructType):
+        return VariantType()
+    if N_KEYS in kind.names:
+        return MapType(STRING, VariantType())
+    by_key = {field.name.removeprefix(HAS): _with_variants(field.dataType) for field in kind}
+    return StructType([StructField(*field) for field in by_key.items()])
+
+
+def _settled(raw: Column, kind: DataType, mark: str) -> Column:
+    """A value of the type `_with_variants(kind)` as `kind`, with `mark` for each declined text."""
+    if isinstance(kind, ArrayType):
+        return F.transform(raw, lambda element: _settled(element, kind.elementType, mark))
+    if not isinstance(kind, StructType):
+        return _text(raw, mark)
+
+    def settled(name: str, inner: DataType) -> Column:
+        if name == N_KEYS:
+            return F.size(raw)
+        value = raw[name.removeprefix(HAS)]
+        return value.isNotNull() if name.startswith(HAS) else _settled(value, inner, mark)
+
+    fields = [settled(field.name, field.dataType).alias(field.name) for field in kind]
+    return F.when(raw.isNotNull(), F.struct(*fields))
+
+
+def _text(value: Column, mark: str) -> Column:
+    kind, text = F.schema_of_variant(value), value.try_cast(STRING)
+    with_point = F.when(text.contains("."), text).otherwise(F.concat(text, F.lit(".0")))
+    return (
+        F.when(value.isNull() | kind.isin("STRING", "BIGINT", "BOOLEAN", "VOID"), text)
+        .when(kind.startswith("DECIMAL") & text.rlike(_SHORT_DECIMAL), with_point)
+        .otherwise(mark)
     )
-
-    def opened(parsed: Column) -> Column:
-        document, end = F.get(parsed[mark], 0), F.get(parsed[mark], 1)
-        is_one_object = parsed["_malformed"].isNull() & document.isNotNull() & (end[key] == mark)
-        return F.when(is_one_object, with_value(parse(document[key], "array<string>"), use))
-
-    return with_value(envelope, opened)

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from oddsmill.functions.lineage import record_id, write_order
 from oddsmill.functions.text import has_text
 from oddsmill.operators.frames import use_all_cores
+from oddsmill.sources.documents import read_in_jvm, read_in_python, with_value
 
 # Payloads captured in the same instant are applied in this order.
 FEED_ORDER = (
@@ -48,6 +49,24 @@ class Feed:
     second_reading: Callable[[Column], Column] | None = None
 
 
+def json_feed(
+    name: str,
+    tables: tuple[str, ...],
+    schema: str,
+    sections: Callable[[Column], Column],
+    to_records: Callable[[DataFrame], DataFrame],
+) -> Feed:
+    """A feed whose `sections` are made from a JSON object with this schema."""
+    return Feed(
+        name,
+        tables,
+        lambda body: with_value(read_in_jvm(body, schema), sections),
+        BAD_PAYLOAD,
+        to_records,
+        lambda body: with_value(read_in_python(body, schema), sections),
+    )
+
+
 def parse_payloads(payloads: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
     """One row per distinct payload, with its sections in a column named after its feed.
 

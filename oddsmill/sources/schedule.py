@@ -6,45 +6,39 @@ from pyspark.sql import functions as F
 from oddsmill.functions import dates
 from oddsmill.functions.text import has_text
 from oddsmill.schemas import MLB
-from oddsmill.sources import documents
 from oddsmill.sources.cleaning import add_game_key, add_local_start
-from oddsmill.sources.payloads import (
-    BAD_PAYLOAD,
-    MISSING_FIELD,
-    Feed,
-    accepted_records,
-    explode_sections,
-)
+from oddsmill.sources.payloads import MISSING_FIELD, accepted_records, explode_sections, json_feed
 
 # Keys of scheduled games use this offset all year.
 KEY_ZONE = "-06:00"
 UNKNOWN_STATUS = "Unknown"
 
-# A variant tells a null value from an absent key, and a map tells {} from other objects.
-_SIDE = "struct<team: struct<name: string>, probablePitcher: map<string, string>>"
-_GAME = f"""
-    gamePk variant,
-    gameDate variant,
-    officialDate string,
-    status struct<detailedState: string>,
-    teams struct<away: {_SIDE}, home: {_SIDE}>
-"""
-_DAY = "date string, games array<string>"
+_PITCHER = "struct<n_keys: int, has_fullName: boolean, fullName: string>"
+_SIDE = f"struct<team: struct<name: string>, probablePitcher: {_PITCHER}>"
+_GAME = f"""struct<
+    has_gamePk: boolean,
+    has_gameDate: boolean,
+    gameDate: string,
+    officialDate: string,
+    status: struct<detailedState: string>,
+    teams: struct<away: {_SIDE}, home: {_SIDE}>
+>"""
+_BODY = f"dates array<struct<date: string, games: array<{_GAME}>>>"
 
 
 def _section(day: Column) -> Column:
-    games = documents.parse_each(day["games"], _GAME)
+    games = F.coalesce(day["games"], F.array())
     return F.struct(day["date"].alias("label"), games.alias("records"))
 
 
-def _days(texts: Column) -> Column:
-    return F.transform(documents.parse_each(texts, _DAY), _section)
+def _days(document: Column) -> Column:
+    return F.transform(F.coalesce(document["dates"], F.array()), _section)
 
 
 def _pitcher(side: str) -> Column:
     """The pitcher's name; TBD for one who is listed without a name."""
     listed = F.col(f"record.teams.{side}.probablePitcher")
-    is_nameless = (F.size(listed) > 0) & ~F.map_contains_key(listed, "fullName")
+    is_nameless = (listed["n_keys"] > 0) & ~listed["has_fullName"]
     return F.when(is_nameless, dates.TBD).otherwise(listed["fullName"])
 
 
@@ -52,7 +46,7 @@ def _games(payloads: DataFrame) -> DataFrame:
     fields = {
         "sport": F.lit(MLB),
         "official_date": dates.parse_iso_date(F.col("record.officialDate")),
-        "start_ts": dates.parse_iso_instant(F.col("record.gameDate").try_cast("string")),
+        "start_ts": dates.parse_iso_instant(F.col("record.gameDate")),
         "home_team": F.col("record.teams.home.team.name"),
         "away_team": F.col("record.teams.away.team.name"),
         "away_pitcher": _pitcher("away"),
@@ -60,8 +54,8 @@ def _games(payloads: DataFrame) -> DataFrame:
         "status": F.coalesce("record.status.detailedState", F.lit(UNKNOWN_STATUS)),
     }
     is_complete = (
-        F.isnotnull("record.gamePk")
-        & F.isnotnull("record.gameDate")
+        F.col("record.has_gamePk")
+        & F.col("record.has_gameDate")
         & F.isnotnull("official_date")
         & has_text("home_team")
         & has_text("away_team")
@@ -75,14 +69,7 @@ def _games(payloads: DataFrame) -> DataFrame:
     return add_game_key(games.withColumns(shown))
 
 
-MLB_SCHEDULE = Feed(
-    "mlb_schedule",
-    ("games",),
-    lambda body: documents.with_top_level_list(body, "dates", _days),
-    BAD_PAYLOAD,
-    _games,
-    lambda body: documents.with_restated_list(body, "dates", _days),
-)
+MLB_SCHEDULE = json_feed("mlb_schedule", ("games",), _BODY, _days, _games)
 
 
 def schedule_games(payloads: DataFrame) -> DataFrame:

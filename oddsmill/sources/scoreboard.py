@@ -6,50 +6,41 @@ from pyspark.sql import functions as F
 from oddsmill.functions import dates
 from oddsmill.functions.text import has_text
 from oddsmill.schemas import NFL
-from oddsmill.sources import documents
 from oddsmill.sources.cleaning import add_game_key, add_local_start, type_quotes
-from oddsmill.sources.payloads import (
-    BAD_PAYLOAD,
-    MISSING_FIELD,
-    Feed,
-    accepted_records,
-    explode_sections,
-)
+from oddsmill.sources.payloads import MISSING_FIELD, accepted_records, explode_sections, json_feed
 
 # The provider of a quote that names none.
 DEFAULT_PROVIDER = "ESPN"
 
-_EVENT = "id variant, date string, competitions array<string>"
-_COMPETITION = "competitors array<string>, odds array<string>"
-_COMPETITOR = "homeAway string, team struct<name: string>"
-_QUOTE = """
-    provider struct<name: string>,
-    details string,
-    overUnder string,
-    moneylineHome string,
-    moneylineAway string
-"""
+_COMPETITOR = "struct<homeAway: string, team: struct<name: string>>"
+_QUOTE = """struct<
+    provider: struct<name: string>,
+    details: string,
+    overUnder: string,
+    moneylineHome: string,
+    moneylineAway: string
+>"""
+_COMPETITION = f"struct<competitors: array<{_COMPETITOR}>, odds: array<{_QUOTE}>>"
+_BODY = f"events array<struct<has_id: boolean, date: string, competitions: array<{_COMPETITION}>>>"
 
 
 def _event(event: Column) -> Column:
     """What matters of an event: its first competition's competitors and first quote."""
-    return documents.with_value(
-        documents.parse(F.get(event["competitions"], 0), _COMPETITION),
-        lambda competition: F.struct(
-            event["id"].isNotNull().alias("has_id"),
-            event["date"].alias("date"),
-            documents.parse_each(competition["competitors"], _COMPETITOR).alias("competitors"),
-            (F.array_size(competition["odds"]) > 0).alias("is_quoted"),
-            documents.parse(F.get(competition["odds"], 0), _QUOTE).alias("quote"),
-        ),
+    competition = F.get(event["competitions"], 0)
+    return F.struct(
+        event["has_id"].eqNullSafe(True).alias("has_id"),
+        event["date"].alias("date"),
+        competition["competitors"].alias("competitors"),
+        (F.array_size(competition["odds"]) > 0).alias("is_quoted"),
+        F.get(competition["odds"], 0).alias("quote"),
     )
 
 
-def _sections(events: Column) -> Column:
+def _sections(document: Column) -> Column:
     """The list of events is the one section. Without the list there is none."""
-    records = F.transform(documents.parse_each(events, _EVENT), _event)
+    records = F.transform(document["events"], _event)
     section = F.struct(F.lit(None).cast("string").alias("label"), records.alias("records"))
-    return F.when(events.isNotNull(), F.array(section)).otherwise(F.array())
+    return F.when(document["events"].isNotNull(), F.array(section)).otherwise(F.array())
 
 
 def _team(side: str) -> Column:
@@ -87,14 +78,7 @@ def _games(payloads: DataFrame) -> DataFrame:
     return add_game_key(type_quotes(games).withColumns(shown), clock="local_clock")
 
 
-NFL_SCOREBOARD = Feed(
-    "nfl_scoreboard",
-    ("games", "odds"),
-    lambda body: documents.with_top_level_list(body, "events", _sections),
-    BAD_PAYLOAD,
-    _games,
-    lambda body: documents.with_restated_list(body, "events", _sections),
-)
+NFL_SCOREBOARD = json_feed("nfl_scoreboard", ("games", "odds"), _BODY, _sections, _games)
 
 
 def scoreboard_games(payloads: DataFrame) -> DataFrame:

@@ -4,21 +4,17 @@ import json
 import re
 import sys
 from collections import deque
+from decimal import Decimal
 
-import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-
-from oddsmill.schemas import STRING
+from pyspark.sql.types import ArrayType, DataType, StructType
 
 # Sent along with the tasks, so that executors need not have this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-# No feed has a field this deep, and Spark's parser takes keys and text up to these lengths.
-_DEEPEST_FIELD = 64
-_LONGEST_KEY = 10_000
-_LONGEST_TEXT = 10_000_000
+# How a schema asks whether an object has a key, and how many it has.
+HAS = "has_"
+N_KEYS = "n_keys"
 
 _STRING_OR_BRACKET = re.compile(r'"(?:[^"\\]++|\\.)*+"?|[\[\]{}]', re.DOTALL)
 
@@ -61,31 +57,47 @@ def _read_inside_out(body: str) -> object:
     return _read("".join(parts) + body[done:], children)
 
 
-def _plain(value: object, lists: tuple[str, ...], depth: int = 0) -> object:
-    if depth > _DEEPEST_FIELD or isinstance(value, str) and len(value) > _LONGEST_TEXT:
+def pick(value: object, kind: DataType) -> object:
+    """What a schema asks for of a value that was read. Text is given as UTF-8."""
+    if isinstance(kind, ArrayType):
+        return [pick(item, kind.elementType) for item in value] if isinstance(value, list) else None
+    if not isinstance(kind, StructType):
+        return None if value is None else text_of(value).encode(errors="replace")
+    if not isinstance(value, dict):
         return None
-    if isinstance(value, list):
-        return [None if isinstance(item, str) else _plain(item, lists, depth + 1) for item in value]
-    if isinstance(value, dict):
-        return {
-            key: None if key in lists and isinstance(item, str) else _plain(item, (), depth + 1)
-            for key, item in value.items()
-            if len(key) <= _LONGEST_KEY
-        }
-    return value
-
-
-def restated(body: Column, list_key: str) -> Column:
-    """The body as JSON that Spark reads rightly, or null unless it is one complete object.
-
-    Numbers become text. Null takes the place of single values that are beyond the parser's limits,
-    and of text where an element, or the top-level list under `list_key`, should be.
-    """
+    about = {name: name.removeprefix(HAS) in value for name in kind.names if name.startswith(HAS)}
+    about[N_KEYS] = len(value)
+    return {f.name: pick(value.get(f.name), f.dataType) for f in kind} | about
 
-    @F.arrow_udf(STRING)
-    def restate_json(bodies: pa.Array) -> pa.Array:
-        documents = (read_object(text.as_py()) if text.is_valid else None for text in bodies)
-        texts = [None if d is None else json.dumps(_plain(d, (list_key,))) for d in documents]
-        return pa.array(texts, pa.string())
 
-    return restate_json(F.make_valid_utf8(body))
+def text_of(value: object) -> str:
+    """A string itself, or else the value as compact JSON with keys in their own order.
+
+    An integer keeps its digits. Any other number is the nearest double in plain notation, so 7.50
+    is '7.5' and 4.75e1 is '47.5'. One beyond the range of doubles stays as it was written.
+    """
+    if type(value) is str:
+        return value
+    parts, pending = [], [("", value)]
+    while pending:
+        lead, value = pending.pop()
+        if isinstance(value, dict | list):
+            is_object = isinstance(value, dict)
+            keys = [f"{_scalar_json(key)}:" if is_object else "" for key in value]
+            leads = keys[:1] + [f",{key}" for key in keys[1:]]
+            members = list(zip(leads, value.values() if is_object else value))
+            pending += [("}" if is_object else "]", ...), *reversed(members)]
+            parts += lead, "{" if is_object else "["
+        else:
+            parts += lead, "" if value is ... else _scalar_json(value)
+    return "".join(parts)
+
+
+def _scalar_json(value: object) -> str:
+    if not isinstance(value, Number):
+        return json.dumps(value, ensure_ascii=False)
+    if value.removeprefix("-").isdigit():
+        return "0" if value == "-0" else value
+    nearest = Decimal(repr(float(value) + 0.0))
+    whole, _, fraction = f"{nearest:f}".partition(".")
+    return f"{whole}.{fraction or 0}" if nearest.is_finite() else value
