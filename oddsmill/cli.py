@@ -13,12 +13,14 @@ from pyspark.sql import functions as F
 
 from oddsmill.plans.board import DateOption
 from oddsmill.plans.refresh import refresh
+from oddsmill.plans.retraction import retract_payloads
 from oddsmill.queries import all_queries
 from oddsmill.schemas import PAYLOADS
 from oddsmill.session import build_session, short_lived_scratch
 from oddsmill.sources.payloads import FEED_ORDER
 from oddsmill.store import exports
 from oddsmill.store.catalog import Store, compact_store, init_tables
+from oddsmill.store.manifest import OutdatedTable
 from oddsmill.streaming.archive import Archive
 from oddsmill.streaming.batches import BYTES_PER_BATCH, Progress
 from oddsmill.streaming.ingest import refresh_incremental
@@ -31,6 +33,7 @@ _WRONG_INPUT = (
     AnalysisException,
     FileNotFoundError,
     IllegalArgumentException,
+    OutdatedTable,
     exports.IncompleteExport,
 )
 
@@ -55,11 +58,15 @@ def _watch(
     poll: str | None = None,
     files_per_batch: int | None = None,
     bytes_per_batch: int = BYTES_PER_BATCH,
+    consumed: str | None = None,
 ) -> None:
-    """Apply newly landed Parquet files of payloads to a store, once or at every --poll interval."""
+    """Apply newly landed Parquet files of payloads to a store, once or at every --poll interval.
+
+    With --consumed, applied files are archived in that folder, so the landing folder stays small.
+    """
     init_tables(spark, store)
     batch_size = (files_per_batch, bytes_per_batch)
-    refresh_incremental(spark, landing, store, Progress(progress, poll), *batch_size)
+    refresh_incremental(spark, landing, store, Progress(progress, poll), *batch_size, consumed)
 
 
 def _archive(
@@ -68,9 +75,10 @@ def _archive(
     landing: str,
     poll: str | None = None,
     bytes_per_batch: int = BYTES_PER_BATCH,
+    consumed: str | None = None,
 ) -> None:
-    """Add newly landed JSON-lines captures to an archive."""
-    Archive(spark, archive).load(landing, poll, bytes_per_batch)
+    """Add newly landed JSON-lines captures to an archive. --consumed is as for watch."""
+    Archive(spark, archive).load(landing, poll, bytes_per_batch, consumed)
 
 
 def _replay(
@@ -87,6 +95,18 @@ def _replay(
     refresh(init_tables(spark, store), payloads, feed)
 
 
+def _retract(
+    spark: SparkSession, store: str, payloads: str, first_day: date, last_day: date
+) -> None:
+    """Undo the captures of some UTC days, given the store's payloads as a table or an archive."""
+    archive = Archive(spark, payloads)
+    is_archive = archive.payloads.exists()
+    applied = archive.read() if is_archive else spark.read.schema(PAYLOADS).parquet(payloads)
+    changes = retract_payloads(Store(spark, store), applied, first_day, last_day)
+    for totals in sorted(changes.groupBy("table_name").sum("removed", "restored").collect()):
+        log.info("%s: %d rows removed, %d restored", *totals)
+
+
 def _export(spark: SparkSession, store: str, folder: str) -> None:
     """Write a store's games and odds to a new folder as CSV."""
     source = Store(spark, store)
@@ -111,6 +131,7 @@ COMMANDS = {
     "watch": _watch,
     "archive": _archive,
     "replay": _replay,
+    "retract": _retract,
     "export": _export,
     "import": _import,
     "compact": _compact,
@@ -140,15 +161,16 @@ def _add_command(commands, name: str, function: Callable) -> argparse.ArgumentPa
     everyday = _everyday_defaults(date.today())
     for parameter in list(inspect.signature(function).parameters.values())[1:]:
         kind, *_ = get_args(parameter.annotation) or [parameter.annotation]
+        convert = {date: date.fromisoformat, datetime: instant}.get(kind, kind)
         flag = "--" + parameter.name.replace("_", "-")
         if parameter.default is parameter.empty:
-            parser.add_argument(parameter.name)
+            parser.add_argument(parameter.name, type=convert)
         elif kind is bool:
             parser.add_argument(flag, action="store_true")
         else:
             parser.add_argument(
                 flag,
-                type={date: date.fromisoformat, datetime: instant}.get(kind, kind),
+                type=convert,
                 choices={"feed": FEED_ORDER, "date_option": [*DateOption]}.get(parameter.name),
                 default=everyday.get(parameter.name, parameter.default),
                 help="default: %(default)s",

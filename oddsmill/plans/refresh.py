@@ -16,7 +16,7 @@ from oddsmill.session import materialize, run_together
 from oddsmill.sources.feeds import FEEDS, extract_records, rejected_records
 from oddsmill.sources.payloads import is_accepted
 from oddsmill.store.catalog import Store
-from oddsmill.store.writes import without_held
+from oddsmill.store.writes import remove_payloads, without_held
 
 log = logging.getLogger(__name__)
 
@@ -75,11 +75,11 @@ def refresh(store: Store, payloads: DataFrame, only_feed: str | None = None) ->
     games_before = store.games.read()
 
     writers = {
-        "games": partial(_merge_games, store),
+        "games": store.games.merge,
         "odds": lambda rows: store.odds.append(new_quotes(store, rows)),
         "player_stats": store.player_stats.merge,
     }
-    writes = []
+    writes = [partial(remove_payloads, store.retracted_payloads, records)]
     for table, write in writers.items():
         feeds = [name for name, n in counts.items() if n.kept and table in FEEDS[name].tables]
         if feeds:
@@ -102,12 +102,6 @@ def _count_by_feed(records: DataFrame) -> dict[str, FeedCounts]:
     return {name: FeedCounts(*numbers) for name, *numbers in sorted(totals.collect())}
 
 
-def _merge_games(store: Store, records: DataFrame) -> None:
-    """Records of one sport leave the other sport's files alone."""
-    sport, *others = (name for (name,) in records.select("sport").distinct().collect())
-    store.games.merge(records, part=None if others else sport)
-
-
 def new_quotes(store: Store, records: DataFrame) -> DataFrame:
     """The quotes of the payloads that odds lacks. Only the days of their captures are searched."""
     quotes = records.where("has_quote")

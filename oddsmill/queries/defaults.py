@@ -10,6 +10,9 @@ SEASON = 2025
 TODAY = date(2025, 10, 26)
 CHOSEN_DATE = date(2025, 10, 16)
 SCHEDULE_START = date(2025, 10, 30)
+FIRST_BAD_DAY = date(2025, 11, 1)
+LAST_BAD_DAY = date(2025, 11, 7)
+OUTLOOK_DAY = date(2025, 10, 13)
 TRAINING_CUTOFF = datetime(2025, 10, 13, tzinfo=UTC)
 
 TEAM_PATTERN = "RÍO|[nr]s$"

@@ -5,7 +5,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from oddsmill.plans import games, refresh
+from oddsmill.plans import games, refresh, retraction
 from oddsmill.queries import defaults
 from oddsmill.queries.inputs import read_table
 from oddsmill.schemas import GAME_DETAILS, LINES, PLAYER_STATS, TEAMS
@@ -74,6 +74,17 @@ def refresh_then_board(spark: SparkSession, data_dir: str) -> DataFrame:
     return refresh.current_lines(_refreshed_store(spark, data_dir))
 
 
+def retract_payloads(
+    spark: SparkSession,
+    data_dir: str,
+    first_day: date = defaults.FIRST_BAD_DAY,
+    last_day: date = defaults.LAST_BAD_DAY,
+) -> DataFrame:
+    """Apply all five feeds, undo the captures of some days, and count the rows that changed."""
+    store, payloads = _refreshed_store(spark, data_dir), read_table(spark, data_dir, "payloads")
+    return retraction.retract_payloads(store, payloads, first_day, last_day)
+
+
 def schedule_window(
     spark: SparkSession,
     data_dir: str,

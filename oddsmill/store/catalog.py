@@ -6,17 +6,27 @@ from pyspark.sql.types import MapType
 
 from oddsmill import schemas
 from oddsmill.functions.dates import utc_day
-from oddsmill.schemas import DATE, STRING, WRITE_ORDER, schema
+from oddsmill.schemas import DATE, GAME, INT, LONG, PLAYER_SEASON, STRING, WRITE_ORDER, schema
 from oddsmill.session import run_together, scratch_folder
 from oddsmill.sources.tables import table_path
+from oddsmill.store.layout import Layout
+from oddsmill.store.merged import MergedTable
 from oddsmill.store.rules import winning_games, winning_player_stats
-from oddsmill.store.table import MergedTable, Table
+from oddsmill.store.table import Table
 
 STORED_GAMES = schema(schemas.GAMES, feed=STRING, write_order=WRITE_ORDER)
 STORED_ODDS = schema(
     schemas.ODDS, unparsed=MapType(STRING, STRING), write_order=WRITE_ORDER, snapshot_day=DATE
 )
-STORED_PLAYER_STATS = schema(schemas.PLAYER_STATS, write_order=WRITE_ORDER)
+STORED_PLAYER_STATS = schema(schemas.PLAYER_STATS, write_order=WRITE_ORDER, season_folder=INT)
+
+_GAMES_LAYOUT = Layout(("sport",), bucket_by=("game_id",), least_buckets=8)
+# A game's rows lie together, so each reading task reduces them to very few.
+_ODDS_LAYOUT = Layout(("sport", "snapshot_day"), sort_by=("game_id",))
+# Rows without a season never conflict, so those of one name need not share a bucket.
+_STATS_LAYOUT = Layout(("season_folder",), bucket_by=("player_name", "nvl2(season, NULL, id)"))
+# A misread cell can give any number as the season. All beyond these years share the folder 0.
+_REAL_SEASONS = (1800, 2200)
 
 
 class Store:
@@ -29,27 +39,32 @@ class Store:
             spark,
             f"{root}/games",
             STORED_GAMES,
-            partition_by=("sport",),
+            _GAMES_LAYOUT,
             rule=winning_games,
+            key=GAME,
             rewrite_every=rewrite_every,
         )
         self.odds = Table(
             spark,
             f"{root}/odds",
             STORED_ODDS,
-            partition_by=("sport", "snapshot_day"),
+            _ODDS_LAYOUT,
             derived={"snapshot_day": utc_day("updated_at")},
-            # A game's rows lie together, so each reading task reduces them to very few.
-            sort_by=("game_id",),
         )
+        season = F.col("season")
         self.player_stats = MergedTable(
             spark,
             f"{root}/player_stats",
             STORED_PLAYER_STATS,
+            _STATS_LAYOUT,
+            derived={"season_folder": F.when(season.between(*_REAL_SEASONS), season).otherwise(0)},
             rule=winning_player_stats,
+            key=PLAYER_SEASON,
+            load_may_repeat_keys=True,
             rewrite_every=rewrite_every,
         )
         self.rejected_records = Table(spark, f"{root}/rejected_records", schemas.REJECTED_RECORDS)
+        self.retracted_payloads = Table(spark, f"{root}/retracted", schema(payload_id=LONG))
 
     @property
     def tables(self) -> dict[str, Table]:
@@ -85,7 +100,7 @@ def compact_store(spark: SparkSession, root: str) -> list[str]:
     every row once, also after a stop. Retired folders stay for readers that are still running.
     """
     store = Store(spark, root)
-    tables = [*store.tables.values(), store.rejected_records]
+    tables = [*store.tables.values(), store.rejected_records, store.retracted_payloads]
     run_together(spark, *(table.compact for table in tables))
     return [folder for table in tables for folder in table.unused_folders()]
 

@@ -1,6 +1,7 @@
 """The small file that says which folders make up a table. Each change adds a new one."""
 
 import json
+from collections.abc import Sequence
 from dataclasses import asdict, dataclass, field, replace
 from typing import NamedTuple
 
@@ -9,17 +10,33 @@ from pyspark.sql import SparkSession
 from oddsmill import files
 
 
+class OutdatedTable(Exception):
+    """The table's folders were laid out by an earlier version of this library."""
+
+
 class Write(NamedTuple):
     """A folder under the table or, if it has a `schema`, adopted files elsewhere."""
 
     folder: str
     size: int
-    # How many added batches it holds; none if it holds the whole table or a whole `part`.
+    # How many added batches it holds, and whether readers must still merge them with the rest.
     batches: int = 0
-    # The one value of the first partition column whose rows it replaces.
-    part: str | None = None
+    is_pending: bool = False
+    # The parts that it was written to replace, if any, and those that later writes have replaced.
+    parts: Sequence[int] = ()
+    retired: Sequence[int] = ()
     schema: dict | None = None
 
+    @property
+    def name(self) -> str:
+        """What tells its folder from the others."""
+        return self.folder.removeprefix("write=")
+
+    def without(self, parts: set[int]) -> "Write | None":
+        """The write after these parts have been replaced; None if it is known to hold no other."""
+        retired = {*self.retired, *(parts.intersection(self.parts) if self.parts else parts)}
+        return None if retired == set(self.parts) else self._replace(retired=sorted(retired))
+
 
 @dataclass(frozen=True)
 class Manifest:
@@ -29,6 +46,7 @@ class Manifest:
     writes: tuple[Write, ...] = ()
     loaded: tuple[Write, ...] = ()
     last_batches: dict[str, str] = field(default_factory=dict)
+    buckets: int = 1
 
     @classmethod
     def of(cls, spark: SparkSession, path: str) -> "Manifest":
@@ -37,9 +55,25 @@ class Manifest:
         if not version:
             return cls()
         stated = json.loads(files.read_text(spark, f"{path}/_manifests/{version}"))
+        if "buckets" not in stated:
+            raise OutdatedTable(f"Export {path} with the version that wrote it, and import that.")
         lists = {key: tuple(Write(*write) for write in stated[key]) for key in ("writes", "loaded")}
         return cls(**stated | lists)
 
+    @property
+    def size(self) -> int:
+        """The bytes in all live writes, with their replaced parts."""
+        return sum(write.size for write in self.writes)
+
+    @property
+    def pending(self) -> list[Write]:
+        """The writes that readers must still merge with the rest."""
+        return [write for write in self.writes if write.is_pending]
+
+    def only(self, writes: Sequence[Write]) -> "Manifest":
+        """The table as made up of just these writes."""
+        return replace(self, writes=tuple(writes))
+
     def holds(self, batch: str) -> bool:
         """Whether this is the last batch of its stream, the only one that can be offered again."""
         return batch in self.last_batches.values()

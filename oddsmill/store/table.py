@@ -6,7 +6,7 @@ table as of the moment it was read. A table has one writer at a time.
 """
 
 import uuid
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import dataclass, field, replace
 from functools import reduce
 
@@ -16,30 +16,31 @@ from pyspark.sql.types import StructType
 
 from oddsmill import files
 from oddsmill.operators.frames import BYTES_PER_FILE, group_for_writing
-from oddsmill.schemas import DATE
+from oddsmill.schemas import INT, STRING, schema
+from oddsmill.store.layout import BUCKET, Layout, bucket_bytes
 from oddsmill.store.manifest import Manifest, Write
 
+Step = Callable[[DataFrame], DataFrame]
+
 # So many of the newest additions are gathered into one, unless one of them outweighs the others.
 # A row is thus rewritten only into a folder at least twice as large, and folders stay few.
 ADDITIONS_PER_GATHERING = 8
-# No batch waits for more than this to be rewritten. Larger folders are left to `compact`.
+# No batch waits for more than this to be gathered. Larger folders are left to `compact`.
 MOST_BYTES_GATHERED = 256 << 30
 
 
 @dataclass(frozen=True)
 class Table:
-    """A table that is loaded or appended to.
+    """A table that is loaded, appended to, or rewritten in parts.
 
-    Columns that written rows lack are taken from `derived` or are null. The columns in
-    `partition_by` name folders and are never null. `sort_by` orders the rows of each file.
+    Columns that written rows lack are taken from `derived` or are null.
     """
 
     spark: SparkSession
     path: str
     schema: StructType
-    partition_by: tuple[str, ...] = ()
+    layout: Layout = Layout()
     derived: Mapping[str, Column] = field(default_factory=dict)
-    sort_by: tuple[str, ...] = ()
 
     def manifest(self) -> Manifest:
         """Which writes make up the table now."""
@@ -51,44 +52,49 @@ class Table:
 
     def read(self) -> DataFrame:
         """The rows as of now. A table that was never written is empty."""
-        return self._rows(self.manifest().writes)
+        return self._rows(self.manifest())
 
     def read_as_loaded(self) -> DataFrame:
         """The rows that the table last started from, before anything was added or merged."""
-        return self._scan(self.manifest().loaded)
+        return self._scan(Manifest(writes=self.manifest().loaded))
 
     def load(self, rows: DataFrame) -> None:
-        """Make `rows` the whole table."""
-        self._start_from(self._write(rows))
+        """Make `rows` the whole table. If they prove to need more buckets, they are cut again."""
+        written = self._write(rows, self.layout.least_buckets)
+        buckets = self.layout.buckets_for(self.spark, written.size)
+        if buckets > self.layout.least_buckets:
+            written = self._write(self._scan(Manifest(writes=(written,))), buckets)
+        self._start_from(written, buckets)
 
     def clear(self) -> None:
         """Make the table exist and hold no rows."""
-        self.load(self._scan([]))
+        self.load(self._scan(Manifest()))
 
     def adopt(self, path: str, schema: StructType) -> None:
         """Make existing Parquet files the whole table, without copying or ever changing them."""
         if not files.list_names(self.spark, path):
             raise FileNotFoundError(f"No table at {path}")
         source, size = files.absolute(self.spark, path), files.total_bytes(self.spark, path)
-        self._start_from(Write(source, size, schema=schema.jsonValue()))
+        adopted = Write(source, size, schema=schema.jsonValue())
+        self._start_from(adopted, self.layout.buckets_for(self.spark, size))
 
     def append(self, rows: DataFrame, batch: str = "") -> None:
         """Add rows. A stream's named `batch` is added only once, however often it is offered."""
+        self._add(self.manifest(), rows, batch, is_pending=False)
+
+    def delete(self, condition: Column) -> None:
+        """Take out the rows that meet the condition, rewriting only the parts that hold one."""
         state = self.manifest()
-        if state.holds(batch):
-            return
-        state = self._commit(state, [*state.writes, self._write(rows, batches=1)], batch)
-        sizes = [write.size for write in state.writes if write.batches]
-        for count in range(len(sizes), ADDITIONS_PER_GATHERING - 1, -1):
-            if 2 * max(sizes[-count:]) <= sum(sizes[-count:]) <= MOST_BYTES_GATHERED:
-                self._gather(state, count)
-                break
+        going = self._scan(state).where(condition)
+        if not going.isEmpty():
+            parts = self.layout.parts_of(going, state.buckets)
+            self._rewrite(state, parts, lambda rows: rows.where(~condition.eqNullSafe(True)))
 
     def compact(self) -> None:
         """Gather the table into one write, so that readers open fewer files."""
         state = self.manifest()
         if len(state.writes) > 1:
-            self._gather(state, len(state.writes))
+            self._gather(state, state.writes)
 
     def unused_folders(self) -> list[str]:
         """The folders of retired and failed writes, which may be cleared away between writes."""
@@ -98,49 +104,77 @@ class Table:
         return [f"{self.path}/{name}" for name in sorted(unused) if state.writes]
 
     def _commit(self, state: Manifest, writes: Sequence[Write], batch: str = "") -> Manifest:
-        return replace(state, writes=tuple(writes)).save_as_next(self.spark, self.path, batch)
-
-    def _start_from(self, write: Write) -> None:
-        self._commit(replace(self.manifest(), loaded=(write,)), [write])
-
-    def _gather(self, state: Manifest, count: int) -> None:
-        older, newest = state.writes[:-count], state.writes[-count:]
-        rows = self._rows(newest)
-        if not self._is_by_day():
-            rows = rows.coalesce(sum(write.size for write in newest) // BYTES_PER_FILE + 1)
-        batches = sum(write.batches for write in newest) if older else 0
-        self._commit(state, [*older, self._write(rows, batches)])
-
-    def _is_by_day(self) -> bool:
-        return any(self.schema[name].dataType == DATE for name in self.partition_by)
-
-    def _write(self, rows: DataFrame, batches: int = 0, part: str | None = None) -> Write:
-        rows = self._conform(rows)
-        if self._is_by_day():
-            rows = group_for_writing(rows, *self.partition_by)
-        if self.sort_by:
-            rows = rows.sortWithinPartitions(*self.partition_by, *self.sort_by)
+        return state.only(writes).save_as_next(self.spark, self.path, batch)
+
+    def _start_from(self, write: Write, buckets: int) -> None:
+        self._commit(replace(self.manifest(), loaded=(write,), buckets=buckets), [write])
+
+    def _add(self, state: Manifest, rows: DataFrame, batch: str, is_pending: bool) -> None:
+        if state.holds(batch):
+            return
+        added = self._write(rows, state.buckets)._replace(batches=1, is_pending=is_pending)
+        if state.writes and not added.size:
+            return
+        state = self._commit(state, [*state.writes, added], batch)
+        additions = [write for write in state.writes if write.batches]
+        for count in range(len(additions), ADDITIONS_PER_GATHERING - 1, -1):
+            sizes = [write.size for write in additions[-count:]]
+            if 2 * max(sizes) <= sum(sizes) <= MOST_BYTES_GATHERED:
+                self._gather(state, additions[-count:])
+                break
+
+    def _rewrite(self, state: Manifest, parts: set[int], change: Step, batch: str = "") -> None:
+        """Replace these parts, which cover all pending writes, by what `change` makes of them."""
+        written = self._write(change(self._scan(state, parts)), state.buckets)
+        rest = (write.without(parts) for write in state.writes if not write.is_pending)
+        writes = [*filter(None, rest), written._replace(parts=sorted(parts))]
+        state = self._commit(state, writes, batch)
+        is_outgrown = written.size > 2 * bucket_bytes(self.spark) * len(parts)
+        if is_outgrown and self.layout.buckets_for(self.spark, state.size) > state.buckets:
+            self._gather(state, state.writes)
+
+    def _gather(self, state: Manifest, writes: Sequence[Write]) -> None:
+        chosen, others = state.only(writes), [w for w in state.writes if w not in writes]
+        rows = self._rows(chosen)
+        if not self.layout.folders:
+            rows = rows.coalesce(chosen.size // BYTES_PER_FILE + 1)
+        if others:
+            traits = {"batches": sum(w.batches for w in writes), "is_pending": bool(chosen.pending)}
+            self._commit(state, [*others, self._write(rows, state.buckets)._replace(**traits)])
+        else:
+            state = replace(state, buckets=self.layout.buckets_for(self.spark, chosen.size))
+            self._commit(state, [self._write(rows, state.buckets)])
+
+    def _write(self, rows: DataFrame, buckets: int) -> Write:
+        rows, folders = self.layout.with_bucket(self._conform(rows), buckets), self.layout.folders
+        if folders:
+            rows = group_for_writing(rows, *folders)
+        if self.layout.sort_by:
+            rows = rows.sortWithinPartitions(*folders, *self.layout.sort_by)
         name = f"write={uuid.uuid4()}"
-        rows.write.partitionBy(*self.partition_by).parquet(f"{self.path}/{name}")
-        return Write(name, files.total_bytes(self.spark, f"{self.path}/{name}"), batches, part)
-
-    def _rows(self, writes: Sequence[Write]) -> DataFrame:
-        return self._scan(writes)
-
-    def _scan(self, writes: Sequence[Write]) -> DataFrame:
-        replaced = [write.part for write in writes if write.part]
-        if replaced and not writes[0].part:
-            rest = self._scan(writes[:1]).where(~F.col(self.partition_by[0]).isin(replaced))
-            return rest.unionByName(self._scan(writes[1:]))
-        scans = [
-            self.spark.read.schema(StructType.fromJson(write.schema)).parquet(write.folder)
-            for write in writes
-            if write.schema
-        ]
-        if own := [f"{self.path}/{write.folder}" for write in writes if not write.schema]:
-            rows = self.spark.read.schema(self.schema).option("basePath", self.path).parquet(*own)
+        rows.write.partitionBy(*folders).parquet(f"{self.path}/{name}")
+        return Write(name, files.total_bytes(self.spark, f"{self.path}/{name}"))
+
+    def _rows(self, state: Manifest) -> DataFrame:
+        return self._scan(state)
+
+    def _scan(self, state: Manifest, parts: Collection[int] | None = None) -> DataFrame:
+        """The rows of all parts, or of these, that no later write has replaced."""
+        scans, is_in = [], self.layout.is_in
+        for write in filter(lambda write: write.schema, state.writes):
+            rows = self.spark.read.schema(StructType.fromJson(write.schema)).parquet(write.folder)
+            rows = self.layout.with_bucket(self._conform(rows), state.buckets)
+            scans.append(rows.where(f"NOT {is_in(write.retired)}"))
+        if own := [write for write in state.writes if not write.schema]:
+            reader = self.spark.read.schema(schema(self.schema, write=STRING, **{BUCKET: INT}))
+            paths = [f"{self.path}/{write.folder}" for write in own]
+            rows = reader.option("basePath", self.path).parquet(*paths)
+            dead = [f"write = '{w.name}' AND {is_in(w.retired)}" for w in own if w.retired]
+            rows = rows.where(f"NOT ({' OR '.join(dead)})") if dead else rows
             # Spark reads the folder for empty text back as null.
-            scans.append(rows.fillna("", subset=list(self.partition_by)))
+            scans.append(rows.fillna("", subset=list(self.layout.partition_by)))
+        if parts is not None:
+            scans = [rows.where(is_in(parts)) for rows in scans]
         scans = scans or [self.spark.range(0).drop("id").limit(0)]
         return reduce(DataFrame.unionByName, map(self._conform, scans))
 
@@ -154,60 +188,8 @@ class Table:
         return rows.withColumns(missing).select(self.schema.names)
 
 
-@dataclass(frozen=True, kw_only=True)
-class MergedTable(Table):
-    """A table whose rows are combined by a `rule`, such as the newest row per key.
-
-    The rule must give the same result however its input is grouped and ordered. Then a merge
-    need not rewrite the table: it can add the batch, and readers apply the rule.
-
-    With `rewrite_every` 1, which suits a batch job, each merge writes the merged table. A stream
-    sets it higher. A rewrite then waits for that many merges, and for the additions to have grown
-    as large as the rest, so all rewrites together cost about as much as the additions did.
-    """
-
-    rule: Callable[[DataFrame], DataFrame]
-    rewrite_every: int = 1
-
-    def read(self, where: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
-        """The merged rows. `where` may narrow them to whole keys before the rule is applied."""
-        return self._rows(self.manifest().writes, where)
-
-    def merge(self, rows: DataFrame, batch: str = "", part: str | None = None) -> None:
-        """Combine rows, perhaps all of one `part`, with the table. A `batch` is merged once."""
-        rows, writes = self._conform(rows), self.manifest().writes
-        growth = sum(write.size if write.batches else -write.size for write in writes)
-        is_due = growth >= 0 and sum(write.batches for write in writes) + 1 >= self.rewrite_every
-        if self.rewrite_every == 1 or is_due or not writes:
-            self.rewrite(lambda stored: self.rule(stored.unionByName(rows)), batch, part)
-        else:
-            self.append(self.rule(rows), batch)
-
-    def rewrite(
-        self, combine: Callable[[DataFrame], DataFrame], batch: str = "", part: str | None = None
-    ) -> None:
-        """Replace the stored rows by the merged ones that `combine` makes of them.
-
-        If only one `part` changes, a value of the first partition column, only that is written.
-        """
-        state = self.manifest()
-        if state.holds(batch):
-            return
-        stored, others = self._scan(state.writes), []
-        if part and not any(write.batches for write in state.writes):
-            stored = stored.where(F.col(self.partition_by[0]) == part)
-            others = [write for write in state.writes if write.part != part]
-        written = self._write(combine(stored), part=part if others else None)
-        self._commit(state, [*others, written], batch)
-
-    def _rows(self, writes: Sequence[Write], where: Callable = lambda rows: rows) -> DataFrame:
-        rows = where(self._scan(writes))
-        is_merged = not any(write.batches for write in writes)
-        return rows if is_merged else self.rule(rows).select(self.schema.names)
-
-
 def publish(rows: DataFrame, path: str, partition_by: tuple[str, ...] = ()) -> DataFrame:
     """Make `rows` the table at `path` and return it as stored."""
-    table = Table(rows.sparkSession, path, rows.schema, partition_by)
+    table = Table(rows.sparkSession, path, rows.schema, Layout(partition_by))
     table.load(rows)
     return table.read()

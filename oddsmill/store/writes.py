@@ -4,18 +4,24 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from oddsmill.functions.lineage import write_order
+from oddsmill.operators.ranges import covering_ranges, is_in_ranges
 from oddsmill.schemas import MLB, NFL
 from oddsmill.sources.cleaning import type_quotes
 from oddsmill.store.catalog import Store
 from oddsmill.store.rules import winning_games
+from oddsmill.store.table import Table
+
+# Where the records of a batch of updates stand among the feeds, which count from 0.
+_UPDATES_RANK = -1
 
 
 def without_held(batch: DataFrame, held: DataFrame, number: str) -> DataFrame:
     """The rows of `batch` whose serial `number` does not occur in `held`.
 
-    Serial numbers rise over time, so Parquet statistics let the search skip all files outside
-    the batch's range, which is most of a long history. The rest is matched against the batch
-    first, so that a batch small enough to broadcast shuffles none of the history.
+    Serial numbers rise over time, so Parquet statistics let the search skip all row groups outside
+    the few ranges that cover the batch. A redelivered old number adds only its own surroundings.
+    The rest is matched against the batch first, so that a batch small enough to broadcast shuffles
+    none of the history.
     """
     return batch.join(_held_numbers(batch, held, number), number, "left_anti")
 
@@ -27,9 +33,17 @@ def unseen_rows(batch: DataFrame, held: DataFrame, number: str) -> DataFrame:
 
 
 def _held_numbers(batch: DataFrame, held: DataFrame, number: str) -> DataFrame:
-    least, greatest = batch.agg(F.min(number), F.max(number)).first()
-    in_range = held.select(number).where(F.col(number).between(least, greatest))
-    return in_range.join(batch.select(number).distinct(), number, "left_semi").distinct()
+    nearby = held.select(number).where(is_in_ranges(number, covering_ranges(batch, number)))
+    return nearby.join(batch.select(number).distinct(), number, "left_semi").distinct()
+
+
+def remove_payloads(table: Table, payloads: DataFrame) -> None:
+    """Take the rows of these payloads out of a table, which is rewritten only if it holds any."""
+    if not table.exists():
+        return
+    rows, ids = table.read(), payloads.select("payload_id").distinct()
+    if not rows.join(ids, "payload_id", "left_semi").isEmpty():
+        table.load(rows.join(ids, "payload_id", "left_anti"))
 
 
 def append_odds(store: Store, raw_quotes: DataFrame) -> None:
@@ -40,30 +54,33 @@ def append_odds(store: Store, raw_quotes: DataFrame) -> None:
     store.odds.append(type_quotes(unseen_rows(raw_quotes, store.odds.read(), "id")))
 
 
-def _merge_games(store: Store, game_updates: DataFrame, sport: str) -> None:
-    """The batch counts as written after all stored games. Only within it do capture times rank."""
-    batch = game_updates.where(F.col("sport") == sport).withColumn("write_order", write_order("id"))
-    new = batch.select(*store.games.schema.names, F.lit(True).alias("is_new"))
-
-    def combine(stored: DataFrame) -> DataFrame:
-        both = stored.withColumn("is_new", F.lit(False)).unionByName(new)
-        return winning_games(both, written=("is_new", "write_order"))
-
-    store.games.rewrite(combine, part=sport)
+def _game_records(store: Store, game_updates: DataFrame, sport: str) -> DataFrame:
+    ordered = game_updates.withColumn("write_order", write_order("id", _UPDATES_RANK))
+    return ordered.where(F.col("sport") == sport).select(store.games.schema.names)
 
 
 def insert_new_games(store: Store, game_updates: DataFrame) -> None:
-    """Add each unseen football game from its first record. A stored game stays, however new."""
-    _merge_games(store, game_updates, NFL)
+    """Append each unseen football game from its first record. A stored game stays, however new."""
+    store.games.insert(_game_records(store, game_updates, NFL))
 
 
 def replace_games(store: Store, game_updates: DataFrame) -> None:
-    """Replace each baseball game by the batch's last record, so a withdrawn pitcher is erased."""
-    _merge_games(store, game_updates, MLB)
+    """Replace each baseball game by the batch's last record, so a withdrawn pitcher is erased.
+
+    The batch counts as written after all stored games; only within it do capture times rank. Just
+    the buckets of its games are read and rewritten.
+    """
+    batch = _game_records(store, game_updates, MLB).withColumn("is_new", F.lit(True))
+
+    def combine(stored: DataFrame) -> DataFrame:
+        both = stored.withColumn("is_new", F.lit(False)).unionByName(batch)
+        return winning_games(both, written=("is_new", "write_order"))
+
+    store.games.rewrite(batch, combine)
 
 
 def upsert_player_stats(store: Store, stat_updates: DataFrame) -> None:
-    """Keep the newest row per player and season.
+    """Keep the newest row per player and season, rewriting only those players' buckets there.
 
     An id that the table was loaded with is a replay and is skipped, also after its row has been
     displaced.

@@ -16,7 +16,8 @@ from oddsmill.schemas import (
     TIMESTAMP,
     schema,
 )
-from oddsmill.store.table import MergedTable, Table
+from oddsmill.store.merged import MergedTable
+from oddsmill.store.table import Table
 from oddsmill.streaming.batches import BATCHES_PER_REWRITE, Progress
 
 ALERTS = schema(

@@ -8,6 +8,7 @@ from oddsmill.functions.text import has_text
 from oddsmill.schemas import DATE, LONG, PAYLOADS, STRING, schema
 from oddsmill.session import materialize, run_together
 from oddsmill.sources.payloads import CAPTURE, FEED_ORDER
+from oddsmill.store.layout import Layout
 from oddsmill.store.table import Table
 from oddsmill.store.writes import unseen_rows
 from oddsmill.streaming.batches import BYTES_PER_BATCH, Progress, landed_files
@@ -36,23 +37,27 @@ class Archive:
             "feed_folder": F.when(feed.isin(*FEED_ORDER), feed).otherwise(OTHER_FEEDS),
             "fetch_day": utc_day("fetched_at"),
         }
-        self.payloads = Table(spark, f"{root}/payloads", _ARCHIVED, tuple(folders), folders)
+        self.payloads = Table(spark, f"{root}/payloads", _ARCHIVED, Layout(tuple(folders)), folders)
         self.deliveries = Table(spark, f"{root}/deliveries", _DELIVERIES)
         self.quarantine = Table(spark, f"{root}/quarantine", _BAD_LINES)
 
     def load(
-        self, landing: str, poll: str | None = None, bytes_per_batch: int = BYTES_PER_BATCH
+        self,
+        landing: str,
+        poll: str | None = None,
+        bytes_per_batch: int = BYTES_PER_BATCH,
+        consumed: str | None = None,
     ) -> None:
         """Archive the unseen payloads of the files that have landed since the last load.
 
         Lines that do not fit the payload schema are quarantined. An archive follows one landing
-        folder; see `Progress` for `poll`.
+        folder; see `Progress` for `poll` and `landed_files` for `consumed`.
         """
         options = {"columnNameOfCorruptRecord": "misfit", "timeZone": "UTC"}
         parsed = F.from_json("value", schema(PAYLOADS, misfit=STRING), options)
         fits = F.isnull("misfit") & F.least(*map(F.isnotnull, CAPTURE))
         lines = (
-            landed_files(self.spark, bytes_per_batch=bytes_per_batch)
+            landed_files(self.spark, bytes_per_batch=bytes_per_batch, consumed=consumed)
             .text(landing)
             .select("value", F.col("_metadata.file_path").alias("landed_file"))
             .where(has_text("value"))

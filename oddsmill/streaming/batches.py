@@ -20,12 +20,18 @@ def landed_files(
     spark: SparkSession,
     files_per_batch: int | None = None,
     bytes_per_batch: int | None = BYTES_PER_BATCH,
+    consumed: str | None = None,
 ) -> DataStreamReader:
     """A reader of every file that lands, in batches of so many files or else of so many bytes.
 
-    By default Spark would skip files that look a week old.
+    Every trigger lists the landing folder. To keep that short, name a folder outside it as
+    `consumed`. When a batch starts, Spark then archives the files of the finished one there,
+    unaltered and under their full paths. No other stream may read such a landing folder.
     """
+    # By default Spark would skip files that look a week old.
     reader = spark.readStream.option("maxFileAge", "36500d")
+    if consumed:
+        reader = reader.options(cleanSource="archive", sourceArchiveDir=consumed)
     if files_per_batch:
         return reader.option("maxFilesPerTrigger", files_per_batch)
     return reader.option("maxBytesPerTrigger", bytes_per_batch) if bytes_per_batch else reader
@@ -37,13 +43,15 @@ def read_stream(
     table: str,
     files_per_batch: int | None = None,
     bytes_per_batch: int | None = BYTES_PER_BATCH,
+    consumed: str | None = None,
 ) -> DataFrame:
     """The Parquet files that land in a folder, or one file, with the schema of `table`."""
     if files.is_file(spark, path):
         # A stream's path must be a folder or a pattern.
         folder, slash, name = path.rpartition("/")
         path = f"{folder}{slash}{{{name}}}"
-    return landed_files(spark, files_per_batch, bytes_per_batch).schema(TABLES[table]).parquet(path)
+    reader = landed_files(spark, files_per_batch, bytes_per_batch, consumed)
+    return reader.schema(TABLES[table]).parquet(path)
 
 
 @dataclass(frozen=True)

@@ -19,10 +19,16 @@ def refresh_incremental(
     progress: Progress,
     files_per_batch: int | None = None,
     bytes_per_batch: int = BYTES_PER_BATCH,
+    consumed: str | None = None,
 ) -> Store:
-    """Apply the payload files that have newly landed to the store under `root`."""
+    """Apply the payload files that have newly landed to the store under `root`.
+
+    With a folder for `consumed` files, `landing` holds only the last batch and what came since.
+    Spark still notes every file's name in `progress`. To shed that list, go on with a new progress
+    folder: the last batch is then read once more, which changes nothing.
+    """
     store = Store(spark, root, BATCHES_PER_REWRITE)
-    payloads = read_stream(spark, landing, "payloads", files_per_batch, bytes_per_batch)
+    payloads = read_stream(spark, landing, "payloads", files_per_batch, bytes_per_batch, consumed)
     progress.run(payloads, lambda rows, _: refresh(store, rows))
     return store
 

@@ -11,7 +11,9 @@ from oddsmill.operators.skew import salted_join
 from oddsmill.plans.pitchers import LISTING_LIFETIME, tag_with_pitchers
 from oddsmill.schemas import DATE, LONG, MLB, PITCHERS, STRING, TIMESTAMP, schema
 from oddsmill.session import materialize
-from oddsmill.store.table import MergedTable, Table
+from oddsmill.store.layout import Layout
+from oddsmill.store.merged import MergedTable
+from oddsmill.store.table import Table
 from oddsmill.streaming.batches import BATCHES_PER_REWRITE, Progress
 
 _PITCHERS = schema(**dict.fromkeys(PITCHERS, STRING))
@@ -19,6 +21,7 @@ _QUOTE = schema(id=LONG, game_id=STRING, provider=STRING, fetched_at=TIMESTAMP,
 _LISTING = schema(schema(id=LONG, game_id=STRING, fetched_at=TIMESTAMP, fetch_day=DATE), _PITCHERS)
 TAGGED_QUOTES = schema(_QUOTE, schema(update_id=LONG), _PITCHERS, listed_at=TIMESTAMP)
 
+_BY_DAY = Layout(("fetch_day",))
 _LIFETIME = timedelta(seconds=LISTING_LIFETIME)
 
 
@@ -32,12 +35,12 @@ def stream_quotes_with_pitchers(
     Of a quote's tags, the one from the newest listing counts.
     """
     spark = raw_quotes.sparkSession
-    listings = Table(spark, f"{path}/listings", _LISTING, partition_by=("fetch_day",))
+    listings = Table(spark, f"{path}/listings", _LISTING, _BY_DAY)
     tagged = MergedTable(
         spark,
         f"{path}/tagged_quotes",
         TAGGED_QUOTES,
-        partition_by=("fetch_day",),
+        _BY_DAY,
         rule=lambda rows: last_per_key(rows, ["id"], ["listed_at", "update_id"]),
         rewrite_every=BATCHES_PER_REWRITE,
     )

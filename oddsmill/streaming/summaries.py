@@ -4,7 +4,6 @@ Each batch is summarised by itself and merged into the table under its name, so
 Summaries of the same game or period combine, which is how late rows correct earlier results.
 """
 
-from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame, Window
@@ -15,11 +14,10 @@ from oddsmill.functions.lines import has_no_lines
 from oddsmill.operators.ranking import last_per_key
 from oddsmill.plans.games import attach_teams
 from oddsmill.schemas import GAME, LINES, SNAPSHOT_ORDER, TEAMS
-from oddsmill.store.table import MergedTable
+from oddsmill.store.merged import MergedTable
+from oddsmill.store.table import Step
 from oddsmill.streaming.batches import BATCHES_PER_REWRITE, Progress
 
-Step = Callable[[DataFrame], DataFrame]
-
 
 def _keep_summary(
     odds: DataFrame, summarise: Step, combine: Step, path: str, progress: Progress

@@ -3,6 +3,7 @@
 from collections.abc import Iterator
 from contextlib import contextmanager
 from datetime import UTC, datetime, timedelta
+from itertools import count
 from pathlib import Path
 from unittest.mock import patch
 
@@ -16,6 +17,8 @@ from oddsmill.schemas import TABLES
 from oddsmill.sources.tables import table_path
 from oddsmill.store.table import Table
 
+_FILE_NUMBERS = count()
+
 
 def at(text: str = "2025-10-26 12:00", **later: float) -> datetime:
     """A UTC instant, optionally some days, hours, minutes or seconds later."""
@@ -42,7 +45,7 @@ def write_tables(folder: Path, **tables: list[dict]) -> str:
 def land(folder: Path, name: str, rows: list[dict]) -> None:
     """Add one more file of the named table to a folder."""
     folder.mkdir(parents=True, exist_ok=True)
-    pq.write_table(arrow_table(name, rows), folder / f"{len(list(folder.iterdir()))}.parquet")
+    pq.write_table(arrow_table(name, rows), folder / f"{next(_FILE_NUMBERS)}.parquet")
 
 
 def read_rows(data_dir: str, name: str) -> list[dict]:

@@ -20,7 +20,8 @@ from oddsmill.sources.feeds import extract_records
 from oddsmill.sources.payloads import is_accepted
 from oddsmill.store import exports, writes
 from oddsmill.store.catalog import Store, compact_store, init_tables, scan_table
-from oddsmill.store.table import ADDITIONS_PER_GATHERING, MergedTable, Table
+from oddsmill.store.merged import MergedTable
+from oddsmill.store.table import ADDITIONS_PER_GATHERING, Table
 from tests import bodies
 from tests.comparison import assert_matches_sql, assert_same_rows, records
 from tests.plain_ingest import PlainIngest

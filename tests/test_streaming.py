@@ -12,11 +12,12 @@ from oddsmill.queries.inputs import read_table
 from oddsmill.schemas import TABLES
 from oddsmill.store.catalog import init_tables
 from oddsmill.streaming.archive import Archive, land_payloads
-from oddsmill.streaming.batches import Progress
+from oddsmill.streaming.batches import Progress, read_stream
 from oddsmill.streaming.ingest import refresh_incremental
+from tests import bodies
 from tests.comparison import assert_matches_sql, assert_same_rows
 from tests.plain_ingest import PlainIngest
-from tests.tables import frame, land, read_rows, stopping_at
+from tests.tables import at, frame, land, read_rows, stopping_at
 
 # Each stream's inputs, and the table after whose write it is stopped.
 STREAMS = {
@@ -51,14 +52,16 @@ def test_stream_resumes_after_a_stop_inside_a_batch(spark, awkward_dir, tmp_path
     assert_matches_sql(deliver_and_run(2), awkward_dir, sql_definitions()[name])
 
 
-def test_incremental_refresh_equals_one_refresh(spark, awkward_dir, tmp_path):
+@pytest.mark.parametrize("archives_files", [False, True])
+def test_incremental_refresh_equals_one_refresh(spark, awkward_dir, tmp_path, archives_files):
     payloads, plain = read_rows(awkward_dir, "payloads"), PlainIngest(awkward_dir)
     root = init_tables(spark, str(tmp_path / "store"), start_from=awkward_dir).root
+    landing, consumed = tmp_path / "landing", str(tmp_path / "consumed") if archives_files else None
 
     def deliver_and_run(number: int):
-        land(tmp_path / "landing", "payloads", third(payloads, number))
+        land(landing, "payloads", third(payloads, number))
         progress = Progress(str(tmp_path / "progress"))
-        return refresh_incremental(spark, str(tmp_path / "landing"), root, progress)
+        return refresh_incremental(spark, str(landing), root, progress, consumed=consumed)
 
     deliver_and_run(2)
     with stopping_at("odds", after_write=True):
@@ -71,6 +74,32 @@ def test_incremental_refresh_equals_one_refresh(spark, awkward_dir, tmp_path):
     assert_same_rows(store.rejected_records.read(), plain.rejected)
 
 
+def test_archiving_keeps_the_landing_folder_small_and_loses_no_file(spark, tmp_path):
+    landing, consumed, seen, landed = tmp_path / "landing", tmp_path / "consumed", [], {}
+    progress = Progress(str(tmp_path / "progress"))
+    for delivery in range(6):
+        for number in range(3):
+            land(landing, "payloads", [{"payload_id": 3 * delivery + number}])
+        landed |= {file.name: file.read_bytes() for file in landing.iterdir()}
+        assert len(list(landing.iterdir())) <= 3 + 2
+        stream = read_stream(spark, str(landing), "payloads", 2, consumed=str(consumed))
+        progress.run(stream, lambda rows, _: seen.extend(rows.collect()))
+    assert sorted(row.payload_id for row in seen) == list(range(18))
+    kept = [*landing.iterdir(), *consumed.rglob("*.parquet")]
+    assert {file.name: file.read_bytes() for file in kept} == landed
+
+
+def test_after_archiving_a_new_progress_folder_rereads_only_the_last_batch(spark, tmp_path):
+    root, landing = init_tables(spark, str(tmp_path / "store")).root, tmp_path / "landing"
+    capture = {"feed": "nfl_scoreboard", "fetched_at": at(), "body": bodies.SCOREBOARD}
+    for number, folder in enumerate(("old", "old", "new")):
+        land(landing, "payloads", [capture | {"payload_id": number}])
+        progress, consumed = Progress(str(tmp_path / folder)), str(tmp_path / "consumed")
+        store = refresh_incremental(spark, str(landing), root, progress, consumed=consumed)
+    assert (tmp_path / "new/sources/0/0").read_text().count(".parquet") == 2
+    assert store.odds.read().count() == store.rejected_records.read().count() == 3
+
+
 def test_archive_holds_each_payload_once_and_unaltered(spark, awkward_dir, tmp_path):
     payloads = read_rows(awkward_dir, "payloads")
     landing, archive = str(tmp_path / "landing"), Archive(spark, str(tmp_path / "archive"))
