@@ -31,6 +31,26 @@ def team_ratings(
     return _fit(last_priced_games(games, odds), pairings_per_block)
 
 
+def between_two_teams(games: DataFrame) -> DataFrame:
+    """The games whose two nicknames are neither blank nor equal, with those nicknames."""
+    home, away = F.col("home_nickname"), F.col("away_nickname")
+    return add_nicknames(games).where((home != "") & (away != "") & (home != away))
+
+
+def add_log_odds(games: DataFrame, ratings: DataFrame, league: str = "sport") -> DataFrame:
+    """Add the home side's `log_odds` by its `league`'s ratings. An unrated team is average."""
+    edges = ratings.select(league, "home_factor").distinct()
+    rated = salted_join(games, edges, [league], salt="game_id", how="left")
+    for side in ("home", "away"):
+        team = [league, f"{side}_nickname"]
+        strengths = ratings.select(league, "nickname", "strength").toDF(*team, f"{side}_strength")
+        rated = salted_join(rated, strengths, team, salt="game_id", how="left", like=games)
+    edge, own, other = (
+        F.zeroifnull(F.log(name)) for name in ("home_factor", "home_strength", "away_strength")
+    )
+    return rated.select(*games.columns, (edge + own - other).alias("log_odds"))
+
+
 def ratings_backtest(games: DataFrame, odds: DataFrame, results: DataFrame) -> DataFrame:
     """For each final score, the home chance that the ratings gave when its week began.
 
@@ -38,29 +58,17 @@ def ratings_backtest(games: DataFrame, odds: DataFrame, results: DataFrame) -> D
     that was unrated then counts as average. A tie is an `outcome` of a half. Each week of a sport
     is rated as if it were a sport of its own, so that one job solves all weeks side by side.
     """
-    home, away = F.col("home_nickname"), F.col("away_nickname")
     league = F.concat_ws(" ", "week_start", "sport")
     finals = materialize(
-        add_nicknames(attach_teams(final_scores(results), games))
-        .where((home != "") & (away != "") & (home != away))
+        between_two_teams(attach_teams(final_scores(results), games))
         .withColumn("week_start", F.trunc("game_day", "week"))
         .withColumn("league", league),
         "finals",
     )
     priced = add_nicknames(attach_teams(_prices_by_week(odds, finals), games))
     ratings = _fit(priced.withColumn("sport", league)).withColumnRenamed("sport", "league")
-    ratings = materialize(ratings, "weekly-ratings")
-
-    edges = ratings.select("league", "home_factor").distinct()
-    rated = salted_join(finals, edges, ["league"], salt="game_id", how="left")
-    for side in ("home", "away"):
-        team = ["league", f"{side}_nickname"]
-        strengths = ratings.select("league", "nickname", "strength").toDF(*team, f"{side}_strength")
-        rated = salted_join(rated, strengths, team, salt="game_id", how="left", like=finals)
-    edge, own, other = (
-        F.zeroifnull(F.log(name)) for name in ("home_factor", "home_strength", "away_strength")
-    )
-    log_odds = edge + own - other
+    rated = add_log_odds(finals, materialize(ratings, "weekly-ratings"), "league")
+    log_odds = F.col("log_odds")
     outcome = (F.signum(F.col("home_score") - F.col("away_score")) + 1) / 2
     return rated.select(
         *("sport", "game_id", "game_day", "week_start"),

@@ -110,13 +110,14 @@ def directed_moves(odds: DataFrame) -> DataFrame:
         *GAME_PROVIDER,
         *snapshot_order(odds),
         F.when(is_homeward, "home").otherwise("away").alias("toward"),
+        "move_cents",
         price.alias("price"),
     )
 
 
 def steam_moves(odds: DataFrame, within: int = STEAM_SECONDS, min_providers: int = 3) -> DataFrame:
     """The moves that at least `min_providers` made the same way `within` so many seconds."""
-    moves = materialize(directed_moves(odds).drop("price"), "moves")
+    moves = materialize(directed_moves(odds).drop("move_cents", "price"), "moves")
     return steaming(moves, within, min_providers).select(
         "id", "sport", "game_id", "provider", "updated_at", "toward", "providers"
     )

@@ -40,14 +40,17 @@ def _is_share() -> Column:
     return F.col("home_bet_share").between(0, 1)
 
 
-def reverse_line_movement(odds: DataFrame, bet_shares: DataFrame) -> DataFrame:
+def reverse_line_movement(games: DataFrame, odds: DataFrame, bet_shares: DataFrame) -> DataFrame:
     """Every move of a provider's home price against the side that most bettors then backed.
 
     Bookmakers who move against the crowd are usually following larger, better informed stakes.
+    A game that is missing from `games` counts too, with null teams.
     """
     moves = materialize(directed_moves(odds).drop("price"), "moves")
-    return against_the_crowd(moves, bet_shares).select(
-        "id", "sport", "game_id", "provider", "updated_at", "toward", "home_bet_share"
+    flagged, teams = against_the_crowd(moves, bet_shares), games.select(*GAME, *TEAMS)
+    return salted_join(flagged, teams, GAME, salt="id", how="left", like=moves).select(
+        *("id", "sport", "game_id", *TEAMS, "provider", "updated_at"),
+        *("toward", "move_cents", "home_bet_share"),
     )
 
 

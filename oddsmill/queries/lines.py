@@ -95,7 +95,8 @@ def pitcher_change_impact(
 
 def reverse_line_movement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Price moves against the side that most bettors backed at that moment."""
-    return signals.reverse_line_movement(*read_tables(spark, data_dir, "odds", "bet_shares"))
+    tables = read_tables(spark, data_dir, "games", "odds", "bet_shares")
+    return signals.reverse_line_movement(*tables)
 
 
 def drift_against_crowd(

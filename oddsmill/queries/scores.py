@@ -1,11 +1,16 @@
-"""Queries that judge lines, providers, teams and signals by final scores."""
+"""Queries that judge lines, providers, teams and signals by final scores, or look ahead to them."""
+
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from oddsmill.models import ratings
+from oddsmill.functions.dates import HOUR
+from oddsmill.models import features, outlook, ratings
 from oddsmill.plans import outcomes
 from oddsmill.queries import defaults
 from oddsmill.queries.inputs import read_tables
+from oddsmill.session import scratch_folder
+from oddsmill.store.table import publish
 
 _TABLES = ("games", "odds", "results")
 
@@ -38,3 +43,23 @@ def signal_backtest(spark: SparkSession, data_dir: str, year: int = defaults.SEA
 def ratings_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each match's result beside the chance that ratings from earlier weeks' prices gave it."""
     return ratings.ratings_backtest(*read_tables(spark, data_dir, *_TABLES))
+
+
+def pregame_features(
+    spark: SparkSession,
+    data_dir: str,
+    lead_seconds: int = HOUR,
+    output: str | None = None,
+    year: int = defaults.SEASON,
+) -> DataFrame:
+    """Write what was known of each game shortly before its start, with its final score."""
+    tables = read_tables(spark, data_dir, "games", "odds", "bet_shares", "results")
+    rows = features.pregame_features(*tables, year, lead_seconds)
+    return publish(rows, output or scratch_folder(spark, "features"))
+
+
+def season_outlook(
+    spark: SparkSession, data_dir: str, start: date = defaults.OUTLOOK_DAY
+) -> DataFrame:
+    """Each team's expected wins and chance of first place, playing out the games from a day on."""
+    return outlook.season_outlook(*read_tables(spark, data_dir, *_TABLES), start)

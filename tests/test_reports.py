@@ -128,7 +128,7 @@ def test_a_reverse_move_goes_against_the_newest_usable_reading(spark):
     homes = [-150, -140, -130, -135, -125, -120, -128]
     odds = odds_of(spark, [("A", hour, None, None, home, None) for hour, home in enumerate(homes)])
     shares = shares_of(spark, [("A", 2, 0.7), ("A", 4, -1.0), ("A", 5, 0.5), ("A", 6, 0.0)])
-    flagged = signals.reverse_line_movement(odds, shares).collect()
+    flagged = signals.reverse_line_movement(frame(spark, "games", []), odds, shares).collect()
     assert sorted((row.id, row.toward, row.home_bet_share) for row in flagged) == [
         (3, "away", 0.7),
         (5, "away", 0.7),
