@@ -9,6 +9,7 @@ import hashlib
 import struct
 import uuid
 from collections.abc import Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from datetime import UTC, datetime
 from functools import partial
 from urllib.parse import quote
@@ -21,8 +22,9 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from oddsmill import files
 from oddsmill.llm.batches import Batches, slabs
+from oddsmill.llm.homes import select_with_home, with_messages
 from oddsmill.llm.sampling import bounded_sample
-from oddsmill.operators.frames import use_all_cores
+from oddsmill.llm.shelf import Shelf, shelve
 from oddsmill.operators.skew import salted_join
 from oddsmill.session import materialize
 
@@ -36,8 +38,11 @@ DICTIONARY_MAGIC = 0x184D2A5D
 EXTENSION_MAGIC = 0x184D2A50
 
 DICTIONARY_BYTES = 112_640
-# Longer payloads gain little from a dictionary. Leaving them out bounds the sample's size.
-SAMPLE_PAYLOAD_BYTES = 1 << 15
+# The sample is handed to Zstandard in stretches. It needs a few, and builds no smaller dictionary.
+_STRETCH_BYTES = 1 << 14
+_LEAST_STRETCHES = 8
+_LEAST_DICTIONARY_BYTES = 256
+_RENAMING_THREADS = 32
 _READ_BYTES = 1 << 14
 _BATCH_BYTES = 1 << 22
 
@@ -62,6 +67,7 @@ def write_warc(
     captured_at: datetime,
     least_revisit_bytes: int = 100,
     sample_records: int = 2000,
+    sample_bytes: int = 1 << 26,
     archive_bytes: int = 1 << 25,
     level: int = 3,
 ) -> None:
@@ -71,24 +77,22 @@ def write_warc(
     response and the others are revisits of it. Null html is an empty payload, and a null url an
     empty one. A page without id is always a response. A repeated row gives its record again. An
     empty table gives no archive. A file is closed once it reaches `archive_bytes`; a longer record
-    is never cut. The dictionary is built from at most `sample_records` records, and left out if
-    they are too few to build one.
+    is never cut. No payload is shuffled: revisits are sent back to the files that hold them.
+
+    The dictionary is built from at most `sample_records` records of any size, whose payloads share
+    `sample_bytes` equally. One beyond its share gives its beginning and its end. Only a table with
+    too little to learn from, under eight small records or about 2,500 bytes, gets no dictionary.
     """
     spark = pages.sparkSession
     date = captured_at.astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
     payload = F.coalesce(F.col("html").cast("string"), F.lit("")).cast("binary")
-    rows = pages.select(
-        F.col("page_id").cast("long"),
-        F.col("url").cast("string"),
-        payload.alias("payload"),
-        F.sha2(payload, 256).alias("digest"),
-    )
-    revisits = materialize(_revisits(rows, least_revisit_bytes), "revisits")
-    dictionary = _build_dictionary(rows, date, sample_records, level)
-    archives = use_all_cores(rows).join(revisits, ["page_id", "digest"], "left")
+    columns = F.col("page_id").cast("long"), F.col("url").cast("string"), payload.alias("payload")
+    rows = select_with_home(pages, *columns).withColumn("digest", F.sha2("payload", 256))
+    revisits = shelve(_revisits(rows, least_revisit_bytes), "home", "revisits")
+    dictionary = _build_dictionary(_sample(rows, date, sample_records, sample_bytes), level)
     # The text writer passes bytes on unchanged but must end each row, here with an empty frame.
-    archives.mapInArrow(
-        partial(_compress, date, dictionary, level, archive_bytes), "archive binary"
+    rows.mapInArrow(
+        partial(_compress, revisits, date, dictionary, level, archive_bytes), "archive binary"
     ).select(F.col("archive").cast("string")).write.option("maxRecordsPerFile", 1).text(
         folder, compression="none", lineSep=_skippable(EXTENSION_MAGIC, b"").decode()
     )
@@ -109,7 +113,7 @@ def read_warc(spark: SparkSession, folder: str) -> DataFrame:
 def _revisits(rows: DataFrame, least_bytes: int) -> DataFrame:
     """The pages that repeat an earlier one, `refers_to`. Only digests are shuffled to find them."""
     eligible = rows.where(F.col("page_id").isNotNull() & (F.length("payload") >= least_bytes))
-    digests = materialize(eligible.select("page_id", "digest"), "digests")
+    digests = materialize(eligible.select("home", "page_id", "digest"), "digests")
     originals = (
         digests.groupBy("digest")
         .agg(F.min("page_id").alias("refers_to"), F.count("*").alias("copies"))
@@ -118,25 +122,36 @@ def _revisits(rows: DataFrame, least_bytes: int) -> DataFrame:
     return (
         salted_join(digests, originals, ["digest"], salt="page_id")
         .where(F.col("page_id") != F.col("refers_to"))
-        .select("page_id", "digest", "refers_to")
+        .select("home", "page_id", "digest", "refers_to")
+        .repartition("home")
         .distinct()
     )
 
 
-def _build_dictionary(rows: DataFrame, date: str, sample_records: int, level: int) -> bytes:
-    sample = bounded_sample(rows, "page_id", sample_records)
-    short = sample.where(F.length("payload") <= SAMPLE_PAYLOAD_BYTES).toArrow().sort_by("page_id")
-    records = [_record(page, date) for page in short.to_pylist()]
+def _sample(rows: DataFrame, date: str, most_records: int, most_bytes: int) -> list[bytes]:
+    total = rows.count()
+    half = max(most_bytes // (2 * max(min(total, most_records), 1)), 1)
+    payload = F.col("payload")
+    ends = F.concat(F.substring(payload, 1, half), F.substring(payload, -half, half))
+    share = F.when(F.length(payload) > 2 * half, ends).otherwise(payload)
+    drawn = bounded_sample(rows.withColumn("payload", share), "page_id", most_records, F.lit(total))
+    return [_record(page, date) for page in drawn.toArrow().sort_by("page_id").to_pylist()]
+
+
+def _build_dictionary(records: list[bytes], level: int) -> bytes:
+    stretches = [
+        record[start : start + _STRETCH_BYTES]
+        for record in records
+        for start in range(0, len(record), _STRETCH_BYTES)
+    ]
     size = min(DICTIONARY_BYTES, sum(map(len, records)) // 10)
-    try:
-        return zstandard.train_dictionary(size, records, k=256, d=8, level=level).as_bytes()
-    except zstandard.ZstdError:
+    if len(stretches) < _LEAST_STRETCHES or size < _LEAST_DICTIONARY_BYTES:
         return b""
+    return zstandard.train_dictionary(size, stretches, k=256, d=8, level=level).as_bytes()
 
 
-def _record(page: Mapping, date: str) -> bytes:
-    """A response with its HTTP head and payload, or a revisit with the head alone."""
-    original = page.get("refers_to")
+def _record(page: Mapping, date: str, original: int | None = None) -> bytes:
+    """A response with its HTTP head and payload, or a revisit of `original` with the head alone."""
     http = {"Content-Type": "text/html; charset=utf-8", "Content-Length": len(page["payload"])}
     block = _head("HTTP/1.1 200 OK", http) + (page["payload"] if original is None else b"")
     fields = {
@@ -169,15 +184,23 @@ def _skippable(magic: int, contents: bytes) -> bytes:
     return struct.pack(_SKIPPABLE, magic, len(contents)) + contents
 
 
-def _compress(date: str, dictionary: bytes, level: int, limit: int, batches: Batches) -> Batches:
+def _compress(
+    revisits: Shelf, date: str, dictionary: bytes, level: int, limit: int, batches: Batches
+) -> Batches:
     """One row for each archive, holding all of its bytes."""
+
+    def by_page(sent: pa.Table) -> dict[tuple, int]:
+        return {(row["page_id"], row["digest"]): row["refers_to"] for row in sent.to_pylist()}
+
     shared = zstandard.ZstdCompressionDict(dictionary) if dictionary else None
     compressor = zstandard.ZstdCompressor(level, dict_data=shared, write_checksum=True)
     lead = _skippable(DICTIONARY_MAGIC, dictionary) if dictionary else b""
     archive = bytearray(lead)
-    for slab in slabs(batches, _BATCH_BYTES, "payload"):
+    pages = slabs(batches, _BATCH_BYTES, "payload")
+    for slab, originals in with_messages(pages, revisits, by_page):
         for page in slab.to_pylist():
-            archive += compressor.compress(_record(page, date))
+            original = originals.get((page["page_id"], page["digest"]))
+            archive += compressor.compress(_record(page, date, original))
             if len(archive) >= limit:
                 yield pa.record_batch({"archive": [archive]})
                 archive = bytearray(lead)
@@ -191,13 +214,17 @@ def _name_archives(spark: SparkSession, folder: str) -> None:
     `read_warc` also knows them by their first names, so a stop halfway loses nothing.
     """
     file_system, location = files.locate(spark, folder)
-    for entry in file_system.listStatus(location):
+
+    def rename(entry: object) -> None:
         written = entry.getPath().getName()
         if written.endswith(".txt") and entry.getLen():
             named = location.suffix(f"/{written.removesuffix('.txt')}{SUFFIX}")
             if not file_system.rename(entry.getPath(), named):
                 raise OSError(f"Cannot rename {written}.")
 
+    with ThreadPoolExecutor(_RENAMING_THREADS) as pool:
+        list(pool.map(rename, file_system.listStatus(location)))
+
 
 def _extract(batches: Batches) -> Batches:
     records, size = [], 0

@@ -6,10 +6,12 @@ import random
 import struct
 from datetime import UTC, datetime
 from pathlib import Path
+from unittest.mock import Mock
 
 import pyarrow as pa
 import pytest
 import zstandard
+from pyspark.sql import DataFrameWriter
 
 from oddsmill.llm import queries, warc
 from tests.llm.corpus import ODD_TEXTS, assert_rows, frame, prose, stored
@@ -68,6 +70,40 @@ def test_too_few_pages_for_a_dictionary(spark, tmp_path, rows):
     assert_rows(found, [(page_id, url, html.encode()) for page_id, url, html in rows])
 
 
+@pytest.mark.parametrize("count", [1, 40])
+def test_a_table_of_only_long_pages_gets_a_dictionary(spark, tmp_path, monkeypatch, count):
+    rows = [(i, None, f"<html><head>{prose(i, 3_000) * 16}</html>") for i in range(count)]
+    assert min(len(html) for *_, html in rows) > 180_000
+    build = Mock(wraps=warc._build_dictionary)
+    monkeypatch.setattr(warc, "_build_dictionary", build)
+    found = write(spark, rows, tmp_path / "archives", sample_bytes=1_000_000)
+    assert_rows(found.select("page_id", "payload"), [(i, html.encode()) for i, _, html in rows])
+    assert sum(map(len, build.call_args.args[0])) < 1_000_000 + 500 * count
+    assert all(split_dictionary(file.read_bytes()) for file in tmp_path.glob("*/*.warc.zst"))
+
+
+@pytest.mark.parametrize("body", [b"", b"x" * 200_000, random.Random(0).randbytes(50_000)], ids=len)
+def test_a_dictionary_can_be_built_from_anything(body):
+    assert warc._build_dictionary([b"WARC/1.1\r\n" * 40 + body] * 8, level=3)
+
+
+def test_many_revisits_put_no_payload_in_an_exchange(spark, tiny_slices, tmp_path, monkeypatch):
+    rows = [(i, None, prose(i % 50, 60)) for i in range(1_000)]
+    pages = frame(spark, rows, page_id=pa.int64(), url=pa.string(), html=pa.string())
+    pages.repartition(spark.sparkContext.defaultParallelism).write.parquet(f"{tmp_path}/pages")
+    plans, write_text = [], DataFrameWriter.text
+
+    def noting_the_plan(writer, *arguments, **options):
+        plans.append(writer._df._jdf.queryExecution().executedPlan().toString())
+        write_text(writer, *arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "text", noting_the_plan)
+    warc.write_warc(spark.read.parquet(f"{tmp_path}/pages"), f"{tmp_path}/archives", NOON)
+    assert len(plans) == 1 and "Exchange" not in plans[0]
+    found = warc.read_warc(spark, f"{tmp_path}/archives").select("page_id", "refers_to")
+    assert_rows(found, [(i, i % 50 if i >= 50 else None) for i in range(1_000)])
+
+
 def test_any_record_can_be_read_alone(archived):
     _, records, archives = archived
     heads = {}
