@@ -4,22 +4,29 @@ Document frequencies are counted over all training documents. The weights are le
 sample by follow-the-regularised-leader with L1 and L2 penalties (McMahan et al., 2013): tasks learn
 from their shares side by side, and their accumulators are averaged. A part of the sample that no
 learner saw then sets the temperature of the softmax (Guo et al., 2017).
+
+A language has weights only for the n-grams that occur in its own examples. So the learners and the
+model grow with the sample, not with the n-grams times the languages.
 """
 
 import math
+from bisect import bisect_left
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from oddsmill.llm.batches import (
     SLAB_BYTES,
     Batches,
+    bounded_slices,
     list_array,
     map_texts,
+    offsets_of,
     select_texts,
     slabs,
     utf8,
@@ -31,9 +38,10 @@ UNDETERMINED = "und"
 LONGEST_NGRAM = 3
 FEATURE_BITS = 17
 FEATURES = 1 << FEATURE_BITS
-# Together with FEATURES this bounds the model that is sent to every task.
-MOST_LANGUAGES = 256
 
+# These bound a task's memory however many languages there are.
+_PRODUCTS_AT_A_TIME = 1 << 21
+_SLAB_BYTES_TIMES_LANGUAGES = 1 << 27
 _ROWS_PER_LEARNER = 2000
 _CALIBRATE_ONE_IN = 5
 _GOLDEN_RATIO = np.uint32(0x9E3779B1)
@@ -55,20 +63,57 @@ class Ftrl:
         return shrunk / ((self.beta + np.sqrt(n)) / self.alpha + self.l2)
 
 
+@dataclass(frozen=True)
+class Slots:
+    """The pairs of feature and class that have a weight. A feature's begin at its `starts`."""
+
+    starts: np.ndarray
+    labels: np.ndarray
+    classes: int
+
+    @classmethod
+    def of(cls, keys: np.ndarray, classes: int) -> "Slots":
+        """The slots with these ascending keys, each a feature times `classes` plus a class."""
+        starts = offsets_of(np.bincount(keys // classes, minlength=FEATURES))
+        return cls(starts.astype(np.uint32), (keys % classes).astype(np.int32), classes)
+
+    def sizes(self, features: np.ndarray) -> np.ndarray:
+        """How many slots each feature has."""
+        return (self.starts.take(features + 1) - self.starts.take(features)).astype(np.int64)
+
+    def find(self, features: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """All slots of the features, and for each the place of its feature among them."""
+        sizes = self.sizes(features)
+        places = np.arange(len(features)).repeat(sizes)
+        shifts = self.starts.take(features) - offsets_of(sizes)[:-1]
+        return np.arange(len(places)) + shifts.take(places), places
+
+
 @dataclass(frozen=True)
 class LanguageModel:
-    """A row of weights for each language, over hashed n-grams. Most weights are zero."""
+    """The weights that are not zero, and the `slots` of hashed n-gram and language they are for."""
 
     languages: tuple[str, ...]
     idf: np.ndarray
+    slots: Slots
     weights: np.ndarray
     temperature: float = 1.0
 
+    @property
+    def slab_bytes(self) -> int:
+        """How much text to score at a time."""
+        return min(SLAB_BYTES, _SLAB_BYTES_TIMES_LANGUAGES // self.slots.classes)
+
     def logits(self, texts: list[bytes]) -> np.ndarray:
         """A row for each text and a column for each language."""
         rows, features, values = _tf_idf(texts, self.idf)
-        sums = [np.bincount(rows, values * own[features], len(texts)) for own in self.weights]
-        return np.stack(sums, axis=1) / self.temperature
+        sums = np.zeros(len(texts) * self.slots.classes)
+        for part in bounded_slices(self.slots.sizes(features), _PRODUCTS_AT_A_TIME):
+            own, places = self.slots.find(features[part])
+            cells = rows[part].take(places) * self.slots.classes + self.slots.labels.take(own)
+            products = values[part].take(places) * self.weights.take(own)
+            sums += np.bincount(cells, products, len(sums))
+        return sums.reshape(len(texts), -1) / self.temperature
 
 
 def train_language_model(
@@ -77,28 +122,28 @@ def train_language_model(
     """Learn from the rows of `docs` (`doc_id`, `text`, `lang`) that have a language.
 
     The weights and the temperature come from at most `sample_rows` whole documents, drawn so that
-    rare languages are as well represented as they can be. A repeated row is drawn once. A model
-    that had nothing to learn from knows no language.
+    rare languages are as well represented as they can be. Give about ten for each language; of more
+    languages than rows, the sample can hold only the most frequent. A repeated row is drawn once. A
+    model that had nothing to learn from knows no language.
     """
     labelled = docs.where(F.col("lang").isNotNull()).select("doc_id", "text", "lang")
-    sizes = dict(labelled.groupBy("lang").count().take(MOST_LANGUAGES + 1))
-    if len(sizes) > MOST_LANGUAGES:
-        raise ValueError(f"Column lang has more than {MOST_LANGUAGES} values.")
-    languages = tuple(sorted(sizes))
-    if not languages:
-        return LanguageModel((), np.ones(FEATURES), np.zeros((0, FEATURES)))
-
-    idf = np.log((1 + sum(sizes.values())) / (1 + _document_frequencies(labelled))) + 1
-    label = (F.array_position(F.lit(list(languages)), F.col("lang")) - 1).cast("int")
-    peers = F.get(F.lit([sizes[name] for name in languages]), "label")
-    examples = labelled.select("doc_id", "text", label.alias("label"))
+    by_size = labelled.groupBy("lang").count().orderBy(F.desc("count"), "lang")
+    sizes = dict(sorted(by_size.take(sample_rows)))
+    if not sizes:
+        return LanguageModel((), np.ones(FEATURES), Slots.of(np.zeros(0, int), 1), np.zeros(0))
+
+    idf = np.log((1 + labelled.count()) / (1 + _document_frequencies(labelled))) + 1
+    labels = np.arange(len(sizes), dtype=np.int32)
+    classes = pa.table({"lang": list(sizes), "label": labels, "peers": list(sizes.values())})
+    examples = labelled.join(F.broadcast(docs.sparkSession.createDataFrame(classes)), "lang")
+    peers = F.col("peers")
     sample = materialize(bounded_sample(examples, "doc_id", sample_rows, peers), "sample")
 
     # A language with hardly any documents needs them all for learning.
     calibrates = (peers >= _CALIBRATE_ONE_IN) & (F.xxhash64("doc_id") % _CALIBRATE_ONE_IN == 0)
     idf = idf.astype(np.float32)
-    weights = _fit_weights(sample.where(~calibrates), idf, len(languages), ftrl)
-    model = LanguageModel(languages, idf, weights)
+    slots, weights = _fit_weights(sample.where(~calibrates), idf, len(sizes), ftrl)
+    model = LanguageModel(tuple(sizes), idf, slots, weights)
     return replace(model, temperature=_fit_temperature(sample.where(calibrates), model))
 
 
@@ -119,7 +164,7 @@ def identify_languages(
         best = np.array(model.languages, object)[chances.argmax(axis=1)]
         return [np.where(lettered, best, UNDETERMINED), chances.max(axis=1) * lettered]
 
-    return map_texts(docs, kernel, "lang_pred string, score double", keep)
+    return map_texts(docs, kernel, "lang_pred string, score double", keep, model.slab_bytes)
 
 
 def _ngram_keys(texts: list[str], starts: float = math.inf) -> np.ndarray:
@@ -171,16 +216,18 @@ def _document_frequencies(docs: DataFrame) -> np.ndarray:
     return np.bincount(totals["feature"].to_numpy(), totals["docs"].to_numpy(), FEATURES)
 
 
-def _fit_weights(sample: DataFrame, idf: np.ndarray, classes: int, ftrl: Ftrl) -> np.ndarray:
+def _fit_weights(
+    sample: DataFrame, idf: np.ndarray, classes: int, ftrl: Ftrl
+) -> tuple[Slots, np.ndarray]:
     def vectorise(texts: list[bytes]) -> list:
         rows, features, values = _tf_idf(texts, idf)
         offsets = np.searchsorted(rows, np.arange(len(texts) + 1))
         return [list_array(part, offsets) for part in (features.astype("i4"), values.astype("f4"))]
 
     def learn(examples: pa.Table) -> pa.Table:
-        z, n = _follow_the_leader(examples.sort_by("turn"), classes, ftrl)
-        seen = np.flatnonzero(n)
-        return pa.table({"slot": seen, "z": z.ravel()[seen], "n": n.ravel()[seen]})
+        keys = _occurring_pairs(examples, classes)
+        z, n = _follow_the_leader(examples.sort_by("turn"), Slots.of(keys, classes), ftrl)
+        return pa.table({"slot": keys, "z": z, "n": n})
 
     learners = max(1, math.ceil(sample.count() / _ROWS_PER_LEARNER))
     turn = F.xxhash64("doc_id", F.lit("turn"))
@@ -193,29 +240,37 @@ def _fit_weights(sample: DataFrame, idf: np.ndarray, classes: int, ftrl: Ftrl) -
         .applyInArrow(learn, "slot long, z float, n float")
         .groupBy("slot")
         .agg(*((F.sum(name) / learners).alias(name) for name in "zn"))
+        .where(F.abs("z") > ftrl.l1)
         .toArrow()
     )
-    slots, z, n = (column.to_numpy() for column in mixed.columns)
-    weights = np.zeros(FEATURES * classes, np.float32)
-    weights[slots] = ftrl.weights(z, n)
-    return weights.reshape(FEATURES, classes).T.copy()
+    keys, z, n = (column.to_numpy() for column in mixed.sort_by("slot").columns)
+    return Slots.of(keys, classes), ftrl.weights(z, n).astype(np.float32)
+
+
+def _occurring_pairs(examples: pa.Table, classes: int) -> np.ndarray:
+    """The ascending keys of the slots whose feature is in an example of their class."""
+    keys = []
+    for label in pc.unique(examples["label"]):
+        features = pc.list_flatten(examples["features"].filter(pc.equal(examples["label"], label)))
+        keys.append(pc.unique(features).to_numpy().astype(np.int64) * classes + label.as_py())
+    return np.sort(np.concatenate(keys))
 
 
-def _follow_the_leader(examples: pa.Table, classes: int, ftrl: Ftrl) -> np.ndarray:
-    """The accumulators `z` and `n` after learning from one example at a time."""
-    z, n = state = np.zeros((2, FEATURES, classes), np.float32)
+def _follow_the_leader(examples: pa.Table, slots: Slots, ftrl: Ftrl) -> np.ndarray:
+    """Each slot's accumulators `z` and `n` after learning from one example at a time."""
+    z, n = state = np.zeros((2, len(slots.labels)), np.float32)
     for _ in range(ftrl.epochs):
         for label, features, values in zip(*examples.select(["label", "features", "values"])):
-            features = features.values.to_numpy()
-            own_z, own_n = z.take(features, axis=0), n.take(features, axis=0)
+            own, places = slots.find(features.values.to_numpy())
+            labels, values = slots.labels.take(own), values.values.to_numpy().take(places)
+            own_z, own_n = z.take(own), n.take(own)
             weights = ftrl.weights(own_z, own_n)
-            values = values.values.to_numpy()
-            error = _softmax(values @ weights)
+            error = _softmax(np.bincount(labels, values * weights, slots.classes)).astype("f4")
             error[label.as_py()] -= 1
-            gradient = np.outer(values, error)
-            n[features] = grown = own_n + gradient * gradient
+            gradient = values * error.take(labels)
+            n[own] = grown = own_n + gradient * gradient
             sigma = (np.sqrt(grown) - np.sqrt(own_n)) / ftrl.alpha
-            z[features] = own_z + gradient - sigma * weights
+            z[own] = own_z + gradient - sigma * weights
     return state
 
 
@@ -230,18 +285,21 @@ def _fit_temperature(unseen: DataFrame, model: LanguageModel) -> float:
     def kernel(texts: list[bytes]) -> list:
         return [list_array(model.logits(texts).ravel(), np.arange(len(texts) + 1) * classes)]
 
-    scored = map_texts(unseen, kernel, "logits array<double>", ["label"]).toArrow()
-    if not len(scored):
+    scored = map_texts(unseen, kernel, "logits array<double>", ["label"], model.slab_bytes)
+    if not len(scored := scored.toArrow()):
         return 1.0
     logits = np.stack(scored["logits"].to_numpy())
     doubt = 1 / (len(scored) + 2)
-    targets = np.eye(classes)[scored["label"].to_numpy()] * (1 - doubt) + doubt / classes
+    right = logits[np.arange(len(scored)), scored["label"].to_numpy()]
+    on_targets = (1 - doubt) * right.sum() + doubt / classes * logits.sum()
 
     def loss(temperature: float) -> float:
-        scaled = logits / temperature
-        return np.logaddexp.reduce(scaled, axis=1).sum() - (targets * scaled).sum()
+        return np.logaddexp.reduce(logits / temperature, axis=1).sum() - on_targets / temperature
 
-    return float(min(np.geomspace(0.05, 20, 241), key=loss))
+    # The loss falls and then rises, so bisection finds the first step after which it rises.
+    grid = np.geomspace(0.05, 20, 241)
+    best = bisect_left(range(len(grid) - 1), True, key=lambda i: loss(grid[i]) <= loss(grid[i + 1]))
+    return float(grid[best])
 
 
 def _softmax(logits: np.ndarray) -> np.ndarray:
