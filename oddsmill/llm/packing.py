@@ -96,15 +96,21 @@ def fill_sequences(placed: DataFrame, encoded: DataFrame, padding_id: int) -> Da
     """Carry out what `pack_sequences` planned for `encoded` (`doc_id`, `ids`).
 
     Each row is a `sequence_id` with its `ids`, padded to the capacity, and the offsets at which its
-    pieces begin, `starts`. Rows that share a doc_id, even a null one, must be copies.
+    pieces begin, `starts`. Rows that share a doc_id, even a null one, must be copies. No
+    placed tokens give no rows. It is an error if a document lacks some of its placed tokens, or has
+    more after a piece that leaves room in its sequence and so must be its last.
     """
     tokens = encoded.select(F.col("doc_id").alias("owner"), "ids").dropDuplicates(["owner"])
     first, size = (F.col(name).cast("int") for name in ("doc_offset", "n_tokens"))
-    piece = F.struct("sequence_offset", F.slice("ids", first + 1, size).alias("ids"))
+    beyond = F.array_size("ids") - first - size
+    is_as_planned = (beyond == 0) | ((beyond > 0) & (size == F.col("capacity")))
+    complaint = F.format_string("Document %s has not as many tokens as were placed.", "doc_id")
+    ids = F.when(is_as_planned, F.slice("ids", first + 1, size)).otherwise(F.raise_error(complaint))
+    piece = F.struct("sequence_offset", ids.alias("ids"))
     padding = F.array_repeat(F.lit(padding_id), (F.col("capacity") - F.col("load")).cast("int"))
     return (
         placed.where(F.isnotnull("sequence_id"))
-        .join(tokens, F.col("doc_id").eqNullSafe(F.col("owner")))
+        .join(tokens, F.col("doc_id").eqNullSafe(F.col("owner")), "left")
         .groupBy("sequence_id", "capacity")
         .agg(F.sort_array(F.collect_list(piece)).alias("pieces"), F.sum("n_tokens").alias("load"))
         .select(

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from oddsmill.llm.exact_dedup import exact_duplicates
 from oddsmill.llm.language import identify_languages, train_language_model
 from oddsmill.llm.line_dedup import remove_shared_lines
-from oddsmill.llm.packing import pack_sequences
+from oddsmill.llm.packing import fill_sequences, pack_sequences
 from oddsmill.llm.piece_coding import decode, encode
 from oddsmill.llm.pivot_search import quantize, top_k_by_inner_product
 from oddsmill.llm.quality import score_quality, train_quality_model
@@ -140,6 +140,15 @@ def pack_documents(docs: DataFrame, model_path: str | None = None) -> DataFrame:
     return pack_sequences(counted.withColumn("n_tokens", F.col("n_tokens") + 1))
 
 
+def fill_with_documents(
+    placed: DataFrame, docs: DataFrame, model_path: str | None = None, padding_id: int = -1
+) -> DataFrame:
+    """The sequences of token ids that `pack_documents` planned for these same documents."""
+    vocabulary = load_vocabulary(model_path)
+    ended = F.array_append("ids", vocabulary.processor.eos_id())
+    return fill_sequences(placed, encode(docs, vocabulary).withColumn("ids", ended), padding_id)
+
+
 def best_fit_packing(
     spark: SparkSession, data_dir: str, model_path: str | None = None
 ) -> DataFrame:

@@ -169,4 +169,6 @@ def load_vocabulary(path: str | None = None) -> Vocabulary:
 
     The vocabulary travels with the tasks, so executors do not need the file.
     """
+    if not path and "TOKENIZER_DIR" not in os.environ:
+        raise ValueError(f"Name a model file, or set TOKENIZER_DIR to {DEFAULT_MODEL}'s folder.")
     return Vocabulary(Path(path or Path(os.environ["TOKENIZER_DIR"], DEFAULT_MODEL)).read_bytes())

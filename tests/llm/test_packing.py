@@ -87,6 +87,35 @@ def test_sequences_are_filled_as_planned(spark):
     assert_rows(fill_sequences(placed, encoded, padding_id=-1), expected)
 
 
+@pytest.mark.parametrize("rows", [[(1, [7] * 2)], [(1, [7] * 4)], []])
+def test_ids_of_another_length_than_planned_are_refused(spark, rows):
+    encoded = frame(spark, rows, doc_id=pa.int64(), ids=pa.list_(pa.int32()))
+    placed = pack_sequences(lengths_of(spark, [(1, 3)]), COSTS)
+    assert fill_sequences(placed.limit(0), encoded, padding_id=-1).collect() == []
+    with pytest.raises(Exception, match="Document 1 has not as many tokens"):
+        fill_sequences(placed, encoded, padding_id=-1).collect()
+
+
+def test_a_table_is_packed_as_by_trying_every_bin(spark):
+    lengths = [(i, 1 + i * i % 37) for i in range(60)]
+    pieces = [(min(n - start, 16), i, start) for i, n in lengths for start in range(0, n, 16)]
+    pieces.sort(key=lambda piece: (-piece[0], *piece[1:]))
+    bins, places = [], []
+    for turn, (size, doc_id, start) in enumerate(pieces):
+        if not (fitting := [b for b in bins if b["room"] >= size]):
+            waiting = sum(piece[0] for piece in pieces[turn:])
+            room = min((c for c in COSTS if c >= size), key=lambda c: COSTS[c] / min(c, waiting))
+            bins += (fitting := [{"number": len(bins), "room": room, "load": 0, "used": turn}])
+        best = min(fitting, key=lambda b: (b["room"], -b["used"]))
+        places.append((doc_id, start, size, best, best["load"]))
+        best.update(room=best["room"] - size, load=best["load"] + size, used=turn)
+    expected = [
+        (*piece, b["number"], min((c for c in COSTS if c >= b["load"]), key=COSTS.get), offset)
+        for *piece, b, offset in places
+    ]
+    assert_rows(pack_sequences(lengths_of(spark, lengths), COSTS), expected)
+
+
 def test_a_bin_shrinks_to_its_contents():
     assert best_fit([6, 6, 6], {6: 7, 10: 10})[2].tolist() == [6, 6, 6]
 
