@@ -46,6 +46,6 @@ class Monoid:
         """The product of all parts in a row."""
         return reduce(self.combine, parts, EMPTY)
 
-    def prefixes(self, parts: Iterable[Product], before: Product = EMPTY) -> Iterator[Product]:
-        """`before`, and then its product with ever more of the parts."""
-        return accumulate(parts, self.combine, initial=before)
+    def prefixes(self, parts: Iterable[Product]) -> Iterator[Product]:
+        """The products of none of the parts, of the first, of the first two and so on."""
+        return accumulate(parts, self.combine, initial=EMPTY)

@@ -4,9 +4,9 @@ A conversation may be grafted onto another: it then starts with the other's firs
 its own. No such conversation is ever put together.
 
 1. Each stored turn is reduced to a reference with a hash. References form blocks of bounded size.
-2. A conversation is a list of segments of blocks: its base's head, then its own suffix. Every
-   segment's hash product is computed alone. Combining the products in order tells each segment what
-   comes before it, and so the fingerprint of every prefix that ends in it.
+2. A block of a grafted conversation has two segments: of its base's head and of its own suffix.
+   The hash products of a segment are computed alone, and then combined with the product of all that
+   comes before it. That gives the fingerprint of every prefix.
 3. Prefixes are grouped by fingerprint. A group is sound if its members have the same parent and
    their last turns are equal. Turns behind different references are looked up and compared byte
    by byte. By induction, sound groups are exactly the nodes. Else all starts over with a new seed.
@@ -16,7 +16,7 @@ its own. No such conversation is ever put together.
 
 from functools import partial
 from hashlib import sha256
-from itertools import groupby, pairwise
+from itertools import batched, groupby, pairwise
 from operator import itemgetter
 
 import pyarrow.compute as pc
@@ -31,17 +31,16 @@ from oddsmill.llm.shelf import Shelf, shelve
 from oddsmill.llm.turns import number_turns, plain_turns, turn_hash
 from oddsmill.operators.frames import combine_sources
 from oddsmill.operators.ranking import first_per_key
+from oddsmill.operators.series import LAST_SLICE, SLICE, Series, following
 from oddsmill.operators.skew import salted_join
 from oddsmill.session import materialize
 
 BLOCK_TURNS = 1024
-# The ids that end in one node are sorted and written out in ranges of this width, side by side.
-IDS_PER_RANGE = 1 << 16
 SEEDS = 8
 
-_SEGMENT = ("conv_id", "part", "start")
-_ROOT, _HEAD, _SUFFIX = range(3)
-_PRODUCT = "conv_id long, part int, start long, length long, n_bytes long, fingerprint binary"
+_BLOCK = ["conv_id", "start"]
+_REFERENCE = ("position", "turn_hash", "size", "home")
+_PRODUCT = "conv_id long, start long, length long, n_bytes long, fingerprint binary"
 _MEMBER = """
     conv_id long, depth long, fingerprint binary, is_end boolean, n_bytes long, bytes_above long,
     parent binary, turn_hash binary, source_id long, source_position long, home long
@@ -77,10 +76,9 @@ def prefix_trie(
     for seed in range(SEEDS):
         hashed = stored.select("*", turn_hash(seed), F.octet_length("text").alias("size"))
         blocks = materialize(_blocks(hashed, block_turns), "turn-blocks")
-        segments = materialize(_segments(blocks, grafts, block_turns), "segments")
-        members = materialize(_members(segments, Monoid(seed)), "prefixes")
+        members = materialize(_members(blocks, grafts, block_turns, Monoid(seed)), "prefixes")
         groups = materialize(_groups(members), "prefix-groups")
-        if _are_sound(groups, members, hashed):
+        if _are_sound(groups, hashed):
             return _nodes(groups, members)
     raise RuntimeError(f"Different prefixes shared a fingerprint under all {SEEDS} seeds.")
 
@@ -88,117 +86,151 @@ def prefix_trie(
 def _blocks(hashed: DataFrame, block_turns: int) -> DataFrame:
     """The references to each stored conversation's turns, in blocks that begin at `start`."""
     start = (F.col("position") - F.col("position") % block_turns).alias("start")
-    in_order = F.sort_array(F.collect_list(F.struct("position", "turn_hash", "size", "home")))
-    numbered = number_turns(hashed, "turn_hash", "size", "home")
-    return numbered.groupBy(F.col("conv_id").alias("source_id"), start).agg(in_order.alias("turns"))
+    in_order = F.sort_array(F.collect_list(F.struct(*_REFERENCE)))
+    numbered = number_turns(hashed, *_REFERENCE[1:])
+    return numbered.groupBy("conv_id", start).agg(in_order.alias("own"))
 
 
-def _segments(blocks: DataFrame, grafts: DataFrame | None, block_turns: int) -> DataFrame:
-    """For each conversation, its parts of blocks. An empty segment stands for the root."""
-    lengths = blocks.groupBy("source_id").agg(F.sum(F.size("turns")).alias("length"))
-    wishes = lengths.select(
-        F.col("source_id").alias("conv_id"), F.lit(None).alias("base_id"), F.lit(0).alias("n_head")
+def _members(
+    blocks: DataFrame, grafts: DataFrame | None, block_turns: int, monoid: Monoid
+) -> DataFrame:
+    """One row for each prefix of each conversation.
+
+    The blocks of a long conversation stay apart. Only their products meet, to be combined in order.
+    """
+    has_long = not blocks.where(F.col("start") > 0).isEmpty()
+    grafted = _grafted(blocks, grafts, block_turns, has_long)
+    if has_long:
+        grafted = materialize(grafted, "grafted-blocks")
+        letters = [f"{segment}.{name}" for segment in ("head", "own") for name in _REFERENCE[1:3]]
+        products = map_rows(grafted.select(*_BLOCK, *letters), partial(_multiply, monoid), _PRODUCT)
+        in_order = products.repartition("conv_id").sortWithinPartitions(_BLOCK)
+        carried = map_rows(in_order, partial(_carry, monoid), f"{_PRODUCT}, is_last boolean")
+        placed = grafted.join(carried, _BLOCK)
+    else:
+        alone = EMPTY._asdict() | {"is_last": True}
+        placed = grafted.withColumns({name: F.lit(value) for name, value in alone.items()})
+    head, own = ([f"{segment}.{name}" for name in _REFERENCE] for segment in ("head", "own"))
+    placed = placed.select(*_BLOCK, "is_last", *Product._fields, "base_id", *head, "conv_id", *own)
+    return map_rows(placed, partial(_expand, monoid), _MEMBER)
+
+
+def _grafted(
+    blocks: DataFrame, grafts: DataFrame | None, block_turns: int, has_long: bool
+) -> DataFrame:
+    """Every conversation's blocks, the first even if it is empty, as a `head` and an `own` part."""
+    if grafts is None:
+        return blocks.withColumns({"base_id": F.col("conv_id"), "head": F.slice("own", 1, 0)})
+    numbers = [F.col(name).cast("long") for name in ("conv_id", "base_id", "n_head")]
+    grafts = grafts.where(F.isnotnull("conv_id")).select(*numbers, F.expr("0L AS start"))
+    own = F.first("own", ignorenulls=True).alias("own")
+    n_head = F.greatest("graft.n_head", F.lit(0))
+    base_id = F.when(n_head > 0, F.col("graft.base_id"))
+    rows = (
+        combine_sources(blocks.where(F.col("start") == 0), grafts)
+        .groupBy(_BLOCK)
+        .agg(F.max(F.struct("n_head", "base_id")).alias("graft"), own)
+        .select(*_BLOCK, base_id.alias("base_id"), n_head.alias("n_head"), "own")
     )
-    if grafts is not None:
-        wishes = wishes.union(grafts.select(wishes.columns).where(F.isnotnull("conv_id")))
-    longest = F.max(F.struct("n_head", "base_id").cast("struct<n_head: long, base_id: long>"))
-    conversations = materialize(
-        wishes.groupBy("conv_id").agg(longest.alias("graft")).select("conv_id", "graft.*"), "grafts"
+    if has_long:
+        rows = materialize(rows, "first-blocks")
+        later = _later_blocks(rows.drop("start", "own"), blocks, block_turns)
+        rows = rows.unionByName(later.groupBy(*_BLOCK, "base_id", "n_head").agg(own))
+
+    # A conversation without a base looks up its own block, so that no task gets all of those.
+    lender = {"lender": F.coalesce("base_id", "conv_id")}
+    lent = blocks.toDF("lender", "start", "head")
+    key, like = ["lender", "start"], grafts.withColumns(lender)
+    rows = salted_join(rows.withColumns(lender), lent, key, "conv_id", "left", like)
+
+    def is_in_head(reference: Column) -> Column:
+        return reference["position"] < F.col("n_head")
+
+    head = F.when(F.isnotnull("base_id"), F.filter("head", is_in_head))
+    segments = {"head": head, "own": F.filter("own", lambda reference: ~is_in_head(reference))}
+    return rows.select(
+        *_BLOCK, "base_id", *(F.coalesce(s, F.array()).alias(name) for name, s in segments.items())
     )
 
-    borrowers = conversations.where(F.col("n_head") > 0).withColumn("source_id", F.col("base_id"))
-    starts = F.sequence(F.lit(0), F.least("n_head", "length") - 1, F.lit(block_turns))
-    borrowed = salted_join(borrowers, lengths, ["source_id"], "conv_id").withColumn(
-        "start", F.explode(starts)
-    )
-    heads = salted_join(borrowed, blocks, ["source_id", "start"], "conv_id")
-    own = blocks.withColumn("conv_id", F.col("source_id"))
-    suffixes = salted_join(own, conversations, ["conv_id"], "start", least_rows=1)
-
-    def cut(joined: DataFrame, part: int) -> DataFrame:
-        turns = F.filter("turns", lambda t: (t["position"] < F.col("n_head")) == (part == _HEAD))
-        segments = joined.withColumns({"part": F.lit(part), "turns": turns})
-        return segments.where(F.size("turns") > 0).select(*_SEGMENT, "source_id", "turns")
-
-    roots = conversations.select("conv_id", F.lit(_ROOT).alias("part"), F.lit(0).alias("start"))
-    segments = combine_sources(cut(heads, _HEAD), cut(suffixes, _SUFFIX), roots)
-    return segments.withColumn("turns", F.coalesce("turns", F.array()))
-
-
-def _members(segments: DataFrame, monoid: Monoid) -> DataFrame:
-    """One row for each prefix of each conversation. Only a product per segment meets in a task."""
-    letters = "turns.turn_hash", "turns.size"
-    products = map_rows(segments.select(*_SEGMENT, *letters), partial(_multiply, monoid), _PRODUCT)
-    in_order = products.repartition("conv_id").sortWithinPartitions(*_SEGMENT)
-    carried = map_rows(in_order, partial(_carry, monoid), f"{_PRODUCT}, is_last boolean")
-    references = *letters, "turns.position", "turns.home"
-    placed = segments.join(carried, list(_SEGMENT)).select(
-        "conv_id", "source_id", "is_last", *references, *Product._fields
+
+def _later_blocks(grafts: DataFrame, blocks: DataFrame, block_turns: int) -> DataFrame:
+    """With its graft, each conversation's blocks after the first, and the starts it borrows."""
+    later = blocks.where(F.col("start") > 0)
+    lasts = later.groupBy(F.col("conv_id").alias("base_id")).agg(F.max("start").alias("last"))
+    n_head, step = F.col("n_head"), F.lit(block_turns)
+    borrowers = salted_join(grafts.where(n_head > step), lasts, ["base_id"], salt="conv_id")
+    starts = F.sequence(step, F.least(n_head - 1, "last"), step)
+    return combine_sources(
+        salted_join(later, grafts, ["conv_id"], salt="start", least_rows=1),
+        borrowers.withColumn("start", F.explode(starts)),
     )
-    return map_rows(placed, partial(_expand, monoid), _MEMBER)
 
 
 def _letters(hashes: list[bytes], sizes: list[int]) -> list[Product]:
     return [Product(1, size, digest) for digest, size in zip(hashes, sizes)]
 
 
-def _multiply(monoid: Monoid, segments: Rows) -> Rows:
-    for *segment, hashes, sizes in segments:
-        yield *segment, *monoid.product(_letters(hashes, sizes))
+def _multiply(monoid: Monoid, blocks: Rows) -> Rows:
+    for conv_id, start, *segments in blocks:
+        head, own = (monoid.product(_letters(*segment)) for segment in batched(segments, 2))
+        if head.length or own.length or not start:
+            yield conv_id, start, *monoid.combine(head, own)
 
 
 def _carry(monoid: Monoid, products: Rows) -> Rows:
-    """Each segment with the product of all before it, and whether it ends its conversation."""
-    for _, segments in groupby(products, itemgetter(0)):
+    """Each block with the product of all before it, and whether it ends its conversation."""
+    for _, blocks in groupby(products, itemgetter(0)):
         before, waiting = EMPTY, None
-        for conv_id, part, start, *product in segments:
+        for conv_id, start, *product in blocks:
             if waiting:
                 yield *waiting, False
-            waiting = (conv_id, part, start, *before)
+            waiting = (conv_id, start, *before)
             before = monoid.combine(before, Product(*product))
         yield *waiting, True
 
 
-def _expand(monoid: Monoid, segments: Rows) -> Rows:
-    for conv_id, source_id, is_last, hashes, sizes, positions, homes, *before in segments:
-        if not hashes:
-            yield conv_id, 0, EMPTY.fingerprint, is_last, 0, 0, None, None, None, None, None
-        steps = pairwise(monoid.prefixes(_letters(hashes, sizes), Product(*before)))
-        for (above, prefix), digest, position, home in zip(steps, hashes, positions, homes):
-            is_end = is_last and position == positions[-1]
-            node = prefix.length, prefix.fingerprint, is_end, prefix.n_bytes, above.n_bytes
-            yield conv_id, *node, above.fingerprint, digest, source_id, position, home
+def _expand(monoid: Monoid, blocks: Rows) -> Rows:
+    for conv_id, start, is_last, length, n_bytes, fingerprint, *columns in blocks:
+        before = Product(length, n_bytes, fingerprint)
+        segments = list(batched(columns, 1 + len(_REFERENCE)))
+        end = length + sum(len(positions) for _, positions, *_ in segments) if is_last else None
+        if not start:
+            yield conv_id, 0, EMPTY.fingerprint, end == 0, 0, 0, None, None, None, None, None
+        for source_id, positions, hashes, sizes, homes in segments:
+            alone = monoid.prefixes(_letters(hashes, sizes))
+            prefixes = [monoid.combine(before, product) for product in alone]
+            for (above, node), digest, *place in zip(pairwise(prefixes), hashes, positions, homes):
+                own = node.length, node.fingerprint, node.length == end, node.n_bytes
+                yield conv_id, *own, above.n_bytes, above.fingerprint, digest, source_id, *place
+            before = prefixes[-1]
 
 
 def _groups(members: DataFrame) -> DataFrame:
     """The smallest member's row for each fingerprint, with what is known of the whole group."""
-
-    def differ(*names: str) -> Column:
-        return F.min(F.struct(*names)) != F.max(F.struct(*names))
-
     return first_per_key(
-        members.drop("home", "n_bytes"),
+        members.drop("n_bytes"),
         ["fingerprint"],
         ["conv_id"],
         n_convs=F.count("*"),
         is_leaf=F.bool_and("is_end"),
-        is_mixed=differ("parent", "turn_hash"),
-        has_many_sources=differ("source_id", "source_position"),
-    ).drop("turn_hash")
+        is_mixed=_differ("parent", "turn_hash"),
+        homes_to_ask=F.when(_differ("source_id", "source_position"), F.collect_set("home")),
+    ).drop("home")
 
 
-def _are_sound(groups: DataFrame, members: DataFrame, hashed: DataFrame) -> bool:
+def _differ(*names: str) -> Column:
+    return F.min(F.struct(*names)) != F.max(F.struct(*names))
+
+
+def _are_sound(groups: DataFrame, hashed: DataFrame) -> bool:
     """Members that refer to the same stored turn agree. Only other turns are read and compared."""
-    if not groups.where("is_mixed").isEmpty():
+    if groups.where("is_mixed").count():
         return False
-    suspects = groups.where("has_many_sources").select("fingerprint")
-    referring = members.where(F.col("depth") > 0)
-    references = salted_join(referring, suspects, ["fingerprint"], "conv_id")
-    wanted = references.select("home", "turn_hash").distinct().repartition("home")
+    wanted = groups.select(F.explode("homes_to_ask").alias("home"), "turn_hash").repartition("home")
     stored = hashed.select("home", "turn_hash", "role", "text")
     look_up = partial(_referenced_turns, shelve(wanted, "home", "turn-references"))
-    different = stored.mapInArrow(look_up, stored.schema).drop("home").distinct()
-    return different.groupBy("turn_hash").count().where(F.col("count") > 1).isEmpty()
+    by_hash = stored.mapInArrow(look_up, stored.schema).groupBy("turn_hash")
+    return not by_hash.agg(_differ("role", "text").alias("collides")).where("collides").count()
 
 
 def _referenced_turns(wanted: Shelf, batches: Batches) -> Batches:
@@ -207,76 +239,85 @@ def _referenced_turns(wanted: Shelf, batches: Batches) -> Batches:
 
 
 def _nodes(groups: DataFrame, members: DataFrame) -> DataFrame:
-    """What few nodes know beyond their own row is gathered per conversation and joined once."""
-    tails = first_per_key(
-        groups.select("conv_id", "depth", "fingerprint", "parent", "bytes_above", "is_leaf"),
-        ["conv_id"],
-        ["depth"],
-        owns_leaf=F.bool_or("is_leaf"),
-    )
-    tails = materialize(tails, "tails")
-    branches = tails.where(F.col("depth") > 0)
-    forks = groups.where(F.col("n_convs") > 1).select("fingerprint", "conv_id")
-    parents = salted_join(branches, forks.toDF("parent", "forked_from"), ["parent"], "conv_id")
+    """Each group's own row meets all that other rows know about it in a single aggregation."""
+    references = "parent", "source_id", "source_position"
+    own = F.struct("conv_id", "depth", "n_convs", "is_end", *references).alias("own")
     facts = combine_sources(
-        parents.select("fingerprint", "forked_from"),
-        branches.select(F.col("parent").alias("fingerprint"), F.lit(1).alias("n_branches")),
-        _savings(members, tails),
-        _end_digests(members),
+        groups.select("fingerprint", own), _forks(groups), _savings(groups, members), _ends(members)
     )
-    sums = [F.sum(name).alias(name) for name in ("n_branches", "n_leafless", "saved_bytes")]
-    single = [F.max(name).alias(name) for name in ("forked_from", "ends_sha256")]
-    nodes = groups.join(facts.groupBy("fingerprint").agg(*sums, *single), "fingerprint", "left")
-    return nodes.select(
+    single = [F.first(name, True).alias(name) for name in ("own", "forked_from", "ends_sha256")]
+    sums = [F.sum(name).alias(name) for name in ("n_children", "n_leafless", "saved_bytes")]
+    nodes = facts.groupBy("fingerprint").agg(*single, *sums, _listed("end_id").alias("ends"))
+    return nodes.select("*", "own.*").select(
         "conv_id",
         "depth",
         F.when(F.col("depth") > 0, F.coalesce("forked_from", "conv_id")).alias("parent_conv_id"),
         "n_convs",
-        (F.zeroifnull("n_branches") + (~F.col("is_end")).cast("long")).alias("n_children"),
+        F.coalesce("n_children", (~F.col("is_end")).cast("long")).alias("n_children"),
         (F.col("n_convs") - F.zeroifnull("n_leafless")).alias("n_leaves"),
         F.zeroifnull("saved_bytes").alias("saved_bytes"),
-        F.coalesce("ends_sha256", F.lit(sha256().hexdigest())).alias("ends_sha256"),
-        *("fingerprint", "parent", "source_id", "source_position"),
+        F.coalesce("ends_sha256", F.sha2("ends", 256)).alias("ends_sha256"),
+        *("fingerprint", *references),
     )
 
 
-def _savings(members: DataFrame, tails: DataFrame) -> DataFrame:
+def _forks(groups: DataFrame) -> DataFrame:
+    """A node with several members tells its children its `conv_id`, and counts them."""
+    shared = groups.where(F.col("n_convs") > 1).select("fingerprint", "conv_id")
+    children = groups.where(F.col("depth") > 0).select("parent", "fingerprint")
+    links = salted_join(children, shared.toDF("parent", "forked_from"), ["parent"], "fingerprint")
+    shape = "struct<fingerprint: binary, forked_from: long, n_children: long>"
+    downward = F.struct("fingerprint", "forked_from", F.lit(None)).cast(shape)
+    upward = F.struct("parent", F.lit(None), F.lit(1)).cast(shape)
+    return links.select(F.inline(F.array(downward, upward)))
+
+
+def _savings(groups: DataFrame, members: DataFrame) -> DataFrame:
     """What each member adds to its node: the bytes from there on that smaller members also have.
 
-    It has no leaf of its own if another conversation equals or continues it.
+    Those reach to the first node that it owns, or to its end. It has no leaf of its own if another
+    conversation continues it, or a smaller one equals it.
     """
-    ends = members.where("is_end").select("conv_id", "n_bytes")
-    shares = ends.join(tails, "conv_id", "left").select(
-        "conv_id",
-        F.coalesce("bytes_above", "n_bytes").alias("shared_bytes"),
-        F.when(F.col("owns_leaf"), 0).otherwise(1).alias("n_leafless"),
+    path = ("conv_id", "depth", "bytes_above")
+    passed = members.select(*path, F.lit(False).alias("owns"), "fingerprint", "is_end", "n_bytes")
+    owned = groups.select(*path, F.lit(True).alias("owns"), "is_leaf")
+    paths = Series.of(combine_sources(passed, owned), ["conv_id"], ["depth", "owns"], passed).scan(
+        own_from=following(F.when(F.col("owns"), F.col("bytes_above"))),
+        ends_at=following(F.when(F.col("is_end"), F.col("n_bytes"))),
+        own_leaves=following(F.when(F.col("is_leaf"), 1)),
     )
-    sharing = shares.where(F.col("shared_bytes") + F.col("n_leafless") > 0)
-    saved = F.greatest(F.col("shared_bytes") - F.col("bytes_above"), F.lit(0))
-    return (
-        salted_join(members, materialize(sharing, "shares"), ["conv_id"], "depth")
-        .select("fingerprint", "n_leafless", saved.alias("saved_bytes"))
-        .where(F.col("saved_bytes") + F.col("n_leafless") > 0)
+    saved = F.coalesce("own_from", "ends_at", "n_bytes") - F.col("bytes_above")
+    leafless = 1 - F.zeroifnull("own_leaves")
+    return paths.rows.where(~F.col("owns") & (saved + leafless > 0)).select(
+        "fingerprint", leafless.alias("n_leafless"), saved.alias("saved_bytes")
     )
 
 
-def _end_digests(members: DataFrame) -> DataFrame:
-    """SHA-256 cannot be split, so a node's ranges of ids are streamed through it in order."""
-    id_range = F.expr(f"conv_id DIV {IDS_PER_RANGE}").alias("id_range")
-    ids = F.array_join(F.sort_array(F.collect_list("conv_id")).cast("array<string>"), ",")
-    ranges = members.where("is_end").groupBy("fingerprint", id_range).agg(ids.cast("binary"))
-    in_order = ranges.repartition("fingerprint").sortWithinPartitions("fingerprint", "id_range")
-    return map_rows(
-        in_order.toDF("fingerprint", "id_range", "ids"),
-        _digest_ranges,
-        "fingerprint binary, ends_sha256 string",
-    )
+def _ends(members: DataFrame) -> DataFrame:
+    """Each `end_id` of a node or, where those are too many for one task, their `ends_sha256`.
+
+    Such ids are sorted and written out in slices, side by side. SHA-256 cannot be split, so the
+    slices are then streamed through it in order.
+    """
+    ends = members.where("is_end").select("fingerprint", F.col("conv_id").alias("end_id"))
+    sliced = Series.of(ends, ["fingerprint"], ["end_id"])
+    if not sliced.has_cuts:
+        return ends.withColumn("ends_sha256", F.lit(None).cast("string"))
+    is_cut = F.col(LAST_SLICE) > 0
+    slices = sliced.rows.where(is_cut).groupBy("fingerprint", SLICE).agg(_listed("end_id"))
+    in_order = slices.repartition("fingerprint").sortWithinPartitions("fingerprint", SLICE)
+    digests = map_rows(in_order, _digest_slices, "fingerprint binary, ends_sha256 string")
+    return combine_sources(sliced.rows.where(~is_cut).select(ends.columns), digests)
+
+
+def _listed(ids: str) -> Column:
+    return F.array_join(F.sort_array(F.collect_list(ids)).cast("array<string>"), ",").alias(ids)
 
 
-def _digest_ranges(ranges: Rows) -> Rows:
-    for fingerprint, of_node in groupby(ranges, itemgetter(0)):
-        digest, separator = sha256(), b""
+def _digest_slices(slices: Rows) -> Rows:
+    for fingerprint, of_node in groupby(slices, itemgetter(0)):
+        digest, separator = sha256(), ""
         for *_, ids in of_node:
-            digest.update(separator + ids)
-            separator = b","
+            digest.update(f"{separator}{ids}".encode())
+            separator = ","
         yield fingerprint, digest.hexdigest()

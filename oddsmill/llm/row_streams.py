@@ -35,4 +35,5 @@ def map_rows(
             columns = [pa.array(values, field.type) for values, field in zip(zip(*made), fields)]
             yield from pa.table(columns, schema=fields).to_batches()
 
-    return rows.mapInArrow(apply, schema)
+    by_position = rows.toDF(*(f"_{number}" for number in range(len(rows.columns))))
+    return by_position.mapInArrow(apply, schema)

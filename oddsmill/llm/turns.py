@@ -39,7 +39,7 @@ def number_turns(turns: DataFrame, *keep: str) -> DataFrame:
 
     contents = rows.groupBy(slot).agg((F.min("turn_hash") != F.max("turn_hash")).alias("differ"))
     contested = contents.where("differ").select("slot")
-    if not contested.isEmpty():
+    if contested.count():
         ranks = _ranks_within(materialize(contested, "contested-turns"), turns.select("*", slot))
         rows = salted_join(rows.select("*", slot), ranks, ["slot", "turn_hash"], "serial", "left")
         rows, order = materialize(rows.drop("slot"), "ranked-turns"), ["turn", "rank", "serial"]

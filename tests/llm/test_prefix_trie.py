@@ -71,6 +71,7 @@ def test_grafts_hot_keys_and_odd_rows(spark, tiny_slices):
     draw = random.Random(4)
     grafts = [(n, draw.choice([n, 5, 31, 32, 999, None]), draw.randint(0, 9)) for n in range(1, 30)]
     grafts += [(1_000 + n, 31, n % 40) for n in range(150)] + [(33, 32, 10**9)]
+    grafts += [(n**5, 32, 2) for n in range(-400, -200)]
     overruled = [(33, 31, 2), (33, 2, 10**9), (34, 31, None), (35, 31, -1), (None, 31, 2)]
 
     table = grafts_table(spark, grafts + overruled + grafts[:5])
