@@ -16,7 +16,7 @@ from pyspark.sql.types import StructType
 
 from oddsmill import files
 from oddsmill.operators.frames import BYTES_PER_FILE, group_for_writing
-from oddsmill.schemas import INT, STRING, schema
+from oddsmill.schemas import DATE, INT, STRING, schema
 from oddsmill.store.layout import BUCKET, Layout, bucket_bytes
 from oddsmill.store.manifest import Manifest, Write
 
@@ -136,7 +136,7 @@ class Table:
     def _gather(self, state: Manifest, writes: Sequence[Write]) -> None:
         chosen, others = state.only(writes), [w for w in state.writes if w not in writes]
         rows = self._rows(chosen)
-        if not self.layout.folders:
+        if not self._has_many_folders():
             rows = rows.coalesce(chosen.size // BYTES_PER_FILE + 1)
         if others:
             traits = {"batches": sum(w.batches for w in writes), "is_pending": bool(chosen.pending)}
@@ -145,9 +145,13 @@ class Table:
             state = replace(state, buckets=self.layout.buckets_for(self.spark, chosen.size))
             self._commit(state, [self._write(rows, state.buckets)])
 
+    def _has_many_folders(self) -> bool:
+        is_by_day = any(self.schema[name].dataType == DATE for name in self.layout.partition_by)
+        return is_by_day or bool(self.layout.bucket_by)
+
     def _write(self, rows: DataFrame, buckets: int) -> Write:
         rows, folders = self.layout.with_bucket(self._conform(rows), buckets), self.layout.folders
-        if folders:
+        if self._has_many_folders():
             rows = group_for_writing(rows, *folders)
         if self.layout.sort_by:
             rows = rows.sortWithinPartitions(*folders, *self.layout.sort_by)
@@ -166,7 +170,8 @@ class Table:
             rows = self.layout.with_bucket(self._conform(rows), state.buckets)
             scans.append(rows.where(f"NOT {is_in(write.retired)}"))
         if own := [write for write in state.writes if not write.schema]:
-            reader = self.spark.read.schema(schema(self.schema, write=STRING, **{BUCKET: INT}))
+            bucket = {BUCKET: INT} if self.layout.bucket_by else {}
+            reader = self.spark.read.schema(schema(self.schema, write=STRING, **bucket))
             paths = [f"{self.path}/{write.folder}" for write in own]
             rows = reader.option("basePath", self.path).parquet(*paths)
             dead = [f"write = '{w.name}' AND {is_in(w.retired)}" for w in own if w.retired]
