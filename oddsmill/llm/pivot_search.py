@@ -4,8 +4,9 @@ By the triangle inequality, |d(q, p) - d(x, p)| is a lower bound of d(q, x) for
 greatest of them bounds the score from above, because 2 q·x = |q|² + |x|² - d(q, x)². Candidates are
 scored in the order of that bound until it falls below the k-th best score.
 
-Candidates stay in their tasks, which fetch the queries a block at a time. Only the best k of each
-block of candidates are shuffled.
+Candidates stay in their tasks, which fetch the queries a block at a time. A query comes with a
+floor, its k-th best score in a sample, and a task raises that from one block of candidates to the
+next. Only those of a block's best k that reach the floor are shuffled.
 """
 
 import math
@@ -28,6 +29,9 @@ from oddsmill.session import materialize
 QUERIES_PER_BLOCK = 4096
 _CANDIDATE_BLOCK_BYTES = 1 << 24
 _FIRST_STEP = 32
+# Bounds what a task remembers. Later blocks of queries start from their first floors each time.
+_BLOCKS_WITH_RAISED_FLOORS = 4096
+_MEASURED = "vec_id long, vector array<long>, distances array<float>"
 # Distances are stored as floats. Bounds are loosened by this share, well over their rounding error.
 _SLACK = 1e-6
 _LONG = np.iinfo(np.int64)
@@ -59,7 +63,7 @@ def top_k_by_inner_product(
     Both tables are as `quantize` returns them. A query never finds its own id. Ties go to the
     smaller vec_id, and a repeated row counts once. A shorter vector is padded with zeros. A score
     beyond the range of a long is its nearest end. No queries or no candidates give no rows. The
-    pivots come from at most `pivot_sample` rows and affect only the speed.
+    pivots and first floors come from at most `pivot_sample` rows and affect only the speed.
     """
     sample = bounded_sample(candidates, "vec_id", pivot_sample).toArrow().sort_by("vec_id")
     chosen = _farthest_first(_matrix(sample["vector"]).astype(float), pivots)
@@ -69,7 +73,9 @@ def top_k_by_inner_product(
     queries = queries.select("vec_id", "vector").distinct()
     blocks = math.ceil(queries.count() / queries_per_block)
     block = F.pmod(F.xxhash64("vec_id", "vector"), F.lit(max(blocks, 1)))
-    in_blocks = _with_distances(queries, chosen).withColumn("block", block).repartition("block")
+    seeds = PivotTable.of(sample.append_column("distances", _distances(sample["vector"], chosen)))
+    floored = _with_floors(_with_distances(queries, chosen), seeds, k)
+    in_blocks = floored.withColumn("block", block).repartition("block")
     found = use_all_cores(table).mapInArrow(
         partial(_search, shelve(in_blocks, "block", "queries"), blocks, k),
         "query_id long, vec_id long, score long",
@@ -92,28 +98,45 @@ class PivotTable:
     distances: np.ndarray
 
     @classmethod
-    def of(cls, rows: pa.Table) -> "PivotTable":
-        """The distinct rows of a table with `vec_id`, `vector` and `distances`."""
-        ids, vectors = rows["vec_id"].to_numpy(), _matrix(rows["vector"])
-        once = np.unique(ids, return_index=True)[1]
-        if len(once) < len(ids):
+    def of(cls, rows: pa.Table | pa.RecordBatch, distinct: bool = True) -> "PivotTable":
+        """The rows, or the `distinct` ones, of a table with `vec_id`, `vector` and `distances`."""
+        ids, vectors, once = rows["vec_id"].to_numpy(), _matrix(rows["vector"]), slice(None)
+        if distinct and len(np.unique(ids)) < len(ids):
             once = np.unique(np.column_stack([ids, vectors]), axis=0, return_index=True)[1]
         squares = np.square(vectors[once], dtype=float).sum(axis=1)
         return cls(ids[once], vectors[once], squares, _matrix(rows["distances"])[once].T.copy())
 
+    def search(self, queries: "PivotTable", k: int, floors: np.ndarray) -> pa.RecordBatch:
+        """The `best` of every query. Its entry in `floors` is raised to its k-th best score."""
+        ids, scores = [], []
+        for row in range(len(queries.ids)):
+            own_ids, own_scores, _ = self.best(queries, row, k, floors[row])
+            floors[row] = own_scores[k - 1 :].max(initial=floors[row])
+            ids.append(own_ids)
+            scores.append(own_scores)
+        return pa.record_batch(
+            {
+                "query_id": np.repeat(queries.ids, [len(found) for found in ids]),
+                "vec_id": np.concatenate(ids),
+                "score": np.concatenate(scores),
+            }
+        )
+
     def ceilings(self, square: float, distances: np.ndarray) -> np.ndarray:
         """For each vector, a score that it cannot exceed with a query at these pivot distances."""
         apart = np.abs(self.distances - distances[:, None]).max(axis=0, initial=0).astype(float)
         apart = np.maximum(apart * (1 - _SLACK) - _SLACK * distances.max(initial=0), 0)
-        return ((square + self.squares) * (1 + _SLACK) - apart * apart) / 2
+        return np.maximum(((square + self.squares) * (1 + _SLACK) - apart * apart) / 2, _LONG.min)
 
-    def best(self, queries: "PivotTable", row: int, k: int) -> tuple[np.ndarray, np.ndarray, int]:
-        """The ids and scores of one query's best `k`, and how many vectors had to be scored."""
+    def best(
+        self, queries: "PivotTable", row: int, k: int, floor: int = _LONG.min
+    ) -> tuple[np.ndarray, np.ndarray, int]:
+        """The ids and scores of one query's best `k` from `floor` up, and how many were scored."""
         ceilings = self.ceilings(queries.squares[row], queries.distances[:, row])
-        order = np.argsort(-ceilings)
-        order = order[self.ids[order] != queries.ids[row]]
+        order = np.flatnonzero((ceilings >= floor) & (self.ids != queries.ids[row]))
+        order = order[np.argsort(-ceilings[order])]
         query = queries.vectors[row, : self.vectors.shape[1]]
-        if queries.squares[row] * self.squares.max() >= 2.0**124:
+        if queries.squares[row] * self.squares.max(initial=0) >= 2.0**124:
             query = query.astype(object)
         ids = scores = np.empty(0, np.int64)
         done = 0
@@ -121,7 +144,7 @@ class PivotTable:
             step = order[done : 2 * done + _FIRST_STEP]
             exact = self.vectors.take(step, axis=0)[:, : len(query)] @ query
             exact = np.clip(exact, _LONG.min, _LONG.max).astype(np.int64)
-            contends = exact >= (scores[-1] if len(ids) == k else _LONG.min)
+            contends = exact >= (scores[-1] if len(ids) == k else floor)
             ids, scores = np.r_[ids, self.ids[step[contends]]], np.r_[scores, exact[contends]]
             top = np.lexsort((ids, ~scores))[:k]
             ids, scores, done = ids[top], scores[top], done + len(step)
@@ -146,19 +169,34 @@ def _farthest_first(points: np.ndarray, count: int) -> np.ndarray:
     return points[chosen]
 
 
+def _distances(lists: pa.Array | pa.ChunkedArray, pivots: np.ndarray) -> pa.Array:
+    vectors = _matrix(lists, pivots.shape[1]).astype(float)
+    distances = np.empty((len(vectors), len(pivots)), np.float32)
+    for column, pivot in enumerate(pivots):
+        padded = np.pad(pivot, (0, vectors.shape[1] - len(pivot)))
+        distances[:, column] = np.linalg.norm(vectors - padded, axis=1)
+    return list_array(distances.ravel(), np.arange(len(vectors) + 1) * len(pivots))
+
+
 def _with_distances(rows: DataFrame, pivots: np.ndarray) -> DataFrame:
     def measure(batches: Batches) -> Batches:
         for batch in batches:
-            vectors = _matrix(batch["vector"], pivots.shape[1]).astype(float)
-            distances = np.empty((len(batch), len(pivots)), np.float32)
-            for column, pivot in enumerate(pivots):
-                padded = np.pad(pivot, (0, vectors.shape[1] - len(pivot)))
-                distances[:, column] = np.linalg.norm(vectors - padded, axis=1)
-            offsets = np.arange(len(batch) + 1) * len(pivots)
-            yield batch.append_column("distances", list_array(distances.ravel(), offsets))
+            yield batch.append_column("distances", _distances(batch["vector"], pivots))
+
+    return rows.select("vec_id", "vector").mapInArrow(measure, _MEASURED)
+
+
+def _with_floors(queries: DataFrame, seeds: PivotTable, k: int) -> DataFrame:
+    """Add each query's k-th best score among the `seeds`, which its final one cannot be below."""
+
+    def seed(batches: Batches) -> Batches:
+        for batch in batches:
+            own = PivotTable.of(batch, distinct=False)
+            floors = np.full(len(batch), _LONG.min)
+            seeds.search(own, k, floors)
+            yield batch.append_column("floor", pa.array(floors))
 
-    schema = "vec_id long, vector array<long>, distances array<float>"
-    return rows.select("vec_id", "vector").mapInArrow(measure, schema)
+    return queries.mapInArrow(seed, f"{_MEASURED}, floor long")
 
 
 def _candidate_blocks(batches: Batches) -> Iterator[PivotTable]:
@@ -173,15 +211,12 @@ def _candidate_blocks(batches: Batches) -> Iterator[PivotTable]:
 
 
 def _search(shelf: Shelf, blocks: int, k: int, batches: Batches) -> Batches:
+    floors = {}
     for candidates in _candidate_blocks(batches):
-        for rows in filter(len, map(shelf.fetch, range(blocks))):
-            queries = PivotTable.of(rows)
-            results = (candidates.best(queries, row, k) for row in range(len(queries.ids)))
-            ids, scores, _ = zip(*results)
-            yield pa.record_batch(
-                {
-                    "query_id": np.repeat(queries.ids, [len(found) for found in ids]),
-                    "vec_id": np.concatenate(ids),
-                    "score": np.concatenate(scores),
-                }
-            )
+        for block in range(blocks):
+            if len(rows := shelf.fetch(block)):
+                queries = PivotTable.of(rows, distinct=False)
+                own = floors[block] if block in floors else rows["floor"].to_numpy().copy()
+                yield candidates.search(queries, k, own)
+                if block < _BLOCKS_WITH_RAISED_FLOORS:
+                    floors[block] = own

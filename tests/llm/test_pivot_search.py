@@ -1,12 +1,13 @@
 """The pivot search against scoring every pair."""
 
 import math
+from unittest.mock import Mock
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
-from oddsmill.llm import queries
+from oddsmill.llm import pivot_search, queries
 from oddsmill.llm.pivot_search import PivotTable, quantize, top_k_by_inner_product
 from tests.llm.corpus import assert_rows, frame
 
@@ -69,3 +70,32 @@ def test_the_bounds_spare_most_vectors_of_low_dimension():
         ranked = np.argsort(-vectors @ vectors[row], kind="stable")
         assert ids.tolist() == ranked[ranked != row][:10].tolist()
         assert scored < 500
+
+
+def test_floors_carry_from_block_to_block_and_spare_most_scoring(monkeypatch):
+    random = np.random.default_rng(2)
+    centres = random.normal(size=(100, 16)) * 300
+    vectors = (centres[np.arange(8000) % 100] + random.normal(size=(8000, 16)) * 20).astype(int)
+    lists = pa.array(vectors.tolist())
+    distances = pivot_search._distances(lists, vectors[:32].astype(float))
+    table = pa.table({"vec_id": np.arange(8000), "vector": lists, "distances": distances})
+    shelf = Mock(**{"fetch.return_value": table[:20].append_column("floor", [[-(2**63)] * 20])})
+    scored, best = [], PivotTable.best
+
+    def counting(*arguments):
+        found = best(*arguments)
+        scored[-1] += found[2]
+        return found
+
+    monkeypatch.setattr(PivotTable, "best", counting)
+    monkeypatch.setattr(pivot_search, "_CANDIDATE_BLOCK_BYTES", 1)
+    for remembered in (0, 1):
+        monkeypatch.setattr(pivot_search, "_BLOCKS_WITH_RAISED_FLOORS", remembered)
+        scored.append(0)
+        found = pa.Table.from_batches(pivot_search._search(shelf, 1, 10, table.to_batches(500)))
+        rows = found.sort_by([("score", "descending"), ("vec_id", "ascending")]).to_pylist()
+        for query in range(20):
+            ranked = np.argsort(-vectors @ vectors[query], kind="stable")
+            own = [row["vec_id"] for row in rows if row["query_id"] == query]
+            assert own[:10] == ranked[ranked != query][:10].tolist()
+    assert scored[1] < scored[0] / 2
