@@ -3,13 +3,19 @@
 A document is a bag of passages, and only the bag has a label. Each passage x is encoded as
 h = tanh(Ex). Its attention is the softmax, over the bag, of w·(tanh(Vh) ⊙ sigmoid(Uh)). A logistic
 unit scores the sum of the encodings, weighted by attention. All of it is learned together.
+
+Passages stay on the executors. The sample is dealt into shares of bounded size, which learn side by
+side and average their weights at intervals (McMahan et al., 2017). Only those averages come back.
 """
 
-from collections.abc import Sequence
+import math
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -20,8 +26,10 @@ from oddsmill.session import materialize
 
 ENCODING_WIDTH = 32
 ATTENTION_WIDTH = 16
+PASSAGES_PER_SHARE = 1 << 16
 
 _BAGS_PER_STEP = 64
+_STEPS_BETWEEN_AVERAGES = 60
 _LEARNING_RATE = 0.005
 _WEIGHT_PENALTY = 0.002
 # Added to each feature's deviation, so that standardising does not blow up the rare ones.
@@ -85,12 +93,16 @@ class QualityModel:
 
 
 def train_quality_model(
-    docs: DataFrame, labels: DataFrame, sample_rows: int = 4000, steps: int = 600
+    docs: DataFrame,
+    labels: DataFrame,
+    sample_rows: int = 4000,
+    steps: int = 600,
+    passages_per_share: int = PASSAGES_PER_SHARE,
 ) -> QualityModel:
     """Learn `labels.quality` (0 or 1) from at most `sample_rows` whole labelled documents.
 
-    Labels that are null or have no document are ignored, and a repeated row counts once. A model
-    that had nothing to learn from scores everything 0.5.
+    Labels that are null or have no document are ignored, and a repeated row counts once. Texts
+    may be of any length. A model that had nothing to learn from scores everything 0.5.
     """
     usable = labels.where(F.col("quality").isin(0, 1)).select("doc_id", "quality")
     cores = docs.sparkSession.sparkContext.defaultParallelism
@@ -103,10 +115,14 @@ def train_quality_model(
         passages, offsets = describe_passages(texts)
         return [list_array(passages.ravel(), offsets * FEATURES)]
 
-    examples = map_texts(sample, kernel, "bag array<float>", ["doc_id", "quality"]).toArrow()
-    order = np.argsort(examples["doc_id"].to_numpy())
-    bags = [bag.values.to_numpy().reshape(-1, FEATURES) for bag in examples["bag"]]
-    return fit([bags[row] for row in order], examples["quality"].to_numpy()[order], steps)
+    described = map_texts(sample, kernel, "bag array<float>", ["doc_id", "quality"])
+    bags = materialize(described, "bags")
+    count, values = bags.agg(F.count("*"), F.sum(F.size("bag"))).first()
+    if not count:
+        return QualityModel(_initial_weights(np.random.default_rng(0)))
+    shares = min(count, math.ceil(values / FEATURES / passages_per_share))
+    share = F.pmod(F.xxhash64("doc_id"), F.lit(shares))
+    return _fit(bags.withColumn("share", share).repartition(shares, "share"), shares, steps)
 
 
 def score_quality(
@@ -126,28 +142,62 @@ def score_quality(
     return map_texts(docs, kernel, "score double, attention array<float>", keep)
 
 
-def fit(bags: list[np.ndarray], labels: np.ndarray, steps: int) -> QualityModel:
+def _fit(bags: DataFrame, shares: int, steps: int) -> QualityModel:
     """Minimise the penalised log loss with Adam, at a rate that falls to zero."""
-    random = np.random.default_rng(0)
-    weights = _initial_weights(random)
-    if not bags:
-        return QualityModel(weights)
-    mean = np.mean([bag.mean(axis=0) for bag in bags], axis=0)
-    variance = np.mean([np.square(bag - mean).mean(axis=0) for bag in bags], axis=0)
-    model = QualityModel(weights, mean, np.sqrt(variance) + _LEAST_SCALE)
-    moments = {name: np.zeros((2, *weight.shape)) for name, weight in weights.items()}
-    for step in range(1, steps + 1):
-        drawn = random.integers(len(bags), size=_BAGS_PER_STEP)
-        passages = np.concatenate([bags[row] for row in drawn])
-        offsets = offsets_of([len(bags[row]) for row in drawn])
-        rate = _LEARNING_RATE * (1 - step / (steps + 1)) * np.sqrt(1 - 0.99**step) / (1 - 0.9**step)
-        for name, gradient in model.gradients(passages, offsets, labels[drawn]).items():
-            gradient += _WEIGHT_PENALTY * weights[name]
-            first, second = moments[name]
+    initial = _initial_weights(np.random.default_rng(0))
+    mean, mean_square = _average(bags, _feature_moments).reshape(2, FEATURES).astype(np.float32)
+    scale = np.sqrt(np.maximum(mean_square - mean**2, 0)) + _LEAST_SCALE
+
+    def as_model(flat: np.ndarray) -> QualityModel:
+        parts = np.split(flat, offsets_of([weight.size for weight in initial.values()])[1:-1])
+        views = {name: part.reshape(initial[name].shape) for name, part in zip(initial, parts)}
+        return QualityModel(views, mean, scale)
+
+    def learn(state: np.ndarray, own: range, bags: list, labels: np.ndarray) -> np.ndarray:
+        weights, first, second = state = state.copy()
+        model, random = as_model(weights), np.random.default_rng(own.start)
+        for step in own:
+            drawn = random.integers(len(bags), size=math.ceil(_BAGS_PER_STEP / shares))
+            passages = np.concatenate([bags[row] for row in drawn])
+            offsets = offsets_of([len(bags[row]) for row in drawn])
+            gradient = _flat(model.gradients(passages, offsets, labels[drawn]))
+            gradient += _WEIGHT_PENALTY * weights
             first += 0.1 * (gradient - first)
             second += 0.01 * (gradient**2 - second)
-            weights[name] -= rate * first / (np.sqrt(second) + 1e-8)
-    return model
+            rate = _LEARNING_RATE * (1 - step / (steps + 1))
+            unbiased = np.sqrt(1 - 0.99**step) / (1 - 0.9**step)
+            weights -= rate * unbiased * first / (np.sqrt(second) + 1e-8)
+        return state
+
+    state = np.pad(_flat(initial)[None], ((0, 2), (0, 0)))
+    stride = _STEPS_BETWEEN_AVERAGES if shares > 1 else max(steps, 1)
+    for start in range(1, steps + 1, stride):
+        own = range(start, min(start + stride, steps + 1))
+        state = _average(bags, partial(learn, state, own)).reshape(state.shape)
+    return as_model(state[0])
+
+
+def _average(bags: DataFrame, compute: Callable[[list, np.ndarray], np.ndarray]) -> np.ndarray:
+    """What `compute` makes of each share's bags and labels, averaged with every bag alike."""
+
+    def weighted(share: pa.Table) -> pa.Table:
+        order = np.argsort(share["doc_id"].to_numpy())
+        own = [share["bag"][row].values.to_numpy().reshape(-1, FEATURES) for row in order.tolist()]
+        totals = compute(own, share["quality"].to_numpy()[order]).ravel() * float(len(own))
+        slots = np.arange(len(totals))
+        return pa.table({"slot": slots, "total": totals, "bags": np.full_like(slots, len(own))})
+
+    parts = bags.groupBy("share").applyInArrow(weighted, "slot long, total double, bags long")
+    means = parts.groupBy("slot").agg((F.sum("total") / F.sum("bags")).alias("mean"))
+    return means.toArrow().sort_by("slot")["mean"].to_numpy()
+
+
+def _feature_moments(bags: list[np.ndarray], _: np.ndarray) -> np.ndarray:
+    return np.mean([[bag.mean(axis=0), np.square(bag).mean(axis=0)] for bag in bags], 0, float)
+
+
+def _flat(weights: dict[str, np.ndarray]) -> np.ndarray:
+    return np.concatenate([weight.ravel() for weight in weights.values()])
 
 
 def _initial_weights(random: np.random.Generator) -> dict[str, np.ndarray]:

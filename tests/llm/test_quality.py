@@ -1,5 +1,6 @@
 """The attention classifier: held-out accuracy, what it attends to, and its gradients."""
 
+import math
 import zlib
 
 import numpy as np
@@ -98,3 +99,43 @@ def test_gradients_match_finite_differences():
         change = random.normal(0, 1e-6, shapes[name])
         slope = (loss(name, change) - loss(name, -change)) / 2
         assert (gradient * change).sum() == pytest.approx(slope, rel=1e-4)
+
+
+def test_long_documents_are_learned_in_shares_and_only_averages_come_back(spark, monkeypatch):
+    docs = [(i, text_with_flaw(i, 3 + i % 9, None if i % 2 else i % 3)) for i in range(200)]
+    docs += [(200, text_with_flaw(1, 30, 7) * 90), (201, text_with_flaw(2, 30, None) * 90)]
+    assert len(docs[-1][1]) > 1_000_000
+    table, labels = documents(spark, docs), labels_of(spark, [(i, i % 2) for i, _ in docs])
+    returned, to_arrow = [], type(table).toArrow
+
+    def measuring(rows):
+        returned.append(to_arrow(rows))
+        return returned[-1]
+
+    monkeypatch.setattr(type(table), "toArrow", measuring)
+    model = quality.train_quality_model(table, labels, steps=240, passages_per_share=2_500)
+    assert len(returned) == 5 and max(part.nbytes for part in returned) < 500_000
+    scores = dict(quality.score_quality(table, model).select("doc_id", "score").collect())
+    assert all(abs(score - doc_id % 2) < 0.3 for doc_id, score in scores.items())
+
+
+def test_scores_equal_a_plain_loop_over_passages(spark, model):
+    def dots(vector, matrix) -> list[float]:
+        return [math.fsum(a * b for a, b in zip(vector, column)) for column in matrix.T]
+
+    def sigmoid(x: float) -> float:
+        return 1 / (1 + math.exp(-x))
+
+    w, texts = model.weights, ["", "a b", text_with_flaw(7, 5, 2), text_with_flaw(8, 4, None)]
+    for row in quality.score_quality(documents(spark, enumerate(texts)), model).collect():
+        odds, logits = [], []
+        for passage in describe_passages([texts[row.doc_id].encode()])[0]:
+            sums = dots((passage - model.mean) / model.scale, w["encoder"])
+            hidden = [math.tanh(total + bias) for total, bias in zip(sums, w["encoder_bias"])]
+            gates = zip(dots(hidden, w["value"]), dots(hidden, w["gate"]), w["attention"])
+            odds.append(math.exp(sum(math.tanh(v) * sigmoid(u) * a for v, u, a in gates)))
+            logits += dots(hidden, w["output"][:, None])
+        attention = [value / sum(odds) for value in odds]
+        assert row.attention == pytest.approx(attention, abs=1e-5)
+        expected = sigmoid(math.sumprod(attention, logits) + w["output_bias"][0])
+        assert row.score == pytest.approx(expected, abs=1e-5)
