@@ -4,13 +4,17 @@ Flipping a bit changes a population count by one. So fingerprints are sorted int
 counts, cells are cut into tiles, and two tiles are compared only if their counts differ by at most
 the radius. A larger corpus counts several parts of the fingerprint separately and adds up the
 differences. That skips more tile pairs and, like the single count, loses no link.
+
+Neighbouring tiles form blocks, and work is dealt out by pairs of blocks. A tile is sent once to
+each pair that needs it, so no task gets all the comparisons of a tile that has many partners.
 """
 
 import math
 import re
 from collections.abc import Iterable, Iterator
 from functools import partial
-from itertools import batched, pairwise, repeat
+from itertools import batched, combinations_with_replacement, groupby, pairwise, product, repeat
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -19,6 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from oddsmill.llm.batches import LEAST_SLICE_ROWS, Batches, map_texts, run_starts
+from oddsmill.llm.row_streams import Rows, map_rows
 from oddsmill.operators.components import connected_components
 from oddsmill.operators.frames import shuffle_partitions
 from oddsmill.operators.skew import salted_join
@@ -26,6 +31,9 @@ from oddsmill.session import materialize
 
 SEED = 42
 TILE_SIZE = 8192
+# A block ends once it has this many full tiles' worth of fingerprints, or this many tiles.
+_FULL_TILES_PER_BLOCK = 4
+_MOST_TILES_PER_BLOCK = 256
 # Cells are made finer only while a typical one fills this share of a tile.
 _LEAST_FILL = 1 / 16
 _MOST_PARTS = 12
@@ -114,25 +122,27 @@ def fingerprint_links(distinct: DataFrame, radius: int, tile_size: int = TILE_SI
         distinct.select(_cell(parts, base).alias("cell"), "fingerprint")
         .repartitionByRange("cell", "fingerprint")
         .sortWithinPartitions("cell", "fingerprint")
-        .mapInArrow(partial(_cut_tiles, tile_size), "cell long, first long, tile binary"),
+        .mapInArrow(partial(_cut_tiles, tile_size), "block long, cell long, tile binary"),
         "tiles",
     )
-    upward = [step for step in _cell_steps(parts, base, radius) if step >= 0]
-    pairs = (
-        tiles.withColumn("step", F.explode(F.lit(np.array(upward, np.int64))))
-        .withColumn("cell", F.col("cell") + F.col("step"))
-        .select("cell", "step", F.col("first").alias("guest"))
-        .join(tiles.select("cell", F.col("first").alias("host")), "cell")
-        .where((F.col("step") > 0) | (F.col("guest") <= F.col("host")))
+    steps = np.fromiter(_cell_steps(parts, base, radius), np.int64)
+    reaching = (
+        tiles.select("block", "cell", F.explode(F.lit(steps)).alias("step"))
+        .groupBy((F.col("cell") + F.col("step")).alias("cell"))
+        .agg(F.collect_set("block").alias("partners"))
+    )
+    sent = salted_join(tiles, reaching, ["cell"], salt="block", least_rows=LEAST_SLICE_ROWS)
+    sent = sent.select("block", "cell", "tile", F.explode("partners").alias("partner"))
+    meeting = F.least("block", "partner").alias("low"), F.greatest("block", "partner").alias("high")
+    # Tiles are small for the work that they cause, so a fixed number of tasks keeps Spark from
+    # merging those by size.
+    meetings = (
+        sent.select(*meeting, "block", "cell", "tile")
+        .repartition(shuffle_partitions(distinct), "low", "high")
+        .sortWithinPartitions("low", "high", "block")
     )
-    # Tiles meet by their own names, which spreads a crowded cell. They are small for the work that
-    # they cause, so a fixed number of tasks keeps Spark from merging those by size.
-    tasks = shuffle_partitions(distinct)
-    for side in ("guest", "host"):
-        contents = tiles.select("first", "tile").toDF(side, f"{side}_tile")
-        pairs = pairs.repartition(tasks, side).join(contents.repartition(tasks, side), side)
-    compare = partial(_compare_tiles, radius)
-    return pairs.select("host_tile", "guest_tile").mapInArrow(compare, "node long, other long")
+    compare = partial(_compare_blocks, frozenset(steps.tolist()), radius)
+    return map_rows(meetings, compare, "node long, other long")
 
 
 def _parts_for(count: int, tile_size: int) -> int:
@@ -161,24 +171,31 @@ def _cell_steps(parts: int, base: int, radius: int) -> Iterator[int]:
 
 
 def _cut_tiles(tile_size: int, batches: Batches) -> Batches:
+    """The sorted fingerprints as tiles. A block is named after its first fingerprint."""
+    block, sizes = None, []
     for batch in batches:
         cells, prints = batch["cell"].to_numpy(), batch["fingerprint"].to_numpy()
-        edges = [*np.flatnonzero(run_starts(cells)), len(cells)]
-        tiles = [
-            (cells[start], tile[0], np.array(tile).tobytes())
-            for start, stop in pairwise(edges)
-            for tile in batched(prints[start:stop], tile_size)
+        tiles = []
+        for start, stop in pairwise([*np.flatnonzero(run_starts(cells)), len(cells)]):
+            for tile in batched(prints[start:stop], tile_size):
+                is_full = sum(sizes) >= _FULL_TILES_PER_BLOCK * tile_size
+                if block is None or is_full or len(sizes) == _MOST_TILES_PER_BLOCK:
+                    block, sizes = tile[0], []
+                sizes.append(len(tile))
+                tiles.append((block, cells[start], np.array(tile).tobytes()))
+        yield pa.record_batch(list(zip(*tiles)), ["block", "cell", "tile"])
+
+
+def _compare_blocks(steps: frozenset[int], radius: int, tiles: Rows) -> Rows:
+    for (low, high), meeting in groupby(tiles, itemgetter(0, 1)):
+        sides = [
+            [(cell, np.frombuffer(tile, np.uint64)) for *_, cell, tile in of_block]
+            for _, of_block in groupby(meeting, itemgetter(2))
         ]
-        yield pa.record_batch(list(zip(*tiles)), ["cell", "first", "tile"])
-
-
-def _compare_tiles(radius: int, batches: Batches) -> Batches:
-    for batch in batches:
-        for pair in zip(*batch.columns):
-            tile, guest = (np.frombuffer(side.as_py(), np.uint64) for side in pair)
-            links = _spanning_forest(_close_pairs(tile, guest, radius))
-            if links.size:
-                yield pa.record_batch(list(links.view(np.int64)), ["node", "other"])
+        pairs = combinations_with_replacement(sides[0], 2) if low == high else product(*sides)
+        for (cell, tile), (guest_cell, guest) in pairs:
+            if cell - guest_cell in steps and (close := _close_pairs(tile, guest, radius)).size:
+                yield from zip(*_spanning_forest(close).view(np.int64).tolist())
 
 
 def _close_pairs(tile: np.ndarray, guest: np.ndarray, radius: int) -> np.ndarray:
