@@ -5,6 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from oddsmill.operators.frames import combine_sources
 from oddsmill.store.manifest import Manifest
 from oddsmill.store.table import Step, Table
 
@@ -38,14 +39,18 @@ class MergedTable(Table):
         """Add rows as a pending write."""
         self._add(self.manifest(), rows, batch, is_pending=True)
 
-    def merge(self, rows: DataFrame, batch: str = "") -> None:
-        """Combine rows with the table. A stream's named `batch` is merged only once."""
+    def merge(self, rows: DataFrame, batch: str = "", among: DataFrame | None = None) -> None:
+        """Combine rows with the table. A stream's named `batch` is merged only once.
+
+        If the rows were costly to select from others, their parts are sought `among` those.
+        """
+        among = rows if among is None else among
         rows, state = self._conform(rows), self.manifest()
         pending = state.only(state.pending)
         merges = sum(write.batches for write in pending.writes) + 1
         is_due = 2 * pending.size >= state.size and merges >= self.rewrite_every
         if self.rewrite_every == 1 or is_due or not state.writes:
-            self.rewrite(rows, lambda stored: self.rule(stored.unionByName(rows)), batch)
+            self.rewrite(among, lambda stored: self.rule(stored.unionByName(rows)), batch)
         else:
             self._add(state, self.rule(rows), batch, is_pending=True)
 
@@ -68,17 +73,16 @@ class MergedTable(Table):
         state = self.manifest()
         if state.holds(batch):
             return
-        touching = self._conform(touching).unionByName(self._scan(state.only(state.pending)))
-        parts = self.layout.parts_of(touching, state.buckets)
+        sources = [touching]
+        if state.pending:
+            sources.append(self._scan(state.only(state.pending)))
         if self.load_may_repeat_keys and state.writes and state.writes[0] in state.loaded:
-            parts |= self.layout.parts_of(self._with_repeated_key(state), state.buckets)
-        if parts:
+            keys = self._scan(state.only(state.loaded)).select(*self.key).dropna()
+            sources.append(keys.groupBy(*self.key).count().where(F.col("count") > 1))
+        touching = combine_sources(*sources).withColumns(dict(self.derived))
+        if parts := self.layout.parts_of(touching, state.buckets):
             self._rewrite(state, parts, combine, batch)
 
-    def _with_repeated_key(self, state: Manifest) -> DataFrame:
-        keys = self._scan(state.only(state.loaded)).select(*self.key).dropna()
-        return self._conform(keys.groupBy(*self.key).count().where(F.col("count") > 1))
-
     def _rows(self, state: Manifest, where: Step = lambda rows: rows) -> DataFrame:
         rows = where(self._scan(state))
         return self.rule(rows).select(self.schema.names) if state.pending else rows

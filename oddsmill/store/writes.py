@@ -85,4 +85,5 @@ def upsert_player_stats(store: Store, stat_updates: DataFrame) -> None:
     An id that the table was loaded with is a replay and is skipped, also after its row has been
     displaced.
     """
-    store.player_stats.merge(unseen_rows(stat_updates, store.player_stats.read_as_loaded(), "id"))
+    table = store.player_stats
+    table.merge(unseen_rows(stat_updates, table.read_as_loaded(), "id"), among=stat_updates)
