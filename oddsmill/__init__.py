@@ -1,3 +1,3 @@
 """Sports betting data on Spark: captured feeds in; games, odds and batter analytics out."""
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"
