@@ -11,7 +11,7 @@ from dataclasses import dataclass
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyarrow.fs import FileSelector, FileSystem, FileType
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from oddsmill import files
@@ -40,6 +40,11 @@ class Shelf:
                     tables.append(part.read(self.schema.names, use_threads=False).cast(self.schema))
         return pa.concat_tables(tables)
 
+    def keys(self, spark: SparkSession) -> list[int]:
+        """The values of the key that have rows."""
+        names = (name.partition("=") for name in files.list_names(spark, self.folder))
+        return [int(value) for key, _, value in names if key == self.key]
+
 
 def shelve(rows: DataFrame, key: str, purpose: str) -> Shelf:
     """Write rows that are already partitioned by `key` to a new shelf in scratch space."""

@@ -1,46 +1,23 @@
 """Removing long repeated strings (Lee et al., 2022) with the help of a suffix index.
 
-The index says which anchors begin like another. The stretch of windows around each of those is
-then compared, byte by byte, with the stretches that share its core: the bytes that all its windows
-have in common. The windows that are found twice go back to the stored texts as spans to cut out.
-Whole documents are never shuffled.
+The index finds the repeats while documents are added, and stores their spans. Cutting them out is
+then one pass over the stored texts, in which nothing is compared and no text is shuffled.
 """
 
-import math
-from collections.abc import Iterator, Sequence
-from functools import lru_cache, partial
+from collections.abc import Sequence
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from numpy.lib.stride_tricks import sliding_window_view
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from oddsmill.llm.anchors import Anchoring, Stretches
-from oddsmill.llm.batches import (
-    Batches,
-    binary_array,
-    concatenate,
-    flat_bytes,
-    is_among,
-    list_array,
-    offsets_of,
-    run_starts,
-    slabs,
-    utf8,
-)
-from oddsmill.llm.shelf import Shelf, shelve
-from oddsmill.llm.suffix_index import POSITION_BITS, SLAB_BYTES, SuffixIndex, addresses_of
-from oddsmill.operators.frames import combine_sources
-from oddsmill.operators.skew import attach_bounded, busy_keys
-from oddsmill.session import materialize
-
-_STRETCHES_AT_ONCE = 1 << 14
-_LEAST_SLICE_STRETCHES = 512
-# `lead` bytes of a stretch lie before its anchor. A stretch that its own task saw twice is
-# `repeated`, and then only one of them keeps its `text`.
-_STRETCH = "address long, size long, lead long, repeated boolean, text binary"
+from oddsmill.llm.addresses import merge_spans, with_mail
+from oddsmill.llm.anchors import Anchoring
+from oddsmill.llm.batches import Batches, list_array, offsets_of, utf8
+from oddsmill.llm.shelf import Shelf
+from oddsmill.llm.suffix_index import SuffixIndex
 
 
 def remove_repeats(
@@ -66,12 +43,7 @@ def cut_repeats(index: SuffixIndex, whole_characters: bool = False) -> DataFrame
     """
     if not index.text_folders:
         raise ValueError("Add documents to the index first.")
-    texts = index.texts
-    matched = _return_to_blocks(index.matches, "matched")
-    stretches = texts.select("block", "address", "text").mapInArrow(
-        partial(_matched_stretches, index.anchoring, matched), _STRETCH
-    )
-    spans = _return_to_blocks(_repeated_spans(stretches, index.anchoring), "spans")
+    texts, spans = index.texts, index.spans_by_block()
     added = "n_bytes long, spans array<struct<start: long, stop: long>>, remainder binary"
     schema = StructType([texts.schema["kept"], *StructType.fromDDL(added)])
     cut = texts.mapInArrow(partial(_cut, spans, whole_characters), schema)
@@ -79,147 +51,6 @@ def cut_repeats(index: SuffixIndex, whole_characters: bool = False) -> DataFrame
     return cut.select(*(F.col("kept")[name].alias(name) for name in kept), *schema.names[1:])
 
 
-def _return_to_blocks(rows: DataFrame, purpose: str) -> Shelf:
-    addressed = rows.withColumn("block", F.shiftright("address", POSITION_BITS))
-    in_order = addressed.repartition("block").sortWithinPartitions("block", "address")
-    return shelve(in_order, "block", purpose)
-
-
-def _with_mail(shelf: Shelf, batches: Batches) -> Iterator[tuple[pa.RecordBatch, pa.Table]]:
-    """Slabs of stored texts from one block each, with the rows that were returned to that block."""
-    fetch = lru_cache(1)(lambda block: shelf.fetch(block).sort_by("address").combine_chunks())
-    for slab in slabs(batches, SLAB_BYTES):
-        blocks = slab["block"].to_numpy()
-        starts = np.flatnonzero(run_starts(blocks))
-        for start, stop in zip(starts, [*starts[1:], len(slab)]):
-            yield slab[start:stop], fetch(blocks[start])
-
-
-def _matched_stretches(anchoring: Anchoring, matched: Shelf, batches: Batches) -> Batches:
-    for slab, mail in _with_mail(matched, batches):
-        data, offsets = concatenate(utf8(slab))
-        found = anchoring.stretches(data, offsets)
-        wanted = is_among(addresses_of(slab, offsets, found.anchor), mail["address"].to_numpy())
-        yield from _stretch_rows(anchoring, slab, data, offsets, found.take(wanted))
-
-
-def _stretch_rows(
-    anchoring: Anchoring,
-    slab: pa.RecordBatch,
-    data: np.ndarray,
-    offsets: np.ndarray,
-    stretches: Stretches,
-) -> Batches:
-    source = data.tobytes()
-    for start in range(0, len(stretches.anchor), _STRETCHES_AT_ONCE):
-        anchor, first, last = stretches.take(slice(start, start + _STRETCHES_AT_ONCE))
-        stop = last + anchoring.match_bytes
-        texts = [source[a:b] for a, b in zip(first.tolist(), stop.tolist())]
-        codes = pa.array(texts).dictionary_encode().indices.to_numpy()
-        seen_before = ~run_starts(np.maximum.accumulate(codes))
-        yield pa.record_batch(
-            {
-                "address": addresses_of(slab, offsets, first),
-                "size": stop - first,
-                "lead": anchor - first,
-                "repeated": np.bincount(codes)[codes] > 1,
-                "text": pa.array(texts, mask=seen_before),
-            }
-        )
-
-
-def _repeated_spans(stretches: DataFrame, anchoring: Anchoring) -> DataFrame:
-    """The `address` and `size` of spans that together cover all repeated windows.
-
-    A core that is too frequent for one task has its stretches cut into narrower ones. Those have
-    longer cores, which take in the differing surroundings. In the end a core is a whole window.
-    """
-    parts = []
-    for width in dict.fromkeys([anchoring.places, math.isqrt(anchoring.places), 1]):
-        if parts:
-            stretches = stretches.mapInArrow(partial(_narrow, anchoring, width), _STRETCH)
-        rows = materialize(stretches.withColumn("core", _core(anchoring, width)), "stretches")
-        unsettled = rows.where(F.col("core").isNotNull())
-        busy = busy_keys(unsettled, ["core"], _LEAST_SLICE_STRETCHES) if width > 1 else None
-        if busy is None:
-            parts.append(rows)
-            break
-        marked = attach_bounded(rows, busy, F.xxhash64("core"))
-        is_busy = F.col("_lanes").isNotNull()
-        parts.append(marked.withColumn("core", F.when(~is_busy, F.col("core"))).drop("_lanes"))
-        stretches = marked.where(is_busy).select("address", "lead", "text")
-
-    rows = combine_sources(*parts)
-    compared = (
-        rows.where(F.col("core").isNotNull())
-        .select("core", "address", "lead", "text")
-        .repartition("core")
-        .sortWithinPartitions("core")
-        .mapInArrow(partial(_compare, anchoring), "address long, size long")
-    )
-    return compared.unionByName(rows.where("repeated").select("address", "size"))
-
-
-def _core(anchoring: Anchoring, width: int) -> Column:
-    """The hash of what all windows share whose anchor lies in one band of `width` places."""
-    nearest = F.col("lead") - F.col("lead") % width
-    farthest = F.least(nearest + width, F.lit(anchoring.places)) - 1
-    start, size = F.col("lead") - nearest + 1, anchoring.match_bytes - (farthest - nearest)
-    shared = F.col("text").substr(start.cast("int"), size.cast("int"))
-    return F.when(F.col("text").isNotNull(), F.xxhash64(shared, nearest))
-
-
-def _narrow(anchoring: Anchoring, width: int, batches: Batches) -> Batches:
-    """Cut stretches wherever the anchor's place in the window enters another band."""
-    for slab in slabs(batches):
-        data, offsets = flat_bytes(slab["text"])
-        first, last = offsets[:-1, None], offsets[1:, None] - anchoring.match_bytes
-        anchor = first + slab["lead"].to_numpy()[:, None]
-        band = anchor - np.arange(0, anchoring.places, width)
-        first, last = np.maximum(first, band - width + 1), np.minimum(last, band)
-        narrow = Stretches(np.broadcast_to(anchor, band.shape), first, last).take(first <= last)
-        yield from _stretch_rows(anchoring, slab, data, offsets, narrow)
-
-
-def _whole_cores(batches: Batches) -> Batches:
-    """Rows that are sorted by core, in batches that split no core."""
-    waiting = []
-    for batch in slabs(batches, 1 << 20):
-        cores = batch["core"].to_numpy()
-        if complete := int(cores.searchsorted(cores[-1])):
-            yield pa.concat_batches([*waiting, batch[:complete]])
-            waiting = []
-        waiting.append(batch[complete:])
-    if waiting:
-        yield pa.concat_batches(waiting)
-
-
-def _compare(anchoring: Anchoring, batches: Batches) -> Batches:
-    """For each stretch, the span from its first to its last window that occurs twice."""
-    width = anchoring.match_bytes
-    for rows in _whole_cores(batches):
-        data, offsets = flat_bytes(rows["text"])
-        leads, last = rows["lead"].to_numpy(), np.diff(offsets) - width
-        low, high = np.full((2, len(rows)), -1)
-        for place in range(anchoring.places):
-            having = np.flatnonzero((place <= leads) & (leads - place <= last))
-            windows = sliding_window_view(data, width)[offsets[having] + leads[having] - place]
-            listed = binary_array(windows.ravel(), np.arange(len(having) + 1) * width)
-            codes = listed.dictionary_encode().indices.to_numpy()
-            twice = having[np.bincount(codes)[codes] > 1]
-            low[twice] = leads[twice] - place
-            high[twice] = np.maximum(high[twice], low[twice])
-        spans = {"address": rows["address"].to_numpy() + low, "size": high - low + width}
-        yield pa.record_batch(spans).filter(low >= 0)
-
-
-def _merge_spans(starts: np.ndarray, stops: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The maximal runs that spans, sorted by start, cover."""
-    reach = np.maximum.accumulate(stops)
-    opens = starts > np.r_[-1, reach][:-1]
-    return starts[opens], reach[np.roll(opens, -1)]
-
-
 def _to_character(text: bytes, position: int, step: int) -> int:
     while 0 < position < len(text) and text[position] & 0xC0 == 0x80:
         position += step
@@ -227,7 +58,7 @@ def _to_character(text: bytes, position: int, step: int) -> int:
 
 
 def _cut(spans: Shelf, whole_characters: bool, batches: Batches) -> Batches:
-    for slab, mail in _with_mail(spans, batches):
+    for slab, mail in with_mail(spans, batches):
         texts, bases = utf8(slab), slab["address"].to_numpy()
         addresses, sizes = mail["address"].to_numpy(), mail["size"].to_numpy()
         low, high = addresses.searchsorted([bases, bases + slab["n_bytes"].to_numpy()])
@@ -235,9 +66,9 @@ def _cut(spans: Shelf, whole_characters: bool, batches: Batches) -> Batches:
         for row in np.flatnonzero(low < high):
             text, own = texts[row], slice(low[row], high[row])
             starts = addresses[own] - bases[row]
-            starts, stops = _merge_spans(starts, starts + sizes[own])
+            starts, stops = merge_spans(starts, starts + sizes[own])
             if whole_characters:
-                starts, stops = _merge_spans(
+                starts, stops = merge_spans(
                     np.array([_to_character(text, start, -1) for start in starts]),
                     np.array([_to_character(text, stop, 1) for stop in stops]),
                 )

@@ -1,64 +1,52 @@
 """A logarithmic family of sparse suffix arrays (Bentley and Saxe, 1980).
 
-Texts are stored once, and each of their bytes has an address. A level is a suffix array: the
-addresses of the anchors in the order of the suffixes that begin there, with each suffix's first
-bytes beside it. A new batch gets its own array, which is scanned against every level for suffixes
-that begin alike. It then absorbs levels as a binary counter carries, so that n batches lie in at
-most log n + 1 levels and a suffix is rewritten at most log n times.
+Texts are stored once, and each of their bytes has an address. A level is a suffix array of their
+anchors. A new batch gets its own array, which is merge-scanned against every level for long
+matches. It then absorbs levels as a binary counter carries, so that n batches lie in at most
+log n + 1 levels and a suffix is rewritten at most log n times.
+
+The scan settles the inside of every repeat, and names the suffixes at its ends with their partners.
+Those are extended on their bytes. The spans that result are stored with the new documents, so no
+match is sought twice.
 
 All levels are split into the same shards, and a task handles one shard of all of them. Only the new
-batch's suffixes are shuffled. Of suffixes that begin alike only one stays in the arrays, so a
-passage that is everywhere weighs no more than any other.
+batch's suffixes are shuffled.
 """
 
 import json
 import math
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from dataclasses import asdict, dataclass, replace
 from functools import partial
 from posixpath import basename
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from numpy.lib.stride_tricks import sliding_window_view
-from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
 from oddsmill import files
+from oddsmill.llm.addresses import SPAN, by_block, with_addresses
 from oddsmill.llm.anchors import Anchoring
-from oddsmill.llm.batches import (
-    Batches,
-    binary_array,
-    concatenate,
-    flat_bytes,
-    is_among,
-    offsets_of,
-    run_starts,
-    select_texts,
-    slabs,
-    utf8,
-)
-from oddsmill.llm.shelf import Shelf, shelve_at
-from oddsmill.operators.frames import combine_sources
+from oddsmill.llm.extension import extend_forks
+from oddsmill.llm.merge_scan import ROW, Entries, Kind, scan_shard, sorted_runs
+from oddsmill.llm.shelf import Shelf, shelve, shelve_at
+from oddsmill.operators.skew import salted_join
 from oddsmill.session import intermediate_folder
 
-# An address is the number of a block of texts, which one task stored, and a position in the block.
-POSITION_BITS = 38
 TEXT_BYTES_PER_SHARD = 1 << 25
-SLAB_BYTES = 1 << 22
+# Each sorted run sends a shard at most two rows of one prefix, so this bounds a shard's load.
+MOST_TEXT_BYTES_PER_BATCH = 1 << 41
 
-_SUFFIXES_PER_SORT = 1 << 17
-_LEVEL = "shard long, prefix binary, address long"
-_SHARD = pa.schema({"prefix": pa.binary(), "address": pa.int64()})
+_SPAN = pa.schema({"address": pa.int64(), "size": pa.int64()})
 
 
 @dataclass(frozen=True)
 class Level:
-    """The suffix array of `batches` batches. Rows without a prefix are the last one's matches."""
+    """The suffix array of `batches` batches, beside what the last one's scan found."""
 
     batches: int
     shards: Shelf
@@ -66,7 +54,7 @@ class Level:
 
 @dataclass(frozen=True)
 class SuffixIndex:
-    """Stored texts, their suffix arrays, and the anchors that matched another so far.
+    """Stored texts, their suffix arrays, and the spans that repeat.
 
     Everything is in scratch space, unless the index comes from `open`. `shards` is by default
     chosen for the first documents that are added; give it for an index that will grow far beyond
@@ -81,7 +69,8 @@ class SuffixIndex:
     text_schema: StructType | None = None
     text_folders: tuple[str, ...] = ()
     levels: tuple[Level, ...] = ()
-    match_folders: tuple[str, ...] = ()
+    scan_folders: tuple[str, ...] = ()
+    span_folders: tuple[str, ...] = ()
 
     @classmethod
     def open(
@@ -101,6 +90,8 @@ class SuffixIndex:
         if not version:
             return cls(anchoring, shards, home, spark)
         saved = json.loads(files.read_text(spark, f"{home}/manifests/{version}"))
+        if "spans" not in saved:
+            raise ValueError(f"{home} holds no spans. Add its documents to a new index.")
         return cls(
             anchoring=Anchoring(**saved["anchoring"]),
             shards=saved["shards"],
@@ -110,10 +101,11 @@ class SuffixIndex:
             text_schema=StructType.fromJson(saved["text_schema"]),
             text_folders=tuple(f"{home}/{name}" for name in saved["texts"]),
             levels=tuple(
-                Level(batches, Shelf(f"{home}/{name}", "shard", _SHARD))
+                Level(batches, Shelf(f"{home}/{name}", "shard", ROW))
                 for batches, name in saved["levels"]
             ),
-            match_folders=tuple(f"{home}/{name}" for name in saved["matches"]),
+            scan_folders=tuple(f"{home}/{name}" for name in saved["scans"]),
+            span_folders=tuple(f"{home}/{name}" for name in saved["spans"]),
         )
 
     @property
@@ -121,21 +113,26 @@ class SuffixIndex:
         """All stored rows: the struct `kept`, `text`, `n_bytes`, `block` and `address`."""
         return self.spark.read.schema(self.text_schema).parquet(*self.text_folders)
 
-    @property
-    def matches(self) -> DataFrame:
-        """The `address` of each anchor that begins like another."""
-        levels = (self.spark.read.schema(_LEVEL).parquet(name) for name in self.match_folders)
-        return combine_sources(*levels).where(F.col("prefix").isNull()).select("address")
+    def spans(self, additions: slice = slice(None)) -> DataFrame:
+        """The `address` and `size` of the repeats that some calls of `add` found; they overlap."""
+        return self._read_shelves(SPAN, self.span_folders[additions])
+
+    def spans_by_block(self) -> Shelf:
+        """All spans, for the tasks that read their texts."""
+        if len(self.span_folders) == 1:
+            return Shelf(self.span_folders[0], "block", _SPAN)
+        return shelve(by_block(self.spans()), "block", "spans")
 
     def add(
         self, docs: DataFrame, keep: Sequence[str] = ("doc_id",), batches: int = 1
     ) -> "SuffixIndex":
-        """The index with these documents too, inserted in up to `batches` equal batches.
+        """The index with these documents too, and with the spans that they make repeat.
 
+        They are inserted in up to `batches` equal batches, or in more if those would be too large.
         The columns `keep` must have the same names and types each time.
         """
         spark = docs.sparkSession
-        addressed = _with_addresses(docs, keep, self.blocks)
+        addressed = with_addresses(docs, keep, self.blocks)
         schema = addressed.schema.toNullable()
         if self.text_schema and self.text_schema.simpleString() != schema.simpleString():
             raise ValueError(f"The index has other columns: {self.text_schema[0].simpleString()}")
@@ -143,148 +140,97 @@ class SuffixIndex:
         addressed.write.option("parquet.block.size", 1 << 23).parquet(folder, compression="zstd")
         stored = spark.read.schema(schema).parquet(folder)
 
-        size, last = stored.agg(F.sum("n_bytes"), F.max("block")).first()
+        size, last = stored.agg(F.zeroifnull(F.sum("n_bytes")), F.max("block")).first()
         blocks = range(self.blocks, (last or self.blocks) + 1)
         cores = spark.sparkContext.defaultParallelism
         index = replace(
             self,
             spark=spark,
-            shards=self.shards or max(cores, math.ceil((size or 0) / TEXT_BYTES_PER_SHARD)),
+            shards=self.shards or max(cores, math.ceil(size / TEXT_BYTES_PER_SHARD)),
             blocks=blocks.stop,
             text_schema=schema,
             text_folders=(*self.text_folders, folder),
         )
+        batches = max(batches, math.ceil(size / MOST_TEXT_BYTES_PER_BATCH))
         for part in np.array_split(blocks, min(batches, len(blocks))):
             index = index._insert(stored.where(F.col("block").between(int(part[0]), int(part[-1]))))
+        index = index._store_spans(earlier_scans=len(self.scan_folders))
         if index.home:
             index._write_manifest()
         return index
 
-    def _new_folder(self, spark: SparkSession, purpose: str) -> str:
-        if self.home:
-            return f"{self.home}/{purpose}-{uuid.uuid4().hex}"
-        return intermediate_folder(spark, purpose)
-
-    def _write_manifest(self) -> None:
-        state = {
-            "anchoring": asdict(self.anchoring),
-            "shards": self.shards,
-            "blocks": self.blocks,
-            "text_schema": self.text_schema.jsonValue(),
-            "texts": [basename(folder) for folder in self.text_folders],
-            "levels": [(level.batches, basename(level.shards.folder)) for level in self.levels],
-            "matches": [basename(folder) for folder in self.match_folders],
-        }
-        path = f"{self.home}/manifests/{len(self.text_folders)}"
-        files.write_text(self.spark, path, json.dumps(state))
-
     def _insert(self, batch: DataFrame) -> "SuffixIndex":
-        spark, width = batch.sparkSession, self.anchoring.prefix_bytes
+        width = self.anchoring.prefix_bytes
         standing, size = list(self.levels), 1
         while standing and standing[-1].batches == size:
             size += standing.pop().batches
-        levels, absorbed = self.levels, self.levels[len(standing) :]
+        shelves = [level.shards for level in self.levels]
 
-        def insert(suffixes: pa.Table) -> pa.Table:
-            return _insert_into_shard(suffixes, levels, absorbed, width)
+        def insert(rows: pa.Table) -> pa.Table:
+            shard = rows["shard"][0].as_py()
+            arrays = [Entries.from_rows(shelf.fetch(shard), width) for shelf in shelves]
+            found = scan_shard(rows, arrays[: len(standing)], arrays[len(standing) :], width)
+            return found.append_column("shard", [np.full(len(found), shard)])
 
-        suffixes = batch.select("address", "text").mapInArrow(
-            partial(_list_suffixes, self.anchoring), "prefix binary, address long"
+        runs = batch.select("address", "text").mapInArrow(
+            partial(sorted_runs, self.anchoring), from_arrow_schema(ROW)
         )
-        home = F.when(F.isnull("prefix"), F.xxhash64("address")).otherwise(F.xxhash64("prefix"))
+        home = F.when(_is(Kind.ENTRY), F.xxhash64("prefix")).otherwise(F.xxhash64("address"))
         # A shard that gets no new suffix must be merged all the same.
-        every_shard = spark.range(self.shards, numPartitions=1).toDF("shard")
-        merged = (
-            suffixes.withColumn("shard", F.pmod(home, F.lit(self.shards)))
+        every_shard = self.spark.range(self.shards, numPartitions=1).toDF("shard")
+        scanned = (
+            runs.withColumn("shard", F.pmod(home, F.lit(self.shards)))
             .unionByName(every_shard, allowMissingColumns=True)
             .groupBy("shard")
-            .applyInArrow(insert, _LEVEL)
+            .applyInArrow(insert, from_arrow_schema(ROW).add("shard", "long"))
         )
-        written = shelve_at(merged, "shard", self._new_folder(spark, "suffix-level"))
+        written = shelve_at(scanned, "shard", self._new_folder(self.spark, "suffix-level"))
         return replace(
             self,
             levels=(*standing, Level(size, written)),
-            match_folders=(*self.match_folders, written.folder),
+            scan_folders=(*self.scan_folders, written.folder),
         )
 
+    def _store_spans(self, earlier_scans: int) -> "SuffixIndex":
+        """Store the matches of the latest scans, together with the extensions of their forks."""
+        read_scans = partial(self._read_shelves, from_arrow_schema(ROW))
+        found = read_scans(self.scan_folders[earlier_scans:])
+        forks = found.where(_is(Kind.FORK, Kind.SPILLED_FORK))
+        partners = found.where(_is(Kind.PARTNER))
+        if earlier_scans:
+            spilled = read_scans(self.scan_folders[:earlier_scans]).where(_is(Kind.SPILLED_FORK))
+            forking = forks.select("prefix").distinct()
+            partners = partners.unionByName(salted_join(spilled, forking, ["prefix"], "address"))
+        listed = forks.withColumn("fresh", F.lit(True)).unionByName(
+            partners.withColumn("fresh", F.lit(False))
+        )
+        matches = found.where(_is(Kind.MATCH)).select("address", F.col("size").cast("long"))
+        spans = matches.unionByName(extend_forks(listed, self.texts, self.anchoring))
+        written = shelve_at(by_block(spans), "block", self._new_folder(self.spark, "suffix-spans"))
+        return replace(self, span_folders=(*self.span_folders, written.folder))
 
-def addresses_of(slab: pa.RecordBatch, offsets: np.ndarray, positions: np.ndarray) -> np.ndarray:
-    """The addresses of positions in the concatenated texts of some stored rows."""
-    row = np.searchsorted(offsets, positions, "right") - 1
-    return slab["address"].to_numpy()[row] + positions - offsets[row]
-
-
-def _with_addresses(docs: DataFrame, keep: Sequence[str], first_block: int) -> DataFrame:
-    """The rows as the index stores them. Their addresses hold only once they are written."""
-    rows = select_texts(docs, keep).select(F.struct(*keep).alias("kept"), "text")
-
-    def address(batches: Batches) -> Batches:
-        block, position = first_block + TaskContext.get().partitionId(), 0
-        for slab in slabs(batches, SLAB_BYTES):
-            sizes = pc.binary_length(slab["text"]).fill_null(0).to_numpy().astype(np.int64)
-            offsets = position + offsets_of(sizes)
-            if (position := offsets[-1]) >> POSITION_BITS or block >> (63 - POSITION_BITS):
-                raise OverflowError("The partitions are too large or too many to address.")
-            added = [sizes, np.full(len(slab), block), (block << POSITION_BITS) + offsets[:-1]]
-            yield pa.record_batch([*slab.columns, *added], schema.names)
-
-    place = StructType.fromDDL("n_bytes long, block long, address long")
-    schema = StructType([*rows.schema, *place])
-    return rows.mapInArrow(address, schema)
+    def _read_shelves(self, schema: StructType | str, folders: Sequence[str]) -> DataFrame:
+        return self.spark.read.schema(schema).parquet(*folders, recursiveFileLookup=True)
 
+    def _new_folder(self, spark: SparkSession, purpose: str) -> str:
+        if self.home:
+            return f"{self.home}/{purpose}-{uuid.uuid4().hex}"
+        return intermediate_folder(spark, purpose)
 
-def _sort_suffixes(prefixes: np.ndarray, addresses: np.ndarray) -> tuple[np.ndarray, ...]:
-    """The distinct prefixes in order, an address for each, and the addresses that share one."""
-    order = np.argsort(prefixes, kind="stable")
-    prefixes, addresses = prefixes[order], addresses[order]
-    first = run_starts(prefixes)
-    return prefixes[first], addresses[first], addresses[~(first & np.roll(first, -1))]
+    def _write_manifest(self) -> None:
+        state = {
+            "anchoring": asdict(self.anchoring),
+            "shards": self.shards,
+            "blocks": self.blocks,
+            "text_schema": self.text_schema.jsonValue(),
+            "texts": [basename(folder) for folder in self.text_folders],
+            "levels": [(level.batches, basename(level.shards.folder)) for level in self.levels],
+            "scans": [basename(folder) for folder in self.scan_folders],
+            "spans": [basename(folder) for folder in self.span_folders],
+        }
+        path = f"{self.home}/manifests/{len(self.text_folders)}"
+        files.write_text(self.spark, path, json.dumps(state))
 
 
-def _as_rows(prefixes: np.ndarray, addresses: np.ndarray, matched: np.ndarray) -> pa.RecordBatch:
-    listed = binary_array(prefixes.view(np.uint8), np.arange(len(prefixes) + 1) * prefixes.itemsize)
-    return pa.record_batch(
-        {
-            "prefix": pa.concat_arrays([listed, pa.nulls(len(matched), pa.binary())]),
-            "address": np.concatenate([addresses, matched]),
-        }
-    )
-
-
-def _as_arrays(rows: pa.Table, width: int) -> tuple[np.ndarray, np.ndarray]:
-    listed = rows.filter(rows["prefix"].is_valid())
-    data, _ = flat_bytes(listed["prefix"].combine_chunks())
-    return data.view(f"S{width}"), listed["address"].to_numpy()
-
-
-def _list_suffixes(anchoring: Anchoring, batches: Batches) -> Iterator[pa.RecordBatch]:
-    """Sorted runs of suffixes, in which those that begin alike are already reduced to one."""
-    width = anchoring.prefix_bytes
-    for slab in slabs(batches, SLAB_BYTES):
-        data, offsets = concatenate(utf8(slab))
-        anchors = anchoring.stretches(data, offsets).anchor
-        for start in range(0, len(anchors), _SUFFIXES_PER_SORT):
-            some = anchors[start : start + _SUFFIXES_PER_SORT]
-            prefixes = sliding_window_view(data, width)[some].ravel().view(f"S{width}")
-            yield _as_rows(*_sort_suffixes(prefixes, addresses_of(slab, offsets, some)))
-
-
-def _insert_into_shard(
-    rows: pa.Table, levels: Sequence[Level], absorbed: Sequence[Level], width: int
-) -> pa.Table:
-    """Sort a shard's new suffixes, scan them against each level, and merge the absorbed levels."""
-    shard = rows["shard"][0].as_py()
-    prefixes, addresses, within = _sort_suffixes(*_as_arrays(rows, width))
-    matched = [rows["address"].filter(rows["prefix"].is_null()).drop_null().to_numpy(), within]
-    runs = []
-    for level in levels:
-        old_prefixes, old_addresses = _as_arrays(level.shards.fetch(shard), width)
-        known = is_among(prefixes, old_prefixes)
-        matched += [addresses[known], old_addresses[old_prefixes.searchsorted(prefixes[known])]]
-        prefixes, addresses = prefixes[~known], addresses[~known]
-        if level in absorbed:
-            runs.append((old_prefixes, old_addresses))
-    # The stable sort finds the sorted runs and only merges them.
-    prefixes, addresses, _ = _sort_suffixes(*map(np.concatenate, zip(*runs, (prefixes, addresses))))
-    merged = pa.table(_as_rows(prefixes, addresses, np.unique(np.concatenate(matched))))
-    return merged.add_column(0, "shard", [np.full(len(merged), shard)])
+def _is(*kinds: Kind) -> Column:
+    return F.col("kind").isin([kind.value for kind in kinds])
