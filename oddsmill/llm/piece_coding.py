@@ -9,10 +9,14 @@ boundary a path's state is the match that covers the next byte. So:
 3. Each chunk, on its own again, traces the path back from its exit to its entry.
 
 A document of one chunk has both states given and needs only the last step.
+
+Rounded sums are not associative, so no scan can follow them. For a vocabulary that `rounds`, each
+text is traced in order by the task that reads it.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from functools import partial
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -20,6 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from oddsmill.llm.batches import Batches, list_array, map_texts, slabs, utf8
+from oddsmill.llm.rounded_viterbi import RoundedViterbi
 from oddsmill.llm.transfer import best_states, transfer_matrix
 from oddsmill.llm.viterbi import LONG_RUN_BYTES, best_pieces, improve_short_runs
 from oddsmill.llm.vocabulary import NO_PIECE, Vocabulary, nodes
@@ -43,9 +48,11 @@ def encode(
     Null and empty texts have no ids. The ids do not depend on `chunk_bytes`, even where several
     segmentations tie. Only texts longer than that are shuffled.
     """
-    if chunk_bytes < vocabulary.lengths.max():
+    if chunk_bytes < vocabulary.reach:
         raise ValueError("A chunk must be at least as long as the longest piece.")
     keep = [name for name in keep if name != "ids"]
+    if vocabulary.rounds:
+        return _encode_in_order(docs, vocabulary, keep)
     is_long = F.coalesce(F.octet_length("text"), F.lit(0)) > chunk_bytes
 
     def in_one_chunk(texts: list[bytes]) -> list[pa.Array]:
@@ -80,11 +87,33 @@ def decode(
     return encoded.select(*(name for name in keep if name != "text"), text.alias("text"))
 
 
-def _encode_in_chunks(docs: DataFrame, vocabulary: Vocabulary, chunk_bytes: int) -> DataFrame:
-    reach = int(vocabulary.lengths.max())
+def _encode_in_order(docs: DataFrame, vocabulary: Vocabulary, keep: Sequence[str]) -> DataFrame:
+    viterbi = RoundedViterbi(vocabulary, partial(_trace_run, vocabulary))
+
+    def kernel(texts: list[bytes]) -> list[pa.Array]:
+        by_run = map(viterbi.summaries, vocabulary.normalise(texts))
+        return [pa.array([[*chain.from_iterable(runs)] for runs in by_run], pa.list_(pa.int32()))]
+
+    return map_texts(docs, kernel, "ids array<int>", keep, _SLAB_BYTES)
 
+
+def _trace_run(vocabulary: Vocabulary, winners: Iterator[int]) -> list[int]:
+    """The ids of one run, given the best piece to end with each of its bytes."""
+    arriving = np.fromiter(winners, np.int32)
+    ids, end = [], len(arriving)
+    while end:
+        piece = arriving.item(end - 1)
+        token = vocabulary.ids.item(piece)
+        if token != vocabulary.unknown_id or ids[-1:] != [token]:
+            ids.append(token)
+        end -= vocabulary.lengths.item(piece)
+    return ids[::-1]
+
+
+def _encode_in_chunks(docs: DataFrame, vocabulary: Vocabulary, chunk_bytes: int) -> DataFrame:
     def split(texts: list[bytes]) -> list[pa.Array]:
-        chunks = [_chunks(text, chunk_bytes, reach) for text in vocabulary.normalise(texts)]
+        normalised = vocabulary.normalise(texts)
+        chunks = [_chunks(text, chunk_bytes, vocabulary.reach) for text in normalised]
         return [pa.array(chunks, pa.list_(_CHUNK))]
 
     # Stored, so that a document keeps its number when a task is run again.

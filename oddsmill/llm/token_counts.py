@@ -6,12 +6,14 @@ far and the number of tokens behind that score. Nothing is traced back or shuffl
 
 from collections import deque
 from collections.abc import Iterator, Sequence
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from oddsmill.llm.batches import map_texts, offsets_of
+from oddsmill.llm.rounded_viterbi import RoundedViterbi
 from oddsmill.llm.viterbi import LONG_RUN_BYTES, best_pieces, improve_short_runs
 from oddsmill.llm.vocabulary import Vocabulary, nodes
 
@@ -26,9 +28,12 @@ def count_tokens(
     That is how many ids the tokenizer gives the whole text, without special tokens. Null and empty
     texts have none. Unknown pieces in a row are one token.
     """
+    in_order = RoundedViterbi(vocabulary, partial(_carry_count, vocabulary))
 
     def kernel(texts: list[bytes]) -> list[np.ndarray]:
         normalised = vocabulary.normalise(texts)
+        if vocabulary.rounds:
+            return [np.array([sum(in_order.summaries(text)) for text in normalised], np.int64)]
         if len(texts) > 1:
             return [_count(vocabulary, normalised)]
         return [sum(_count(vocabulary, [part]) for part in _parts(vocabulary, normalised[0]))]
@@ -61,13 +66,14 @@ def _count_runs(vocabulary: Vocabulary, runs: pa.Array) -> np.ndarray:
         ends_unknown[ends] = unknown = vocabulary.ids.take(pieces) == vocabulary.unknown_id
         counts[ends] = counts.take(starts) + ~(unknown & ends_unknown.take(starts))
     for run in np.flatnonzero(last - first > LONG_RUN_BYTES):
-        counts[last[run]] = _count_long_run(vocabulary, runs[run].as_py())
+        counts[last[run]] = _carry_count(vocabulary, best_pieces(vocabulary, runs[run].as_py()))
     return counts[last]
 
 
-def _count_long_run(vocabulary: Vocabulary, run: bytes) -> int:
-    recent = deque([(0, False)], maxlen=int(vocabulary.lengths.max()))
-    for piece in best_pieces(vocabulary, run):
+def _carry_count(vocabulary: Vocabulary, winners: Iterator[int]) -> int:
+    """The tokens of one run, given the best piece to end with each of its bytes."""
+    recent = deque([(0, False)], maxlen=vocabulary.reach)
+    for piece in winners:
         count, after_unknown = recent[-vocabulary.lengths.item(piece)]
         unknown = vocabulary.ids.item(piece) == vocabulary.unknown_id
         recent.append((count + (not (unknown and after_unknown)), unknown))

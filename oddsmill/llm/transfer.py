@@ -59,7 +59,7 @@ def transfer_matrix(
 
 def _covering(vocabulary: Vocabulary, matches: list[list[int]], position: int) -> list[tuple]:
     """Start, end and piece of the matches that hold the byte at a position."""
-    ends = range(position + 1, min(position + vocabulary.lengths.max() + 1, len(matches)))
+    ends = range(position + 1, min(position + vocabulary.reach + 1, len(matches)))
     edges = [(end - vocabulary.lengths[p], end, p) for end in ends for p in matches[end]]
     return [edge for edge in edges if edge[0] <= position]
 

@@ -50,7 +50,7 @@ def improve_short_runs(vocabulary: Vocabulary, runs: pa.Array) -> Iterator[tuple
 def best_pieces(vocabulary: Vocabulary, run: bytes) -> Iterator[int]:
     """The best piece to end with each byte of one run, in memory that does not grow with it."""
     length, score, rule = vocabulary.lengths.item, vocabulary.scores.item, vocabulary.rule
-    recent = deque([(0.0, NO_PIECE)], maxlen=int(vocabulary.lengths.max()))
+    recent = deque([(0.0, NO_PIECE)], maxlen=vocabulary.reach)
     for pieces in vocabulary.matches(run):
         best, winner = -math.inf, NO_PIECE
         for piece in pieces:

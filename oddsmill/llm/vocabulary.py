@@ -1,13 +1,14 @@
 """A SentencePiece model's pieces and scores as an Aho-Corasick automaton over UTF-8 bytes.
 
 A unigram model segments a text into the pieces with the greatest sum of scores. Of equal sums the
-one whose last piece is longest wins, and so on backwards. Sums are exact here, whereas
-SentencePiece rounds them to single precision as they grow. In a BPE model all pieces score alike,
-and its `MergeRule` leaves only one path. User-defined symbols get no special treatment.
+one whose last piece is longest wins, and so on backwards. A user-defined symbol scores above zero.
+In a BPE model all pieces score alike, and its `MergeRule` leaves only one path. There user-defined
+symbols are taken out first, the leftmost and longest, and merge with nothing.
 """
 
 import os
 import pickle
+import re
 from collections.abc import Iterator
 from itertools import groupby
 from pathlib import Path
@@ -21,14 +22,25 @@ from sentencepiece import SentencePieceProcessor
 
 from oddsmill.llm.batches import binary_array, concatenate, flat_bytes
 from oddsmill.llm.merge_rule import MergeRule
+from oddsmill.llm.model_file import user_defined_ids
 
 DEFAULT_MODEL = "piece_bpe_32k.model"
 # How SentencePiece writes a space, and how far an unknown character scores below any piece.
 SPACE_MARK = "▁"
 UNKNOWN_PENALTY = 10.0
+# What a user-defined symbol scores for each byte after its first, and the size beyond which
+# SentencePiece moves its running score back to zero.
+USER_DEFINED_BONUS = 0.1
+SCORE_LIMIT = 100_000.0
+# Single precision holds every whole number up to this one.
+SINGLE_PRECISION_STEPS = 1 << 24
 # The number of the piece before the first one.
 NO_PIECE = -1
 
+# The digits 0 to 9 and a leading mark, as the eleven bytes above those of UTF-8.
+_OUTSIDE_UTF8 = bytes.maketrans(b"0123456789#", bytes(range(0xF5, 0x100)))
+_STRIDE = 1 << 20
+
 
 class Runs(NamedTuple):
     """Texts cut wherever no piece can cross, so that each distinct run is segmented only once.
@@ -46,30 +58,46 @@ class Vocabulary:
 
     Every byte that is no piece by itself is added as one. The first byte of a character bears the
     score of an unknown character, so that any text has a path and known characters are never split.
+
+    `rounds` says whether sums of scores must be rounded, in the order of the text, to give
+    SentencePiece's ids. That holds for a unigram model unless its scores are small whole numbers.
+    `exact_sums` does without it: a few near ties then fall the other way, but the parts of a text
+    can be segmented side by side.
     """
 
-    def __init__(self, model: bytes):
+    def __init__(self, model: bytes, exact_sums: bool = False):
         self.processor = sp = SentencePieceProcessor(model_proto=model)
         special = (sp.is_control, sp.is_unknown, sp.is_unused, sp.is_byte)
         ids = [i for i in range(len(sp)) if not any(test(i) for test in special)]
+        # SentencePiece marks every space of a text, so a piece with a plain one never matches.
+        ids = [i for i in ids if " " not in sp.id_to_piece(i)]
         texts = [sp.id_to_piece(i).replace(SPACE_MARK, " ") for i in ids]
-        scores = [sp.get_score(i) for i in ids]
         loose = sorted(set(range(256)) - {ord(text) for text in texts if len(text.encode()) == 1})
-        self.rule = None
-        if not _is_unigram(sp):
-            self.rule, scores = MergeRule(texts + [""] * len(loose), scores), [0.0] * len(ids)
-        unknown = min(scores) - UNKNOWN_PENALTY
+        defined = user_defined_ids(model)
+        self.rule, self._stand_ins = None, {}
+        if _is_unigram(sp):
+            scores = [_bonus(sp.id_to_piece(i)) if i in defined else sp.get_score(i) for i in ids]
+        else:
+            merging = ["" if i in defined else text for i, text in zip(ids, texts)]
+            self.rule = MergeRule(merging + [""] * len(loose), [sp.get_score(i) for i in ids])
+            self._stand_ins = {t.encode(): _stand_in(i) for i, t in zip(ids, texts) if i in defined}
+            scores = [0.0] * len(ids)
+        unknown = min(s for i, s in zip(ids, scores) if i not in defined) - UNKNOWN_PENALTY
+        scores += [0.0 if byte & 0xC0 == 0x80 else unknown for byte in loose]
 
         self.spellings = [text.encode() for text in texts] + [bytes([byte]) for byte in loose]
+        patterns = [self._stand_ins.get(spelling, spelling) for spelling in self.spellings]
         self.ids = np.array(ids + [sp.piece_to_id(f"<0x{byte:02X}>") for byte in loose], np.int32)
-        self.scores = np.array(scores + [0.0 if byte & 0xC0 == 0x80 else unknown for byte in loose])
-        self.lengths = np.array([len(spelling) for spelling in self.spellings])
+        self.scores = np.array(scores, np.float32).astype(float)
+        self.lengths = np.array([len(pattern) for pattern in patterns])
+        self.reach = int(self.lengths.max())
+        self.rounds = not (exact_sums or _add_up_exactly(self.scores, self.reach))
         self.unknown_id = sp.unk_id()
-        self._build_automaton()
+        self._build_automaton(patterns)
 
         self._inseparable = np.zeros((256, 256), bool)
-        for spelling in self.spellings:
-            self._inseparable[list(spelling[:-1]), list(spelling[1:])] = True
+        for pattern in patterns:
+            self._inseparable[list(pattern[:-1]), list(pattern[1:])] = True
         if self.unknown_id in self.ids:
             # Without byte fallback, neighbouring unknown characters are one token.
             self._inseparable[np.ix_(loose, loose)] = True
@@ -81,15 +109,15 @@ class Vocabulary:
     def __setstate__(self, state: bytes) -> None:
         vars(self).update(pickle.loads(zstandard.decompress(state)))
 
-    def _build_automaton(self) -> None:
+    def _build_automaton(self, patterns: list[bytes]) -> None:
         """Fill in the trie depth by depth, each state inheriting from its failure state."""
-        prefixes = {piece[:end] for piece in self.spellings for end in range(1, len(piece) + 1)}
+        prefixes = {piece[:end] for piece in patterns for end in range(1, len(piece) + 1)}
         ordered = sorted(prefixes, key=lambda prefix: (len(prefix), prefix))
         state_of = {prefix: state for state, prefix in enumerate([b"", *ordered])}
         self._step = np.zeros((len(state_of), 256), np.min_scalar_type(len(state_of)))
         self._longest = np.full(len(state_of), -1)
-        self.shorter = np.full(len(self.spellings), -1)
-        self._longest[[state_of[piece] for piece in self.spellings]] = range(len(self.spellings))
+        self.shorter = np.full(len(patterns), -1)
+        self._longest[[state_of[piece] for piece in patterns]] = range(len(patterns))
         for _, layer in groupby(ordered, len):
             edges = [(state_of[prefix[:-1]], prefix[-1], state_of[prefix]) for prefix in layer]
             parents, last_bytes, states = np.array(edges).T
@@ -101,12 +129,20 @@ class Vocabulary:
             self._longest[states] = np.where(own >= 0, own, inherited)
 
     def normalise(self, texts: list[bytes]) -> list[bytes]:
-        """The texts as the model's own rules prepare them, with plain spaces."""
+        """The texts as the model's own rules prepare them, with plain spaces.
+
+        A BPE model's user-defined symbols are replaced by stand-ins that no other piece matches.
+        """
         normalize = self.processor.normalize
-        return [
+        prepared = [
             normalize(text.decode(errors="replace")).replace(SPACE_MARK, " ").encode()
             for text in texts
         ]
+        if not self._stand_ins:
+            return prepared
+        longest_first = sorted(self._stand_ins, key=len, reverse=True)
+        symbols = re.compile(b"|".join(map(re.escape, longest_first)))
+        return [symbols.sub(lambda found: self._stand_ins[found[0]], text) for text in prepared]
 
     def cuts(self, data: np.ndarray) -> np.ndarray:
         """For each position, both ends included, whether no piece can cross it."""
@@ -123,6 +159,17 @@ class Vocabulary:
         coded = binary_array(data, edges).dictionary_encode()
         return Runs(coded.dictionary, coded.indices.to_numpy(), np.searchsorted(edges, offsets))
 
+    def each_run(self, normalised: bytes) -> Iterator[bytes]:
+        """The runs of one text in order, found a stride at a time."""
+        start = 0
+        for offset in range(0, len(normalised), _STRIDE):
+            inside = self.cuts(np.frombuffer(normalised, np.uint8)[offset:][: _STRIDE + 1])[1:-1]
+            for cut in (np.flatnonzero(inside) + offset + 1).tolist():
+                yield normalised[start:cut]
+                start = cut
+        if normalised:
+            yield normalised[start:]
+
     def matches(self, text: bytes) -> Iterator[list[int]]:
         """For each byte, the pieces that end with it, longest first."""
         state = 0
@@ -149,6 +196,20 @@ class Vocabulary:
             node, last, run, state = (values.take(going) for values in (node, last, run, state))
 
 
+def _bonus(symbol: str) -> float:
+    return USER_DEFINED_BONUS * (len(symbol.encode()) - 1)
+
+
+def _stand_in(piece_id: int) -> bytes:
+    return (b"#%010d" % piece_id).translate(_OUTSIDE_UTF8)
+
+
+def _add_up_exactly(scores: np.ndarray, reach: int) -> bool:
+    """Whether every sum that SentencePiece forms is a whole number within single precision."""
+    greatest = SCORE_LIMIT + (reach + 1) * np.abs(scores).max()
+    return bool((scores == scores.round()).all() and greatest < SINGLE_PRECISION_STEPS)
+
+
 def _is_unigram(processor: SentencePieceProcessor) -> bool:
     """The library does not tell a model's type, but only a unigram model has a second-best path."""
     try:
@@ -164,11 +225,12 @@ def nodes(runs: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return offsets[:-1] + np.arange(len(runs)), offsets[1:] + np.arange(len(runs))
 
 
-def load_vocabulary(path: str | None = None) -> Vocabulary:
+def load_vocabulary(path: str | None = None, exact_sums: bool = False) -> Vocabulary:
     """Read a model file, by default `DEFAULT_MODEL` in the folder that TOKENIZER_DIR names.
 
     The vocabulary travels with the tasks, so executors do not need the file.
     """
     if not path and "TOKENIZER_DIR" not in os.environ:
         raise ValueError(f"Name a model file, or set TOKENIZER_DIR to {DEFAULT_MODEL}'s folder.")
-    return Vocabulary(Path(path or Path(os.environ["TOKENIZER_DIR"], DEFAULT_MODEL)).read_bytes())
+    model = Path(path or Path(os.environ["TOKENIZER_DIR"], DEFAULT_MODEL))
+    return Vocabulary(model.read_bytes(), exact_sums)

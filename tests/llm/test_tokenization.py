@@ -1,5 +1,6 @@
 """Encoding, decoding and counting against SentencePiece's own encoders."""
 
+import math
 import random
 import struct
 from functools import reduce
@@ -17,7 +18,7 @@ from oddsmill.llm.vocabulary import Vocabulary
 from tests.llm.corpus import ODD_TEXTS, assert_rows, documents, frame, prose, stored
 
 # Kinds of pieces and of models in a model file.
-NORMAL, UNKNOWN, CONTROL, BYTE = 1, 2, 3, 6
+NORMAL, UNKNOWN, CONTROL, USER_DEFINED, BYTE = 1, 2, 3, 4, 6
 UNIGRAM, BPE = 1, 2
 
 
@@ -26,8 +27,13 @@ def tiny_model(model_type: int, byte_fallback: bool) -> bytes:
     draw = random.Random(0)
     spellings = {"".join(draw.choices("ab▁", [4, 4, 1], k=draw.randint(2, 6))) for _ in range(90)}
     spellings = [*"ab▁é", "aç" if model_type == UNIGRAM else "aé", *sorted(spellings)]
-    pieces = [("<unk>", 0, UNKNOWN), ("<s>", 0, CONTROL)]
-    pieces += [(text, draw.choice([0, 0, 0, 1]) - 2 * len(text), NORMAL) for text in spellings]
+    pieces = [(text, draw.choice([0, 0, 0, 1]) - 2 * len(text), NORMAL) for text in spellings]
+    return model_file(pieces, model_type, byte_fallback)
+
+
+def model_file(pieces: list[tuple], model_type: int, byte_fallback: bool) -> bytes:
+    """A model with these pieces, each a text, a score and a kind."""
+    pieces = [("<unk>", 0, UNKNOWN), ("<s>", 0, CONTROL), *pieces]
     pieces += [(f"<0x{byte:02X}>", 0, BYTE) for byte in range(256 * byte_fallback)]
 
     def field(tag: int, contents: bytes) -> bytes:
@@ -76,8 +82,64 @@ def test_decoding_equals_the_librarys(spark, tiny):
     assert_rows(decode(rows, vocabulary), [*expected, (-1, ""), (-2, "a")])
 
 
+def assert_agrees_with_the_library(spark, model: bytes, texts: list, **options) -> None:
+    library, vocabulary = SentencePieceProcessor(model_proto=model), Vocabulary(model)
+    docs, expected = documents(spark, enumerate(texts)), [library.encode(t or "") for t in texts]
+    assert_rows(encode(docs, vocabulary, **options), enumerate(expected))
+    assert_rows(count_tokens(docs, vocabulary), enumerate(map(len, expected)))
+
+
+def near_ties(scale: float) -> list[tuple]:
+    """Pieces that score almost by their length, so that rounding decides among their sums."""
+    draw = random.Random(2)
+    spellings = [*"ab▁é<>", "aa", "aaa", "ab", "ba", "bb", "abb", "▁a", "▁ab", "éé", "a<", ">b"]
+    return [(text, -scale * (len(text) + draw.random() * 1e-5), NORMAL) for text in spellings]
+
+
+@pytest.mark.parametrize(("scale", "byte_fallback"), [(2.7, True), (310.3, False), (4e4, True)])
+def test_sums_are_rounded_as_in_the_library(spark, scale, byte_fallback):
+    draw = random.Random(3)
+    sizes = [*range(0, 600, 7), 60_000]
+    texts = ["".join(draw.choices("ab é漢", [9, 6, 6, 2, 1], k=size)) for size in sizes]
+    model = model_file(near_ties(scale), UNIGRAM, byte_fallback)
+    assert_agrees_with_the_library(spark, model, [*ODD_TEXTS, *texts, "a" * 5000, texts[9]])
+
+
+def test_exact_sums_let_any_unigram_model_be_scanned_in_chunks(spark):
+    vocabulary = Vocabulary(model_file(near_ties(2.7), UNIGRAM, True), exact_sums=True)
+    docs = documents(spark, [(seed, prose(seed, 9 * seed, tuple("aabé"))) for seed in range(20)])
+    whole = [tuple(row) for row in encode(docs, vocabulary).collect()]
+    assert_rows(encode(docs, vocabulary, chunk_bytes=16), whole)
+    assert_rows(count_tokens(docs, vocabulary), [(doc_id, len(ids)) for doc_id, ids in whole])
+
+
+@pytest.mark.parametrize("model_type", [UNIGRAM, BPE])
+def test_user_defined_symbols(spark, model_type):
+    symbols = ["<sep>", "<sep>>", "p>a", "bab", "▁é", "\n", "b b"]
+    pieces = near_ties(2.7) + [(symbol, 0, USER_DEFINED) for symbol in symbols]
+    draw = random.Random(4)
+    texts = ["".join(draw.choices([*symbols, *"aabb <>é漢", "<se"], k=n)) for n in range(80)]
+    model = model_file(pieces, model_type, True)
+    assert_agrees_with_the_library(spark, model, ["a<sep>b", *ODD_TEXTS, *texts], chunk_bytes=40)
+
+    docs, vocabulary = documents(spark, [(0, "a<sep>b\nbab")]), Vocabulary(model)
+    assert_rows(decode(encode(docs, vocabulary), vocabulary), [(0, "a<sep>b\nbab")])
+
+
+def test_sample_documents_under_unigram_scores(spark, sample_dir, vocabulary):
+    texts = [text for (text,) in stored(sample_dir, "documents", "text")]
+    public = vocabulary.processor
+    as_unigram = public.serialized_model_proto() + bytes([0x12, 0x02, 0x18, UNIGRAM])
+    assert_agrees_with_the_library(spark, as_unigram, texts)
+
+    # Log probabilities by Zipf's law, with a piece's id for its rank.
+    ids = [i for i in vocabulary.ids.tolist() if not public.is_byte(i)]
+    pieces = [(public.id_to_piece(i), -math.log(5 * i), NORMAL) for i in ids]
+    assert_agrees_with_the_library(spark, model_file(pieces, UNIGRAM, True), texts)
+
+
 def test_the_public_vocabulary_read_as_a_unigram_model(spark, vocabulary):
-    # Runs of spaces score -1e9 in the file, which would swamp the library's single-precision sums.
+    # Runs of spaces score -1e9 in the file. Without those no sum rounds, so texts are scanned.
     model = vocabulary.processor.serialized_model_proto() + bytes([0x12, 0x02, 0x18, UNIGRAM])
     model = model.replace(struct.pack("<f", -1e9), struct.pack("<f", -40_000))
     library = SentencePieceProcessor(model_proto=model)
