@@ -12,6 +12,7 @@ its own. No such conversation is ever put together.
    by byte. By induction, sound groups are exactly the nodes. Else all starts over with a new seed.
 4. Each node belongs to its smallest member, so a conversation owns an unbranched tail of its path.
    Sums over a subtree are then sums over the node's members, and no step repeats level by level.
+   One pass along each path finds what a member adds. A node with one member is complete after it.
 """
 
 from functools import partial
@@ -30,8 +31,7 @@ from oddsmill.llm.row_streams import Rows, map_rows
 from oddsmill.llm.shelf import Shelf, shelve
 from oddsmill.llm.turns import number_turns, plain_turns, turn_hash
 from oddsmill.operators.frames import combine_sources
-from oddsmill.operators.ranking import first_per_key
-from oddsmill.operators.series import LAST_SLICE, SLICE, Series, following
+from oddsmill.operators.series import LAST_SLICE, SLICE, Series, following, previous
 from oddsmill.operators.skew import salted_join
 from oddsmill.session import materialize
 
@@ -45,6 +45,9 @@ _MEMBER = """
     conv_id long, depth long, fingerprint binary, is_end boolean, n_bytes long, bytes_above long,
     parent binary, turn_hash binary, source_id long, source_position long, home long
 """
+_HEADING = ("owner", "depth", "parent_conv_id", "n_convs")
+_SUMS = ("n_children", "n_leaves", "saved_bytes")
+_LINKS = ("parent", "source_id", "source_position")
 
 
 def prefix_trie(
@@ -76,13 +79,34 @@ def prefix_trie(
     for seed in range(SEEDS):
         hashed = stored.select("*", turn_hash(seed), F.octet_length("text").alias("size"))
         blocks = materialize(_blocks(hashed, block_turns), "turn-blocks")
-        members = materialize(_members(blocks, grafts, block_turns, Monoid(seed)), "prefixes")
-        groups = materialize(_groups(members), "prefix-groups")
-        if _are_sound(groups, hashed):
-            return _nodes(groups, members)
+        has_long = not blocks.where(F.col("start") > 0).isEmpty()
+        members = _members(blocks, grafts, block_turns, has_long, Monoid(seed))
+        members = materialize(members, "prefixes")
+        shared = materialize(_shared_groups(members), "shared-prefixes")
+        n_mixed, n_ends = shared.agg(F.count_if("is_mixed"), F.zeroifnull(F.sum("n_ends"))).first()
+        if n_mixed:
+            continue
+        paths = materialize(_paths(members, shared, has_long), "prefix-paths")
+        if _last_turns_agree(paths, hashed):
+            return _nodes(paths, n_ends)
     raise RuntimeError(f"Different prefixes shared a fingerprint under all {SEEDS} seeds.")
 
 
+def with_last_turns(nodes: DataFrame, turns: DataFrame) -> DataFrame:
+    """Nodes of the trie of `turns`, each with the whole `role` and `text` of its last turn.
+
+    Both are null for the root and empty where the stored ones are null, and they replace columns
+    of those names. Only the conversations that the nodes refer to are shuffled. A repeated node
+    stays repeated, and no nodes give no rows.
+    """
+    nodes, source = materialize(nodes.drop("role", "text"), "nodes"), list(_LINKS[1:])
+    referred_to = nodes.select(F.col("source_id").alias("conv_id")).distinct()
+    needed = salted_join(plain_turns(turns), referred_to, ["conv_id"], salt="turn")
+    numbered = number_turns(needed.select("*", turn_hash()), "role", "text")
+    found = nodes.join(numbered.toDF(*source, "role", "text"), source, "left")
+    return found.select(*nodes.columns, "role", "text")
+
+
 def _blocks(hashed: DataFrame, block_turns: int) -> DataFrame:
     """The references to each stored conversation's turns, in blocks that begin at `start`."""
     start = (F.col("position") - F.col("position") % block_turns).alias("start")
@@ -92,13 +116,12 @@ def _blocks(hashed: DataFrame, block_turns: int) -> DataFrame:
 
 
 def _members(
-    blocks: DataFrame, grafts: DataFrame | None, block_turns: int, monoid: Monoid
+    blocks: DataFrame, grafts: DataFrame | None, block_turns: int, has_long: bool, monoid: Monoid
 ) -> DataFrame:
     """One row for each prefix of each conversation.
 
     The blocks of a long conversation stay apart. Only their products meet, to be combined in order.
     """
-    has_long = not blocks.where(F.col("start") > 0).isEmpty()
     grafted = _grafted(blocks, grafts, block_turns, has_long)
     if has_long:
         grafted = materialize(grafted, "grafted-blocks")
@@ -205,28 +228,55 @@ def _expand(monoid: Monoid, blocks: Rows) -> Rows:
             before = prefixes[-1]
 
 
-def _groups(members: DataFrame) -> DataFrame:
-    """The smallest member's row for each fingerprint, with what is known of the whole group."""
-    return first_per_key(
-        members.drop("n_bytes"),
-        ["fingerprint"],
-        ["conv_id"],
-        n_convs=F.count("*"),
-        is_leaf=F.bool_and("is_end"),
-        is_mixed=_differ("parent", "turn_hash"),
-        homes_to_ask=F.when(_differ("source_id", "source_position"), F.collect_set("home")),
-    ).drop("home")
+def _shared_groups(members: DataFrame) -> DataFrame:
+    """A row of fixed size for each fingerprint that has several members."""
+    groups = members.groupBy("fingerprint").agg(
+        F.min("conv_id").alias("owner"),
+        F.count("*").alias("n_convs"),
+        F.count_if("is_end").alias("n_ends"),
+        _differ("parent", "turn_hash").alias("is_mixed"),
+        _differ("source_id", "source_position").alias("needs_proof"),
+    )
+    return groups.where(F.col("n_convs") > 1)
 
 
 def _differ(*names: str) -> Column:
     return F.min(F.struct(*names)) != F.max(F.struct(*names))
 
 
-def _are_sound(groups: DataFrame, hashed: DataFrame) -> bool:
+def _paths(members: DataFrame, shared: DataFrame, has_long: bool) -> DataFrame:
+    """Each member with the heading of its node, and with what it adds to the node's sums.
+
+    It adds a child if it owns the next node, a leaf if it owns its end and nobody goes on from
+    there, and the bytes from here to the first node that it owns, which smaller members have too.
+    """
+    alone = {"owner": F.col("conv_id"), "n_convs": F.lit(1), "n_ends": F.lit(1)}
+    placed = salted_join(members, shared.drop("is_mixed"), ["fingerprint"], "conv_id", "left")
+    placed = placed.withColumns({name: F.coalesce(name, own) for name, own in alone.items()})
+
+    owns, is_end = F.col("owner") == F.col("conv_id"), F.col("is_end")
+    leaves = F.when(is_end, (owns & (F.col("n_ends") == F.col("n_convs"))).cast("long"))
+    borrowed = F.when(owns, F.col("bytes_above")).when(is_end, F.col("n_bytes"))
+    along = ("conv_id",), ("depth",)
+    series = Series.of(placed, *along, members) if has_long else Series(placed, *along, False)
+    paths = series.scan(
+        parent_conv_id=previous(F.col("owner")),
+        owns_next=following(owns.cast("long")),
+        leaves_ahead=following(leaves),
+        borrowed_ahead=following(borrowed),
+    )
+    return paths.rows.select(
+        *("fingerprint", "conv_id", "is_end", *_HEADING, *_LINKS),
+        F.zeroifnull("owns_next").alias("n_children"),
+        F.coalesce(leaves, "leaves_ahead").alias("n_leaves"),
+        (F.coalesce(borrowed, "borrowed_ahead") - F.col("bytes_above")).alias("saved_bytes"),
+        F.when(F.col("needs_proof"), F.struct("home", "turn_hash")).alias("to_compare"),
+    )
+
+
+def _last_turns_agree(paths: DataFrame, hashed: DataFrame) -> bool:
     """Members that refer to the same stored turn agree. Only other turns are read and compared."""
-    if groups.where("is_mixed").count():
-        return False
-    wanted = groups.select(F.explode("homes_to_ask").alias("home"), "turn_hash").repartition("home")
+    wanted = paths.select("to_compare.*").dropna().distinct().repartition("home")
     stored = hashed.select("home", "turn_hash", "role", "text")
     look_up = partial(_referenced_turns, shelve(wanted, "home", "turn-references"))
     by_hash = stored.mapInArrow(look_up, stored.schema).groupBy("turn_hash")
@@ -238,69 +288,34 @@ def _referenced_turns(wanted: Shelf, batches: Batches) -> Batches:
         yield rows.filter(pc.is_in(rows["turn_hash"], hashes))
 
 
-def _nodes(groups: DataFrame, members: DataFrame) -> DataFrame:
-    """Each group's own row meets all that other rows know about it in a single aggregation."""
-    references = "parent", "source_id", "source_position"
-    own = F.struct("conv_id", "depth", "n_convs", "is_end", *references).alias("own")
-    facts = combine_sources(
-        groups.select("fingerprint", own), _forks(groups), _savings(groups, members), _ends(members)
-    )
-    single = [F.first(name, True).alias(name) for name in ("own", "forked_from", "ends_sha256")]
-    sums = [F.sum(name).alias(name) for name in ("n_children", "n_leafless", "saved_bytes")]
-    nodes = facts.groupBy("fingerprint").agg(*single, *sums, _listed("end_id").alias("ends"))
-    return nodes.select("*", "own.*").select(
-        "conv_id",
-        "depth",
-        F.when(F.col("depth") > 0, F.coalesce("forked_from", "conv_id")).alias("parent_conv_id"),
-        "n_convs",
-        F.coalesce("n_children", (~F.col("is_end")).cast("long")).alias("n_children"),
-        (F.col("n_convs") - F.zeroifnull("n_leafless")).alias("n_leaves"),
-        F.zeroifnull("saved_bytes").alias("saved_bytes"),
-        F.coalesce("ends_sha256", F.sha2("ends", 256)).alias("ends_sha256"),
-        *("fingerprint", *references),
-    )
-
-
-def _forks(groups: DataFrame) -> DataFrame:
-    """A node with several members tells its children its `conv_id`, and counts them."""
-    shared = groups.where(F.col("n_convs") > 1).select("fingerprint", "conv_id")
-    children = groups.where(F.col("depth") > 0).select("parent", "fingerprint")
-    links = salted_join(children, shared.toDF("parent", "forked_from"), ["parent"], "fingerprint")
-    shape = "struct<fingerprint: binary, forked_from: long, n_children: long>"
-    downward = F.struct("fingerprint", "forked_from", F.lit(None)).cast(shape)
-    upward = F.struct("parent", F.lit(None), F.lit(1)).cast(shape)
-    return links.select(F.inline(F.array(downward, upward)))
-
-
-def _savings(groups: DataFrame, members: DataFrame) -> DataFrame:
-    """What each member adds to its node: the bytes from there on that smaller members also have.
-
-    Those reach to the first node that it owns, or to its end. It has no leaf of its own if another
-    conversation continues it, or a smaller one equals it.
-    """
-    path = ("conv_id", "depth", "bytes_above")
-    passed = members.select(*path, F.lit(False).alias("owns"), "fingerprint", "is_end", "n_bytes")
-    owned = groups.select(*path, F.lit(True).alias("owns"), "is_leaf")
-    paths = Series.of(combine_sources(passed, owned), ["conv_id"], ["depth", "owns"], passed).scan(
-        own_from=following(F.when(F.col("owns"), F.col("bytes_above"))),
-        ends_at=following(F.when(F.col("is_end"), F.col("n_bytes"))),
-        own_leaves=following(F.when(F.col("is_leaf"), 1)),
-    )
-    saved = F.coalesce("own_from", "ends_at", "n_bytes") - F.col("bytes_above")
-    leafless = 1 - F.zeroifnull("own_leaves")
-    return paths.rows.where(~F.col("owns") & (saved + leafless > 0)).select(
-        "fingerprint", leafless.alias("n_leafless"), saved.alias("saved_bytes")
+def _nodes(paths: DataFrame, n_shared_ends: int) -> DataFrame:
+    """Only the members of shared nodes meet again, in a single aggregation."""
+    own_end = F.when(F.col("is_end"), F.col("conv_id").cast("string")).otherwise("")
+    alone = paths.where(F.col("n_convs") == 1).withColumn("ends_sha256", F.sha2(own_end, 256))
+
+    sharing = paths.where(F.col("n_convs") > 1)
+    own = F.when(F.col("owner") == F.col("conv_id"), F.struct(*_HEADING, *_LINKS)).alias("own")
+    ends = _ends(sharing, n_shared_ends)
+    single = [F.first(name, ignorenulls=True).alias(name) for name in ("own", "ends_sha256")]
+    shared = (
+        combine_sources(sharing.select("fingerprint", own, *_SUMS), ends)
+        .groupBy("fingerprint")
+        .agg(*single, *(F.sum(name).alias(name) for name in _SUMS), _listed("end_id"))
+        .withColumn("ends_sha256", F.coalesce("ends_sha256", F.sha2("end_id", 256)))
+        .select("*", "own.*")
     )
+    columns = [*_HEADING, *_SUMS, "ends_sha256", "fingerprint", *_LINKS]
+    return shared.select(columns).union(alone.select(columns)).withColumnRenamed("owner", "conv_id")
 
 
-def _ends(members: DataFrame) -> DataFrame:
+def _ends(members: DataFrame, n_ends: int) -> DataFrame:
     """Each `end_id` of a node or, where those are too many for one task, their `ends_sha256`.
 
     Such ids are sorted and written out in slices, side by side. SHA-256 cannot be split, so the
     slices are then streamed through it in order.
     """
     ends = members.where("is_end").select("fingerprint", F.col("conv_id").alias("end_id"))
-    sliced = Series.of(ends, ["fingerprint"], ["end_id"])
+    sliced = Series.of(ends, ["fingerprint"], ["end_id"], total=n_ends)
     if not sliced.has_cuts:
         return ends.withColumn("ends_sha256", F.lit(None).cast("string"))
     is_cut = F.col(LAST_SLICE) > 0

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from oddsmill.llm import prefix_trie as trie_module
 from oddsmill.llm.monoid import EMPTY, Monoid, Product
-from oddsmill.llm.prefix_trie import prefix_trie
+from oddsmill.llm.prefix_trie import prefix_trie, with_last_turns
 from oddsmill.llm.turns import turn_hash
 from tests.llm.corpus import assert_rows, frame
 from tests.llm.dialogues import chatter, in_order, plain_trie, turns_table
@@ -50,8 +50,10 @@ def test_products_compose(first, second, third):
 def test_a_trie_worked_by_hand(spark):
     rows = [(n, 0, "system", "Be brief.") for n in (1, 2, 3)]
     rows += [(1, 1, "user", "Hi"), (2, 1, "user", "Hi"), (3, 1, "user", "Yo"), (2, 2, "tool", "")]
+    turns = turns_table(spark, rows)
+    nodes = prefix_trie(turns)
     assert_rows(
-        prefix_trie(turns_table(spark, rows)).select(*COUNTED[:-1]),
+        nodes.select(*COUNTED[:-1]),
         [
             (1, 0, None, 3, 1, 2, 20),
             (1, 1, 1, 3, 2, 2, 20),
@@ -60,6 +62,17 @@ def test_a_trie_worked_by_hand(spark):
             (3, 2, 1, 1, 0, 1, 0),
         ],
     )
+    worded = with_last_turns(nodes.withColumn("text", F.lit(7)), turns)
+    assert_rows(
+        worded.select("conv_id", "depth", "role", "text"),
+        [
+            (1, 0, None, None),
+            (1, 1, "system", "Be brief."),
+            (1, 2, "user", "Hi"),
+            (2, 3, "tool", ""),
+            (3, 2, "user", "Yo"),
+        ],
+    )
 
 
 def test_grafts_hot_keys_and_odd_rows(spark, tiny_slices):
@@ -104,4 +117,6 @@ def test_a_collision_is_noticed_and_another_seed_is_taken(spark, monkeypatch, we
 
 
 def test_no_conversations_give_no_nodes(spark):
-    assert prefix_trie(turns_table(spark, []), grafts_table(spark, [])).collect() == []
+    turns = turns_table(spark, [])
+    nodes = prefix_trie(turns, grafts_table(spark, []))
+    assert nodes.collect() == with_last_turns(nodes, turns).collect() == []
