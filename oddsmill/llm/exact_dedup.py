@@ -29,7 +29,7 @@ from oddsmill.llm.batches import (
     slabs,
     utf8,
 )
-from oddsmill.llm.shelf import Shelf, shelve
+from oddsmill.llm.shelf import Shelf, require_shelves, shelve
 from oddsmill.operators.skew import salted_join
 from oddsmill.session import materialize
 
@@ -46,6 +46,7 @@ def exact_duplicates(docs: DataFrame, spare_bits: int = 10) -> DataFrame:
     last. A repeated row counts and is returned as often as it is given. An empty table gives no
     rows. About one unique text in 2 ** `spare_bits` is shuffled needlessly, to no effect.
     """
+    require_shelves(docs.sparkSession)
     texts = select_texts(docs)
     count = docs.count()
     bits = min(max(count.bit_length() + spare_bits, 1), 62)

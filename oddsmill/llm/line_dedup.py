@@ -27,7 +27,7 @@ from oddsmill.llm.bitmaps import keep_bitmap, kept_items
 from oddsmill.llm.homes import select_with_home, with_messages
 from oddsmill.llm.row_streams import Rows, map_rows
 from oddsmill.llm.selection import ROWS_PER_HOME
-from oddsmill.llm.shelf import Shelf, shelve
+from oddsmill.llm.shelf import Shelf, require_shelves, shelve
 from oddsmill.session import materialize
 
 # What tells a stored row from all others, even if its id is null or repeated.
@@ -76,6 +76,7 @@ def remove_shared_lines(
     Rows that share a `doc_id` are one document, so they never outrank each other, and each gets
     its own result. A null id is the smallest. An empty table gives no rows.
     """
+    require_shelves(docs.sparkSession)
     outcome = StructType.fromDDL(_OUTCOME)
     kept = [name for name in keep if name not in outcome.names]
     carried = [f"kept_{number}" for number in range(len(kept))]

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from oddsmill.llm.batches import Batches, list_array
 from oddsmill.llm.sampling import bounded_sample
-from oddsmill.llm.shelf import Shelf, shelve
+from oddsmill.llm.shelf import Shelf, require_shelves, shelve
 from oddsmill.operators.frames import use_all_cores
 from oddsmill.session import materialize
 
@@ -65,6 +65,7 @@ def top_k_by_inner_product(
     beyond the range of a long is its nearest end. No queries or no candidates give no rows. The
     pivots and first floors come from at most `pivot_sample` rows and affect only the speed.
     """
+    require_shelves(candidates.sparkSession)
     sample = bounded_sample(candidates, "vec_id", pivot_sample).toArrow().sort_by("vec_id")
     chosen = _farthest_first(_matrix(sample["vector"]).astype(float), pivots)
     table = materialize(_with_distances(use_all_cores(candidates), chosen), "pivot-table")

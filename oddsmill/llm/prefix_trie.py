@@ -28,7 +28,7 @@ from oddsmill.llm.batches import Batches
 from oddsmill.llm.homes import select_with_home, with_messages
 from oddsmill.llm.monoid import EMPTY, Monoid, Product
 from oddsmill.llm.row_streams import Rows, map_rows
-from oddsmill.llm.shelf import Shelf, shelve
+from oddsmill.llm.shelf import Shelf, require_shelves, shelve
 from oddsmill.llm.turns import number_turns, plain_turns, turn_hash
 from oddsmill.operators.frames import combine_sources
 from oddsmill.operators.series import LAST_SLICE, SLICE, Series, following, previous
@@ -75,6 +75,7 @@ def prefix_trie(
     or negative `n_head` is 0, and of several grafts the longest, then that with the greatest base,
     holds. No conversations give no rows.
     """
+    require_shelves(turns.sparkSession)
     stored = select_with_home(plain_turns(turns), "conv_id", "turn", "role", "text")
     for seed in range(SEEDS):
         hashed = stored.select("*", turn_hash(seed), F.octet_length("text").alias("size"))

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from oddsmill.llm.batches import Batches, run_starts
-from oddsmill.llm.shelf import Shelf, shelve
+from oddsmill.llm.shelf import Shelf, require_shelves, shelve
 from oddsmill.session import materialize
 
 # Bounds the ids that a task holds at a time.
@@ -36,6 +36,7 @@ def keep_documents(
     side gives no rows. A table that repeats an id or is not read from Parquet gets the same result
     by a join, which does shuffle its texts.
     """
+    require_shelves(docs.sparkSession)
     docs = docs.where(F.col("doc_id").isNotNull())
     try:
         place = docs.metadataColumn("_metadata")

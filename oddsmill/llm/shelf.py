@@ -15,7 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from oddsmill import files
-from oddsmill.session import intermediate_folder
+from oddsmill.llm.batches import Batches
+from oddsmill.session import intermediate_folder, shared_folder
 
 
 @dataclass(frozen=True)
@@ -28,8 +29,7 @@ class Shelf:
 
     def fetch(self, value: int) -> pa.Table:
         """The rows with this key, in any order. A shelf that is out of reach is an error."""
-        address = re.sub(r"^file:/+", "/", re.sub(r"^s3[an]:", "s3:", self.folder))
-        file_system, root = FileSystem.from_uri(address)
+        file_system, root = _locate(self.folder)
         if file_system.get_file_info(root).type != FileType.Directory:
             raise FileNotFoundError(f"{self.folder} is not shared with this executor.")
         own = FileSelector(f"{root}/{self.key}={value}", allow_not_found=True)
@@ -46,6 +46,32 @@ class Shelf:
         return [int(value) for key, _, value in names if key == self.key]
 
 
+def _locate(folder: str) -> tuple[FileSystem, str]:
+    return FileSystem.from_uri(re.sub(r"^file:/+", "/", re.sub(r"^s3[an]:", "s3:", folder)))
+
+
+def require_shelves(spark: SparkSession, folder: str | None = None) -> None:
+    """Raise `OSError` now, not after a pass over the data, if tasks could not open a shelf there.
+
+    The folder is by default the shared one. A remote one is tried by a task, since only executors
+    need the libraries and credentials for it.
+    """
+    folder = files.absolute(spark, folder or shared_folder(spark))
+    if folder.startswith("file:"):
+        return
+
+    def try_to_open(batches: Batches) -> Batches:
+        for _ in batches:
+            try:
+                file_system, root = _locate(folder)
+                file_system.get_file_info(root)
+            except (OSError, pa.ArrowException) as error:
+                yield pa.record_batch({"reason": [str(error)]})
+
+    if failure := spark.range(1, numPartitions=1).mapInArrow(try_to_open, "reason string").first():
+        raise OSError(f"Arrow cannot open {folder} on the executors: {failure.reason}")
+
+
 def shelve(rows: DataFrame, key: str, purpose: str) -> Shelf:
     """Write rows that are already partitioned by `key` to a new shelf in scratch space."""
     return shelve_at(rows, key, intermediate_folder(rows.sparkSession, purpose))

@@ -33,7 +33,7 @@ from oddsmill.llm.addresses import SPAN, by_block, with_addresses
 from oddsmill.llm.anchors import Anchoring
 from oddsmill.llm.extension import extend_forks
 from oddsmill.llm.merge_scan import ROW, Entries, Kind, scan_shard, sorted_runs
-from oddsmill.llm.shelf import Shelf, shelve, shelve_at
+from oddsmill.llm.shelf import Shelf, require_shelves, shelve, shelve_at
 from oddsmill.operators.skew import salted_join
 from oddsmill.session import intermediate_folder
 
@@ -132,6 +132,8 @@ class SuffixIndex:
         The columns `keep` must have the same names and types each time.
         """
         spark = docs.sparkSession
+        for home in {self.home, None}:
+            require_shelves(spark, home)
         addressed = with_addresses(docs, keep, self.blocks)
         schema = addressed.schema.toNullable()
         if self.text_schema and self.text_schema.simpleString() != schema.simpleString():

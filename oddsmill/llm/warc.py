@@ -24,7 +24,7 @@ from oddsmill import files
 from oddsmill.llm.batches import Batches, slabs
 from oddsmill.llm.homes import select_with_home, with_messages
 from oddsmill.llm.sampling import bounded_sample
-from oddsmill.llm.shelf import Shelf, shelve
+from oddsmill.llm.shelf import Shelf, require_shelves, shelve
 from oddsmill.operators.skew import salted_join
 from oddsmill.session import materialize
 
@@ -84,6 +84,7 @@ def write_warc(
     too little to learn from, under eight small records or about 2,500 bytes, gets no dictionary.
     """
     spark = pages.sparkSession
+    require_shelves(spark)
     date = captured_at.astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
     payload = F.coalesce(F.col("html").cast("string"), F.lit("")).cast("binary")
     columns = F.col("page_id").cast("long"), F.col("url").cast("string"), payload.alias("payload")

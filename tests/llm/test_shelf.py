@@ -5,8 +5,12 @@ from dataclasses import replace
 import pytest
 from pyspark.sql import functions as F
 
+from oddsmill.llm.exact_dedup import exact_duplicates
+from oddsmill.llm.line_dedup import remove_shared_lines
+from oddsmill.llm.prefix_trie import prefix_trie
 from oddsmill.llm.sampling import bounded_sample
 from oddsmill.llm.shelf import shelve
+from oddsmill.llm.suffix_dedup import remove_repeats
 
 
 def test_each_key_fetches_its_own_rows(spark):
@@ -18,6 +22,16 @@ def test_each_key_fetches_its_own_rows(spark):
         replace(shelf, folder=f"{shelf.folder}-elsewhere").fetch(1)
 
 
+@pytest.mark.parametrize(
+    "operator", [exact_duplicates, remove_shared_lines, remove_repeats, prefix_trie]
+)
+def test_a_folder_beyond_arrow_is_refused_before_any_row_is_read(spark, monkeypatch, operator):
+    monkeypatch.setattr("oddsmill.files.absolute", lambda *_: "alluxio://cluster/scratch")
+    unreadable = spark.range(1).select(F.raise_error("A row was read.").alias("text"))
+    with pytest.raises(OSError, match="Arrow cannot open alluxio://cluster/scratch"):
+        operator(unreadable)
+
+
 def test_a_sample_is_bounded_and_ignores_the_partitioning(spark):
     rows = spark.range(500).union(spark.range(100))
     one = sorted(bounded_sample(rows, "id", 40).collect())
