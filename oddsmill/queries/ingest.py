@@ -112,6 +112,11 @@ def rejected_records(spark: SparkSession, data_dir: str, output: str | None = No
     return publish(feeds.rejected_records(records), output or scratch_folder(spark, "rejected"))
 
 
+def field_faults(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which field cost each rejected JSON record, and which values of kept ones were unreadable."""
+    return feeds.field_faults(read_table(spark, data_dir, "payloads"))
+
+
 def ingest_counts(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The records seen and kept in each section of each payload. Totals per feed are logged."""
     records = feeds.extract_records(read_table(spark, data_dir, "payloads"))

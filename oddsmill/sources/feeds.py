@@ -1,6 +1,6 @@
 """All five feeds read together, and the accounts of what was kept and what was skipped."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from oddsmill.operators.frames import combine_sources
@@ -9,6 +9,8 @@ from oddsmill.sources.leaderboard import MLB_LEADERBOARD
 from oddsmill.sources.payloads import (
     BAD_PAYLOAD,
     CAPTURE,
+    Check,
+    Feed,
     feed_records,
     is_accepted,
     parse_payloads,
@@ -24,6 +26,8 @@ FEEDS = {
 
 WHOLE_PAYLOAD = -1
 
+_FAULT = "struct<field: string, text: string, rejects: boolean>"
+
 
 def extract_records(payloads: DataFrame, only_feed: str | None = None) -> DataFrame:
     """The `feed_records` of one feed, or of all. Each body is read and parsed once.
@@ -53,6 +57,26 @@ def rejected_records(records: DataFrame) -> DataFrame:
     )
 
 
+def field_faults(payloads: DataFrame) -> DataFrame:
+    """Each `field` of a JSON record that is missing or unreadable, with the `text` that was sent.
+
+    A record is among the `rejected_records` exactly if one of its faults `rejects`. Any other fault
+    costs only that value. An element that is no object lacks every field that a record needs.
+    """
+    return combine_sources(*(_faults(payloads, feed) for feed in FEEDS.values() if feed.checks))
+
+
+def _faults(payloads: DataFrame, feed: Feed) -> DataFrame:
+    def fault(check: Check) -> Column:
+        found = F.struct(F.lit(check.field), check.text or F.lit(None), F.lit(check.rejects))
+        return F.when(~check.passes, found.cast(_FAULT))
+
+    parsed = parse_payloads(payloads.where(F.col("feed") == feed.name), [feed])
+    records = feed.to_records(parsed.select(*CAPTURE, F.col(feed.name).alias("sections")))
+    faults = F.array_compact(F.array(*map(fault, feed.checks())))
+    return records.where(F.isnotnull("pos")).select(*CAPTURE, "pos", F.inline(faults))
+
+
 def ingest_counts(records: DataFrame) -> DataFrame:
     """Per section of each payload, the elements or rows seen and the records kept."""
     return (

@@ -5,6 +5,7 @@ A section is a day of a schedule, a table of a page or a scoreboard's list of ev
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -33,6 +34,22 @@ UNPAIRED_ROW = "unpaired_row"
 CAPTURE = ("payload_id", "feed", "fetched_at")
 
 
+class Check(NamedTuple):
+    """What is asked of one field of a record. `passes` is never null."""
+
+    field: str
+    # The column with the field's text as it was sent, unless only its presence matters.
+    text: str | None
+    passes: Column
+    # Whether failing costs the whole record, and not just this value.
+    rejects: bool = True
+
+
+def missing_field(checks: Sequence[Check]) -> Column:
+    """The `fault` of a record that fails one of the checks that reject."""
+    return F.when(~F.least(*(check.passes for check in checks if check.rejects)), MISSING_FIELD)
+
+
 @dataclass(frozen=True)
 class Feed:
     """How to read one feed."""
@@ -47,6 +64,8 @@ class Feed:
     to_records: Callable[[DataFrame], DataFrame]
     # A slower form of `sections`, for the bodies that the first one leaves unread.
     second_reading: Callable[[Column], Column] | None = None
+    # What is asked of the fields of `to_records`, if they have names.
+    checks: Callable[[], list[Check]] | None = None
 
 
 def json_feed(
@@ -55,6 +74,7 @@ def json_feed(
     schema: str,
     sections: Callable[[Column], Column],
     to_records: Callable[[DataFrame], DataFrame],
+    checks: Callable[[], list[Check]],
 ) -> Feed:
     """A feed whose `sections` are made from a JSON object with this schema."""
     return Feed(
@@ -64,6 +84,7 @@ def json_feed(
         BAD_PAYLOAD,
         to_records,
         lambda body: with_value(read_in_python(body, schema), sections),
+        checks,
     )
 
 

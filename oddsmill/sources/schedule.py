@@ -7,7 +7,13 @@ from oddsmill.functions import dates
 from oddsmill.functions.text import has_text
 from oddsmill.schemas import MLB
 from oddsmill.sources.cleaning import add_game_key, add_local_start
-from oddsmill.sources.payloads import MISSING_FIELD, accepted_records, explode_sections, json_feed
+from oddsmill.sources.payloads import (
+    Check,
+    accepted_records,
+    explode_sections,
+    json_feed,
+    missing_field,
+)
 
 # Keys of scheduled games use this offset all year.
 KEY_ZONE = "-06:00"
@@ -42,6 +48,19 @@ def _pitcher(side: str) -> Column:
     return F.when(is_nameless, dates.TBD).otherwise(listed["fullName"])
 
 
+def _checks() -> list[Check]:
+    """A start must be given. One that cannot be read is shown as TBD."""
+    has_start = F.col("record.has_gameDate").eqNullSafe(True)
+    return [
+        Check("gamePk", None, F.col("record.has_gamePk").eqNullSafe(True)),
+        Check("gameDate", None, has_start),
+        Check("gameDate", "record.gameDate", ~has_start | F.isnotnull("start_ts"), rejects=False),
+        Check("officialDate", "record.officialDate", F.isnotnull("official_date")),
+        Check("away.team.name", "away_team", has_text("away_team")),
+        Check("home.team.name", "home_team", has_text("home_team")),
+    ]
+
+
 def _games(payloads: DataFrame) -> DataFrame:
     fields = {
         "sport": F.lit(MLB),
@@ -53,23 +72,16 @@ def _games(payloads: DataFrame) -> DataFrame:
         "home_pitcher": _pitcher("home"),
         "status": F.coalesce("record.status.detailedState", F.lit(UNKNOWN_STATUS)),
     }
-    is_complete = (
-        F.col("record.has_gamePk")
-        & F.col("record.has_gameDate")
-        & F.isnotnull("official_date")
-        & has_text("home_team")
-        & has_text("away_team")
-    )
     shown = {
         "start_time": F.col("local_clock"),
         "game_date": dates.date_label("official_date"),
-        "fault": F.when(~is_complete, MISSING_FIELD),
+        "fault": missing_field(_checks()),
     }
     games = add_local_start(explode_sections(payloads).withColumns(fields), KEY_ZONE)
     return add_game_key(games.withColumns(shown))
 
 
-MLB_SCHEDULE = json_feed("mlb_schedule", ("games",), _BODY, _days, _games)
+MLB_SCHEDULE = json_feed("mlb_schedule", ("games",), _BODY, _days, _games, _checks)
 
 
 def schedule_games(payloads: DataFrame) -> DataFrame:

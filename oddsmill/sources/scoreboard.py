@@ -7,7 +7,13 @@ from oddsmill.functions import dates
 from oddsmill.functions.text import has_text
 from oddsmill.schemas import NFL
 from oddsmill.sources.cleaning import add_game_key, add_local_start, type_quotes
-from oddsmill.sources.payloads import MISSING_FIELD, accepted_records, explode_sections, json_feed
+from oddsmill.sources.payloads import (
+    Check,
+    accepted_records,
+    explode_sections,
+    json_feed,
+    missing_field,
+)
 
 # The provider of a quote that names none.
 DEFAULT_PROVIDER = "ESPN"
@@ -48,6 +54,24 @@ def _team(side: str) -> Column:
     return F.get(on_side, 0)["team"]["name"]
 
 
+def _number_check(field: str, typed: str) -> Check:
+    text = f"record.quote.{field}"
+    return Check(field, text, F.isnotnull(typed) | ~has_text(text), rejects=False)
+
+
+def _checks() -> list[Check]:
+    """A line may be left out. One that is no number is stored as null."""
+    return [
+        Check("id", None, F.col("record.has_id").eqNullSafe(True)),
+        Check("date", "start_time", F.isnotnull("start_ts")),
+        Check("away.team.name", "away_team", has_text("away_team")),
+        Check("home.team.name", "home_team", has_text("home_team")),
+        _number_check("overUnder", "over_under"),
+        _number_check("moneylineHome", "moneyline_home"),
+        _number_check("moneylineAway", "moneyline_away"),
+    ]
+
+
 def _games(payloads: DataFrame) -> DataFrame:
     is_quoted = F.col("record.is_quoted")
     provider = F.coalesce("record.quote.provider.name", F.lit(DEFAULT_PROVIDER))
@@ -63,22 +87,16 @@ def _games(payloads: DataFrame) -> DataFrame:
         "moneyline_home": F.col("record.quote.moneylineHome"),
         "moneyline_away": F.col("record.quote.moneylineAway"),
     }
-    is_complete = (
-        F.col("record.has_id")
-        & F.isnotnull("start_ts")
-        & has_text("home_team")
-        & has_text("away_team")
-    )
     shown = {
         "game_date": F.col("local_day").cast("string"),
         "updated_at": F.when(is_quoted, F.col("updated_at")),
-        "fault": F.when(~is_complete, MISSING_FIELD),
+        "fault": missing_field(_checks()),
     }
     games = add_local_start(explode_sections(payloads).withColumns(fields), dates.FEED_ZONE)
     return add_game_key(type_quotes(games).withColumns(shown), clock="local_clock")
 
 
-NFL_SCOREBOARD = json_feed("nfl_scoreboard", ("games", "odds"), _BODY, _sections, _games)
+NFL_SCOREBOARD = json_feed("nfl_scoreboard", ("games", "odds"), _BODY, _sections, _games, _checks)
 
 
 def scoreboard_games(payloads: DataFrame) -> DataFrame:

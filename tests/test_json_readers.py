@@ -8,13 +8,14 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
+from oddsmill.queries.definitions import sql_statement
 from oddsmill.sources import feeds
 from oddsmill.sources.payloads import Feed, feed_records, parse_payloads
 from oddsmill.sources.schedule import MLB_SCHEDULE
 from oddsmill.sources.scoreboard import NFL_SCOREBOARD
 from oddsmill.sources.strict_json import read_object, text_of
 from tests import bodies
-from tests.comparison import records
+from tests.comparison import assert_matches_sql, records
 from tests.plain_ingest import PlainIngest
 from tests.tables import at, frame, write_tables
 
@@ -158,6 +159,35 @@ def test_each_generated_record_is_accepted_or_rejected_as_by_a_plain_loop(spark,
         assert places(accepted, "game_id") == places(plain.accepted, "game_id")
 
 
+def test_faults_name_the_field_and_keep_its_text(spark):
+    quote = {"overUnder": [47.50], "moneylineHome": "EVEN", "moneylineAway": " "}
+    events = bodies.scoreboard(bodies.event(odds=[quote]), bodies.event(" ", date="soon"))
+    games = bodies.scheduled_game(gameDate="TBA"), bodies.scheduled_game(officialDate="2025-02-30")
+    payloads = captures(NFL_SCOREBOARD, [events]) * 2
+    payloads += captures(MLB_SCHEDULE, ["", bodies.schedule({"games": games})])[1:]
+    faults = feeds.field_faults(frame(spark, "payloads", payloads))
+    assert sorted(faults.select("payload_id", "pos", "field", "text", "rejects").collect()) == [
+        (0, 0, "moneylineHome", "EVEN", False),
+        (0, 0, "overUnder", "[47.5]", False),
+        (0, 1, "away.team.name", " ", True),
+        (0, 1, "date", "soon", True),
+        (1, 0, "gameDate", "TBA", False),
+        (1, 1, "officialDate", "2025-02-30", True),
+    ]
+
+
+def test_faults_explain_exactly_the_rejected_records_of_generated_bodies(spark, tmp_path):
+    leaves = ["[x]", "{", " ", "7", None]
+    rows = [row for feed in SAMPLES for row in captures(feed, generated_bodies(feed, leaves))]
+    payloads = [row | {"payload_id": number} for number, row in enumerate(rows)]
+    data_dir = write_tables(tmp_path, payloads=payloads)
+    faults = feeds.field_faults(frame(spark, "payloads", payloads))
+    assert_matches_sql(faults, data_dir, sql_statement("field_faults"), query="field_faults")
+    rejected = [row for row in PlainIngest(data_dir).rejected if row["reason"] == "missing_field"]
+    explained = {(row["payload_id"], row["pos"]) for row in records(faults) if row["rejects"]}
+    assert explained == {(row["payload_id"], row["pos"]) for row in rejected}
+
+
 @given(
     st.recursive(
         st.none() | st.booleans() | st.integers() | st.text(),
