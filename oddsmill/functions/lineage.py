@@ -7,7 +7,7 @@ from oddsmill.schemas import WRITE_ORDER
 
 _PAYLOAD_BITS = 42
 _POSITION_BITS = 20
-_FIRST_RECORD_ID = 1 << (_PAYLOAD_BITS + _POSITION_BITS)
+FIRST_RECORD_ID = 1 << (_PAYLOAD_BITS + _POSITION_BITS)
 
 
 def write_order(source_id: str, feed_rank: int = 0, pos: Column | int = 0) -> Column:
@@ -20,5 +20,5 @@ def record_id(payload_id: str, pos: Column) -> Column:
     excess = F.shiftright(payload_id, _PAYLOAD_BITS).bitwiseOR(F.shiftright(pos, _POSITION_BITS))
     limits = f"they must be from 0 to under 2^{_POSITION_BITS} and 2^{_PAYLOAD_BITS}."
     complaint = F.format_string(f"No id for record %d of payload %d: {limits}", pos, payload_id)
-    packed = F.shiftleft(payload_id, _POSITION_BITS).bitwiseOR(pos).bitwiseOR(_FIRST_RECORD_ID)
+    packed = F.shiftleft(payload_id, _POSITION_BITS).bitwiseOR(pos).bitwiseOR(FIRST_RECORD_ID)
     return F.when(excess != 0, F.raise_error(complaint)).otherwise(packed)

@@ -16,7 +16,7 @@ from oddsmill.session import materialize, run_together
 from oddsmill.sources.feeds import FEEDS, extract_records, rejected_records
 from oddsmill.sources.payloads import is_accepted
 from oddsmill.store.catalog import Store
-from oddsmill.store.writes import remove_payloads, without_held
+from oddsmill.store.writes import merge_games, remove_payloads, without_held
 
 log = logging.getLogger(__name__)
 
@@ -75,7 +75,7 @@ def refresh(store: Store, payloads: DataFrame, only_feed: str | None = None) ->
     games_before = store.games.read()
 
     writers = {
-        "games": store.games.merge,
+        "games": partial(merge_games, store),
         "odds": lambda rows: store.odds.append(new_quotes(store, rows)),
         "player_stats": store.player_stats.merge,
     }

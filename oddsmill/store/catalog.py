@@ -6,6 +6,7 @@ from pyspark.sql.types import MapType
 
 from oddsmill import schemas
 from oddsmill.functions.dates import utc_day
+from oddsmill.functions.lineage import FIRST_RECORD_ID
 from oddsmill.schemas import DATE, GAME, INT, LONG, PLAYER_SEASON, STRING, WRITE_ORDER, schema
 from oddsmill.session import run_together, scratch_folder
 from oddsmill.sources.tables import table_path
@@ -21,8 +22,9 @@ STORED_ODDS = schema(
 STORED_PLAYER_STATS = schema(schemas.PLAYER_STATS, write_order=WRITE_ORDER, season_folder=INT)
 
 _GAMES_LAYOUT = Layout(("sport",), bucket_by=("game_id",), least_buckets=8)
-# A game's rows lie together, so each reading task reduces them to very few.
-_ODDS_LAYOUT = Layout(("sport", "snapshot_day"), sort_by=("game_id",))
+# A game's rows lie together, so each reading task reduces them to very few. Counted ids lie apart
+# from those of payload records, or else every page's range would cover all ids yet to be counted.
+_ODDS_LAYOUT = Layout(("sport", "snapshot_day"), sort_by=(f"id >= {FIRST_RECORD_ID}", "game_id"))
 # Rows without a season never conflict, so those of one name need not share a bucket.
 _STATS_LAYOUT = Layout(("season_folder",), bucket_by=("player_name", "nvl2(season, NULL, id)"))
 # A misread cell can give any number as the season. All beyond these years share the folder 0.

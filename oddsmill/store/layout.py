@@ -18,7 +18,7 @@ class Layout:
     """A part is a folder: one value of each column in `partition_by`, and one bucket.
 
     Those columns are never null. A row's bucket is a hash of the expressions `bucket_by`, and the
-    number of buckets doubles as the table grows. `sort_by` orders the rows of each file.
+    number of buckets doubles as the table grows. The expressions `sort_by` order each file's rows.
     """
 
     partition_by: tuple[str, ...] = ()

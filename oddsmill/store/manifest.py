@@ -35,7 +35,8 @@ class Write(NamedTuple):
     def without(self, parts: set[int]) -> "Write | None":
         """The write after these parts have been replaced; None if it is known to hold no other."""
         retired = {*self.retired, *(parts.intersection(self.parts) if self.parts else parts)}
-        return None if retired == set(self.parts) else self._replace(retired=sorted(retired))
+        is_spent = self.parts and retired == set(self.parts)
+        return None if is_spent else self._replace(retired=sorted(retired))
 
 
 @dataclass(frozen=True)

@@ -1,11 +1,13 @@
 """Tables that keep one row per key. A merge costs in proportion to the parts that it touches."""
 
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from oddsmill.operators.frames import combine_sources
+from oddsmill.session import run_together
 from oddsmill.store.manifest import Manifest
 from oddsmill.store.table import Step, Table
 
@@ -60,10 +62,25 @@ class MergedTable(Table):
         Only the keys of the rows' own parts are read, and they are matched against the batch first,
         so a batch whose keys can be broadcast shuffles nothing of the table.
         """
-        rows, state, key = self._conform(rows), self.manifest(), list(self.key)
-        stored = self._scan(state, self.layout.parts_of(rows, state.buckets)).select(key)
-        held = stored.join(rows.select(key).distinct(), key, "left_semi")
-        self._add(state, self.rule(rows).join(held, key, "left_anti"), "", is_pending=False)
+        rows, state = self._conform(rows), self.manifest()
+        self._insert(state, rows, self.layout.parts_of(rows, state.buckets), replaced=set())
+
+    def absorb(self, rows: DataFrame, displacing: DataFrame) -> None:
+        """As `merge`, for rows of which only the keys `displacing` can beat a stored row.
+
+        Just their parts are rewritten. The other parts are treated as by `insert`, in the same
+        write, so the table still changes all at once.
+        """
+        rows, state = self._conform(rows), self.manifest()
+        if self.rewrite_every > 1 or state.pending:
+            self.merge(rows)
+            return
+        searches = [partial(self.layout.parts_of, of, state.buckets) for of in (rows, displacing)]
+        touched, replaced = run_together(self.spark, *searches)
+        if touched - replaced:
+            self._insert(state, rows, touched - replaced, replaced)
+        elif replaced:
+            self._rewrite(state, replaced, lambda stored: self.rule(stored.unionByName(rows)))
 
     def rewrite(self, touching: DataFrame, combine: Step, batch: str = "") -> None:
         """Replace the parts that the rows `touching` belong to, and settle any pending writes.
@@ -83,6 +100,25 @@ class MergedTable(Table):
         if parts := self.layout.parts_of(touching, state.buckets):
             self._rewrite(state, parts, combine, batch)
 
+    def _insert(
+        self, state: Manifest, rows: DataFrame, extended: set[int], replaced: set[int]
+    ) -> None:
+        """Add the new keys of the `extended` parts, and merge the rows into the `replaced` ones."""
+        key = list(self.key)
+        stored = self._scan(state, extended).select(key)
+        held = stored.join(rows.select(key).distinct(), key, "left_semi")
+        rows = self.rule(rows).join(held, key, "left_anti")
+        if replaced:
+            rows = self.rule(self._scan(state, replaced).unionByName(rows))
+        rest = [*filter(None, (write.without(replaced) for write in state.writes))]
+        self._add(state.only(rest), rows, "", is_pending=False)
+
+        # Additions are gathered geometrically, so the largest write follows the table's size.
+        state = self.manifest()
+        largest = max(write.size for write in state.writes)
+        if self.layout.buckets_for(self.spark, largest // 2) > state.buckets:
+            self._gather(state, state.writes)
+
     def _rows(self, state: Manifest, where: Step = lambda rows: rows) -> DataFrame:
         rows = where(self._scan(state))
         return self.rule(rows).select(self.schema.names) if state.pending else rows

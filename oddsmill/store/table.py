@@ -44,7 +44,8 @@ class Table:
 
     def manifest(self) -> Manifest:
         """Which writes make up the table now."""
-        return Manifest.of(self.spark, self.path)
+        state = Manifest.of(self.spark, self.path)
+        return state if state.version else replace(state, buckets=self.layout.least_buckets)
 
     def exists(self) -> bool:
         """Whether any write has completed."""
@@ -154,7 +155,7 @@ class Table:
         if self._has_many_folders():
             rows = group_for_writing(rows, *folders)
         if self.layout.sort_by:
-            rows = rows.sortWithinPartitions(*folders, *self.layout.sort_by)
+            rows = rows.sortWithinPartitions(*folders, *map(F.expr, self.layout.sort_by))
         name = f"write={uuid.uuid4()}"
         rows.write.partitionBy(*folders).parquet(f"{self.path}/{name}")
         return Write(name, files.total_bytes(self.spark, f"{self.path}/{name}"))

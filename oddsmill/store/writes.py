@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from oddsmill.functions.lineage import write_order
 from oddsmill.operators.ranges import covering_ranges, is_in_ranges
-from oddsmill.schemas import MLB, NFL
+from oddsmill.schemas import GAME, MLB, NFL
 from oddsmill.sources.cleaning import type_quotes
 from oddsmill.store.catalog import Store
 from oddsmill.store.rules import winning_games
@@ -79,6 +79,23 @@ def replace_games(store: Store, game_updates: DataFrame) -> None:
     store.games.rewrite(batch, combine)
 
 
+def merge_games(store: Store, records: DataFrame) -> None:
+    """Merge game records of both sports with the stored ones, all ranked by their `write_order`.
+
+    Baseball buckets are rewritten. Unseen football games are appended, and a football bucket is
+    rewritten only if a late record precedes its game's stored one. Parquet statistics confine the
+    search for those to the files with captures since the batch's earliest.
+    """
+    is_football, captured = F.col("sport") == NFL, F.col("write_order.fetched_at")
+    football = records.where(is_football)
+    firsts = football.groupBy(*GAME).agg(F.min("write_order").alias("first_order"))
+    earliest = football.select(F.min(captured)).scalar()
+    recent = store.games.read().where(is_football & (captured >= earliest))
+    preceded = recent.join(firsts, list(GAME)).where(F.col("first_order") < F.col("write_order"))
+    displacing = records.where(~is_football).select(*GAME).union(preceded.select(*GAME))
+    store.games.absorb(records, displacing)
+
+
 def upsert_player_stats(store: Store, stat_updates: DataFrame) -> None:
     """Keep the newest row per player and season, rewriting only those players' buckets there.
 

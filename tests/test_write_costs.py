@@ -2,14 +2,17 @@
 
 import random
 import re
+from collections import Counter
 from collections.abc import Iterator
 from pathlib import Path
 from unittest.mock import patch
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from oddsmill.functions.lineage import FIRST_RECORD_ID, write_order
 from oddsmill.operators.ranges import covering_ranges, is_in_ranges
 from oddsmill.schemas import GAMES, PLAYER_STATS
 from oddsmill.store import writes
@@ -38,6 +41,11 @@ def updates(spark, *games: dict) -> DataFrame:
     return frame(spark, "game_updates", rows)
 
 
+def captured(spark, hour: int, *games: dict) -> DataFrame:
+    rows = updates(spark, *games).withColumn("fetched_at", F.lit(at(hours=hour)))
+    return rows.withColumn("write_order", write_order("id"))
+
+
 def batter(number: int, name: str, season: int | None) -> dict:
     return NO_BATTER | dict(id=number, player_name=name, season=season, last_updated=at())
 
@@ -75,6 +83,19 @@ def test_an_old_id_in_a_batch_does_not_bring_in_the_ids_between(spark, store):
     assert sorted(row.id for row in store.odds.read().collect()) == list(range(new.stop))
 
 
+def test_ids_from_payloads_in_a_file_do_not_bring_in_its_other_pages(spark, store):
+    size, page = 20_000, 500
+    number = F.col("id") + F.col("id") % 2 * FIRST_RECORD_ID
+    history = spark.range(size).withColumns(
+        {"game_id": (F.col("id") % 199).cast("string"), "id": number, "updated_at": F.lit(at())}
+    )
+    with settings(spark, {"parquet.page.row.count.limit": str(page)}):
+        store.odds.load(history.withColumn("sport", F.lit("NFL")))
+    batch = frame(spark, "raw_quotes", [{"id": size + n} for n in range(50)])
+    with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        assert scanned_rows(writes.unseen_rows(batch, store.odds.read(), "id")) <= page
+
+
 @pytest.mark.parametrize("scattered", [0, 40, 9_000])
 def test_ranges_cover_every_number_and_part_at_the_widest_gaps(spark, scattered):
     runs = [(-(2**63), -(2**63)), (-700, 900), (2**62, 2**62 + 5), (2**63 - 1, 2**63 - 1)]
@@ -109,6 +130,46 @@ def test_new_football_games_are_appended_and_no_stored_game_is_shuffled(spark, s
     assert_same_rows(store.games.read().select(GAMES.names), [*stored, game("NFL", 200)])
 
 
+def test_a_refresh_rewrites_a_football_bucket_only_for_a_late_record(spark, store):
+    def merge(hour: int, *games: dict) -> dict[str, int]:
+        before = data_files(store.games)
+        writes.merge_games(store, captured(spark, hour, *games))
+        written = Counter()
+        for file in data_files(store.games) - before:
+            written[file.parts[-3].removeprefix("sport=")] += pq.read_metadata(file).num_rows
+        return written
+
+    stored = [game(sport, number) for number in range(200) for sport in ("NFL", "MLB")]
+    assert merge(5, *stored) == {"NFL": 200, "MLB": 200}
+    punctual = [game("NFL", 0, "Later"), game("NFL", 200), game("MLB", 0, "Elks")]
+    with stopping_at("games"):
+        merge(6, *punctual)
+    assert_same_rows(store.games.read().select(GAMES.names), stored)
+
+    written = merge(6, *punctual)
+    assert written["NFL"] == 1 and 1 < written["MLB"] < 50
+    state = store.games.manifest()
+    assert state.version == 2 and not state.pending
+    assert not merge(6, *punctual[:2]) and store.games.manifest() == state
+
+    late = game("NFL", 0, "Earlier")
+    assert 1 < merge(4, late)["NFL"] < 50
+    assert_same_rows(store.games.read().select(GAMES.names), [late, *punctual[1:], *stored[2:]])
+
+
+def test_buckets_multiply_in_a_table_that_only_gets_inserts(spark, store):
+    def games(start: int, stop: int) -> DataFrame:
+        key = F.sha2(F.col("id").cast("string"), 256).alias("game_id")
+        return spark.range(start, stop).select(key, F.lit("NFL").alias("sport"))
+
+    with settings(spark, {BUCKET_BYTES_SETTING: "20000"}):
+        store.games.insert(games(0, 100))
+        assert store.games.manifest().buckets == 8
+        store.games.insert(games(50, 7_000))
+        assert store.games.manifest().buckets > 8
+    assert store.games.read().count() == 7_000
+
+
 def test_a_one_game_batch_reads_and_rewrites_one_bucket(spark, store):
     stored = [game(sport, number) for sport in ("MLB", "NFL") for number in range(400)]
     store.games.load(frame(spark, "games", stored))
