@@ -6,6 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 BYTES_PER_FILE = 128 << 20
+# A task sorts this many snapshots in about 100 MB.
+ROWS_PER_TASK = 500_000
 
 
 def combine_sources(*frames: DataFrame) -> DataFrame:
@@ -44,6 +46,12 @@ def group_for_writing(rows: DataFrame, *folders: str) -> DataFrame:
     return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *folders)
 
 
+def tasks_for(*tables: DataFrame) -> int:
+    """How many tasks can sort these tables' rows without spilling; at least one per core."""
+    cores = tables[0].sparkSession.sparkContext.defaultParallelism
+    return max(cores, sum(rows.count() for rows in tables) // ROWS_PER_TASK)
+
+
 def estimated_bytes(rows: DataFrame) -> int:
     """The optimizer's estimate of the size, which starts from file sizes. Nothing is computed."""
     return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()

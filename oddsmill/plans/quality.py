@@ -2,22 +2,24 @@
 
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from oddsmill.functions.dates import seconds_between
 from oddsmill.functions.lines import has_no_lines
 from oddsmill.functions.prices import is_priced
 from oddsmill.functions.text import labels_where
+from oddsmill.operators.frames import tasks_for
 from oddsmill.operators.series import Series
-from oddsmill.operators.skew import salted_join
+from oddsmill.operators.skew import attach_bounded, busy_keys, spread_busy_keys
 from oddsmill.schemas import BATTER_COUNTS, GAME, GAME_PROVIDER, ODDS, snapshot_order
-from oddsmill.session import materialize
 from oddsmill.store.table import publish
 
 # Leaderboards show averages and rates to three decimals.
 RATE_TOLERANCE = 0.001
 
+_CONTENT = tuple(name for name in ODDS.names if name != "id")
+
 
 class Separated(NamedTuple):
     """The two tables that checked rows were written to."""
@@ -27,32 +29,45 @@ class Separated(NamedTuple):
 
 
 def check_odds(games: DataFrame, odds: DataFrame) -> DataFrame:
-    """Every snapshot with the `reasons` for which it is faulty; none if it is clean."""
-    content = [name for name in ODDS.names if name != "id"]
-    # Only the contents that occur more than once are joined back, and those are usually few.
-    repeated = (
-        odds.groupBy(content)
-        .agg(F.min("id").alias("original"), F.count("*").alias("copies"))
-        .where(F.col("copies") > 1)
-        .select(F.struct(content).alias("content"), "original")
-    )
-    repeated = materialize(repeated, "repeated-odds")
-    unknown = odds.select(*GAME).distinct().join(games, list(GAME), "left_anti")
-    unknown = materialize(unknown.withColumn("is_unknown", F.lit(True)), "unknown-games")
+    """Every snapshot with the `reasons` for which it is faulty; none if it is clean.
 
-    marked = odds.withColumn("content", F.struct(content))
-    marked = salted_join(marked, repeated, ["content"], salt="id", how="left")
-    marked = salted_join(marked, unknown, GAME, salt="id", how="left", like=odds)
+    The history is shuffled once, by game. That brings each snapshot to its game and to its copies.
+    """
+    tasks = tasks_for(odds, games)
+    marked, known, key = spread_busy_keys(
+        _group_copies(odds.select(ODDS.names)), games.select(*GAME), GAME, "copy_group", like=odds
+    )
+    known = known.repartition(tasks, *key).distinct().withColumn("is_known", F.lit(True))
+    marked = marked.repartition(tasks, *key).join(known.hint("shuffle_hash"), key, "left")
+    copies = Window.partitionBy(*dict.fromkeys(("copy_group", *key, *_CONTENT)))
     rules = {
-        "unknown_game": F.col("is_unknown"),
+        "unknown_game": F.isnull("is_known") & F.isnotnull("sport") & F.isnotnull("game_id"),
         "no_provider": F.isnull("provider"),
         "no_lines": has_no_lines(),
         "bad_price": ~is_priced(),
-        "duplicate": F.col("id") > F.col("original"),
+        "duplicate": F.col("id") > F.coalesce("original", F.min("id").over(copies)),
     }
     return marked.select(*ODDS.names, labels_where(rules).alias("reasons"))
 
 
+def _group_copies(odds: DataFrame) -> DataFrame:
+    """Add a `copy_group` that equal snapshots share.
+
+    Copies too many for one task get the id of their `original` instead, and so need not meet.
+    """
+    hashed, whole = F.xxhash64(*_CONTENT), F.struct(*_CONTENT)
+    busy = busy_keys(odds, _CONTENT)
+    if busy is None:
+        return odds.withColumns({"copy_group": hashed, "original": F.lit(None).cast("long")})
+    originals = (
+        odds.join(F.broadcast(busy), hashed == F.col("_match"), "left_semi")
+        .groupBy(whole.alias("_match"))
+        .agg(F.min("id").alias("original"))
+    )
+    group = F.when(F.isnull("original"), hashed).otherwise(F.xxhash64("id"))
+    return attach_bounded(odds, originals, whole).withColumn("copy_group", group)
+
+
 def _strays(rate: str, part: str, whole: str) -> Column:
     actual = F.when(F.col(whole) > 0, F.try_divide(part, whole))
     return F.abs(F.col(rate) - actual) > RATE_TOLERANCE
