@@ -1,5 +1,6 @@
 """Spark sessions, and scratch space that outlives any executor."""
 
+import re
 import tempfile
 import uuid
 from collections.abc import Callable, Iterator, Mapping
@@ -27,6 +28,11 @@ _SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
 }
 
+# Session setting for the most bytes of files that one task reads. Ranking per key and writing by
+# folder sort all that a task has read, and odds take over ten times their Parquet size in memory.
+SCAN_BYTES_SETTING = "spark.oddsmill.scanBytes"
+SCAN_BYTES = 16 << 20
+
 _short_lived: ContextVar[list[str]] = ContextVar("short_lived")
 
 
@@ -38,6 +44,26 @@ def build_session(
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def _bytes(size: str) -> int:
+    number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", size.strip().lower()).groups()
+    return int(number) * 1024 ** "bkmgtp".index(unit or "b")
+
+
+def lower_size(spark: SparkSession, setting: str, most_bytes: int) -> None:
+    """Lower one of Spark's sizes, unless it is that small already.
+
+    Spark reads it only when a plan runs, so the change lasts for the session.
+    """
+    if not 0 < _bytes(spark.conf.get(setting)) <= most_bytes:
+        spark.conf.set(setting, str(most_bytes))
+
+
+def scan_in_small_tasks(spark: SparkSession) -> None:
+    """Give a larger table more tasks, not larger ones. A row group is still read by one task."""
+    most_bytes = _bytes(spark.conf.get(SCAN_BYTES_SETTING, str(SCAN_BYTES)))
+    lower_size(spark, "spark.sql.files.maxPartitionBytes", most_bytes)
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach, as named by `spark.checkpoint.dir`.
 

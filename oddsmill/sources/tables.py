@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from oddsmill.schemas import TABLES
+from oddsmill.session import scan_in_small_tasks
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -12,4 +13,5 @@ def table_path(data_dir: str, name: str) -> str:
 
 def read_parquet_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One table, with its declared schema."""
+    scan_in_small_tasks(spark)
     return spark.read.schema(TABLES[name]).parquet(table_path(data_dir, name))
