@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from oddsmill.functions.lineage import record_id, write_order
 from oddsmill.functions.text import has_text
 from oddsmill.operators.frames import use_all_cores
+from oddsmill.session import lower_size
 from oddsmill.sources.documents import read_in_jvm, read_in_python, with_value
 
 # Payloads captured in the same instant are applied in this order.
@@ -33,6 +34,9 @@ UNPAIRED_ROW = "unpaired_row"
 
 CAPTURE = ("payload_id", "feed", "fetched_at")
 
+# Python holds a whole batch of bodies, and all that it extracts from them, at once.
+BODY_BATCH_BYTES = 2 << 20
+
 
 class Check(NamedTuple):
     """What is asked of one field of a record. `passes` is never null."""
@@ -88,6 +92,16 @@ def json_feed(
     )
 
 
+def spread_for_parsing(payloads: DataFrame) -> DataFrame:
+    """The payloads on all cores, reaching Python in batches of about `BODY_BATCH_BYTES`.
+
+    A body is never cut: a larger one ends its batch.
+    """
+    batch_size = "spark.sql.execution.arrow.maxBytesPerBatch"
+    lower_size(payloads.sparkSession, batch_size, BODY_BATCH_BYTES)
+    return use_all_cores(payloads)
+
+
 def parse_payloads(payloads: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
     """One row per distinct payload, with its sections in a column named after its feed.
 
@@ -105,7 +119,7 @@ def parse_payloads(payloads: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
         if feed.second_reading
     }
     return (
-        use_all_cores(payloads)
+        spread_for_parsing(payloads)
         .select(*CAPTURE, has_text("body").alias("has_body"), "body", *sections)
         .withColumns(second_readings)
         .drop("body")
