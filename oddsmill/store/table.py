@@ -17,6 +17,7 @@ from pyspark.sql.types import StructType
 from oddsmill import files
 from oddsmill.operators.frames import BYTES_PER_FILE, group_for_writing
 from oddsmill.schemas import DATE, INT, STRING, schema
+from oddsmill.session import scan_in_small_tasks
 from oddsmill.store.layout import BUCKET, Layout, bucket_bytes
 from oddsmill.store.manifest import Manifest, Write
 
@@ -165,6 +166,7 @@ class Table:
 
     def _scan(self, state: Manifest, parts: Collection[int] | None = None) -> DataFrame:
         """The rows of all parts, or of these, that no later write has replaced."""
+        scan_in_small_tasks(self.spark)
         scans, is_in = [], self.layout.is_in
         for write in filter(lambda write: write.schema, state.writes):
             rows = self.spark.read.schema(StructType.fromJson(write.schema)).parquet(write.folder)

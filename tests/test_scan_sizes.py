@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from oddsmill.queries import all_queries
 from oddsmill.queries.inputs import read_tables
 from oddsmill.sources.tables import table_path
+from oddsmill.store.catalog import init_tables
 from tests.tables import arrow_table, at, settings, write_tables
 
 QUERIES = all_queries()
@@ -55,3 +56,11 @@ def test_daily_boards_sort_the_history_in_small_shares(spark, history_dir):
 def test_a_session_may_choose_other_shares(spark, history_dir, chosen, tasks):
     with settings(spark, chosen):
         assert scan_tasks(*read_tables(spark, history_dir, "odds")) == tasks
+
+
+def test_the_formatted_board_sorts_a_store_in_small_shares_too(spark, history_dir, tmp_path):
+    store = init_tables(spark, str(tmp_path), start_from=history_dir)
+    for folder in (store.root, history_dir):
+        board = QUERIES["format_board_columns"](spark, folder)
+        assert scan_tasks(board) == 3
+        assert [row.game_id for row in board.collect()] == [GAME["game_id"]]
