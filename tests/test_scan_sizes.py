@@ -64,3 +64,11 @@ def test_the_formatted_board_sorts_a_store_in_small_shares_too(spark, history_di
         board = QUERIES["format_board_columns"](spark, folder)
         assert scan_tasks(board) == 3
         assert [row.game_id for row in board.collect()] == [GAME["game_id"]]
+
+
+@pytest.mark.parametrize("by_provider", [False, True])
+def test_last_snapshots_are_ranked_in_small_shares(spark, history_dir, by_provider):
+    newest = QUERIES["last_snapshots"](spark, history_dir, by_provider=by_provider)
+    assert scan_tasks(newest) == 3
+    ranked = sorted((row.recency, row.id) for row in newest.collect())
+    assert ranked == [(1, SNAPSHOTS - 1), (2, SNAPSHOTS - 2)]
