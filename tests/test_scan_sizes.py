@@ -72,3 +72,9 @@ def test_last_snapshots_are_ranked_in_small_shares(spark, history_dir, by_provid
     assert scan_tasks(newest) == 3
     ranked = sorted((row.recency, row.id) for row in newest.collect())
     assert ranked == [(1, SNAPSHOTS - 1), (2, SNAPSHOTS - 2)]
+
+
+def test_the_latest_odds_are_sought_in_small_shares(spark, history_dir):
+    latest = QUERIES["latest_odds"](spark, history_dir)
+    assert scan_tasks(latest) == 3
+    assert [row.id for row in latest.collect()] == [SNAPSHOTS - 1]
