@@ -62,3 +62,9 @@ def test_a_retraction_parses_pages_in_small_batches(spark, tmp_path, count):
 def test_a_page_larger_than_a_batch_is_read_to_its_end(spark, tmp_path):
     folder = write_tables(tmp_path, payloads=captures(1, 6 * PADDING + bodies.SPORTSBOOK))
     assert QUERIES["sportsbook_rows"](spark, folder).count() == 3
+
+
+def test_a_refresh_parses_pages_in_small_batches(spark, tmp_path, count):
+    folder = write_tables(tmp_path, payloads=captures(count, PADDING + bodies.SPORTSBOOK))
+    board = QUERIES["refresh_then_board"](spark, folder).collect()
+    assert [(row.over_under, row.refreshed) for row in board] == [(47.5, True)]
