@@ -4,10 +4,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from oddsmill.functions.dates import HOUR, period_number, seconds_between, utc_day
-from oddsmill.operators.frames import use_all_cores
 from oddsmill.schemas import GAME
 from oddsmill.sources.fields import field_counts
-from oddsmill.sources.payloads import CAPTURE
+from oddsmill.sources.payloads import CAPTURE, spread_for_parsing
 from oddsmill.sources.schedule import MLB_SCHEDULE
 from oddsmill.sources.scoreboard import NFL_SCOREBOARD
 
@@ -36,7 +35,7 @@ def payload_field_profile(payloads: DataFrame) -> DataFrame:
     """How often, and from when to when, each path of the JSON feeds held each type of value."""
     documents = payloads.where(F.col("feed").isin(MLB_SCHEDULE.name, NFL_SCOREBOARD.name))
     return (
-        use_all_cores(documents)
+        spread_for_parsing(documents)
         .select(*CAPTURE, field_counts(F.col("body")).alias("fields"))
         .dropDuplicates(["payload_id"])
         .select("feed", "fetched_at", F.inline("fields"))

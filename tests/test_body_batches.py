@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from oddsmill.plans import monitoring
 from oddsmill.queries import all_queries
 from oddsmill.sources import pages
 from tests import bodies
@@ -68,3 +69,17 @@ def test_a_refresh_parses_pages_in_small_batches(spark, tmp_path, count):
     folder = write_tables(tmp_path, payloads=captures(count, PADDING + bodies.SPORTSBOOK))
     board = QUERIES["refresh_then_board"](spark, folder).collect()
     assert [(row.over_under, row.refreshed) for row in board] == [(47.5, True)]
+
+
+def test_rejects_are_found_in_small_batches(spark, tmp_path, count):
+    folder = write_tables(tmp_path, payloads=captures(count, PADDING + bodies.SPORTSBOOK))
+    rejected = QUERIES["rejected_records"](spark, folder).collect()
+    assert [row.reason for row in rejected] == ["unpaired_row"] * count
+
+
+def test_fields_are_profiled_in_small_batches(spark, tmp_path, count):
+    payloads = captures(count, PADDING + bodies.scoreboard(), "nfl_scoreboard")
+    folder, counts = write_tables(tmp_path, payloads=payloads), monitoring.field_counts
+    with patch.object(monitoring, "field_counts", lambda body: counts(in_small_batches(body))):
+        profile = QUERIES["payload_field_profile"](spark, folder).collect()
+    assert [(row.json_path, row.payloads) for row in profile] == [("events", count)]
