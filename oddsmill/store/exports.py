@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from oddsmill.functions.dates import iso_text
 from oddsmill.operators.frames import combine_sources
 from oddsmill.schemas import LONG, STRING, TABLES, schema
-from oddsmill.session import materialize, run_together
+from oddsmill.session import materialize, run_together, scan_in_small_tasks
 from oddsmill.store.catalog import Store
 from oddsmill.store.table import publish
 
@@ -37,6 +37,8 @@ class IncompleteExport(Exception):
 
 def export_tables(games: DataFrame, odds: DataFrame, folder: str) -> None:
     """Write both tables and, last, the manifest to a new folder."""
+    # Each task sorts all its rows by sport before it writes them.
+    scan_in_small_tasks(odds.sparkSession)
     tables = {"games": games, "odds": odds.withColumn("updated_at", iso_text("updated_at"))}
     writes, counts = [], []
     for name, rows in tables.items():

@@ -10,6 +10,7 @@ from oddsmill.queries import all_queries
 from oddsmill.queries.inputs import read_tables
 from oddsmill.sources.tables import table_path
 from oddsmill.store.catalog import init_tables
+from oddsmill.store.exports import export_tables, import_exports
 from tests.tables import arrow_table, at, settings, write_tables
 
 QUERIES = all_queries()
@@ -78,3 +79,13 @@ def test_the_latest_odds_are_sought_in_small_shares(spark, history_dir):
     latest = QUERIES["latest_odds"](spark, history_dir)
     assert scan_tasks(latest) == 3
     assert [row.id for row in latest.collect()] == [SNAPSHOTS - 1]
+
+
+def test_an_export_is_written_and_imported_in_small_shares(spark, history_dir, tmp_path):
+    tables = [spark.read.parquet(table_path(history_dir, name)) for name in ("games", "odds")]
+    export_tables(*tables, str(tmp_path / "export"))
+    assert len(list(tmp_path.glob("export/odds/*/*.csv"))) == 3
+
+    store = init_tables(spark, str(tmp_path / "store"))
+    assert import_exports(store, str(tmp_path / "export")).isEmpty()
+    assert store.odds.read().count() == SNAPSHOTS
