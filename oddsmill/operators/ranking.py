@@ -1,6 +1,7 @@
 """The first, last or best rows of each key.
 
 Each task reduces its own rows before the shuffle, so a busy key sends only a few rows per task.
+To do so it sorts them all, so pass a long history through `in_sortable_shares` first.
 """
 
 from collections.abc import Callable, Sequence
@@ -8,6 +9,30 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from oddsmill.operators.frames import ROWS_PER_TASK, shuffle_partitions
+from oddsmill.operators.skew import deal_by_key
+
+# Session setting for the rows that a task should sort while ranking; `ROWS_PER_TASK` by default.
+SORT_ROWS_SETTING = "spark.oddsmill.sortRows"
+# Up to this many times those rows are sorted where they are, which spares a shuffle.
+SORT_LEEWAY = 4
+
+
+def in_sortable_shares(rows: DataFrame, key: Sequence[str], salt: str = "id") -> DataFrame:
+    """The same rows, in tasks that are small enough to rank them per `key`.
+
+    The size of a file split cannot promise that: a megabyte may hold any number of rows, and a row
+    group is never split. So each task's rows are counted now. They are dealt anew if a task has too
+    many, or if the tasks after the shuffle would have, should ranking drop nothing before it.
+    """
+    wanted = int(rows.sparkSession.conf.get(SORT_ROWS_SETTING, str(ROWS_PER_TASK)))
+    shares = rows.groupBy(F.spark_partition_id()).count()
+    total, largest = shares.agg(F.sum("count"), F.max("count")).first()
+    if not total or max(largest, total / shuffle_partitions(rows)) <= SORT_LEEWAY * wanted:
+        return rows
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return deal_by_key(rows, key, salt, max(cores, total // wanted))
+
 
 def _one_per_key(
     choose: Callable[[Column, Column], Column],

@@ -26,14 +26,19 @@ _LANE = "_lane"
 
 
 def slice_sample(
-    rows: DataFrame, total: int | None = None, least_rows: int = MIN_SLICE_ROWS
+    rows: DataFrame,
+    total: int | None = None,
+    least_rows: int = MIN_SLICE_ROWS,
+    tasks: int | None = None,
 ) -> DataFrame | None:
     """About `SAMPLES_PER_SLICE` rows for each slice's worth; None if all rows fit one slice.
 
     A slice has at least `least_rows` rows. Give fewer where each row is large or costs much work.
+    Give `tasks` if the shuffle has another number of them than the session's.
     """
     total = rows.count() if total is None else total
-    by_default = max(least_rows, total // (SLICES_PER_PARTITION * shuffle_partitions(rows)))
+    slices = SLICES_PER_PARTITION * (tasks or shuffle_partitions(rows))
+    by_default = max(least_rows, total // slices)
     wanted = rows.sparkSession.conf.get(SLICE_ROWS_SETTING, str(by_default))
     slice_rows = max(int(wanted), total / MAX_SLICES, SAMPLES_PER_SLICE)
     if total <= slice_rows:
@@ -47,10 +52,10 @@ def attach_bounded(rows: DataFrame, bounded: DataFrame, match: Column) -> DataFr
 
 
 def busy_keys(
-    rows: DataFrame, key: Sequence[str], least_rows: int = MIN_SLICE_ROWS
+    rows: DataFrame, key: Sequence[str], least_rows: int = MIN_SLICE_ROWS, tasks: int | None = None
 ) -> DataFrame | None:
     """The hash of each key that fills several slices, and that number as `_lanes`."""
-    sample = slice_sample(rows.select(*key), least_rows=least_rows)
+    sample = slice_sample(rows.select(*key), least_rows=least_rows, tasks=tasks)
     if sample is None:
         return None
     busy = (
@@ -62,6 +67,16 @@ def busy_keys(
     return rows.sparkSession.createDataFrame(busy) if busy.num_rows else None
 
 
+def deal_by_key(rows: DataFrame, key: Sequence[str], salt: str, tasks: int) -> DataFrame:
+    """The rows in `tasks` even shares. Only a busy key is split, by the hash of column `salt`."""
+    busy = busy_keys(rows, key, tasks=tasks)
+    if busy is None:
+        return rows.repartition(tasks, *key)
+    lane = F.pmod(F.hash(salt), F.coalesce("_lanes", F.lit(1)))
+    marked = attach_bounded(rows, busy, F.xxhash64(*key))
+    return marked.repartition(tasks, *key, lane).drop("_lanes")
+
+
 def spread_busy_keys(
     facts: DataFrame,
     lookup: DataFrame,

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from oddsmill.functions.lines import count_moved, moved_lines
-from oddsmill.operators.ranking import top_per_key
+from oddsmill.operators.ranking import in_sortable_shares, top_per_key
 from oddsmill.plans.games import attach_teams
 from oddsmill.schemas import GAME, GAME_PROVIDER, LINES, TEAMS, snapshot_order
 
@@ -27,7 +27,8 @@ def games_with_history(odds: DataFrame, min_snapshots: int = 2) -> DataFrame:
 def last_snapshots(odds: DataFrame, count: int = 2, by_provider: bool = False) -> DataFrame:
     """The newest `count` snapshots per game, or per game and provider; `recency` 1 is newest."""
     key = GAME_PROVIDER if by_provider else GAME
-    newest = top_per_key(odds, key, [*map(F.desc, snapshot_order(odds))], count, place="recency")
+    order = [*map(F.desc, snapshot_order(odds))]
+    newest = top_per_key(in_sortable_shares(odds, key), key, order, count, place="recency")
     return newest.select("sport", "game_id", "recency", "id", "provider", *LINES, "updated_at")
 
 
