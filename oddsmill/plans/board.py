@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from oddsmill.functions.dates import TBD, utc_day, utc_minute_text
 from oddsmill.functions.numbers import decimal_text
 from oddsmill.functions.text import contains_pattern, labels_where, nickname
-from oddsmill.operators.ranking import last_per_key
+from oddsmill.operators.ranking import in_sortable_shares, last_per_key
 from oddsmill.plans.games import add_game_day
 from oddsmill.plans.players import filter_by_player
 from oddsmill.schemas import GAME, GAME_DETAILS, LINES, MLB, NFL, SPORTS, snapshot_order
@@ -64,7 +64,8 @@ class View:
 def latest_odds(odds: DataFrame) -> DataFrame:
     """The whole newest snapshot of every quoted game, across providers."""
     order = snapshot_order(odds)
-    newest = last_per_key(odds.select(*GAME, *order, "provider", *LINES), GAME, order)
+    snapshots = odds.select(*GAME, *order, "provider", *LINES)
+    newest = last_per_key(in_sortable_shares(snapshots, GAME), GAME, order)
     return newest.select("sport", "game_id", *_SNAPSHOT).withColumnRenamed(
         "updated_at", "last_updated"
     )
@@ -192,7 +193,8 @@ def daily_boards(games: DataFrame, odds: DataFrame) -> DataFrame:
     """
     order = snapshot_order(odds)
     days = odds.select(*GAME, utc_day("updated_at").alias("quote_day"), *order, "provider", *LINES)
-    closes = last_per_key(days, (*GAME, "quote_day"), order, that_day=F.count("*"))
+    key = (*GAME, "quote_day")
+    closes = last_per_key(in_sortable_shares(days, key), key, order, that_day=F.count("*"))
     next_day = F.lead("quote_day").over(Window.partitionBy(*GAME).orderBy("quote_day"))
     snapshots = F.when(F.col("board_day") == F.col("quote_day"), F.col("that_day")).otherwise(0)
     return (

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from oddsmill.functions import prices
 from oddsmill.functions.numbers import ascii_minus
 from oddsmill.operators.frames import with_costly_column
-from oddsmill.operators.ranking import last_per_key
+from oddsmill.operators.ranking import in_sortable_shares, last_per_key
 from oddsmill.plans.games import attach_teams
 from oddsmill.schemas import GAME, GAME_PROVIDER, TEAMS, snapshot_order
 
@@ -94,7 +94,8 @@ def current_quotes(odds: DataFrame) -> DataFrame:
     quotes = odds.where(F.isnotnull("provider")).select(
         *GAME_PROVIDER, *snapshot_order(odds), "over_under", "moneyline_home", "moneyline_away"
     )
-    return last_per_key(quotes, GAME_PROVIDER, snapshot_order(odds))
+    shares = in_sortable_shares(quotes, GAME_PROVIDER)
+    return last_per_key(shares, GAME_PROVIDER, snapshot_order(odds))
 
 
 def consensus_lines(odds: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from oddsmill.functions.dates import utc_day
-from oddsmill.operators.ranking import last_per_key
+from oddsmill.operators.ranking import in_sortable_shares, last_per_key
 from oddsmill.plans.games import attach_teams, with_odds_summary
 from oddsmill.schemas import GAME, GAME_DETAILS, LINES, NFL, TEAMS, snapshot_order
 from oddsmill.session import materialize, run_together
@@ -131,7 +131,7 @@ def current_lines(store: Store) -> DataFrame:
     """
     shown = ("provider", *LINES, "updated_at")
     odds = store.odds.read().select(*GAME, *shown, "write_order", "id")
-    newest = last_per_key(odds, GAME, snapshot_order(odds))
+    newest = last_per_key(in_sortable_shares(odds, GAME), GAME, snapshot_order(odds))
     return attach_teams(newest, store.games.read()).select(
         "sport", "game_id", *TEAMS, *shown, F.isnotnull("write_order").alias("refreshed")
     )

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from oddsmill.functions.prices import fair_home, implied_probability, is_priced
 from oddsmill.operators.components import connected_components
-from oddsmill.operators.ranking import last_per_key
+from oddsmill.operators.ranking import in_sortable_shares, last_per_key
 from oddsmill.operators.skew import salted_join
 from oddsmill.plans.games import add_nicknames, attach_teams
 from oddsmill.schemas import GAME, snapshot_order
@@ -29,7 +29,8 @@ def last_priced_games(games: DataFrame, odds: DataFrame) -> DataFrame:
     priced = odds.where(is_priced()).select(
         *GAME, *snapshot_order(odds), "over_under", "moneyline_home", "moneyline_away"
     )
-    newest = attach_teams(last_per_key(priced, GAME, snapshot_order(odds)), games)
+    shares = in_sortable_shares(priced, GAME)
+    newest = attach_teams(last_per_key(shares, GAME, snapshot_order(odds)), games)
     return add_nicknames(newest).withColumn("fair_home", fair_home())
 
 

@@ -96,6 +96,7 @@ def test_few_shuffle_partitions_do_not_gather_the_history(spark, history_dir):
     ("name", "module"),
     [
         ("latest_odds", board),
+        ("nfl_board", board),
         ("daily_boards", board),
         ("best_prices", market),
     ],
@@ -117,3 +118,10 @@ def test_last_prices_of_a_large_row_group_take_small_sorts(spark, history_dir):
 def test_current_lines_of_a_crowded_day_take_small_sorts(spark, history_dir, tmp_path):
     store = init_tables(spark, str(tmp_path), start_from=history_dir)
     assert_same_in_small_sorts(spark, refresh, "last_per_key", lambda: refresh.current_lines(store))
+
+
+def test_a_split_game_has_one_latest_snapshot_and_the_greatest_id_wins_a_tie(spark, history_dir):
+    with sorting_few_rows(spark, board, "last_per_key"):
+        latest = QUERIES["latest_odds"](spark, history_dir).collect()
+    newest = max(range(0, SNAPSHOTS, 2), key=lambda n: (n % 97, n))
+    assert [row.id for row in latest if row.game_id == "game 0"] == [newest]
