retract_payloads: leave the adopted odds history unread

Symptom: Retracting one week of captures read the whole odds history three times.
Evidence: Adopted files have no day folders, so the delete scanned them once to find the rewritten days and the report twice more; that was 1,200,000 of 1,693,056 rows read with 400,000 stored odds.
Fix: A delete leaves adopted files out of its rewrite unless they hold a row to delete, and the report compares only the retracted quotes before and after.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1892 -> 1328 s, shuffle 2.63 -> 2.47 GB, spill 0.00 -> 0.00 GB, read 3.12 -> 1.86 GB, longest task 32 -> 33 s, peak JVM execution memory of a task 242 -> 242 MB; at 6 GB of input CPU 6263 -> 5372 s, shuffle 18.49 -> 17.61 GB, spill 0.00 -> 0.00 GB, read 18.91 -> 11.45 GB, longest task 32 -> 26 s, peak JVM execution memory of a task 385 -> 385 MB; with hot keys, at 1 GB of input CPU 1875 -> 1394 s, shuffle 2.62 -> 2.46 GB, spill 0.00 -> 0.00 GB, read 3.16 -> 1.91 GB, longest task 36 -> 30 s, peak JVM execution memory of a task 242 -> 242 MB.

@@ -53,14 +53,15 @@ def retract_payloads(
     is_retracted = (F.col("write_order.feed_rank") >= 0) & is_in_period("write_order.fetched_at")
     games = _replace_winners(store.games, is_retracted, records)
     batters = _replace_winners(store.player_stats, is_retracted, records)
-    on_those_days = F.col("snapshot_day").between(first_day, last_day)
-    quotes = store.odds.read().where(on_those_days)
-    store.odds.delete(on_those_days & is_retracted)
+    # Quotes displace nothing, so only the retracted ones can differ afterwards.
+    is_bad_quote = F.col("snapshot_day").between(first_day, last_day) & is_retracted
+    quotes = store.odds.read().where(is_bad_quote)
+    store.odds.delete(is_bad_quote)
 
     figures = [name for name in PLAYER_STATS.names if name not in ("id", "player_name")]
     return combine_sources(
         _changes("games", *games, "sport", "game_id", *GAME_DETAILS),
-        _changes("odds", quotes, store.odds.read().where(on_those_days), "sport", "game_id"),
+        _changes("odds", quotes, store.odds.read().where(is_bad_quote), "sport", "game_id"),
         _changes("player_stats", *batters, F.lit(MLB), "player_name", *figures),
     )
 

@@ -85,12 +85,23 @@ class Table:
         self._add(self.manifest(), rows, batch, is_pending=False)
 
     def delete(self, condition: Column) -> None:
-        """Take out the rows that meet the condition, rewriting only the parts that hold one."""
+        """Take out the rows that meet the condition, rewriting only the parts that hold one.
+
+        Adopted files have no folders and must be read whole to find a part. So they are left out
+        of the rewrite, unless they hold such a row themselves.
+        """
         state = self.manifest()
-        going = self._scan(state).where(condition)
-        if not going.isEmpty():
-            parts = self.layout.parts_of(going, state.buckets)
-            self._rewrite(state, parts, lambda rows: rows.where(~condition.eqNullSafe(True)))
+        adopted = state.only([write for write in state.writes if write.schema])
+        spared = adopted.writes if self._scan(adopted).where(condition).isEmpty() else ()
+        affected = state.only([write for write in state.writes if write not in spared])
+        going = self._scan(affected).where(condition)
+        if going.isEmpty():
+            return
+        parts = self.layout.parts_of(going, state.buckets)
+        staying = self._scan(affected, parts).where(~condition.eqNullSafe(True))
+        written = self._write(staying, state.buckets)._replace(parts=sorted(parts))
+        rest = filter(None, (write.without(parts) for write in affected.writes))
+        self._commit(state, [*spared, *rest, written])
 
     def compact(self) -> None:
         """Gather the table into one write, so that readers open fewer files."""

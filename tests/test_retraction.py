@@ -4,6 +4,8 @@ from collections import Counter
 from datetime import date
 from pathlib import Path
 
+from pyspark.sql import functions as F
+
 from oddsmill.cli import main
 from oddsmill.plans.refresh import refresh, refreshed_games
 from oddsmill.plans.retraction import retract_payloads
@@ -13,7 +15,7 @@ from oddsmill.schemas import TABLES
 from oddsmill.store import writes
 from oddsmill.store.catalog import Store, init_tables
 from tests import bodies
-from tests.comparison import assert_same_rows
+from tests.comparison import assert_same_rows, records
 from tests.plain_ingest import PlainIngest
 from tests.tables import at, frame, read_rows, stopping_at, write_tables
 
@@ -91,3 +93,34 @@ def test_a_payload_stays_retracted_until_it_is_applied_anew(spark, tmp_path):
     assert retract_payloads(store, payloads, date(2025, 10, 2), date(2025, 10, 3)).isEmpty()
     refresh(store, payloads, "mlb_schedule")
     assert pitchers_after_retracting(3) == {"Pitcher 2", "Own"}
+
+
+def store_with_history(spark, folder: Path) -> Store:
+    """A store that adopted made-up quotes: a repeated id, a null game and a null time."""
+    quote = dict(id=1, sport="NFL", game_id="A", updated_at=at("2025-10-02"))
+    odd = [quote | {"id": 2, "game_id": None}, quote | {"id": 3, "updated_at": None}]
+    tables = write_tables(folder / "tables", odds=[quote, quote, *odd])
+    return init_tables(spark, str(folder / "store"), start_from=tables)
+
+
+def test_a_retraction_neither_copies_nor_compares_the_adopted_history(spark, tmp_path):
+    store, day = store_with_history(spark, tmp_path), date(2025, 10, 2)
+    history, adopted = records(store.odds.read()), store.odds.manifest().writes[0]
+    capture = dict(payload_id=1, feed="nfl_scoreboard", fetched_at=at("2025-10-02"))
+    payloads = frame(spark, "payloads", [capture | {"body": bodies.SCOREBOARD}] * 2)
+    refresh(store, payloads)
+
+    changes = retract_payloads(store, payloads, day, day)
+    assert changes.where("table_name = 'odds'").select("removed", "restored").collect() == [(1, 0)]
+    assert not any("odds.parquet" in file for file in changes.inputFiles())
+    assert store.odds.manifest().writes[0] == adopted
+    assert_same_rows(store.odds.read(), history)
+
+
+def test_rows_are_deleted_from_adopted_files_that_hold_them(spark, tmp_path):
+    odds = store_with_history(spark, tmp_path).odds
+    odds.append(odds.read().where("id = 1").withColumn("id", F.lit(4).cast("long")))
+    odds.delete(F.col("id") == 4)
+    assert sorted(row.id for row in odds.read().collect()) == [1, 1, 2, 3]
+    odds.delete(F.col("game_id") == "A")
+    assert [(row.id, row.game_id) for row in odds.read().collect()] == [(2, None)]
