retract_payloads: reuse the records that the refresh parsed

Symptom: A retraction that follows a refresh in the same run parsed a third of the payload bodies a second time.
Evidence: With 21,000 payloads the plan had two Python parsing stages; the second repeated 6,400 payloads and shuffled 15 MB to rebuild records that the refresh had already written.
Fix: retract_payloads takes the refresh's accepted records when the caller has them, and parses the payloads itself otherwise.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1892 -> 1328 s, shuffle 2.63 -> 2.47 GB, spill 0.00 -> 0.00 GB, read 3.12 -> 1.86 GB, longest task 32 -> 33 s, peak JVM execution memory of a task 242 -> 242 MB; at 6 GB of input CPU 6263 -> 5372 s, shuffle 18.49 -> 17.61 GB, spill 0.00 -> 0.00 GB, read 18.91 -> 11.45 GB, longest task 32 -> 26 s, peak JVM execution memory of a task 385 -> 385 MB; with hot keys, at 1 GB of input CPU 1875 -> 1394 s, shuffle 2.62 -> 2.46 GB, spill 0.00 -> 0.00 GB, read 3.16 -> 1.91 GB, longest task 36 -> 30 s, peak JVM execution memory of a task 242 -> 242 MB.

@@ -22,7 +22,11 @@ _FIRST_WRITE_WINS = (NFL_SPORTSBOOK.name, NFL_SCOREBOARD.name)
 
 
 def retract_payloads(
-    store: Store, payloads: DataFrame, first_day: date, last_day: date
+    store: Store,
+    payloads: DataFrame,
+    first_day: date,
+    last_day: date,
+    accepted: DataFrame | None = None,
 ) -> DataFrame:
     """Take out what was captured on these UTC days, and bring back what it displaced or blocked.
 
@@ -31,6 +35,8 @@ def retract_payloads(
     stays out until a refresh applies it anew. Displaced rows that came as batches of updates are
     not kept anywhere; write those batches again.
 
+    After a refresh of all these payloads, pass its `accepted` records, and none is parsed again.
+
     Only the parts that hold a retracted row are rewritten. Each table changes all at once, so
     running again after a stop completes the work. The result counts the rows that this run
     `removed` and `restored` for each game or player.
@@ -45,8 +51,12 @@ def retract_payloads(
 
     # A retracted winner was the first record of a football game, or else the last one of its key.
     day = utc_day("fetched_at")
-    may_win = F.when(F.col("feed").isin(*_FIRST_WRITE_WINS), day > last_day)
-    records = extract_records(payloads.where(may_win.otherwise(day < first_day)))
+    is_football = F.col("feed").isin(*_FIRST_WRITE_WINS)
+    may_win = F.when(is_football, day > last_day).otherwise(day < first_day)
+    if accepted is None:
+        records = extract_records(payloads.where(may_win))
+    else:
+        records = accepted.where(may_win)
     records = records.join(store.retracted_payloads.read(), "payload_id", "left_anti")
     records = materialize(records.where(is_accepted()).drop("cells"), "records")
 

@@ -23,10 +23,11 @@ _FOOTBALL_GAME = ("game_id", "start_time", "game_date", *TEAMS)
 _QUOTE = ("provider", *LINES, "updated_at")
 
 
-def _refreshed_store(spark: SparkSession, data_dir: str, only_feed: str | None = None) -> Store:
+def _refreshed_store(
+    spark: SparkSession, data_dir: str, only_feed: str | None = None
+) -> tuple[Store, refresh.Refresh]:
     store = trial_store(spark, data_dir)
-    refresh.refresh(store, read_table(spark, data_dir, "payloads"), only_feed)
-    return store
+    return store, refresh.refresh(store, read_table(spark, data_dir, "payloads"), only_feed)
 
 
 def _game_outcomes(spark: SparkSession, data_dir: str, feed: str) -> DataFrame:
@@ -48,7 +49,7 @@ def mlb_sportsbook_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def mlb_leaderboard_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert captured batter leaderboards into player_stats, and return that table."""
-    store = _refreshed_store(spark, data_dir, "mlb_leaderboard")
+    store, _ = _refreshed_store(spark, data_dir, "mlb_leaderboard")
     return store.player_stats.read().select(PLAYER_STATS.names).drop("id")
 
 
@@ -66,12 +67,14 @@ def nfl_scoreboard_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def refresh_all(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply all five feeds to the three tables, and return the games with their odds counted."""
-    return refresh.refreshed_games(_refreshed_store(spark, data_dir))
+    store, _ = _refreshed_store(spark, data_dir)
+    return refresh.refreshed_games(store)
 
 
 def refresh_then_board(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply all five feeds, then read every game's current lines from the written tables."""
-    return refresh.current_lines(_refreshed_store(spark, data_dir))
+    store, _ = _refreshed_store(spark, data_dir)
+    return refresh.current_lines(store)
 
 
 def retract_payloads(
@@ -81,8 +84,9 @@ def retract_payloads(
     last_day: date = defaults.LAST_BAD_DAY,
 ) -> DataFrame:
     """Apply all five feeds, undo the captures of some days, and count the rows that changed."""
-    store, payloads = _refreshed_store(spark, data_dir), read_table(spark, data_dir, "payloads")
-    return retraction.retract_payloads(store, payloads, first_day, last_day)
+    store, applied = _refreshed_store(spark, data_dir)
+    payloads = read_table(spark, data_dir, "payloads")
+    return retraction.retract_payloads(store, payloads, first_day, last_day, applied.accepted)
 
 
 def schedule_window(

@@ -3,6 +3,7 @@
 from collections import Counter
 from datetime import date
 from pathlib import Path
+from unittest.mock import patch
 
 from pyspark.sql import functions as F
 
@@ -12,6 +13,7 @@ from oddsmill.plans.retraction import retract_payloads
 from oddsmill.queries import defaults, ingest
 from oddsmill.queries.inputs import read_table, read_tables
 from oddsmill.schemas import TABLES
+from oddsmill.sources import feeds
 from oddsmill.store import writes
 from oddsmill.store.catalog import Store, init_tables
 from tests import bodies
@@ -124,3 +126,19 @@ def test_rows_are_deleted_from_adopted_files_that_hold_them(spark, tmp_path):
     assert sorted(row.id for row in odds.read().collect()) == [1, 1, 2, 3]
     odds.delete(F.col("game_id") == "A")
     assert [(row.id, row.game_id) for row in odds.read().collect()] == [(2, None)]
+
+
+def test_payloads_that_were_just_applied_are_not_parsed_again(spark, tmp_path):
+    def listing(number: int, day: int) -> dict:
+        game = bodies.scheduled_game(pitcher={"fullName": f"Pitcher {number}"})
+        capture = dict(payload_id=number, feed="mlb_schedule", fetched_at=at(f"2025-10-0{day}"))
+        return capture | {"body": bodies.schedule({"games": [game]})}
+
+    # Made-up captures. Only the repeated first one can take the retracted one's place.
+    unusable = [listing(2, 2) | {"body": None}, listing(3, 2) | {"feed": None}]
+    payloads = [listing(1, 1), listing(1, 1), *unusable, listing(4, 3)]
+    folder, day = write_tables(tmp_path / "tables", payloads=payloads), date(2025, 10, 3)
+    with patch.object(feeds, "parse_payloads", wraps=feeds.parse_payloads) as parse:
+        changes = ingest.retract_payloads(spark, folder, day, day)
+    assert parse.call_count == 1
+    assert changes.select("table_name", "removed", "restored").collect() == [("games", 1, 1)]
