@@ -7,7 +7,7 @@ null and a quoted empty field is empty text.
 import uuid
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from oddsmill.functions.dates import iso_text
@@ -74,17 +74,20 @@ def import_exports(store: Store, folder: str, line_end: str = "\n") -> DataFrame
     spark = store.spark
     manifest = spark.read.schema(_MANIFEST).options(**_CSV).csv(f"{folder}/manifest")
     expected = dict(manifest.collect())
-    tables = {
-        name: materialize(_read_export(spark, folder, name, line_end), f"imported-{name}")
-        for name in _REQUIRED
-    }
-    found = {name: rows.count() for name, rows in tables.items()}
+    tables, found = {}, {}
+    for name in _REQUIRED:
+        seen = Observation()
+        rows = _read_export(spark, folder, name, line_end).observe(seen, F.count("*").alias("rows"))
+        tables[name] = materialize(rows, f"imported-{name}")
+        found[name] = seen.get["rows"]
     if found != expected:
         raise IncompleteExport(f"The manifest states {expected}, but the files hold {found}.")
 
     loads, misfits = [], []
     for name, rows in tables.items():
         loads.append(partial(store.tables[name].load, rows.where(F.isnull("line"))))
-        misfits.append(rows.select(F.lit(name).alias("table_name"), "line").dropna())
+        # Unlike `dropna`, this filter lets Parquet statistics skip what holds no such line.
+        unfit = rows.where(F.isnotnull("line"))
+        misfits.append(unfit.select(F.lit(name).alias("table_name"), "line"))
     run_together(spark, *loads)
     return publish(combine_sources(*misfits), f"{store.root}/import_quarantine")

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from oddsmill.functions.lineage import FIRST_RECORD_ID, write_order
 from oddsmill.operators.ranges import covering_ranges, is_in_ranges
 from oddsmill.schemas import GAMES, PLAYER_STATS
-from oddsmill.store import writes
+from oddsmill.store import exports, writes
 from oddsmill.store.catalog import Store
 from oddsmill.store.layout import BUCKET_BYTES_SETTING
 from oddsmill.store.manifest import OutdatedTable
@@ -258,3 +258,24 @@ def test_a_table_of_an_earlier_layout_is_refused(store):
     (manifests / "1").write_text('{"version": 1, "writes": [], "loaded": [], "last_batches": {}}')
     with pytest.raises(OutdatedTable):
         store.games.read()
+
+
+def test_an_import_does_not_read_sound_rows_again_to_check_them(spark, store, tmp_path):
+    games = frame(spark, "games", [game("NFL", 1), game("NFL", 2) | {"game_id": None}])
+    quote = dict(id=1, sport="NFL", game_id="Game 1", updated_at=at())
+    exports.export_tables(games, frame(spark, "odds", [quote] * 100), str(tmp_path / "export"))
+    with (
+        patch.object(type(games), "count", side_effect=AssertionError("counted apart")),
+        patch.object(exports, "publish", wraps=exports.publish) as publish,
+    ):
+        quarantined = exports.import_exports(store, str(tmp_path / "export"))
+    assert scanned_rows(publish.call_args.args[0]) <= games.count()
+    assert [row.table_name for row in quarantined.collect()] == ["games"]
+    assert (store.games.read().count(), store.odds.read().count()) == (1, 100)
+
+
+def test_an_export_without_rows_is_imported(spark, store, tmp_path):
+    tables = [frame(spark, name, []) for name in ("games", "odds")]
+    exports.export_tables(*tables, str(tmp_path / "export"))
+    assert exports.import_exports(store, str(tmp_path / "export")).isEmpty()
+    assert store.odds.exists() and store.odds.read().isEmpty()
